@@ -51,6 +51,12 @@ class PeriodRange:
         """The rows of these periods."""
         return rows if self == ALL_PERIODS else rows.where(self.condition())
 
+    def select_years(self, rows: DataFrame) -> DataFrame:
+        """The rows whose `fisc_year` the range reaches into, for tables that have no period."""
+        if self == ALL_PERIODS:
+            return rows
+        return rows.where(F.col("fisc_year").between(int(self.start[:4]), int(self.end[:4])))
+
     def from_year_start(self) -> "PeriodRange":
         """The range widened to all the periods that its year-to-date figures need."""
         return PeriodRange(f"{self.start[:4]}001", self.end)

@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marginflow import rules
 from marginflow.functions.arithmetic import money_total
 from marginflow.functions.text import clean_text
 from marginflow.operators.columns import derive, stack_rows, summarise, transpose
@@ -12,7 +13,26 @@ from marginflow.operators.joins import lookup_small
 from marginflow.operators.quality import duplicate_keys, null_counts
 from marginflow.plans.ledger.balances import DOCUMENT, POSTED_CODES
 from marginflow.plans.ledger.mappings import SHEET_OF_CODE
-from marginflow.sources.inputs import sheet
+from marginflow.sources.inputs import Inputs, sheet
+
+BILLED_PER_PERIOD = """
+SELECT billed.fisc_per, calendar.period_label, billed.* EXCEPT (fisc_per)
+FROM (
+  SELECT fisc_per, count(*) AS records, count_if(material_type = :empties) AS records_of_empties,
+         CAST(coalesce(sum(physical_case_qty), 0) AS decimal(38,3)) AS physical_case_qty,
+         CAST(coalesce(sum(net_share), 0) AS decimal(38,2)) AS net_share
+  FROM {copa_items}
+  WHERE fisc_per BETWEEN :start_period AND :end_period
+  GROUP BY fisc_per
+) AS billed
+LEFT JOIN {fiscal_periods} AS calendar ON calendar.fisc_per = billed.fisc_per
+ORDER BY billed.fisc_per
+"""
+
+
+def billed_per_period(inputs: Inputs) -> DataFrame:
+    """What the billing system delivered per period, in order, to tick off before a close."""
+    return inputs.sql(BILLED_PER_PERIOD, {"empties": rules.EMPTIES})
 
 
 def repeated_upload_keys(uploads: DataFrame, keys: Sequence[str]) -> DataFrame:

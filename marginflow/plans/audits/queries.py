@@ -15,6 +15,11 @@ from marginflow.sources.inputs import Inputs, feed
 TRANSACTION_TABLES = ("copa_items", "billing_items", "billing_conditions", "gl_header", "gl_items")
 
 
+def billed_period_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Records, cases and revenue that the billing system delivered for each period."""
+    return input_audits.billed_per_period(Inputs(spark, folder))
+
+
 def duplicate_key_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Business keys that occur more than once in the uploaded price adjustments."""
     keys = ("fisc_per", "customer", "material", "bill_docnum", "profit_center")

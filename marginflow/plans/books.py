@@ -13,7 +13,7 @@ from marginflow.operators.skew import HotGroups
 from marginflow.plans.costing import standard, variances
 from marginflow.plans.equipment import allocation as equipment
 from marginflow.plans.ledger import balances, pools
-from marginflow.plans.lines import discounts, fact, logistics, overheads, volumes
+from marginflow.plans.lines import allocated, discounts, fact, logistics, overheads, volumes
 from marginflow.plans.pricing import conditions
 from marginflow.plans.reporting import currency, long_form, management, performance
 from marginflow.plans.tables import PUBLISHED
@@ -22,6 +22,9 @@ from marginflow.sources.inputs import Inputs
 from marginflow.sources.scratch import stage
 from marginflow.sources.warehouse import Warehouse
 
+# Large tables that a run passes over a single time, so that a scratch copy would not pay.
+_READ_ONCE = ("vol_mix_customer_material", "vol_mix_sales_hierarchy", "equipment_cost_allocation")
+
 
 class Books:
     """Gives the results of one run for the periods of its inputs.
@@ -59,11 +62,12 @@ class Books:
         return pick(self.inputs.periods.select(rows), *columns)
 
     def _stand_in(self, table: str, columns: Sequence[str]) -> DataFrame:
-        """A scratch copy of a table with at least these columns; only they are computed."""
+        """A table worked out for this run alone, with only the columns that it has asked for."""
         with self._locks[table]:
             known = self._stand_ins.get(table)
             if known is None or not set(columns) <= set(known.columns):
-                self._stand_ins[table] = stage(pick(getattr(self, table)(), *columns), table)
+                rows = pick(getattr(self, table)(), *columns)
+                self._stand_ins[table] = rows if table in _READ_ONCE else stage(rows, table)
             return self._stand_ins[table]
 
     def gather(self, *results: Callable[[], Any]) -> list[Any]:
@@ -124,22 +128,18 @@ class Books:
     def budget_mix(self) -> DataFrame:
         return budget.budget_mix(self.inputs.feeds, self.inputs.outlets)
 
-    @once
-    def material_volumes(self) -> DataFrame:
-        return stage(variances.material_volumes(self.inputs.records), "material-volumes")
-
-    def component_costs(self) -> DataFrame:
+    def material_costs(self) -> DataFrame:
         material_volumes, brand_mix = self.gather(
-            self.material_volumes, lambda: self.written("vol_mix_brand_ytd")
-        )
-        return variances.component_costs(
-            material_volumes, self.costs(), self.inputs.feeds, brand_mix
+            lambda: stage(variances.material_volumes(self.inputs.records), "material-volumes"),
+            lambda: self.written("vol_mix_brand_ytd"),
         )
+        return variances.material_costs(material_volumes, self.costs(), self.inputs.feeds, brand_mix)
+
+    def component_costs(self) -> DataFrame:
+        return variances.component_rows(self.material_costs())
 
     def vol_mix_material(self) -> DataFrame:
-        by_component = self.component_costs()
-        rows = variances.material_costs(self.material_volumes(), self.costs(), by_component)
-        return derive(rows, **variances.component_columns()).drop("components")
+        return derive(self.material_costs(), **variances.component_columns()).drop("components")
 
     # Equipment
 
@@ -190,7 +190,8 @@ class Books:
 
     @once
     def rate_cards(self) -> DataFrame:
-        return logistics.rate_cards(self.inputs.sheets, self.inputs.materials)
+        sheets = self.inputs.periods.select_years(self.inputs.sheets)
+        return logistics.rate_cards(sheets, self.inputs.materials)
 
     def logistics_pools(self) -> DataFrame:
         return logistics.activity_pools(self.haulage_pool(), self.period_pools())
@@ -238,6 +239,9 @@ class Books:
     def line_fact(self) -> DataFrame:
         return fact.line_fact(self)
 
+    def line_fact_allocated(self) -> DataFrame:
+        return allocated.allocated_fact(self)
+
     def customer_fact(self, *columns: str) -> DataFrame:
         """Period, customer and the given columns of the written line fact."""
         return self.written("line_fact", "fisc_per", "customer", *columns)

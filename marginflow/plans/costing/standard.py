@@ -12,6 +12,7 @@ from marginflow.operators.quality import assert_none
 from marginflow.sources.schemas import COST_RATE_COLUMNS
 
 MATERIAL_PERIOD = ("material", "fisc_per")
+UNIT_CASE_FACTOR = "CAST(conv_full_case * conv_to_unit_case AS decimal(18,8))"
 
 
 def _started_versions(versions: DataFrame, calendar: DataFrame) -> DataFrame:
@@ -42,8 +43,7 @@ def costs_at_period_end(
 
 def unit_case_factors(costs: DataFrame) -> DataFrame:
     """Unit cases per physical case, `uc_factor`, for each material and period that has a cost."""
-    factor = "CAST(conv_full_case * conv_to_unit_case AS decimal(18,8)) AS uc_factor"
-    return costs.selectExpr(*MATERIAL_PERIOD, factor)
+    return costs.selectExpr(*MATERIAL_PERIOD, f"{UNIT_CASE_FACTOR} AS uc_factor")
 
 
 def sold_materials(records: DataFrame) -> DataFrame:

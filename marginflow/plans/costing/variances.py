@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marginflow import rules
@@ -15,8 +15,8 @@ from marginflow.functions.arithmetic import (
 )
 from marginflow.functions.records import is_domestic_drink, is_finished_good, is_free_goods
 from marginflow.operators.columns import derive, doubles, pick, summarise
-from marginflow.operators.joins import lookup, lookup_small
-from marginflow.plans.costing.standard import MATERIAL_PERIOD, unit_case_factors
+from marginflow.operators.joins import lookup_small
+from marginflow.plans.costing.standard import MATERIAL_PERIOD, UNIT_CASE_FACTOR
 from marginflow.sources.inputs import feed
 
 # Each kind of variance, with the column of its period total and the feeds that report it.
@@ -63,101 +63,77 @@ def material_volumes(records: DataFrame) -> DataFrame:
     )
 
 
-def component_costs(
+def material_costs(
     volumes: DataFrame,
     costs: DataFrame,
     feeds: DataFrame,
     brand_mix: DataFrame,
     components: Sequence[str] = rules.COST_COMPONENTS,
 ) -> DataFrame:
-    """Standard cost, share of the variances and actual cost per period, material and component.
+    """Volume shares, standard cost, variances and actual cost per period and material.
 
-    Components are rows here, so one set of formulas and one window serve any number of them.
-    That window holds a single row per material.
+    The array `components` has the same for each component, in the order given. One set of formulas
+    thus serves any number of them; `component_rows` and `component_columns` spread the array out.
     """
-    rows = lookup_small(volumes, costs, MATERIAL_PERIOD)
-    rows = lookup(rows, _brand_adjustment_per_material(feeds, brand_mix), MATERIAL_PERIOD)
-    rates = ", ".join(f"'{component}', {component}_pc" for component in components)
-    rows = rows.selectExpr(
-        "fisc_per", "material", "financial_vol_pc", "concentrate_support_pc", "brand_adjustment",
-        f"stack({len(components)}, {rates}) AS (component, rate)",
-    )
-    rows = rows.join(variance_totals(feeds), ["fisc_per", "component"], "left")
-
-    peers = Window.partitionBy("fisc_per", "component")
-    standard = F.zeroifnull(exact_product("financial_vol_pc", "rate"))
-    support = exact_product("financial_vol_pc", "concentrate_support_pc")
-    is_concentrate = F.col("component") == "concentrate"
-    follows_support = is_concentrate & (F.col("fisc_per") >= rules.PRICE_VARIANCE_BY_SUPPORT_FROM)
-    price_base = F.when(follows_support, support).otherwise(standard)
-    shares = derive(
+    rows = _at_standard(volumes, costs, components)
+    pools = _component_pools(rows, feeds, components)
+    rows = _with_volume_shares(rows)
+    rows = lookup_small(rows, pools, ["fisc_per"], bounded_by=volumes)
+    rows = lookup_small(rows, _brand_shares(feeds, brand_mix), MATERIAL_PERIOD, bounded_by=brand_mix)
+    rows = derive(
         rows,
-        std_cost=standard.cast("double"),
-        mix=ratio_or_zero(standard, F.sum(standard).over(peers)),
-        price_mix=ratio_or_zero(price_base, F.sum(price_base).over(peers)),
-        brand_adj=F.zeroifnull(F.when(is_concentrate, F.col("brand_adjustment"))),
-        **doubles(*VARIANCE_TOTALS.values()),
-    )
-    actual = derive(
-        shares,
-        uv="mix * total_uv",
-        ppv="price_mix * total_ppv",
-        srmv="mix * total_srmv",
-        absorption="mix * total_abs",
-        cogs="std_cost + uv + ppv + srmv + absorption + brand_adj",
-        cogs_rate=ratio_or_zero("cogs", "financial_vol_pc"),
+        standard_costs="transform(rates, rate -> coalesce(cases * rate, 0D))",
+        support="coalesce(cases * support_rate, 0D)",
+        **doubles("brand_share"),
     )
-    key = ("fisc_per", "material", "component")
-    return pick(actual, *key, "financial_vol_pc", *COMPONENT_MEASURES)
 
+    def of_all(measure: str) -> str:
+        return f"aggregate(components.{measure}, 0D, (so_far, part) -> so_far + part)"
 
-def material_costs(volumes: DataFrame, costs: DataFrame, by_component: DataFrame) -> DataFrame:
-    """Volume shares and total cost per period and material.
-
-    `components` maps each component to its measures; `component_columns` spreads it out.
-    """
-    totals = summarise(
-        by_component,
-        MATERIAL_PERIOD,
-        uv_total_cogs="sum(uv)",
-        ppv_total_cogs="sum(ppv)",
-        srmv_total_cogs="sum(srmv)",
-        total_absorption="sum(absorption)",
-        total_brand_adj="sum(brand_adj)",
-        components=F.map_from_entries(
-            F.collect_list(F.struct("component", F.struct(*COMPONENT_MEASURES)))
-        ),
-    )
     rows = derive(
-        _volumes_at_standard(volumes, costs).join(totals, list(MATERIAL_PERIOD)),
-        total_variances="uv_total_cogs + ppv_total_cogs + srmv_total_cogs + total_brand_adj",
+        rows.withColumn("components", F.zip_with("standard_costs", "pools", _component_measures)),
+        uv_total_cogs=of_all("uv"),
+        ppv_total_cogs=of_all("ppv"),
+        srmv_total_cogs=of_all("srmv"),
+        total_absorption=of_all("absorption"),
+        total_variances=f"uv_total_cogs + ppv_total_cogs + srmv_total_cogs + {of_all('brand_adj')}",
         total_cogs_over_under="total_variances + total_absorption",
         total_cogs="std_total_cogs + total_cogs_over_under",
-        total_cogs_over_under_rate=ratio("total_cogs_over_under", "financial_vol_pc"),
-        cogs_rate_total_cogs=ratio("total_cogs", "financial_vol_pc"),
+        total_cogs_over_under_rate=ratio("total_cogs_over_under", "cases"),
+        cogs_rate_total_cogs=ratio("total_cogs", "cases"),
     )
     return pick(rows, "fisc_per", "material", *MATERIAL_MEASURES, "components")
 
 
+def component_rows(materials: DataFrame) -> DataFrame:
+    """The result of `material_costs` as one row per period, material and component."""
+    rows = materials.selectExpr("fisc_per", "material", "financial_vol_pc", "inline(components)")
+    return pick(rows, "fisc_per", "material", "component", "financial_vol_pc", *COMPONENT_MEASURES)
+
+
 def component_columns(components: Sequence[str] = rules.COST_COMPONENTS) -> dict[str, str]:
-    """Formulas for a column `<measure>_<component>` per component and measure."""
+    """Formulas on `material_costs` for a column `<measure>_<component>` of each component."""
     return {
-        f"{measure}_{component}": f"components['{component}'].{measure}"
-        for component in components
+        f"{measure}_{component}": f"components[{position}].{measure}"
+        for position, component in enumerate(components)
         for measure in COMPONENT_MEASURES
     }
 
 
-def _brand_adjustment_per_material(feeds: DataFrame, brand_mix: DataFrame) -> DataFrame:
-    rows = brand_mix.join(brand_adjustments(feeds), ["fisc_per", "major_brand"])
-    return rows.selectExpr(*MATERIAL_PERIOD, "adjustment * mix_brand_uc_ytd AS brand_adjustment")
+def _at_standard(volumes: DataFrame, costs: DataFrame, components: Sequence[str]) -> DataFrame:
+    # Concentrate, its management fee and haulage are charged to billing lines by rules of their own.
+    production_rate = "total_cogs_pc - management_fee_pc - concentrate_pc - haulage_pc"
+    return lookup_small(volumes, costs, MATERIAL_PERIOD).selectExpr(
+        *volumes.columns,
+        "double(financial_vol_pc) AS cases",
+        f"{UNIT_CASE_FACTOR} AS uc_factor",
+        f"coalesce(cases * double({production_rate}), 0D) AS std_total_cogs",
+        "concentrate_support_pc AS support_rate",
+        f"array({', '.join(f'{component}_pc' for component in components)}) AS rates",
+    )
 
 
-def _volumes_at_standard(volumes: DataFrame, costs: DataFrame) -> DataFrame:
-    # Concentrate, its management fee and haulage are charged to billing lines by rules of their own.
-    production = "total_cogs_pc - management_fee_pc - concentrate_pc - haulage_pc AS production_pc"
-    rows = lookup_small(volumes, unit_case_factors(costs), MATERIAL_PERIOD)
-    rows = lookup_small(rows, costs.selectExpr(*MATERIAL_PERIOD, production), MATERIAL_PERIOD)
+def _with_volume_shares(rows: DataFrame) -> DataFrame:
     period = Window.partitionBy("fisc_per")
     financial, marketing = (
         F.zeroifnull(exact_product(cases, "uc_factor"))
@@ -169,5 +145,65 @@ def _volumes_at_standard(volumes: DataFrame, costs: DataFrame) -> DataFrame:
         marketing_vol_uc=marketing.cast("double"),
         mix_total_uc=ratio_or_zero(financial, F.sum(financial).over(period)),
         mix_marketing_uc=ratio_or_zero(marketing, F.sum(marketing).over(period)),
-        std_total_cogs="coalesce(double(financial_vol_pc) * double(production_pc), 0D)",
     )
+
+
+def _component_pools(rows: DataFrame, feeds: DataFrame, components: Sequence[str]) -> DataFrame:
+    """Per period, an array of each component's variances per peso of the cost they are spread by.
+
+    That is the component's standard cost. Only the price variance of concentrate has, since its
+    cutover, followed the supplier's support payments.
+    """
+    rates = rows.select("*", F.posexplode("rates").alias("position", "rate"))
+    rates = rates.withColumn("component", F.get(F.lit(list(components)), "position"))
+    is_concentrate = F.col("component") == "concentrate"
+    support_rate = F.when(is_concentrate, F.col("support_rate"))
+    bases = summarise(
+        rates,
+        ["fisc_per", "position", "component"],
+        standard=F.sum(exact_product("financial_vol_pc", "rate")),
+        support=F.sum(exact_product("financial_vol_pc", support_rate)),
+    )
+    follows_support = is_concentrate & (F.col("fisc_per") >= rules.PRICE_VARIANCE_BY_SUPPORT_FROM)
+    pool = _struct(
+        position=F.col("position"),
+        component=F.col("component"),
+        mix=ratio_or_zero(F.lit(1), "standard"),
+        uv=ratio_or_zero("total_uv", "standard"),
+        ppv=ratio_or_zero(F.when(~follows_support, F.col("total_ppv")), "standard"),
+        ppv_by_support=ratio_or_zero(F.when(follows_support, F.col("total_ppv")), "support"),
+        srmv=ratio_or_zero("total_srmv", "standard"),
+        absorption=ratio_or_zero("total_abs", "standard"),
+        takes_brand_share=is_concentrate,
+    )
+    pools = bases.join(variance_totals(feeds), ["fisc_per", "component"], "left")
+    return summarise(pools, ["fisc_per"], pools=F.sort_array(F.collect_list(pool)))
+
+
+def _component_measures(standard: Column, pool: Column) -> Column:
+    """What a material bears of one component, given its standard cost and the period's pool."""
+    variances = {
+        "uv": standard * pool["uv"],
+        "ppv": standard * pool["ppv"] + F.col("support") * pool["ppv_by_support"],
+        "srmv": standard * pool["srmv"],
+        "absorption": standard * pool["absorption"],
+        "brand_adj": F.when(pool["takes_brand_share"], F.col("brand_share")).otherwise(0.0),
+    }
+    actual = sum(variances.values(), standard)
+    return _struct(
+        component=pool["component"],
+        std_cost=standard,
+        mix=standard * pool["mix"],
+        **variances,
+        cogs=actual,
+        cogs_rate=ratio_or_zero(actual, "cases"),
+    )
+
+
+def _struct(**fields: Column) -> Column:
+    return F.struct(*(value.alias(name) for name, value in fields.items()))
+
+
+def _brand_shares(feeds: DataFrame, brand_mix: DataFrame) -> DataFrame:
+    rows = brand_mix.join(brand_adjustments(feeds), ["fisc_per", "major_brand"])
+    return rows.selectExpr(*MATERIAL_PERIOD, "adjustment * mix_brand_uc_ytd AS brand_share")

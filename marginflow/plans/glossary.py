@@ -177,7 +177,11 @@ GLOSSARY = {
     "tme_incl_curve": "Trade marketing expense with its phasing",
     "selling_expenses": "Commercial expenses other than equipment",
     "cold_drink_operations": "Cost of coolers and vending machines",
-    "operating_profit": "Delivered margin less marketing, selling and equipment cost",
+    **{name: f"Cost of the {label} function" for name, label in rules.CORPORATE_FUNCTIONS.items()},
+    "other_subs": "Cost of other subsidiaries",
+    "corporate_functions": "Cost of all corporate functions",
+    "support_services": "Cost of corporate functions and other subsidiaries",
+    "operating_profit": "Delivered margin less the overheads that the table allocates",
     # Long statement and loss-makers
     "profit_loss_item": "Name of the measure",
     "scenario": "Actual or planned figures",

@@ -59,7 +59,8 @@ class Job:
         rows, table = self.compute(books), warehouse.table(self.table)
         periods = books.inputs.periods
         if self.table.partition_by:
-            if self.regroup_by_period:
+            if self.regroup_by_period and periods.start != periods.end:
+                # Few, large files per period; adaptive execution splits a large period over tasks.
                 rows = rows.hint("rebalance", "fisc_per")
             table.replace_periods(rows, periods, **self.owns)
             stored = periods.select(table.read(**self.owns))
@@ -89,6 +90,7 @@ EQUIPMENT_COSTS = Job(
     lag_days=rules.EQUIPMENT_LAG_DAYS,
 )
 LINE_FACT = Job(tables.LINE_FACT, Books.line_fact, report=_volume_per_period)
+ALLOCATED_FACT = Job(tables.LINE_FACT_ALLOCATED, Books.line_fact_allocated)
 # The long rows come from a table that is split by period already, and are too many to shuffle.
 LONG_STATEMENT = Job(
     tables.PNL_LONG, Books.pnl_long, owns={"written_by": "line_fact"}, regroup_by_period=False
@@ -112,6 +114,7 @@ JOBS = {
         MATERIAL_COSTS,
         EQUIPMENT_COSTS,
         LINE_FACT,
+        ALLOCATED_FACT,
         LONG_STATEMENT,
         EQUIPMENT_STATEMENT,
         LOSS_MAKERS,

@@ -2,8 +2,7 @@
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marginflow.functions.arithmetic import LOSS_THRESHOLD, total
@@ -45,13 +44,15 @@ def predict_losses(cases: DataFrame, year: int) -> DataFrame:
     """
     cases = stage(cases.where(F.col("fisc_year").isin(year - 1, year)), "half-years")
     cases = derive(cases, label="double(year_loss)", **FEATURES)
-    cases = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(cases)
     training, current = (cases.where(F.col("fisc_year") == y) for y in (year - 1, year))
-
     known, losses = training.agg(F.count("*"), F.count_if("year_loss")).first()
-    if 0 < losses < known:
-        current = LogisticRegression(regParam=0.01, maxIter=50).fit(training).transform(current)
-        risk = F.round(vector_to_array("probability")[1], 6)
-    else:
-        risk = F.lit((losses + 1) / (known + 2))
+    risk = _fit_risk(training) if 0 < losses < known else F.lit((losses + 1) / (known + 2))
     return current.select("customer", "first_half_profit", "year_loss", risk.alias("risk"))
+
+
+def _fit_risk(training: DataFrame) -> Column:
+    """The fitted probability of a loss, as an expression over the features."""
+    vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(training)
+    model = LogisticRegression(regParam=0.01, maxIter=50).fit(vectors)
+    terms = (F.col(name) * float(weight) for name, weight in zip(FEATURES, model.coefficients))
+    return F.round(1 / (1 + F.exp(-sum(terms, F.lit(model.intercept)))), 6)

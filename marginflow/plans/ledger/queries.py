@@ -13,6 +13,11 @@ def gl_balances(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.GL_BALANCES.trial(spark, folder)
 
 
+def ledger_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    """The local and the leading ledger side by side, marking what is booked alike on both."""
+    return balances.ledgers_side_by_side(Books.open(spark, folder).valid_postings())
+
+
 def ledger_union_balances(spark: SparkSession, folder: str) -> DataFrame:
     """The sums of the local and of the leading ledger, before they are added up."""
     books = Books.open(spark, folder)

@@ -5,16 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from marginflow.operators.columns import derive, pick, summarise, sums
 from marginflow.plans import jobs
 from marginflow.plans.books import Books
-from marginflow.plans.lines import (
-    allocated,
-    cogs,
-    discounts,
-    fact,
-    logistics,
-    overheads,
-    volumes,
-    waterfall,
-)
+from marginflow.plans.lines import cogs, discounts, fact, logistics, overheads, volumes, waterfall
 
 
 def _per_line(rows: DataFrame, *measures: str) -> DataFrame:
@@ -135,4 +126,4 @@ def line_fact(spark: SparkSession, folder: str) -> DataFrame:
 
 def line_fact_allocated_variant(spark: SparkSession, folder: str) -> DataFrame:
     """The alternative fact in which lines also bear uploaded discounts and support cost."""
-    return allocated.allocated_fact(Books.open(spark, folder))
+    return Books.open(spark, folder).line_fact_allocated()

@@ -3,10 +3,10 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from marginflow import rules
-from marginflow.operators.columns import derive, pick, transpose
+from marginflow.functions.text import sql_literal
+from marginflow.operators.columns import derive, pick
 from marginflow.operators.joins import lookup_small
 from marginflow.plans.lines.fact import FACT_KEY, STATEMENT_MEASURES
 from marginflow.plans.lines.volumes import VOLUMES
@@ -17,6 +17,11 @@ GROSS_REVENUE_ITEMS = (
     "base_price_excl_excise", "excise_from_copa", "base_price", "ipp_discount",
     "base_price_adj_with_ipp", "gross_revenue", "gross_wholesale_price",
 )
+COMPONENT_OF_ITEM = {
+    **dict.fromkeys(VOLUMES, "Volume"),
+    **dict.fromkeys(GROSS_REVENUE_ITEMS, "Gross Revenue"),
+    EQUIPMENT_ITEM: rules.EQUIPMENT_TAG,
+}
 # Margins can be derived from the other items, and equipment cost comes from a job of its own.
 DEFAULT_ITEMS = tuple(
     name
@@ -31,36 +36,28 @@ VALUE_COLUMNS = (
 
 def long_rows(fact: DataFrame, rates: DataFrame, items: Sequence[str] = DEFAULT_ITEMS) -> DataFrame:
     """The chosen measures of the fact as rows: volumes as such, amounts in both currencies."""
-    wide = lookup_small(pick(fact, *FACT_KEY, *items), rates, ["fisc_per"])
-    rows = transpose(wide, [*FACT_KEY, "exchange_rate"], items, "profit_loss_item")
-    item, value = F.col("profit_loss_item"), F.col("value")
-    is_volume = item.isin([name for name in items if name in VOLUMES])
-    is_gross_revenue = item.isin([name for name in items if name in GROSS_REVENUE_ITEMS])
-    rows = derive(
-        rows,
-        scenario=F.lit(SCENARIO),
-        profit_loss_component=F.when(is_volume, "Volume").when(is_gross_revenue, "Gross Revenue"),
-        volume=F.when(is_volume, value),
-        amount_lc=F.when(~is_volume, value),
-        currency_lc=F.when(~is_volume, rules.LOCAL_CURRENCY),
-        amount_gc="amount_lc * exchange_rate",
-        currency_gc=F.when(~is_volume, rules.GROUP_CURRENCY),
+    rates = derive(rates, exchange_rate="double(exchange_rate)")
+    values = ", ".join(_item_values(item).get(name, "NULL") for item in items for name in VALUE_COLUMNS)
+    return lookup_small(fact, rates, ["fisc_per"]).selectExpr(
+        *FACT_KEY, f"stack({len(items)}, {values}) AS ({', '.join(VALUE_COLUMNS)})"
     )
-    return pick(rows, *FACT_KEY, *VALUE_COLUMNS)
+
+
+def _item_values(item: str) -> dict[str, str]:
+    """SQL for an item's columns that are not null. Items are classified here, not row by row."""
+    labels = {"profit_loss_item": item, "scenario": SCENARIO}
+    if item in COMPONENT_OF_ITEM:
+        labels["profit_loss_component"] = COMPONENT_OF_ITEM[item]
+    if item in VOLUMES:
+        figures = {"volume": item}
+    else:
+        labels |= {"currency_lc": rules.LOCAL_CURRENCY, "currency_gc": rules.GROUP_CURRENCY}
+        figures = {"amount_lc": item, "amount_gc": f"{item} * exchange_rate"}
+    return {name: sql_literal(label) for name, label in labels.items()} | figures
 
 
 def equipment_rows(cost_per_customer: DataFrame, rates: DataFrame) -> DataFrame:
     """Allocated equipment cost per period and bearer as rows of the long table."""
-    rows = derive(
-        lookup_small(cost_per_customer, rates, ["fisc_per"]),
-        source="'cdo'",
-        profit_loss_item=F.lit(EQUIPMENT_ITEM),
-        scenario=F.lit(SCENARIO),
-        profit_loss_component=F.lit(rules.EQUIPMENT_TAG),
-        volume="0D",
-        amount_lc=EQUIPMENT_ITEM,
-        currency_lc=F.lit(rules.LOCAL_CURRENCY),
-        amount_gc="amount_lc * exchange_rate",
-        currency_gc=F.lit(rules.GROUP_CURRENCY),
-    )
+    rows = lookup_small(cost_per_customer, rates, ["fisc_per"])
+    rows = derive(rows, source="'cdo'", volume="0D", **_item_values(EQUIPMENT_ITEM))
     return pick(rows, "source", "fisc_per", "customer", *VALUE_COLUMNS)

@@ -7,6 +7,7 @@ from marginflow.plans.costing import variances
 from marginflow.plans.equipment.allocation import ALLOCATION_KEY
 from marginflow.plans.glossary import GLOSSARY
 from marginflow.plans.ledger import balances
+from marginflow.plans.lines.allocated import ALLOCATED_MEASURES
 from marginflow.plans.lines.fact import FACT_ATTRIBUTES, FACT_KEY, FACT_MEASURES
 from marginflow.plans.reporting import management, performance
 from marginflow.plans.volume.mix import CELL, HIERARCHY_TOTALS
@@ -34,6 +35,7 @@ def _declare(name, comment, columns, partition_by=BY_PERIOD, key=()) -> TableSpe
 
 
 _FACT_KEY = _all(TEXT, *FACT_KEY) | {"line_id": LONG}
+_FACT_ATTRIBUTES = _FACT_KEY | types_of(COPA_ITEMS, *FACT_ATTRIBUTES[len(FACT_KEY) :])
 
 GL_BALANCES = _declare(
     "gl_balances",
@@ -86,9 +88,12 @@ EQUIPMENT_COST_ALLOCATION = _declare(
 LINE_FACT = _declare(
     "line_fact",
     "Profit and loss per billing line, with adjustment rows for amounts that have no line",
-    _FACT_KEY
-    | types_of(COPA_ITEMS, *(name for name in FACT_ATTRIBUTES if name not in FACT_KEY))
-    | _all(DOUBLE, *FACT_MEASURES),
+    _FACT_ATTRIBUTES | _all(DOUBLE, *FACT_MEASURES),
+)
+LINE_FACT_ALLOCATED = _declare(
+    "line_fact_allocated",
+    "Profit and loss per billing line after all discounts and support cost",
+    _FACT_ATTRIBUTES | _all(DOUBLE, *ALLOCATED_MEASURES),
 )
 PNL_LONG = _declare(
     "pnl_long",
@@ -126,6 +131,7 @@ PUBLISHED = {
         VOL_MIX_MATERIAL,
         EQUIPMENT_COST_ALLOCATION,
         LINE_FACT,
+        LINE_FACT_ALLOCATED,
         PNL_LONG,
         NEGATIVE_CUSTOMER_PERFORMANCE,
         MANAGEMENT_STATEMENT,

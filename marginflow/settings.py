@@ -1,10 +1,18 @@
-"""Tuning settings, read from the Spark session. None of them changes a result."""
+"""Tuning settings, kept in the Spark session. None of them changes a result."""
+
+from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import SparkSession
 
 MAX_BROADCAST_BYTES = "spark.marginflow.maxBroadcastBytes"
 MAX_GROUP_ROWS = "spark.marginflow.maxGroupRows"
 
+_users: Counter[tuple[SparkSession, str]] = Counter()
+_users_lock = Lock()
+
 
 def max_broadcast_bytes(spark: SparkSession) -> int:
     """Largest stored size of a join side that is sent to every executor."""
@@ -14,3 +22,23 @@ def max_broadcast_bytes(spark: SparkSession) -> int:
 def max_group_rows(spark: SparkSession) -> int:
     """Rows of one group that a single task takes; larger groups are split over tasks."""
     return int(spark.conf.get(MAX_GROUP_ROWS, "50000"))
+
+
+@contextmanager
+def default_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Give a setting a value while any thread is inside the block, unless the user has set it."""
+    slot = (spark, key)
+    with _users_lock:
+        is_ours = slot in _users or spark.conf.get(key, None) is None
+        if is_ours:
+            _users[slot] += 1
+            spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        if is_ours:
+            with _users_lock:
+                _users[slot] -= 1
+                if not _users[slot]:
+                    del _users[slot]
+                    spark.conf.unset(key)

@@ -63,11 +63,7 @@ class Inputs:
     @property
     def postings(self) -> DataFrame:
         """Postings of both ledgers. They carry no period, so the run's years narrow the scan."""
-        postings = self.table("gl_items")
-        if self.periods == ALL_PERIODS:
-            return postings
-        first_year, last_year = int(self.periods.start[:4]), int(self.periods.end[:4])
-        return postings.where(F.col("fisc_year").between(first_year, last_year))
+        return self.periods.select_years(self.table("gl_items"))
 
     @property
     def feeds(self) -> DataFrame:

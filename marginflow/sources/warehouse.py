@@ -3,6 +3,7 @@
 Every change is a statement that Spark carries out on the table; no code here touches its files.
 """
 
+import atexit
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field, replace
 from uuid import uuid4
@@ -14,6 +15,7 @@ from pyspark.sql.types import StructField, StructType
 from marginflow.functions.periods import PeriodRange
 from marginflow.functions.text import sql_literal
 from marginflow.operators.quality import assert_unique
+from marginflow.settings import default_setting
 from marginflow.sources import files
 from marginflow.sources.schemas import LONG
 from marginflow.sources.scratch import scratch_path
@@ -62,8 +64,15 @@ class Warehouse:
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
-        """A new, empty warehouse in the session's scratch space, for trial runs."""
-        return cls(spark, f"marginflow_trial_{uuid4().hex[:12]}", scratch_path(spark, "warehouse"))
+        """A new, empty warehouse for a trial run. It lasts until the program ends."""
+        database = f"marginflow_trial_{uuid4().hex[:12]}"
+
+        @atexit.register
+        def forget() -> None:
+            if SparkSession.getActiveSession() is spark:
+                spark.sql(f"DROP DATABASE IF EXISTS {database} CASCADE")
+
+        return cls(spark, database, scratch_path(spark, "warehouse"))
 
     def table(self, spec: TableSpec) -> "Table":
         """The declared table, created if it is missing."""
@@ -97,6 +106,7 @@ class Warehouse:
 
     def read(self, name: str) -> DataFrame:
         """The rows of a view or table, by name."""
+        self.spark.catalog.refreshTable(f"{self.database}.{name}")
         return self.spark.table(f"{self.database}.{name}")
 
     def progress_folder(self, stream: str) -> str:
@@ -201,7 +211,9 @@ class Table:
 
     def _replace(self, rows: DataFrame, partition: Mapping[str, str | int]) -> None:
         rows = rows.withColumns({column: F.lit(value) for column, value in partition.items()})
-        self._conform(rows).write.insertInto(self.name, overwrite=True)
+        # With a few files open at once, a task need not sort all its rows by partition first.
+        with default_setting(rows.sparkSession, "spark.sql.maxConcurrentOutputFileWriters", "8"):
+            self._conform(rows).write.insertInto(self.name, overwrite=True)
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         """The rows in the table's column order and types."""

@@ -9,7 +9,9 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from marginflow.operators.columns import stack_rows
+from marginflow.sources.replay import DEFAULT_BATCHES, deliveries
 from marginflow.sources.schemas import LONG, struct, types_of
+from marginflow.sources.scratch import scratch_path
 from marginflow.sources.warehouse import Table, TableSpec, Warehouse
 
 
@@ -51,6 +53,18 @@ def start(
     )
 
 
+def backfill(
+    start_job: Callable[..., StreamingQuery], *tables: DataFrame, batches: int = DEFAULT_BATCHES
+) -> Warehouse:
+    """Replay tables through a job, one inbox each, and return the scratch warehouse it has filled."""
+    spark = tables[0].sparkSession
+    warehouse = Warehouse.scratch(spark)
+    inboxes = {scratch_path(spark, "inbox"): rows for rows in tables}
+    for _ in deliveries(inboxes, batches):
+        start_job(warehouse, *inboxes).awaitTermination()
+    return warehouse
+
+
 def before(table: Table, batch_id: int) -> DataFrame:
     """What the batches before this one wrote to a table."""
     return table.read().where(F.col("batch_id") < batch_id)

@@ -4,29 +4,13 @@ The tables are delivered in several batches. The stream is stopped after each an
 from its record of progress.
 """
 
-from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
 from marginflow.sources.inputs import Inputs
-from marginflow.sources.replay import DEFAULT_BATCHES, deliveries
-from marginflow.sources.scratch import scratch_path
-from marginflow.sources.warehouse import Warehouse
 from marginflow.streaming import alerts, conditions, flash_report, layers, ledger
-
-
-def backfill(
-    start: Callable[..., StreamingQuery], *tables: DataFrame, batches: int = DEFAULT_BATCHES
-) -> Warehouse:
-    """Replay tables through a job, one inbox each, and return the warehouse that it has filled."""
-    spark = tables[0].sparkSession
-    warehouse = Warehouse.scratch(spark)
-    inboxes = {scratch_path(spark, "inbox"): rows for rows in tables}
-    for _ in deliveries(inboxes, batches):
-        start(warehouse, *inboxes).awaitTermination()
-    return warehouse
+from marginflow.streaming.batches import backfill
 
 
 def layered_incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:
