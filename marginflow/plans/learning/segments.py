@@ -30,8 +30,9 @@ def category_shares(records: DataFrame, materials: DataFrame) -> DataFrame:
 def segment_customers(shares: DataFrame, segments: int = 5, seed: int = 1) -> DataFrame:
     """Add each customer's `segment`, found by k-means on the shares."""
     shares = stage(shares, "category-shares")
-    customers = shares.count()
-    if customers == 0:
+    differ = " OR ".join(f"min({name}) < max({name})" for name in SHARES)
+    customers, any_differ = shares.selectExpr("count(*)", differ).first()
+    if not any_differ:
         return shares.withColumn("segment", F.lit(0))
     # The seed repeats the start only if every task sees the same rows in the same order.
     tasks = -(-customers // _CUSTOMERS_PER_TASK)

@@ -42,13 +42,16 @@ CURRENT_UPLOADS = TableSpec(
 )
 
 
-def load_files(warehouse: Warehouse, path: str, batch_id: int) -> None:
+def load_files(warehouse: Warehouse, path: str, batch_id: int, line_end: str = "\n") -> None:
     """Load a batch of feed files and set unreadable rows aside. Loading it again replaces it."""
-    readable, rejected = read_csv(warehouse.spark, path, FEED_FILE, required=["amount"])
+
+    def store(spec: TableSpec, rows: DataFrame) -> None:
+        rows = rows.withColumn("batch_id", F.lit(batch_id))
+        warehouse.table(spec).replace_partitions(rows, "batch_id", [batch_id])
+
+    readable, rejected = read_csv(warehouse.spark, path, FEED_FILE, ["amount"], line_end)
     together(
-        warehouse.spark,
-        partial(warehouse.table(LOADED_ROWS).overwrite, readable, batch_id=batch_id),
-        partial(warehouse.table(REJECTED_ROWS).overwrite, rejected, batch_id=batch_id),
+        warehouse.spark, partial(store, LOADED_ROWS, readable), partial(store, REJECTED_ROWS, rejected)
     )
 
 

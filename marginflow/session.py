@@ -1,4 +1,4 @@
-"""A Spark session set up for these jobs."""
+"""Spark sessions set up for these jobs."""
 
 from collections.abc import Mapping
 
@@ -9,12 +9,36 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A close has several hundred stages, many of them alike; compile each only once.
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    "spark.sql.codegen.useIdInClassName": "false",
+}
+
+# On one machine, fixed costs per task and per plan outweigh the work on the rows.
+LOCAL_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    "spark.buffer.pageSize": "2m",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.driver.extraJavaOptions": (
+        "-XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:ReservedCodeCacheSize=512m"
+    ),
 }
 
 
-def build_session(
-    name: str = "marginflow", settings: Mapping[str, str] | None = None
-) -> SparkSession:
+def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. Master and sizing come from `spark-submit`."""
-    builder = SparkSession.builder.appName(name)
+    builder = SparkSession.builder.appName("marginflow")
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def local_session(cores: int | str = "*", memory: str = "8g", partitions: int = 8) -> SparkSession:
+    """A session on this machine alone, for development and tests."""
+    sizing = {
+        "spark.master": f"local[{cores}]",
+        "spark.driver.memory": memory,
+        "spark.sql.shuffle.partitions": str(partitions),
+    }
+    return build_session(LOCAL_SETTINGS | sizing)
