@@ -48,7 +48,8 @@ def _warehouse(options: Namespace) -> Warehouse:
 
 def _close(options: Namespace) -> None:
     periods = (options.start, options.end, options.as_of)
-    totals = run_close(_inputs(options), _warehouse(options), *periods, options.refuse_cost_overlaps)
+    inputs, target = _inputs(options), _warehouse(options)
+    totals = run_close(inputs, target, *periods, options.refuse_cost_overlaps)
     for table, period, rows, control in totals.orderBy("table_name", "fisc_per").collect():
         print(f"{table:32}{period:10}{rows:16,} rows{control:24,.2f}")
 
@@ -97,7 +98,7 @@ def _parser() -> ArgumentParser:
         help="without a range, run for the period of this day (default: today)",
     )
 
-    parser = ArgumentParser(prog="marginflow", description="Profitability analytics on Spark.")
+    parser = ArgumentParser(prog="marginflow", description="Margin analytics on Spark.")
     commands = parser.add_subparsers(required=True)
 
     def command(name: str, run, parents: list[ArgumentParser], purpose: str) -> ArgumentParser:

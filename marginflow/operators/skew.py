@@ -68,18 +68,20 @@ def with_group_totals(
     row_id: str,
     totals: dict[str, Column],
     sides: Sequence[DataFrame] = (),
+    bare_rows: DataFrame | None = None,
 ) -> DataFrame:
     """Give each row aggregates over its group, and the columns of tables with a row per group.
 
     The window and the joins share one shuffle and one sort of the rows. Hot groups pass through
     it in slices and get their totals from a separate aggregation, which combines on the map side.
+    That one reads `bare_rows`, if given: the same rows before costly columns were added to them.
     Null keys form groups but match no row of a side.
     """
     keys = list(hot.keys)
     if not hot:
         return _window_and_join(rows, keys, totals, sides)
     whole = {f"_whole_{name}": aggregate for name, aggregate in totals.items()}
-    hot_totals = summarise(hot.inside(rows), keys, **whole)
+    hot_totals = summarise(hot.inside(rows if bare_rows is None else bare_rows), keys, **whole)
     sliced = _window_and_join(
         hot.salt(rows, row_id), [*keys, SALT], totals, [hot.replicate(side) for side in sides]
     )

@@ -8,7 +8,7 @@ from marginflow.sources.inputs import Inputs
 
 
 def customer_profit_ranking(spark: SparkSession, folder: str) -> DataFrame:
-    """All customers ranked by yearly operating profit, with the profit accumulated down the list."""
+    """All customers ranked by yearly operating profit, with profit accumulated down the list."""
     fact = Books.open(spark, folder).customer_fact(*customers.RANKING_MEASURES)
     return customers.profit_ranking(fact)
 

@@ -33,6 +33,7 @@ def revenue_bridge(records: DataFrame) -> DataFrame:
         prior_revenue=F.lag("revenue").over(same_season),
     ).where("years_since = 1")
 
+    # By now a period is down to one row per material.
     period = Window.partitionBy("fisc_per")
     rows = derive(
         comparable,

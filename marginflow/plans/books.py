@@ -129,11 +129,11 @@ class Books:
         return budget.budget_mix(self.inputs.feeds, self.inputs.outlets)
 
     def material_costs(self) -> DataFrame:
-        material_volumes, brand_mix = self.gather(
+        sold, brand_mix = self.gather(
             lambda: stage(variances.material_volumes(self.inputs.records), "material-volumes"),
             lambda: self.written("vol_mix_brand_ytd"),
         )
-        return variances.material_costs(material_volumes, self.costs(), self.inputs.feeds, brand_mix)
+        return variances.material_costs(sold, self.costs(), self.inputs.feeds, brand_mix)
 
     def component_costs(self) -> DataFrame:
         return variances.component_rows(self.material_costs())
@@ -177,6 +177,7 @@ class Books:
 
     # Billing lines
 
+    @once
     def lines(self) -> DataFrame:
         return volumes.billing_lines(self.inputs.records)
 
@@ -186,7 +187,7 @@ class Books:
 
     def with_volumes(self, lines: DataFrame, *per_cell: DataFrame) -> DataFrame:
         costs, hot = self.gather(self.costs, self.hot_cells)
-        return volumes.with_volumes(lines, costs, hot, per_cell)
+        return volumes.with_volumes(lines, costs, hot, per_cell, bare_lines=self.lines())
 
     @once
     def rate_cards(self) -> DataFrame:

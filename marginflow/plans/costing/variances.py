@@ -79,7 +79,8 @@ def material_costs(
     pools = _component_pools(rows, feeds, components)
     rows = _with_volume_shares(rows)
     rows = lookup_small(rows, pools, ["fisc_per"], bounded_by=volumes)
-    rows = lookup_small(rows, _brand_shares(feeds, brand_mix), MATERIAL_PERIOD, bounded_by=brand_mix)
+    brand_shares = _brand_shares(feeds, brand_mix)
+    rows = lookup_small(rows, brand_shares, MATERIAL_PERIOD, bounded_by=brand_mix)
     rows = derive(
         rows,
         standard_costs="transform(rates, rate -> coalesce(cases * rate, 0D))",
@@ -121,7 +122,7 @@ def component_columns(components: Sequence[str] = rules.COST_COMPONENTS) -> dict
 
 
 def _at_standard(volumes: DataFrame, costs: DataFrame, components: Sequence[str]) -> DataFrame:
-    # Concentrate, its management fee and haulage are charged to billing lines by rules of their own.
+    # Concentrate, its management fee and haulage are charged to lines by rules of their own.
     production_rate = "total_cogs_pc - management_fee_pc - concentrate_pc - haulage_pc"
     return lookup_small(volumes, costs, MATERIAL_PERIOD).selectExpr(
         *volumes.columns,
@@ -134,6 +135,7 @@ def _at_standard(volumes: DataFrame, costs: DataFrame, components: Sequence[str]
 
 
 def _with_volume_shares(rows: DataFrame) -> DataFrame:
+    """Shares of the period, whose window holds a single row per material."""
     period = Window.partitionBy("fisc_per")
     financial, marketing = (
         F.zeroifnull(exact_product(cases, "uc_factor"))

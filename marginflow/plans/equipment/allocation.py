@@ -44,7 +44,9 @@ def unit_rates(pools: DataFrame, counts: DataFrame) -> DataFrame:
     return derive(totals, unit_rate=ratio("cdo_cost", "equipment_count"))
 
 
-def allocate(counts: DataFrame, rates: DataFrame, shares: DataFrame, sheets: DataFrame) -> DataFrame:
+def allocate(
+    counts: DataFrame, rates: DataFrame, shares: DataFrame, sheets: DataFrame
+) -> DataFrame:
     """Pieces and their cost per period, bearer, type and status.
 
     A placed machine is borne by its outlet, an idle vending machine by a pseudo-customer, and an

@@ -68,8 +68,8 @@ class Job:
             table.overwrite(rows)
             stored = table.read()
         log.info("wrote %s for %s to %s", table.name, periods.start, periods.end)
-        if self.report and log.isEnabledFor(logging.INFO):
-            for line in self.report(books, stored).orderBy("fisc_per").collect():
+        if self.report:
+            for line in sorted(self.report(books, stored).collect()):
                 log.info("%s: %s", table.name, line.asDict())
         return stored
 

@@ -32,5 +32,5 @@ def price_elasticity(spark: SparkSession, folder: str) -> DataFrame:
 def customer_loss_risk(spark: SparkSession, folder: str, year: int = 2024) -> DataFrame:
     """Each customer's risk, seen at mid-year, of ending the year with an operating loss."""
     books = Books.open(spark, folder)
-    cases = loss_risk.half_year_cases(books.customer_fact(*loss_risk.MEASURES), books.inputs.outlets)
-    return loss_risk.predict_losses(cases, year)
+    fact = books.customer_fact(*loss_risk.MEASURES)
+    return loss_risk.predict_losses(loss_risk.half_year_cases(fact, books.inputs.outlets), year)

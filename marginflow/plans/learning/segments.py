@@ -18,7 +18,8 @@ _CUSTOMERS_PER_TASK = 20_000
 def category_shares(records: DataFrame, materials: DataFrame) -> DataFrame:
     """Each drink category's part of all the cases that a customer bought."""
     purchases = records.where("physical_case_qty > 0").dropna(subset="customer")
-    drinks = materials.select("material", "category").where(F.col("category").isin(*SHARES.values()))
+    is_drink = F.col("category").isin(*rules.DRINK_CATEGORIES)
+    drinks = materials.where(is_drink).select("material", "category")
     cases = "physical_case_qty"
     shares = {
         name: ratio(total(cases, where=F.col("category") == category), total(cases))

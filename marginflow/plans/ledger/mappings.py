@@ -25,7 +25,7 @@ def with_mapping(rows: DataFrame, sheets: DataFrame, code: str, *attributes: str
 
 
 def with_center_hierarchy(balances: DataFrame, sheets: DataFrame) -> DataFrame:
-    """Place balances in the sales hierarchy by cost center, or by profit center if they have none."""
+    """Place balances in the sales hierarchy by cost center, or without one by profit center."""
     levels = rules.SALES_HIERARCHY
     rows = with_mapping(balances, sheets, "cost_center", *levels)
     rows = with_mapping(rows, sheets, "profit_center", *(f"{c} AS _pc_{c}" for c in levels))

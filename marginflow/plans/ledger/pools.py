@@ -22,7 +22,7 @@ def _not_equipment() -> Column:
 
 
 def period_pools(balances: DataFrame) -> DataFrame:
-    """Booked discounts, sales curve, other revenue, delivery and warehouse cost, in ledger signs."""
+    """Booked discounts, sales curve, other revenue, delivery and warehouse cost, as posted."""
     account, line = F.col("gl_account"), F.col("fs_items")
     is_central = F.col("profit_center") == rules.CENTRAL_PROFIT_CENTER
     members = {
@@ -116,6 +116,7 @@ def marketing_pools(balances: DataFrame, sheets: DataFrame) -> DataFrame:
         expense=money_total("balance", where=shared_codes == 0),
         booked_curve=money_total("balance", where=shared_codes == len(curve_codes)),
     )
+    # By now a period is down to one row per business type.
     period = Window.partitionBy("fisc_per")
     assigned_expense = F.when(F.col("bus_type_ext") != rules.NOT_ASSIGNED, F.col("expense"))
     cost_mix = ratio_or_zero(assigned_expense, F.sum(assigned_expense).over(period))

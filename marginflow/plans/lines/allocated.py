@@ -64,10 +64,8 @@ def allocated_fact(books: Books) -> DataFrame:
 
 
 def _cell_amounts(books: Books) -> DataFrame:
-    parts = books.gather(
-        books.cell_discounts,
-        lambda: books.cascade(books.marketing_charges, books.selling_charges, books.support_charges),
-    )
+    charges = (books.marketing_charges, books.selling_charges, books.support_charges)
+    parts = books.gather(books.cell_discounts, lambda: books.cascade(*charges))
     return summarise(stack_rows(*parts), CELL, **sums(*SPREAD_AMOUNTS, *fact.COMMERCIAL_MEASURES))
 
 

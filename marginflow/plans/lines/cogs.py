@@ -55,7 +55,8 @@ PORTFOLIO_NEEDS = (
 def with_key_account_flag(lines: DataFrame, outlets: DataFrame) -> DataFrame:
     """Mark the lines of national key accounts; `is_key_account` is null for the others."""
     key_accounts = outlets.where(F.col("sales_grp_desc").contains(rules.KEY_ACCOUNT_MARK))
-    return lookup(lines, key_accounts.selectExpr("customer", "true AS is_key_account"), ["customer"])
+    flags = key_accounts.selectExpr("customer", "true AS is_key_account")
+    return lookup(lines, flags, ["customer"])
 
 
 def with_standard_cogs(lines: DataFrame, costs: DataFrame, material_costs: DataFrame) -> DataFrame:
@@ -70,6 +71,7 @@ def with_standard_cogs(lines: DataFrame, costs: DataFrame, material_costs: DataF
     rows = derive(rows, **doubles(*STANDARD_RATES, "total_cogs_over_under_rate"))
 
     is_flat_regime = F.col("fisc_per") < rules.INCIDENCE_ON_NET_REVENUE_FROM
+    has_own_terms = is_flat_regime & F.col("is_key_account")
     deferred = [F.col(f"dfr_{name}") for name in rules.MEMO_DISCOUNTS]
     key_account_terms = F.col("total_disc_oninv") - sum(deferred)
     actual_discounts = F.abs("total_disc_oninv") + sum(F.abs(discount) for discount in deferred)
@@ -81,7 +83,7 @@ def with_standard_cogs(lines: DataFrame, costs: DataFrame, material_costs: DataF
         commodities_std_cost="financial_vol_pc * commodities_cogs_pc",
         conversion_std_cost="financial_vol_pc * conversion_cost_pc",
         cogs_under_over="financial_vol_pc * total_cogs_over_under_rate",
-        nka_discount=F.zeroifnull(F.when(is_flat_regime & F.col("is_key_account"), key_account_terms)),
+        nka_discount=F.zeroifnull(F.when(has_own_terms, key_account_terms)),
         nsr_base_incidence=F.when(is_flat_regime, flat_base).otherwise(base - actual_discounts),
         cogs_concentrate="""if(incidence_rate_pc = 0,
                                financial_vol_pc * (concentrate_pc + management_fee_pc),
@@ -95,8 +97,9 @@ def with_portfolio_cogs(lines: DataFrame, material_costs: DataFrame) -> DataFram
     The lines must have their standard cost and haulage. Subtotals are formed on the rates, once
     per material and period, so a line needs one multiplication per measure.
     """
+    concentrate_variance = F.expr(" + ".join(CONCENTRATE_VARIANCES))
     per_case = {
-        "concentrate_variance": ratio(F.expr(" + ".join(CONCENTRATE_VARIANCES)), "financial_vol_pc"),
+        "concentrate_variance": ratio(concentrate_variance, "financial_vol_pc"),
         **{name: f"double(cogs_rate_{component})" for component, name in COMPONENT_TOTALS.items()},
         **{
             name: " + ".join(COMPONENT_TOTALS[component] for component in components)

@@ -50,7 +50,7 @@ def with_rebates(lines: DataFrame, rebates: DataFrame) -> DataFrame:
 
 
 def with_customer_amounts(lines: DataFrame, amounts: DataFrame) -> DataFrame:
-    """Give every line the amounts of its customer and period, in full; null where there are none."""
+    """Give every line the amounts of its customer and period, in full; null if there are none."""
     key = ["customer", "fisc_per"]
     side = derive(amounts, **doubles(*(name for name in amounts.columns if name not in key)))
     return lookup(lines, side, key)

@@ -20,7 +20,7 @@ _RATE_KEY = ("material", "plant", "fisc_year")
 
 
 def rate_cards(sheets: DataFrame, materials: DataFrame) -> DataFrame:
-    """Each activity's rate per case by material, plant and year; the highest if it is given twice."""
+    """Each activity's rate per case by material, plant and year; of several, the highest."""
     pack = ["package", "pack_size", "quantity"]
     rates = {
         f"{name}_rate": F.max(F.when(F.col("sheet") == name, F.col("cost_pc")))
@@ -55,7 +55,9 @@ def cost_factors(records: DataFrame, cards: DataFrame, pools: DataFrame) -> Data
         line_records(records), ["fisc_per", "plant", "material"], cases=marketing_cases()
     )
     factors = {
-        f"{name}_factor": ratio(F.sum(f"{name}_pool"), F.sum(exact_product("cases", f"{name}_rate")))
+        f"{name}_factor": ratio(
+            F.sum(f"{name}_pool"), F.sum(exact_product("cases", f"{name}_rate"))
+        )
         for name in ACTIVITY_SIGNS
     }
     return summarise(stack_rows(with_rates(shipped, cards), pools), ["fisc_per"], **factors)

@@ -45,7 +45,7 @@ def marketing_cases() -> Column:
 
 
 def billing_lines(records: DataFrame) -> DataFrame:
-    """One row per line with its physical cases and billed amounts; `line_id` is its first record."""
+    """One row per line with its cases and billed amounts; `line_id` is its first record."""
     amounts = {name: f"double(coalesce(sum({of}), 0))" for name, of in BILLED_AMOUNTS.items()}
     return summarise(
         line_records(records),
@@ -62,15 +62,20 @@ def hot_cells(records: DataFrame) -> HotGroups:
 
 
 def with_volumes(
-    lines: DataFrame, costs: DataFrame, hot: HotGroups, per_cell: Sequence[DataFrame] = ()
+    lines: DataFrame,
+    costs: DataFrame,
+    hot: HotGroups,
+    per_cell: Sequence[DataFrame] = (),
+    bare_lines: DataFrame | None = None,
 ) -> DataFrame:
     """Add the nine volumes and `line_vol_mix`, the line's share of its cell.
 
     Where a cell's volume nets to zero its lines share evenly, so that nothing allocated to the
     cell is lost. Tables in `per_cell` are joined during the shuffle that the shares need anyway.
+    If the lines have been through joins, `bare_lines` spares hot cells a repeat of them.
     """
     totals = {"cell_cases": F.sum("mktg_vol_pc"), "cell_lines": F.count("*")}
-    rows = with_group_totals(lines, hot, "line_id", totals, per_cell)
+    rows = with_group_totals(lines, hot, "line_id", totals, per_cell, bare_lines)
     factors = ("conv_full_case", "conv_to_unit_case")
     rows = lookup_small(rows, pick(costs, *MATERIAL_PERIOD, *factors), MATERIAL_PERIOD)
     # The factors are the same for all lines of a cell, so they cancel out unless one is zero.

@@ -51,7 +51,9 @@ def load_files(warehouse: Warehouse, path: str, batch_id: int, line_end: str = "
 
     readable, rejected = read_csv(warehouse.spark, path, FEED_FILE, ["amount"], line_end)
     together(
-        warehouse.spark, partial(store, LOADED_ROWS, readable), partial(store, REJECTED_ROWS, rejected)
+        warehouse.spark,
+        partial(store, LOADED_ROWS, readable),
+        partial(store, REJECTED_ROWS, rejected),
     )
 
 

@@ -24,7 +24,7 @@ def periods_per_load_day(records: DataFrame, calendar: DataFrame) -> DataFrame:
     )
     days = period_of_each_day(calendar)
     for name, lag in (("current_period", 0), ("lagged_period", rules.EQUIPMENT_LAG_DAYS)):
-        periods = days.select(F.date_add("day", lag).alias("run_date"), F.col("fisc_per").alias(name))
+        periods = days.selectExpr(f"date_add(day, {lag}) AS run_date", f"fisc_per AS {name}")
         loads = lookup_small(loads, periods, ["run_date"])
     ytd_start = year_start("current_period").alias("ytd_start")
     return summarise(

@@ -37,7 +37,8 @@ VALUE_COLUMNS = (
 def long_rows(fact: DataFrame, rates: DataFrame, items: Sequence[str] = DEFAULT_ITEMS) -> DataFrame:
     """The chosen measures of the fact as rows: volumes as such, amounts in both currencies."""
     rates = derive(rates, exchange_rate="double(exchange_rate)")
-    values = ", ".join(_item_values(item).get(name, "NULL") for item in items for name in VALUE_COLUMNS)
+    per_item = map(_item_values, items)
+    values = ", ".join(own.get(name, "NULL") for own in per_item for name in VALUE_COLUMNS)
     return lookup_small(fact, rates, ["fisc_per"]).selectExpr(
         *FACT_KEY, f"stack({len(items)}, {values}) AS ({', '.join(VALUE_COLUMNS)})"
     )

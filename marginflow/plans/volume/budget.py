@@ -1,6 +1,6 @@
 """Budget volume per sales group: its shares, and how actual volume compares with it."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marginflow.functions.arithmetic import quantity_total, ratio
@@ -19,13 +19,13 @@ def budget_mix(feeds: DataFrame, outlets: DataFrame) -> DataFrame:
     """Each sales group's share of the budget of its period, trade group and business type.
 
     Budget files name sales groups by description. The code comes from the customer master, and
-    the description stands in for it where the master has none.
+    the description stands in for it where the master has none. The windows see one row per group.
     """
     key = ["fisc_per", "bus_type_ext", "trade_grp", "sales_grp_desc"]
     groups = summarise(feed(feeds, "budget"), key, marketing_vol_uc=quantity_total("mgsv_ucs"))
     codes = summarise(sales_group_codes(outlets), ["sales_grp_desc"], code="min(sales_grp)")
 
-    def share_within(*level: str):
+    def share_within(*level: str) -> Column:
         whole = F.sum("marketing_vol_uc").over(Window.partitionBy("fisc_per", *level))
         return ratio("marketing_vol_uc", whole)
 

@@ -63,6 +63,7 @@ def _unit_cases(records: DataFrame, keys: Sequence[str], costs: DataFrame) -> Da
 def customer_material_mix(records: DataFrame, costs: DataFrame) -> DataFrame:
     """Each cell's finished-goods volume as a share of its period, customer and material."""
     sales = records.where(is_finished_good() & is_domestic_drink() & is_external_customer())
+    # Totals come from one row per costed material, so they cannot outgrow the cost table.
     period = Window.partitionBy("fisc_per")
     totals = (
         _unit_cases(sales, MATERIAL_PERIOD, costs)

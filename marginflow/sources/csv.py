@@ -20,9 +20,12 @@ DIALECT = {
 }
 
 
-def write_csv(rows: DataFrame, folder: str) -> None:
-    """Export rows to a new folder of files that `read_csv` reads back unchanged."""
-    rows.write.options(**DIALECT).csv(folder)
+def write_csv(rows: DataFrame, folder: str, rows_per_file: int = 100_000) -> None:
+    """Export rows to a new folder of files that `read_csv` reads back unchanged.
+
+    A file with line breaks inside its values must be read by one task, so files are kept small.
+    """
+    rows.write.options(**DIALECT, maxRecordsPerFile=rows_per_file).csv(folder)
 
 
 def read_csv(

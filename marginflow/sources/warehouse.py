@@ -54,6 +54,9 @@ class Warehouse:
         self.database = database
         self.folder = files.qualified(spark, str(folder))
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {sql_literal(self.folder)}")
+        known_folder = spark.catalog.getDatabase(database).locationUri
+        if files.qualified(spark, known_folder) != self.folder:
+            raise ValueError(f"database {database} lies in {known_folder}, not in {self.folder}")
 
     @classmethod
     def of_environment(cls, spark: SparkSession, root: str, environment: str) -> "Warehouse":
@@ -93,11 +96,12 @@ class Warehouse:
 
     def link(self, name: str, schema: StructType, path: str) -> str:
         """Name Parquet data that lies elsewhere, so that views can read it; returns the name."""
-        name = f"{self.database}.{name}"
+        name, location = f"{self.database}.{name}", sql_literal(files.qualified(self.spark, path))
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {name} ({schema.toDDL()}) USING parquet "
-            f"LOCATION {sql_literal(files.qualified(self.spark, path))}"
+            f"CREATE TABLE IF NOT EXISTS {name} ({schema.toDDL()}) "
+            f"USING parquet LOCATION {location}"
         )
+        self.spark.sql(f"ALTER TABLE {name} SET LOCATION {location}")
         return name
 
     def publish_view(self, name: str, query: str) -> None:
@@ -200,8 +204,8 @@ class Table:
 
     def clear(self, **partition: str | int) -> None:
         """Empty one partition and take it off the table's list."""
-        clause = _partition_clause(partition)
-        blanks = ", ".join("NULL" for c in self.spark.table(self.name).columns if c not in partition)
+        clause, columns = _partition_clause(partition), self.spark.table(self.name).columns
+        blanks = ", ".join("NULL" for column in columns if column not in partition)
         self.spark.sql(f"INSERT OVERWRITE {self.name} {clause} SELECT {blanks} WHERE false")
         self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {clause}")
 

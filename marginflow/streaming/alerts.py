@@ -18,10 +18,11 @@ from marginflow.streaming import batches
 
 ACCOUNT = ("customer", "fisc_per")
 ORDER = ("loaded_at", "record_id")
-_RECORD = types_of(COPA_ITEMS, *ACCOUNT, *ORDER, "fisc_year", "net_share", "trade_promo")
+_RECORD = types_of(COPA_ITEMS, *ACCOUNT, *ORDER, "net_share", "trade_promo")
 
 COUNTED = batches.by_batch(
-    TableSpec("watched_records", "Records that running revenue includes", struct(**_RECORD))
+    TableSpec("watched_records", "Records that running revenue includes", struct(**_RECORD)),
+    "fisc_per",
 )
 INCREMENTS = batches.by_batch(
     TableSpec(
@@ -51,7 +52,8 @@ def start(warehouse: Warehouse, inbox: str, every: str | None = None) -> Streami
 def apply_batch(warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
     """Continue every running sum through the batch's new records and store the alerts."""
     counted, increments, alerts = (warehouse.table(s) for s in (COUNTED, INCREMENTS, ALERTS))
-    counted.overwrite(batches.first_arrivals(batch, counted, batch_id), batch_id=batch_id)
+    known = batches.known_ids(counted, batch, batch_id)
+    counted.overwrite(batches.first_arrivals(batch, known), batch_id=batch_id)
     records = counted.read(batch_id=batch_id)
 
     history = stack_rows(batches.before(increments, batch_id), batches.before(alerts, batch_id))

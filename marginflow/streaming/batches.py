@@ -43,7 +43,7 @@ def start(
     name: str,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Apply new rows at an interval such as "5 minutes", or else those waiting now and then stop."""
+    """Apply new rows at an interval such as "5 minutes", or else just those that wait now."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
         stream.writeStream.foreachBatch(lambda rows, number: apply_batch(warehouse, rows, number))
@@ -56,7 +56,7 @@ def start(
 def backfill(
     start_job: Callable[..., StreamingQuery], *tables: DataFrame, batches: int = DEFAULT_BATCHES
 ) -> Warehouse:
-    """Replay tables through a job, one inbox each, and return the scratch warehouse it has filled."""
+    """Replay tables through a job, one inbox each, into a scratch warehouse, and return that."""
     spark = tables[0].sparkSession
     warehouse = Warehouse.scratch(spark)
     inboxes = {scratch_path(spark, "inbox"): rows for rows in tables}
@@ -73,7 +73,7 @@ def before(table: Table, batch_id: int) -> DataFrame:
 def in_range_of(stored: DataFrame, rows: DataFrame, *columns: str) -> DataFrame:
     """The stored rows whose values lie between the least and the greatest in `rows`.
 
-    The bounds reach the scan, so a batch reads the files that can concern it and not all history.
+    The bounds prune partitions and row groups, so a batch reads only the history that concerns it.
     """
     bounds = rows.agg(*(F.array(F.min(name), F.max(name)) for name in columns)).first()
     for name, (least, greatest) in zip(columns, bounds):
@@ -81,10 +81,12 @@ def in_range_of(stored: DataFrame, rows: DataFrame, *columns: str) -> DataFrame:
     return stored
 
 
-def first_arrivals(batch: DataFrame, seen: Table, batch_id: int) -> DataFrame:
-    """One row for each `record_id` of the batch that no earlier batch has put into `seen`."""
-    records = batch.dropDuplicates(["record_id"])
-    if batch_id == 0:
-        return records
-    earlier = in_range_of(before(seen, batch_id), batch, "record_id", "fisc_year")
-    return records.join(earlier.select("record_id").distinct(), "record_id", "left_anti")
+def known_ids(seen: Table, batch: DataFrame, batch_id: int) -> DataFrame:
+    """The record ids from earlier batches that this batch could repeat, each once."""
+    earlier = in_range_of(before(seen, batch_id), batch, "fisc_per", "record_id")
+    return earlier.select("record_id").distinct()
+
+
+def first_arrivals(records: DataFrame, known: DataFrame) -> DataFrame:
+    """One row for each `record_id` that is not among the known ones."""
+    return records.dropDuplicates(["record_id"]).join(known, "record_id", "left_anti")

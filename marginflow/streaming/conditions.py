@@ -58,7 +58,7 @@ def start(
 
 
 def apply_batch(warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
-    """Decide the new and the waiting conditions. One waits while its item could still be in time."""
+    """Decide new and waiting conditions. One waits while its item could still be in time."""
     items, outcomes = warehouse.table(ITEMS), warehouse.table(OUTCOMES)
     arrival = F.unix_micros("loaded_at")
     new_items = batches.side(batch, "item").select(

@@ -26,14 +26,15 @@ from marginflow.streaming import batches
 
 _RECORD = types_of(
     COPA_ITEMS,
-    "record_id", "fisc_year", "posting_date", "material", "physical_case_qty", "net_share",
+    "record_id", "fisc_per", "posting_date", "material", "physical_case_qty", "net_share",
     "trade_promo",
 )
 _KEY = {"posting_date": DATE, "major_brand": TEXT}
 _FIGURES = {"records": LONG, "cases": QUANTITY_SUM, "net_revenue": MONEY_SUM}
 
 COUNTED = batches.by_batch(
-    TableSpec("flash_records", "Records that the flash report has counted", struct(**_RECORD))
+    TableSpec("flash_records", "Records that the flash report has counted", struct(**_RECORD)),
+    "fisc_per",
 )
 INCREMENTS = batches.by_batch(
     TableSpec("flash_increments", "What each batch added to a day", struct(**_KEY, **_FIGURES))
@@ -56,10 +57,13 @@ def start(
     return batches.start(stream, apply, warehouse, "flash_report", every)
 
 
-def apply_batch(warehouse: Warehouse, batch: DataFrame, batch_id: int, materials: DataFrame) -> None:
+def apply_batch(
+    warehouse: Warehouse, batch: DataFrame, batch_id: int, materials: DataFrame
+) -> None:
     """Count the batch's new records and rewrite the days they touch, a month's folder at a time."""
     counted, increments = warehouse.table(COUNTED), warehouse.table(INCREMENTS)
-    counted.overwrite(batches.first_arrivals(batch, counted, batch_id), batch_id=batch_id)
+    known = batches.known_ids(counted, batch, batch_id)
+    counted.overwrite(batches.first_arrivals(batch, known), batch_id=batch_id)
 
     brands = materials.select("material", "major_brand")
     added = summarise(

@@ -17,7 +17,7 @@ from marginflow.sources.schemas import (
     struct,
     types_of,
 )
-from marginflow.sources.warehouse import TableSpec, Warehouse
+from marginflow.sources.warehouse import Table, TableSpec, Warehouse
 from marginflow.streaming import batches
 
 _RECORD = types_of(COPA_ITEMS) | {"source_file": TEXT}
@@ -26,7 +26,9 @@ _FIGURES = {
     "physical_case_qty": QUANTITY_SUM, "net_share": MONEY_SUM,
 }
 
-RAW = batches.by_batch(TableSpec("records_raw", "Billed records as they came", struct(**_RECORD)))
+RAW = batches.by_batch(
+    TableSpec("records_raw", "Billed records as they came", struct(**_RECORD)), "fisc_per"
+)
 CLEANED = batches.by_batch(
     TableSpec("records_cleaned", "Usable billed records, each once", struct(**_RECORD))
 )
@@ -59,11 +61,15 @@ def apply_batch(warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
         F.when(F.col("customer").isNull(), "customer is missing")
         .when(F.col("material").isNull(), "material is missing")
     )
-    new = batches.first_arrivals(arrived, raw, batch_id).withColumn("reason", reason)
+    judged, known = arrived.withColumn("reason", reason), batches.known_ids(raw, arrived, batch_id)
+
+    def store(table: Table, records: DataFrame) -> None:
+        table.overwrite(batches.first_arrivals(records, known), batch_id=batch_id)
+
     together(
         warehouse.spark,
-        partial(cleaned.overwrite, new.where("reason IS NULL").drop("reason"), batch_id=batch_id),
-        partial(quarantine.overwrite, new.where("reason IS NOT NULL"), batch_id=batch_id),
+        partial(store, cleaned, judged.where("reason IS NULL").drop("reason")),
+        partial(store, quarantine, judged.where("reason IS NOT NULL")),
     )
 
     summary = warehouse.versioned_table(SUMMARY)

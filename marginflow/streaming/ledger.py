@@ -32,7 +32,8 @@ HEADERS = batches.by_batch(
         "ledger_headers",
         "Every header that has come, since its postings may follow at any time",
         struct(**types_of(GL_HEADER, *DOCUMENT, "fisc_per"), counts=BOOLEAN),
-    )
+    ),
+    "fisc_year",
 )
 WAITING = TableSpec(
     "postings_without_header",
@@ -42,7 +43,9 @@ WAITING = TableSpec(
 BALANCES = TableSpec(
     "account_balances",
     "Postings and balances of the leading ledger per company, period and account",
-    struct(**dict.fromkeys(ACCOUNT_PERIOD, TEXT), postings=LONG, **dict.fromkeys(AMOUNTS, MONEY_SUM)),
+    struct(
+        **dict.fromkeys(ACCOUNT_PERIOD, TEXT), postings=LONG, **dict.fromkeys(AMOUNTS, MONEY_SUM)
+    ),
 )
 
 
@@ -75,9 +78,8 @@ def apply_batch(warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
     postings = lookup(waiting.read(batch_id - 1).unionByName(new_postings), candidates, DOCUMENT)
 
     booked = postings.where("counts").withColumn("postings", F.lit(1))
-    updated = summarise(
-        stack_rows(balances.read(batch_id - 1), booked), ACCOUNT_PERIOD, **sums("postings", *AMOUNTS)
-    )
+    with_earlier = stack_rows(balances.read(batch_id - 1), booked)
+    updated = summarise(with_earlier, ACCOUNT_PERIOD, **sums("postings", *AMOUNTS))
     still_waiting = postings.where("counts IS NULL").select(*WAITING.schema.names)
     together(
         warehouse.spark,

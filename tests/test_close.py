@@ -32,7 +32,7 @@ def inputs(spark, small):
 
 @pytest.fixture(scope="module")
 def closed(spark, inputs):
-    """A close through 2024003, then one from 2024002 to 2024005 that stops once and is restarted."""
+    """A close through 2024003, then one from 2024002 to 2024005 that stops and is restarted."""
     warehouse = Warehouse.scratch(spark)
     run_close(inputs, warehouse, "2023001", "2024003")
     replace_periods = Table.replace_periods

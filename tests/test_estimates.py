@@ -21,7 +21,8 @@ SORTED_PRICES = """
 SELECT fisc_year, material,
        list_sort(list((net_share - coalesce(trade_promo, 0))::DOUBLE / physical_case_qty))
 FROM copa_items
-WHERE sales_doc_type = 'ZOR' AND material IS NOT NULL AND net_share IS NOT NULL AND physical_case_qty > 0
+WHERE sales_doc_type = 'ZOR' AND material IS NOT NULL AND net_share IS NOT NULL
+  AND physical_case_qty > 0
 GROUP BY ALL ORDER BY ALL
 """
 

@@ -42,7 +42,8 @@ def test_forecast_beats_the_mean_and_ignores_the_periods_it_predicts(spark, larg
 
     inputs = Inputs(spark, large)
     changed = F.expr("if(fisc_per >= '2025001', 7, physical_case_qty)")
-    other = forecast.backtest(inputs.records.withColumn("physical_case_qty", changed), inputs.calendar)
+    records = inputs.records.withColumn("physical_case_qty", changed)
+    other = forecast.backtest(records, inputs.calendar)
     columns = "fisc_per material forecast_pc"
     assert values(other, columns) == values(result, columns)
 
@@ -56,7 +57,7 @@ def test_forecast_of_short_odd_histories(spark):
         material_type="ZFER",
     )
     calendar = table(spark, "fiscal_periods", "fisc_per routing_days", ("2024001", None))
-    rows = values(forecast.backtest(records, calendar), "material actual_pc baseline_pc forecast_pc")
+    rows = values(forecast.backtest(records, calendar).drop("fisc_per"))
     assert rows == [("returned", 0, -4, 0)] * 3 + [("steady", n, 10, 10) for n in (0, 0, 12)]
     assert forecast.backtest(records, calendar, horizon=5).isEmpty()
 

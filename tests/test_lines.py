@@ -45,7 +45,8 @@ def test_conditions_match_by_document_before_the_cutover_and_by_item_after(spark
     codes = {"customer": "c", "material": "m", "plant": "p", "sales_docnum": 9}
     items = table(
         spark, "billing_items", "fisc_per bill_docnum bill_itemnum sales_itemnum",
-        ("2024003", 1, 1, 10), ("2024003", 1, 2, 20), ("2024004", 2, 1, 10), ("2024004", 2, 2, None),
+        ("2024003", 1, 1, 10), ("2024003", 1, 2, 20),
+        ("2024004", 2, 1, 10), ("2024004", 2, 2, None),
         posting_status="C", **codes,
     )
     prices = table(
@@ -120,7 +121,8 @@ class TestAllocatedFact:
     def test_lines_carry_what_the_single_allocations_give_them(self, fact, untidy):
         expected = f"""
             SELECT line_id, s.ipp_discount, s.dfr_sales_curve,
-                   off_invoice_disc + memo_disc + s.dfr_sales_curve + 2 * dfr_dmi AS total_disc_offinv,
+                   off_invoice_disc + memo_disc + s.dfr_sales_curve + 2 * dfr_dmi
+                     AS total_disc_offinv,
                    support_services, tme, selling_expenses
             FROM ({spec_sql("line_mix_discount_allocation")}) s
             JOIN ({spec_sql("line_net_revenue")}) USING (line_id)

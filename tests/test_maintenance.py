@@ -19,8 +19,9 @@ from tests.rows import frame, table, values
 
 # These awkward remarks are made up for the test.
 REMARKS = [
-    "a,b", 'say "hi"', '"', '""', '",', "back\\slash\\", '\\"', "two\nlines", "dos\r\nline", "mac\rline",
-    "\n", "\r", "  padded  ", " ", "\ttab\t", "# no comment", "señal 日本 🙂", "null", "x" * 50_000,
+    "a,b", 'say "hi"', '"', '""', '",', "back\\slash\\", '\\"', "two\nlines", "dos\r\nline",
+    "mac\rline", "\n", "\r", "  padded  ", " ", "\ttab\t", "# no comment", "señal 日本 🙂", "null",
+    "x" * 50_000,
 ]
 
 

@@ -75,7 +75,8 @@ def test_flash_report(spark, untidy, warehouse, run_with_a_stop):
 def test_condition_matching(spark, untidy, warehouse, run_with_a_stop):
     inputs = Inputs(spark, untidy)
     items = [inputs.billing_items.where(w) for w in arrival_windows(inputs.billing_items, 2)]
-    run_with_a_stop(conditions.start, "condition_outcomes", *zip(scattered(inputs.conditions), items))
+    batches = zip(scattered(inputs.conditions), items)
+    run_with_a_stop(conditions.start, "condition_outcomes", *batches)
     report = conditions.daily_report(warehouse)
     assert_matches_sql(report, spec_sql("daily_condition_matches"), untidy)
 
@@ -97,8 +98,8 @@ def test_a_condition_waits_exactly_one_day_for_its_item(spark, warehouse, tmp_pa
         ([(1, noon), (2, noon), (3, noon)], [(9, day_later)]),
         ([], [(1, day_later), (2, "2024-01-02 12:00:00.000001Z")]),
     ]
-    for new_conditions, new_items in batches:
-        batch = arrivals("billing_conditions", *new_conditions), arrivals("billing_items", *new_items)
+    for prices, items in batches:
+        batch = arrivals("billing_conditions", *prices), arrivals("billing_items", *items)
         conditions.start(warehouse, *deliver(tmp_path, *batch)).awaitTermination()
     matched = warehouse.read("matched_conditions").where("item.loaded_at IS NOT NULL")
     assert values(matched, "bill_docnum") == [(1,)]

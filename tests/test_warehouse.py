@@ -58,7 +58,7 @@ def test_replacing_with_no_rows_empties_the_range(spark, stored):
 
 
 def test_replacing_with_rows_that_turn_out_to_be_none_empties_the_range(spark, stored):
-    nothing = spark.range(9).where("id * id = 2").selectExpr("string(id) AS fisc_per", "'a' AS item")
+    nothing = spark.range(9).where("id * id = 2").selectExpr("string(id) AS fisc_per", "1 AS item")
     stored.replace_periods(nothing.distinct().hint("rebalance", "fisc_per"), PeriodRange("2024002"))
     assert values(stored.read()) == FIRST_LOAD[:1]
 
@@ -107,6 +107,17 @@ def test_versioned_table_survives_a_failed_write_and_a_repeated_one(spark, wareh
     assert values(warehouse.read("counter_versions"), "version") == [(2,), (3,)]
 
 
+def test_a_database_cannot_be_pointed_at_another_folder(spark, warehouse, tmp_path):
+    with pytest.raises(ValueError, match="lies in"):
+        Warehouse(spark, warehouse.database, str(tmp_path))
+
+
+def test_folders_may_have_blanks_and_quotes(spark, tmp_path):
+    table = Warehouse(spark, "oddly_placed", str(tmp_path / "the shop's data")).table(SALES)
+    table.replace_periods(sales(spark, *FIRST_LOAD), ALL_PERIODS)
+    assert values(table.read()) == FIRST_LOAD
+
+
 def test_unknown_environment_is_refused(spark, tmp_path):
     with pytest.raises(ValueError, match="environment"):
         Warehouse.of_environment(spark, str(tmp_path), "production")

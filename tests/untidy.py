@@ -28,11 +28,13 @@ WITH_COPIES = ("copa_items", "billing_conditions", "gl_items", "finance_feeds",
 ODDITIES = """
 -- One customer and material hold a third of the records, all in one period.
 UPDATE copa_items
-SET customer = (SELECT mode(customer) FROM copa_items), material = (SELECT mode(material) FROM copa_items),
+SET customer = (SELECT mode(customer) FROM copa_items),
+    material = (SELECT mode(material) FROM copa_items),
     fisc_per = '2024012', fisc_year = 2024
 WHERE hash(record_id) % 3 = 0;
 -- One billing item holds a third of the conditions, half of them exact copies.
-CREATE TABLE hot AS SELECT * FROM billing_conditions WHERE condition_type = 'YIC2' ORDER BY ALL LIMIT 1;
+CREATE TABLE hot AS
+SELECT * FROM billing_conditions WHERE condition_type = 'YIC2' ORDER BY ALL LIMIT 1;
 INSERT INTO billing_conditions
 SELECT hot.* REPLACE (if(n % 2 = 0, hot.condition_val, n / 100) AS condition_val)
 FROM hot, range(17000) AS numbers (n);
