@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marginflow.concurrency import once, together
 from marginflow.functions.periods import ALL_PERIODS, PeriodRange
-from marginflow.operators.columns import derive, pick
+from marginflow.operators.columns import derive, pick, summarise, sums
 from marginflow.operators.skew import HotGroups
 from marginflow.plans.costing import standard, variances
 from marginflow.plans.equipment import allocation as equipment
 from marginflow.plans.ledger import balances, pools
-from marginflow.plans.lines import allocated, discounts, fact, logistics, overheads, volumes
+from marginflow.plans.lines import allocated, cogs, discounts, fact, logistics, overheads, volumes
 from marginflow.plans.pricing import conditions
 from marginflow.plans.reporting import currency, long_form, management, performance
 from marginflow.plans.tables import PUBLISHED
@@ -120,18 +120,27 @@ class Books:
     def vol_mix_sales_hierarchy(self) -> DataFrame:
         return mix.sales_hierarchy_mix(self.inputs.records, self.inputs.outlets, self.costs())
 
+    @once
+    def case_totals(self) -> DataFrame:
+        """The records since the year's start, summed by what jobs on materials and plants ask.
+
+        These few rows take the place of the records in three jobs, which so share a single scan.
+        """
+        records = self.inputs.over(self.inputs.periods.from_year_start()).records
+        keys = ["fisc_per", "material", "material_type", "plant", "sales_doc_type"]
+        return stage(summarise(records, keys, **sums("physical_case_qty")), "case-totals")
+
     def vol_mix_brand_ytd(self) -> DataFrame:
-        periods = self.inputs.periods
-        records = self.inputs.over(periods.from_year_start()).records
-        return periods.select(mix.brand_mix_ytd(records, self.inputs.materials, self.costs()))
+        cases, costs = self.gather(self.case_totals, self.costs)
+        return self.inputs.periods.select(mix.brand_mix_ytd(cases, self.inputs.materials, costs))
 
     def budget_mix(self) -> DataFrame:
         return budget.budget_mix(self.inputs.feeds, self.inputs.outlets)
 
     def material_costs(self) -> DataFrame:
+        sold = variances.material_volumes(self.inputs.periods.select(self.case_totals()))
         sold, brand_mix = self.gather(
-            lambda: stage(variances.material_volumes(self.inputs.records), "material-volumes"),
-            lambda: self.written("vol_mix_brand_ytd"),
+            lambda: stage(sold, "material-volumes"), lambda: self.written("vol_mix_brand_ytd")
         )
         return variances.material_costs(sold, self.costs(), self.inputs.feeds, brand_mix)
 
@@ -189,6 +198,9 @@ class Books:
         costs, hot = self.gather(self.costs, self.hot_cells)
         return volumes.with_volumes(lines, costs, hot, per_cell, bare_lines=self.lines())
 
+    def with_key_account_flag(self, lines: DataFrame) -> DataFrame:
+        return cogs.with_key_account_flag(lines, self.inputs.outlets, self.inputs.periods)
+
     @once
     def rate_cards(self) -> DataFrame:
         sheets = self.inputs.periods.select_years(self.inputs.sheets)
@@ -199,8 +211,9 @@ class Books:
 
     @once
     def logistics_factors(self) -> DataFrame:
-        records, cards = self.inputs.records, self.rate_cards()
-        return stage(logistics.cost_factors(records, cards, self.logistics_pools()), "factors")
+        cases, amounts = self.gather(self.case_totals, self.logistics_pools)
+        cases = self.inputs.periods.select(cases)
+        return stage(logistics.cost_factors(cases, self.rate_cards(), amounts), "cost-factors")
 
     def with_logistics(self, lines: DataFrame) -> DataFrame:
         return logistics.with_logistics(lines, self.rate_cards(), self.logistics_factors())

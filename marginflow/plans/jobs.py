@@ -36,7 +36,7 @@ class Job:
     owns: Mapping[str, str] = field(default_factory=dict)
     report: Callable[[Books, DataFrame], DataFrame] | None = None
     lag_days: int = 0
-    regroup_by_period: bool = True
+    regroup: bool = True
 
     def run(
         self,
@@ -59,10 +59,7 @@ class Job:
         rows, table = self.compute(books), warehouse.table(self.table)
         periods = books.inputs.periods
         if self.table.partition_by:
-            if self.regroup_by_period and periods.start != periods.end:
-                # Few, large files per period; adaptive execution splits a large period over tasks.
-                rows = rows.hint("rebalance", "fisc_per")
-            table.replace_periods(rows, periods, **self.owns)
+            table.replace_periods(rows, periods, self.regroup, **self.owns)
             stored = periods.select(table.read(**self.owns))
         else:
             table.overwrite(rows)
@@ -93,7 +90,7 @@ LINE_FACT = Job(tables.LINE_FACT, Books.line_fact, report=_volume_per_period)
 ALLOCATED_FACT = Job(tables.LINE_FACT_ALLOCATED, Books.line_fact_allocated)
 # The long rows come from a table that is split by period already, and are too many to shuffle.
 LONG_STATEMENT = Job(
-    tables.PNL_LONG, Books.pnl_long, owns={"written_by": "line_fact"}, regroup_by_period=False
+    tables.PNL_LONG, Books.pnl_long, owns={"written_by": "line_fact"}, regroup=False
 )
 EQUIPMENT_STATEMENT = Job(
     tables.PNL_LONG,

@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marginflow import rules
-from marginflow.functions.arithmetic import money_total, ratio_or_zero
+from marginflow.functions.arithmetic import MONEY_TOTAL, money_total, ratio_or_zero
 from marginflow.functions.text import code_number
-from marginflow.operators.columns import derive, summarise
+from marginflow.operators.columns import derive, summarise, sums
 from marginflow.plans.ledger.balances import DOCUMENT
 from marginflow.plans.ledger.mappings import with_center_hierarchy, with_mapping
 
@@ -47,33 +47,39 @@ def component_totals(headers: DataFrame, postings: DataFrame, sheets: DataFrame)
         name: money_total("amount_lc", where=component == label)
         for name, label in REPORTED_COMPONENTS.items()
     }
-    dated = reported.join(headers.select(*DOCUMENT, "fisc_per"), list(DOCUMENT))
-    return summarise(dated, ["fisc_per"], **totals)
+    documents = summarise(reported, DOCUMENT, **totals).join(headers, list(DOCUMENT))
+    return summarise(documents, ["fisc_per"], **sums(*totals))
 
 
 def haulage_pool(headers: DataFrame, postings: DataFrame) -> DataFrame:
-    """Hired haulage plus own primary transport, for the periods that have postings of both."""
+    """Hired haulage plus own primary transport, for the periods that have postings of both.
+
+    Haulage counts by the company of the posting, and transport by that of the document.
+    """
     account_number = code_number("gl_account")
-    candidates = derive(
-        postings.where(F.col("ledger") == rules.LEADING_LEDGER),
-        hired=(F.col("comp_code") == rules.COMPANY)
-        & F.col("gl_account").isin(*rules.HAULAGE_ACCOUNTS),
-        own_fleet=(F.col("func_area") == rules.PRIMARY_TRANSPORT_AREA)
+    is_company = F.col("comp_code") == rules.COMPANY
+    is_hired = is_company & F.col("gl_account").isin(*rules.HAULAGE_ACCOUNTS)
+    is_own_fleet = (
+        (F.col("func_area") == rules.PRIMARY_TRANSPORT_AREA)
         & F.col("profit_center").isin(*rules.PRIMARY_TRANSPORT_PROFIT_CENTERS)
         & account_number.between(*rules.PRIMARY_TRANSPORT_ACCOUNT_RANGE)
-        & ~account_number.isin(*rules.PRIMARY_TRANSPORT_EXCLUDED_ACCOUNTS),
-    ).where("hired OR own_fleet")
-    documents = headers.selectExpr("acc_docnum", "fisc_year", "fisc_per", "comp_code AS booked_by")
-    hired, own = F.col("hired"), F.col("own_fleet") & (F.col("booked_by") == rules.COMPANY)
+        & ~account_number.isin(*rules.PRIMARY_TRANSPORT_EXCLUDED_ACCOUNTS)
+    )
+    # A sum stays null while it has no posting, which tells an absent kind from one that nets to 0.
+    number, balance = ["acc_docnum", "fisc_year"], F.zeroifnull("balance")
+    documents = summarise(
+        postings.where((F.col("ledger") == rules.LEADING_LEDGER) & (is_hired | is_own_fleet)),
+        number,
+        hired=F.sum(F.when(is_hired, balance)),
+        own_fleet=F.sum(F.when(is_own_fleet, balance)),
+    )
     periods = summarise(
-        candidates.join(documents, ["acc_docnum", "fisc_year"]),
+        documents.join(headers, number),
         ["fisc_per"],
-        haulage_balance=money_total("balance", where=hired),
-        t1_opex_balance=money_total("balance", where=own),
-        has_both=F.bool_or(hired) & F.bool_or(own),
+        haulage_balance=F.sum("hired").cast(MONEY_TOTAL),
+        t1_opex_balance=F.sum(F.when(is_company, F.col("own_fleet"))).cast(MONEY_TOTAL),
     )
-    complete = periods.where("has_both").drop("has_both")
-    return derive(complete, total_costs="haulage_balance + t1_opex_balance")
+    return derive(periods.dropna(), total_costs="haulage_balance + t1_opex_balance")
 
 
 def selling_pools(balances: DataFrame, sheets: DataFrame) -> DataFrame:

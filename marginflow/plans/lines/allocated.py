@@ -45,7 +45,7 @@ def allocated_fact(books: Books) -> DataFrame:
         books.logistics_factors,
         books.hot_cells,
     )
-    rows = cogs.with_key_account_flag(fact.invoiced_lines(books), books.inputs.outlets)
+    rows = books.with_key_account_flag(fact.invoiced_lines(books))
     rows = derive(
         books.with_volumes(rows, cells),
         source="'line'",

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from marginflow import rules
 from marginflow.functions.arithmetic import ratio
+from marginflow.functions.periods import PeriodRange
 from marginflow.operators.columns import derive, doubles, pick
 from marginflow.operators.joins import lookup, lookup_small
 from marginflow.plans.costing.standard import MATERIAL_PERIOD
@@ -52,8 +53,13 @@ PORTFOLIO_NEEDS = (
 )
 
 
-def with_key_account_flag(lines: DataFrame, outlets: DataFrame) -> DataFrame:
-    """Mark the lines of national key accounts; `is_key_account` is null for the others."""
+def with_key_account_flag(lines: DataFrame, outlets: DataFrame, periods: PeriodRange) -> DataFrame:
+    """Mark the lines of national key accounts with `is_key_account`.
+
+    Only the older incidence rule asks for it, so a run of later periods is spared the join.
+    """
+    if periods.start >= rules.INCIDENCE_ON_NET_REVENUE_FROM:
+        return derive(lines, is_key_account="false")
     key_accounts = outlets.where(F.col("sales_grp_desc").contains(rules.KEY_ACCOUNT_MARK))
     flags = key_accounts.selectExpr("customer", "true AS is_key_account")
     return lookup(lines, flags, ["customer"])

@@ -70,7 +70,7 @@ def net_revenue_lines(books: Books, lines: DataFrame, *per_cell: DataFrame) -> D
 
 def costed_lines(books: Books, material_costs: DataFrame, *per_cell: DataFrame) -> DataFrame:
     """Lines with volumes, revenue and standard cost of goods."""
-    rows = cogs.with_key_account_flag(invoiced_lines(books), books.inputs.outlets)
+    rows = books.with_key_account_flag(invoiced_lines(books))
     rows = net_revenue_lines(books, rows, *per_cell)
     return cogs.with_standard_cogs(rows, books.costs(), material_costs)
 

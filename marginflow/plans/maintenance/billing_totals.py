@@ -30,14 +30,13 @@ CUSTOMER_TOTALS = TableSpec(
 
 
 def _totals(records: DataFrame, keys: tuple[str, ...]) -> DataFrame:
-    totals = summarise(
+    return summarise(
         records,
         keys,
         row_count="count(*)",
         physical_case_qty=quantity_total("physical_case_qty"),
         net_share=money_total("net_share"),
     )
-    return totals.hint("rebalance", "fisc_per")
 
 
 def load_summary(table: Table, records: DataFrame, periods: PeriodRange, load_no: int) -> None:
@@ -62,7 +61,8 @@ def store_customer_totals(table: Table, records: DataFrame, periods: PeriodRange
 def restate(table: Table, records: DataFrame, late_records: DataFrame) -> None:
     """Rebuild, from all their records, just those periods of `CUSTOMER_TOTALS` with late ones."""
     touched = late_records.agg(F.collect_set("fisc_per")).first()[0]
-    table.overwrite(_totals(records.where(F.col("fisc_per").isin(touched)), CUSTOMER_PERIOD))
+    totals = _totals(records.where(F.col("fisc_per").isin(touched)), CUSTOMER_PERIOD)
+    table.overwrite(totals.hint("rebalance", "fisc_per"))
 
 
 def restatement_report(closed: DataFrame, restated: DataFrame) -> DataFrame:

@@ -61,27 +61,37 @@ def invoice_totals(items: DataFrame, conditions: DataFrame) -> DataFrame:
     return summarise(rows, INVOICE_GROUP, **amounts)
 
 
+def _totals_by_item_columns(
+    conditions: DataFrame, items: DataFrame, keys: list[str], kinds: dict[str, Column]
+) -> DataFrame:
+    """Condition values of each kind, summed by columns of their posted item.
+
+    They are summed per item on the way into the join, which then has no repeated key.
+    """
+    values = {name: total("condition_val", where=is_kind) for name, is_kind in kinds.items()}
+    item_columns = (name for name in keys if name not in BILLING_ITEM)
+    rows = with_posted_item(summarise(conditions, BILLING_ITEM, **values), items, *item_columns)
+    return summarise(rows, keys, **{name: money_total(name) for name in kinds})
+
+
 def rebates(items: DataFrame, conditions: DataFrame) -> DataFrame:
     """Rebates per billing document and material: variable discounts and marketing incentives."""
     variable, incentive = rules.VARIABLE_REBATE_CONDITIONS, rules.INCENTIVE_REBATE_CONDITIONS
-    totals = summarise(
-        with_posted_item(conditions.where(_is_type(*variable, *incentive)), items, "material"),
+    totals = _totals_by_item_columns(
+        conditions.where(_is_type(*variable, *incentive)),
+        items,
         ["bill_docnum", "material"],
-        var_disc_rms=money_total("condition_val", where=_is_type(*variable)),
-        dmi_rms=money_total("condition_val", where=_is_type(*incentive)),
+        {"var_disc_rms": _is_type(*variable), "dmi_rms": _is_type(*incentive)},
     )
     return derive(totals, rms_total="var_disc_rms + dmi_rms")
 
 
 def billed_memos(items: DataFrame, conditions: DataFrame) -> DataFrame:
     """Credit and debit memos per period and customer. Those of earlier periods come by upload."""
-    rows = with_posted_item(
+    totals = _totals_by_item_columns(
         conditions.where(_is_type(rules.MEMO_CONDITION)),
         items.where(F.col("fisc_per") >= rules.BILLED_MEMOS_FROM),
-        "fisc_per", "customer",
+        ["fisc_per", "customer"],
+        {name: F.col("material") == material for name, material in rules.MEMO_MATERIALS.items()},
     )
-    kinds = {
-        name: money_total("condition_val", where=F.col("material") == material)
-        for name, material in rules.MEMO_MATERIALS.items()
-    }
-    return derive(summarise(rows, ["fisc_per", "customer"], **kinds), total_memo=" + ".join(kinds))
+    return derive(totals, total_memo=" + ".join(rules.MEMO_MATERIALS))

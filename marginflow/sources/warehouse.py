@@ -4,7 +4,8 @@ Every change is a statement that Spark carries out on the table; no code here to
 """
 
 import atexit
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass, field, replace
 from uuid import uuid4
 
@@ -165,36 +166,31 @@ class Table:
         Partition values may be given here instead of in the rows. Spark builds new partitions
         aside and moves them in at the end, so the rows may come from the table itself.
         """
-        self._check_key(rows)
-        self._replace(rows, partition)
+        with self._unique(rows):
+            self._replace(rows, partition)
 
-    def replace_periods(self, rows: DataFrame, periods: PeriodRange, **partition: str) -> None:
+    def replace_partitions(
+        self, rows: DataFrame, column: str, outdated: Collection[str | int]
+    ) -> None:
+        """`overwrite`, and then empty those `outdated` partitions that got no new rows."""
+        with self._unique(rows):
+            self._replace_and_clear(rows, {}, column, outdated)
+
+    def replace_periods(
+        self, rows: DataFrame, periods: PeriodRange, regroup: bool = True, **partition: str
+    ) -> None:
         """Make `rows` the whole content of these periods, leaving all other periods alone.
 
         Periods of the range that get no rows are emptied. A repeated key or a row outside the
-        range fails the write before anything has changed.
+        range fails the write before anything has changed. Unless `regroup` is off, the rows are
+        first shuffled by period to make few, large files; a large period spans many tasks.
         """
-        stored = self.partitions("fisc_per", **partition)
-        self.replace_partitions(
-            rows.withColumn("fisc_per", _checked_period(periods)),
-            "fisc_per",
-            [period for period in stored if period in periods],
-            **partition,
-        )
-
-    def replace_partitions(
-        self, rows: DataFrame, column: str, outdated: Collection[str | int], **partition: str
-    ) -> None:
-        """`overwrite`, and then empty those `outdated` partitions that got no new rows."""
-        if not outdated:
-            self.overwrite(rows, **partition)
-            return
-        self._check_key(rows)
-        written = Observation()
-        rows = rows.observe(written, F.collect_set(column).alias(column))
-        self._replace(rows, partition)
-        for value in set(outdated).difference(written.get[column]):
-            self.clear(**{column: value}, **partition)
+        outdated = [p for p in self.partitions("fisc_per", **partition) if p in periods]
+        with self._unique(rows):
+            checked = rows.withColumn("fisc_per", _checked_period(periods))
+            if regroup and periods.start != periods.end:
+                checked = checked.hint("rebalance", "fisc_per")
+            self._replace_and_clear(checked, partition, "fisc_per", outdated)
 
     def partitions(self, column: str, **within: str | int) -> set[str]:
         """The stored values of a partition column, from the catalog."""
@@ -209,9 +205,29 @@ class Table:
         self.spark.sql(f"INSERT OVERWRITE {self.name} {clause} SELECT {blanks} WHERE false")
         self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {clause}")
 
-    def _check_key(self, rows: DataFrame) -> None:
-        if self.spec.key:
+    @contextmanager
+    def _unique(self, rows: DataFrame) -> Iterator[None]:
+        """Refuse repeated keys, and keep the checked rows so that the write need not redo them."""
+        if not self.spec.key:
+            yield
+            return
+        rows.persist()
+        try:
             assert_unique(rows, self.spec.key, self.name)
+            yield
+        finally:
+            rows.unpersist()
+
+    def _replace_and_clear(
+        self, rows: DataFrame, partition: Mapping[str, str], column: str, outdated: Collection
+    ) -> None:
+        if not outdated:
+            self._replace(rows, partition)
+            return
+        written = Observation()
+        self._replace(rows.observe(written, F.collect_set(column).alias(column)), partition)
+        for value in set(outdated).difference(written.get[column]):
+            self.clear(**{column: value}, **partition)
 
     def _replace(self, rows: DataFrame, partition: Mapping[str, str | int]) -> None:
         rows = rows.withColumns({column: F.lit(value) for column, value in partition.items()})
