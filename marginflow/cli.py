@@ -10,7 +10,8 @@ from marginflow.catalogue import QUERIES
 from marginflow.functions.periods import InvalidPeriodError
 from marginflow.operators.quality import DataQualityError
 from marginflow.plans.close import run_close
-from marginflow.plans.jobs import JOBS
+from marginflow.plans.jobs import JOBS, LONG_STATEMENT, long_statement_of
+from marginflow.plans.lines.fact import FACT_MEASURES
 from marginflow.session import build_session
 from marginflow.sources.inputs import Inputs
 from marginflow.sources.warehouse import ENVIRONMENTS, Warehouse
@@ -56,7 +57,10 @@ def _close(options: Namespace) -> None:
 
 def _job(options: Namespace) -> None:
     periods = (options.start, options.end, options.as_of)
-    JOBS[options.name].run(_inputs(options), _warehouse(options), *periods)
+    job = JOBS[options.name]
+    if job is LONG_STATEMENT and options.items:
+        job = long_statement_of(FACT_MEASURES if "all" in options.items else options.items)
+    job.run(_inputs(options), _warehouse(options), *periods)
 
 
 def _stream(options: Namespace) -> None:
@@ -115,6 +119,13 @@ def _parser() -> ArgumentParser:
 
     job = command("job", _job, [source, target, periods], "publish one table")
     job.add_argument("name", choices=JOBS)
+    job.add_argument(
+        "--items",
+        nargs="+",
+        choices=["all", *FACT_MEASURES],
+        metavar="MEASURE",
+        help="for pnl_long: the measures of the fact to publish, or 'all'",
+    )
 
     stream = command("stream", _stream, [source, target], "process new files of the input tables")
     stream.add_argument("name", choices=STREAMS)

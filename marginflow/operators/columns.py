@@ -11,13 +11,17 @@ from marginflow.functions.arithmetic import ColumnOrName, total
 Formula = Column | str
 
 
-def _named(formulas: Mapping[str, Formula]) -> list[Column]:
+def _named(formulas: Mapping[str, Formula]) -> list[Formula]:
     return [
-        F.expr(f"{formula} AS `{name}`") if isinstance(formula, str) else formula.alias(name)
+        f"{formula} AS `{name}`" if isinstance(formula, str) else formula.alias(name)
         for name, formula in formulas.items()
     ]
 
 
+def _as_columns(formulas: Sequence[Formula]) -> list[Column]:
+    return [F.expr(formula) if isinstance(formula, str) else formula for formula in formulas]
+
+
 def derive(rows: DataFrame, /, **formulas: Formula) -> DataFrame:
     """Add or replace columns in one projection. A formula is a column or SQL text.
 
@@ -26,12 +30,15 @@ def derive(rows: DataFrame, /, **formulas: Formula) -> DataFrame:
     """
     replaced = [f"`{name}`" for name in rows.columns if name in formulas]
     kept = f"* EXCEPT ({', '.join(replaced)})" if replaced else "*"
-    return rows.select(F.expr(kept), *_named(formulas))
+    projection = [kept, *_named(formulas)]
+    if all(isinstance(formula, str) for formula in projection):
+        return rows.selectExpr(*projection)
+    return rows.select(*_as_columns(projection))
 
 
 def summarise(rows: DataFrame, keys: Sequence[ColumnOrName], /, **aggregates: Formula) -> DataFrame:
     """One row per key with the named aggregates. Null keys form groups."""
-    return rows.groupBy(*keys).agg(*_named(aggregates))
+    return rows.groupBy(*keys).agg(*_as_columns(_named(aggregates)))
 
 
 def sums(*columns: str) -> dict[str, Formula]:
@@ -45,7 +52,7 @@ def doubles(*columns: str) -> dict[str, Formula]:
 
 
 def pick(rows: DataFrame, *columns: str) -> DataFrame:
-    """`select` by name, in one call to the JVM however many columns there are."""
+    """`select` by name. It builds no column objects, which is much quicker for wide tables."""
     return rows.selectExpr(*(f"`{name}`" for name in columns))
 
 

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marginflow.functions.periods import ALL_PERIODS, PeriodRange
 from marginflow.operators.columns import derive, prefixed_sums, stack_rows, transpose
 from marginflow.plans.audits import inputs as input_audits
 from marginflow.plans.audits import reconciliation, sampling
@@ -15,9 +16,11 @@ from marginflow.sources.inputs import Inputs, feed
 TRANSACTION_TABLES = ("copa_items", "billing_items", "billing_conditions", "gl_header", "gl_items")
 
 
-def billed_period_summary(spark: SparkSession, folder: str) -> DataFrame:
+def billed_period_summary(
+    spark: SparkSession, folder: str, periods: PeriodRange = ALL_PERIODS
+) -> DataFrame:
     """Records, cases and revenue that the billing system delivered for each period."""
-    return input_audits.billed_per_period(Inputs(spark, folder))
+    return input_audits.billed_per_period(Inputs(spark, folder, periods))
 
 
 def duplicate_key_audit(spark: SparkSession, folder: str) -> DataFrame:

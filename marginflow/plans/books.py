@@ -77,47 +77,59 @@ class Books:
     # Ledger
 
     def valid_postings(self) -> DataFrame:
+        """Postings that count for the company's statement."""
         return balances.valid_postings(self.inputs.headers, self.inputs.postings)
 
     def gl_balances(self) -> DataFrame:
+        """Classified balances of both ledgers."""
         both_ledgers = balances.ledgers_side_by_side(self.valid_postings())
         return balances.classified_balances(both_ledgers, self.inputs.sheets)
 
     @once
     def period_pools(self) -> DataFrame:
+        """Discounts, other revenue, delivery and warehouse cost per period."""
         return pools.period_pools(self.written("gl_balances"))
 
     def component_totals(self) -> DataFrame:
+        """Miscellaneous revenue and unused discounts per period."""
         return pools.component_totals(self.inputs.headers, self.inputs.postings, self.inputs.sheets)
 
     @once
     def haulage_pool(self) -> DataFrame:
+        """Haulage and primary transport cost per period."""
         return pools.haulage_pool(self.inputs.headers, self.inputs.postings)
 
     def marketing_pools(self) -> DataFrame:
+        """Trade marketing and its curve per business type."""
         return pools.marketing_pools(self.written("gl_balances"), self.inputs.sheets)
 
     def selling_pools(self) -> DataFrame:
+        """Selling expenses per place in the sales hierarchy."""
         return pools.selling_pools(self.written("gl_balances"), self.inputs.sheets)
 
     def support_pools(self) -> DataFrame:
+        """Cost of each support service per period."""
         return pools.support_pools(self.written("gl_balances"), self.inputs.sheets)
 
     # Volume and product cost
 
     @once
     def costs(self) -> DataFrame:
+        """Every factor and rate of each material at each period's end."""
         costs = standard.costs_at_period_end(self.inputs.cost_versions, self.inputs.calendar)
         return stage(costs, "standard-costs")
 
     def cost_coverage_problems(self) -> DataFrame:
+        """Sold materials with no standard cost, or several."""
         inputs = self.inputs
         return standard.coverage_problems(inputs.records, inputs.cost_versions, inputs.calendar)
 
     def vol_mix_customer_material(self) -> DataFrame:
+        """Volume shares within period, customer and material."""
         return mix.customer_material_mix(self.inputs.records, self.costs())
 
     def vol_mix_sales_hierarchy(self) -> DataFrame:
+        """Volume shares within each level of the sales hierarchy."""
         return mix.sales_hierarchy_mix(self.inputs.records, self.inputs.outlets, self.costs())
 
     @once
@@ -131,13 +143,16 @@ class Books:
         return stage(summarise(records, keys, **sums("physical_case_qty")), "case-totals")
 
     def vol_mix_brand_ytd(self) -> DataFrame:
+        """Brand shares, counted from the year's start wherever the run begins."""
         cases, costs = self.gather(self.case_totals, self.costs)
         return self.inputs.periods.select(mix.brand_mix_ytd(cases, self.inputs.materials, costs))
 
     def budget_mix(self) -> DataFrame:
+        """Each sales group's shares of the budget."""
         return budget.budget_mix(self.inputs.feeds, self.inputs.outlets)
 
     def material_costs(self) -> DataFrame:
+        """Actual cost per material, with an array of its components."""
         sold = variances.material_volumes(self.inputs.periods.select(self.case_totals()))
         sold, brand_mix = self.gather(
             lambda: stage(sold, "material-volumes"), lambda: self.written("vol_mix_brand_ytd")
@@ -145,86 +160,112 @@ class Books:
         return variances.material_costs(sold, self.costs(), self.inputs.feeds, brand_mix)
 
     def component_costs(self) -> DataFrame:
+        """Actual cost with a row per component."""
         return variances.component_rows(self.material_costs())
 
     def vol_mix_material(self) -> DataFrame:
+        """Actual cost with columns per component."""
         return derive(self.material_costs(), **variances.component_columns()).drop("components")
 
     # Equipment
 
     @once
     def piece_counts(self) -> DataFrame:
+        """Machines per type, status, outlet and cost center."""
         return stage(equipment.piece_counts(self.inputs.equipment), "piece-counts")
 
     def equipment_pools(self) -> DataFrame:
+        """Equipment cost per center and type."""
         return equipment.cost_pools(self.written("gl_balances"), self.inputs.sheets)
 
     def equipment_rates(self) -> DataFrame:
+        """Cost per machine."""
         return equipment.unit_rates(*self.gather(self.equipment_pools, self.piece_counts))
 
     def equipment_cost_allocation(self) -> DataFrame:
+        """Machines and their cost per bearer, type and status."""
         rates = stage(self.equipment_rates(), "equipment-rates")
         shares = budget.budget_shares(self.budget_mix())
         return equipment.allocate(self.piece_counts(), rates, shares, self.inputs.sheets)
 
     def equipment_cost_per_customer(self) -> DataFrame:
+        """Equipment cost per bearer."""
         return equipment.cost_per_customer(self.written("equipment_cost_allocation"))
 
     def equipment_reconciliation(self, allocation: DataFrame) -> DataFrame:
+        """An allocation against the ledger and the equipment list."""
         return equipment.reconcile(allocation, self.equipment_pools(), self.piece_counts())
 
     # Price conditions
 
     def invoice_totals(self) -> DataFrame:
+        """On-invoice amounts per document or item."""
         return conditions.invoice_totals(self.inputs.billing_items, self.inputs.conditions)
 
     def rebates(self) -> DataFrame:
+        """Rebates per document and material."""
         return conditions.rebates(self.inputs.billing_items, self.inputs.conditions)
 
     def memos(self) -> DataFrame:
+        """Billed memos per customer."""
         return conditions.billed_memos(self.inputs.billing_items, self.inputs.conditions)
 
     # Billing lines
 
     @once
     def lines(self) -> DataFrame:
+        """Billing lines with nothing looked up yet."""
         return volumes.billing_lines(self.inputs.records)
 
     @once
     def hot_cells(self) -> HotGroups:
+        """Cells with too many lines for one task."""
         return volumes.hot_cells(self.inputs.records)
 
     def with_volumes(self, lines: DataFrame, *per_cell: DataFrame) -> DataFrame:
+        """Lines with their volumes, their share of their cell, and that cell's amounts."""
         costs, hot = self.gather(self.costs, self.hot_cells)
         return volumes.with_volumes(lines, costs, hot, per_cell, bare_lines=self.lines())
 
-    def with_key_account_flag(self, lines: DataFrame) -> DataFrame:
-        return cogs.with_key_account_flag(lines, self.inputs.outlets, self.inputs.periods)
+    def billed_cells(self) -> DataFrame:
+        """Cells that have lines."""
+        return volumes.billed_cells(self.inputs.records)
+
+    def key_account_cells(self) -> DataFrame:
+        """Cells whose concentrate is charged under key account terms."""
+        return cogs.key_account_cells(self.billed_cells(), self.inputs.outlets)
 
     @once
     def rate_cards(self) -> DataFrame:
+        """Logistics rates of the run's years."""
         sheets = self.inputs.periods.select_years(self.inputs.sheets)
         return logistics.rate_cards(sheets, self.inputs.materials)
 
     def logistics_pools(self) -> DataFrame:
+        """Haulage, delivery and warehouse cost in the ledger."""
         return logistics.activity_pools(self.haulage_pool(), self.period_pools())
 
     @once
     def logistics_factors(self) -> DataFrame:
+        """Ledger cost over rate-card cost, per period and activity."""
         cases, amounts = self.gather(self.case_totals, self.logistics_pools)
         cases = self.inputs.periods.select(cases)
         return stage(logistics.cost_factors(cases, self.rate_cards(), amounts), "cost-factors")
 
     def with_logistics(self, lines: DataFrame) -> DataFrame:
+        """Lines with their haulage, delivery and warehouse cost."""
         return logistics.with_logistics(lines, self.rate_cards(), self.logistics_factors())
 
     def marketing_charges(self) -> DataFrame:
+        """Trade marketing as charges to the sales hierarchy."""
         return overheads.marketing_charges(self.marketing_pools())
 
     def selling_charges(self) -> DataFrame:
+        """Selling expenses as charges to the sales hierarchy."""
         return overheads.selling_charges(self.selling_pools())
 
     def support_charges(self) -> DataFrame:
+        """Support services as charges to the sales groups."""
         shares = budget.budget_shares(self.budget_mix())
         return overheads.support_charges(self.support_pools(), shares)
 
@@ -243,6 +284,7 @@ class Books:
         return derive(self.with_volumes(self.lines(), cells), **volumes.line_shares(*amounts))
 
     def cell_discounts(self) -> DataFrame:
+        """Discounts without a billing document, per cell."""
         shares = (*mix.CELL, "mix_total_uc", "mix_cust_total_uc")
         period_pools, customer_mix = self.gather(
             lambda: stage(self.period_pools(), "period-pools"),
@@ -251,9 +293,11 @@ class Books:
         return discounts.cell_discounts(self.inputs.feeds, self.memos(), period_pools, customer_mix)
 
     def line_fact(self) -> DataFrame:
+        """Every measure per billing line, plus adjustment rows."""
         return fact.line_fact(self)
 
     def line_fact_allocated(self) -> DataFrame:
+        """The fact in which lines also bear uploaded discounts and support cost."""
         return allocated.allocated_fact(self)
 
     def customer_fact(self, *columns: str) -> DataFrame:
@@ -263,16 +307,20 @@ class Books:
     # Reporting
 
     def exchange_rates(self) -> DataFrame:
+        """The group currency rate of each period."""
         return currency.period_rates(self.inputs.sheets, self.inputs.calendar)
 
     def pnl_long(self, items: Sequence[str] = long_form.DEFAULT_ITEMS) -> DataFrame:
+        """The chosen measures of the written fact as rows."""
         wide = self.written("line_fact", *fact.FACT_KEY, *items)
         return long_form.long_rows(wide, self.exchange_rates(), items)
 
     def equipment_pnl_rows(self) -> DataFrame:
+        """Equipment cost as rows of the long statement."""
         return long_form.equipment_rows(self.equipment_cost_per_customer(), self.exchange_rates())
 
     def customer_year_to_date(self) -> DataFrame:
+        """Each customer's figures from the year's start through each of the run's periods."""
         whole_years = self.over(self.inputs.periods.from_year_start())
         all_records = self.inputs.over(ALL_PERIODS).records
         rows, periods = self.gather(
@@ -282,6 +330,7 @@ class Books:
         return performance.customer_year_to_date(rows, periods)
 
     def negative_customer_performance(self) -> DataFrame:
+        """Customers with a negative figure in the year to date."""
         return performance.loss_makers(self.customer_year_to_date())
 
     def management_statement(self) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from marginflow.functions.arithmetic import QUANTITY_TOTAL
+from marginflow.functions.periods import ALL_PERIODS, PeriodRange
 from marginflow.plans import jobs
 from marginflow.plans.books import Books
 from marginflow.plans.costing import standard, variances
@@ -14,9 +15,11 @@ HEADLINE_RATES = (
 )
 
 
-def standard_cost_asof(spark: SparkSession, folder: str) -> DataFrame:
+def standard_cost_asof(
+    spark: SparkSession, folder: str, periods: PeriodRange = ALL_PERIODS
+) -> DataFrame:
     """The cost version that applies to each material sold in a period."""
-    inputs = Inputs(spark, folder)
+    inputs = Inputs(spark, folder, periods)
     costs = standard.costs_at_period_end(inputs.cost_versions, inputs.calendar, HEADLINE_RATES)
     return standard.costs_of_sold_materials(inputs.records, costs)
 
@@ -32,14 +35,18 @@ def standard_cost_coverage_audit(spark: SparkSession, folder: str) -> DataFrame:
     return Books.open(spark, folder).cost_coverage_problems()
 
 
-def variance_feed_totals(spark: SparkSession, folder: str) -> DataFrame:
+def variance_feed_totals(
+    spark: SparkSession, folder: str, periods: PeriodRange = ALL_PERIODS
+) -> DataFrame:
     """The variance feeds summed per period and cost component."""
-    return variances.variance_totals(Inputs(spark, folder).feeds)
+    return variances.variance_totals(Inputs(spark, folder, periods).feeds)
 
 
-def brand_adjustment_totals(spark: SparkSession, folder: str) -> DataFrame:
+def brand_adjustment_totals(
+    spark: SparkSession, folder: str, periods: PeriodRange = ALL_PERIODS
+) -> DataFrame:
     """Corrections of the concentrate price summed per period and brand."""
-    return variances.brand_adjustments(Inputs(spark, folder).feeds)
+    return variances.brand_adjustments(Inputs(spark, folder, periods).feeds)
 
 
 def material_component_costs(spark: SparkSession, folder: str) -> DataFrame:

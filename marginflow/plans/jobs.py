@@ -1,9 +1,10 @@
 """The jobs that each publish one table. Any of them can be rerun without doubling a row."""
 
 import logging
-from collections.abc import Callable, Mapping
-from dataclasses import dataclass, field
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field, replace
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -120,6 +121,11 @@ JOBS = {
 }
 
 
+def long_statement_of(items: Sequence[str]) -> Job:
+    """The job of the long statement for another choice of the fact's measures."""
+    return replace(LONG_STATEMENT, compute=partial(Books.pnl_long, items=items))
+
+
 def publish_loss_maker_view(inputs: Inputs, warehouse: Warehouse) -> DataFrame:
     """Create or replace the view of loss-makers' long rows with all master data attributes."""
 

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marginflow.functions.periods import ALL_PERIODS, PeriodRange
 from marginflow.plans import jobs
 from marginflow.plans.books import Books
 from marginflow.plans.ledger import balances, pools, statements
@@ -36,9 +37,11 @@ def ledger_period_pools(spark: SparkSession, folder: str) -> DataFrame:
     return pools.period_pools(Books.open(spark, folder).gl_balances())
 
 
-def ledger_component_totals(spark: SparkSession, folder: str) -> DataFrame:
+def ledger_component_totals(
+    spark: SparkSession, folder: str, periods: PeriodRange = ALL_PERIODS
+) -> DataFrame:
     """Miscellaneous revenue and unused discounts per period."""
-    return Books.open(spark, folder).component_totals()
+    return Books.open(spark, folder, periods).component_totals()
 
 
 def haulage_cost_pool(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,19 +5,25 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marginflow.functions.arithmetic import total
 from marginflow.operators.columns import derive, doubles, stack_rows, summarise
 from marginflow.plans.lines.waterfall import MEASURE_OF_DISCOUNT, with_revenue
 from marginflow.plans.pricing import uploads
 from marginflow.plans.volume.mix import CELL
+from marginflow.sources.inputs import feed
 
 ADJUSTMENT_KEY = ("source", "fisc_per", "customer", "material", "trade_grp")
 
 
 def discount_rows(feeds: DataFrame) -> DataFrame:
     """Uploaded discounts and historic memos per cell, under the names of the fact's measures."""
-    by_feed = uploads.off_invoice_discounts(feeds, ["feed", *CELL])
-    measures = {measure: f"sum({name})" for name, measure in MEASURE_OF_DISCOUNT.items()}
-    return summarise(by_feed, CELL, **measures, dfr_memos="sum(if(feed = 'memo', all_total, 0))")
+    typed = uploads.discount_columns(MEASURE_OF_DISCOUNT)
+    return summarise(
+        feed(feeds, *uploads.DISCOUNT_FEEDS),
+        CELL,
+        **{measure: typed[name] for name, measure in MEASURE_OF_DISCOUNT.items()},
+        dfr_memos=total(-F.col("amount"), where=F.col("feed") == "memo"),
+    )
 
 
 def revenue_rows(feeds: DataFrame, sheets: DataFrame) -> DataFrame:

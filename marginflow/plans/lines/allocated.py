@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marginflow.functions.arithmetic import beyond, total
-from marginflow.operators.columns import derive, doubles, pick, stack_rows, summarise, sums
+from marginflow.operators.columns import derive, doubles, stack_rows, summarise, sums
 from marginflow.plans.lines import adjustments, cogs, discounts, fact, overheads, volumes
-from marginflow.plans.lines.waterfall import MEASURE_OF_DISCOUNT, with_revenue, with_zeros
+from marginflow.plans.lines.waterfall import MEASURE_OF_DISCOUNT, with_revenue, zeros
 from marginflow.plans.pricing import uploads
 from marginflow.plans.pricing.conditions import REBATES
 from marginflow.plans.volume.mix import CELL
@@ -45,9 +45,8 @@ def allocated_fact(books: Books) -> DataFrame:
         books.logistics_factors,
         books.hot_cells,
     )
-    rows = books.with_key_account_flag(fact.invoiced_lines(books))
     rows = derive(
-        books.with_volumes(rows, cells),
+        books.with_volumes(fact.invoiced_lines(books), cells, books.key_account_cells()),
         source="'line'",
         **doubles(*volumes.VOLUMES),
         **volumes.line_shares(*SPREAD_AMOUNTS, *fact.COMMERCIAL_MEASURES),
@@ -58,9 +57,10 @@ def allocated_fact(books: Books) -> DataFrame:
         "revenue_adj": adjustments.revenue_rows(books.inputs.feeds, books.inputs.sheets),
         "ledger": adjustments.ledger_rows(books.period_pools()).drop("dfr_sales_curve"),
         "component": books.component_totals(),
-        "unallocated": _as_measures(with_zeros(_remainders(books, cells), REBATES)),
+        "unallocated": _as_measures(_remainders(books, cells)),
     })
-    return fact.complete(books.with_logistics(rows), extra_rows, ALLOCATED_MEASURES)
+    lines = fact.completed(books.with_logistics(rows), ALLOCATED_MEASURES)
+    return lines.union(fact.completed(extra_rows, ALLOCATED_MEASURES))
 
 
 def _cell_amounts(books: Books) -> DataFrame:
@@ -71,7 +71,8 @@ def _cell_amounts(books: Books) -> DataFrame:
 
 def _as_measures(rows: DataFrame) -> DataFrame:
     """Merge memos, rebates and uploaded discounts by type, and total the support services."""
-    rows = with_zeros(discounts.with_off_invoice_measures(rows), MEASURE_OF_DISCOUNT.values())
+    rows = derive(rows, **zeros(rows, [*REBATES, *MEASURE_OF_DISCOUNT.values()]))
+    rows = discounts.with_off_invoice_measures(rows)
     merged = {measure: f"{measure} + {name}" for name, measure in MEASURE_OF_DISCOUNT.items()}
     return derive(rows, **merged, **overheads.SUPPORT_TOTALS)
 
@@ -86,8 +87,7 @@ def _remainders(books: Books, cells: DataFrame) -> DataFrame:
         adjustments.ledger_rows(books.period_pools()),
         overheads.support_per_period(books.support_pools()),
     )
-    billed_cells = pick(volumes.line_records(books.inputs.records), *CELL).distinct()
-    reached = cells.join(billed_cells, list(CELL), "left_semi")
+    reached = cells.join(books.billed_cells(), list(CELL), "left_semi")
     signed = stack_rows(derive(owed, sign="1D"), derive(reached, sign="-1D"))
     left = {name: beyond(total(F.col("sign") * F.col(name)), 0.005) for name in SPREAD_AMOUNTS}
     return summarise(signed, ["fisc_per"], **left)

@@ -1,13 +1,12 @@
 """Cost of goods per billing line: at standard rates, and at actual rates per component."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marginflow import rules
 from marginflow.functions.arithmetic import ratio
-from marginflow.functions.periods import PeriodRange
 from marginflow.operators.columns import derive, doubles, pick
-from marginflow.operators.joins import lookup, lookup_small
+from marginflow.operators.joins import lookup_small
 from marginflow.plans.costing.standard import MATERIAL_PERIOD
 
 STANDARD_RATES = (
@@ -53,16 +52,15 @@ PORTFOLIO_NEEDS = (
 )
 
 
-def with_key_account_flag(lines: DataFrame, outlets: DataFrame, periods: PeriodRange) -> DataFrame:
-    """Mark the lines of national key accounts with `is_key_account`.
+def _is_flat_regime() -> Column:
+    return F.col("fisc_per") < rules.INCIDENCE_ON_NET_REVENUE_FROM
 
-    Only the older incidence rule asks for it, so a run of later periods is spared the join.
-    """
-    if periods.start >= rules.INCIDENCE_ON_NET_REVENUE_FROM:
-        return derive(lines, is_key_account="false")
+
+def key_account_cells(cells: DataFrame, outlets: DataFrame) -> DataFrame:
+    """The cells of national key accounts under the older incidence rule, as `has_own_terms`."""
     key_accounts = outlets.where(F.col("sales_grp_desc").contains(rules.KEY_ACCOUNT_MARK))
-    flags = key_accounts.selectExpr("customer", "true AS is_key_account")
-    return lookup(lines, flags, ["customer"])
+    theirs = cells.where(_is_flat_regime()).join(key_accounts, "customer", "left_semi")
+    return derive(theirs, has_own_terms="true")
 
 
 def with_standard_cogs(lines: DataFrame, costs: DataFrame, material_costs: DataFrame) -> DataFrame:
@@ -76,8 +74,6 @@ def with_standard_cogs(lines: DataFrame, costs: DataFrame, material_costs: DataF
     rows = lookup_small(rows, pick(material_costs, *STANDARD_NEEDS), MATERIAL_PERIOD)
     rows = derive(rows, **doubles(*STANDARD_RATES, "total_cogs_over_under_rate"))
 
-    is_flat_regime = F.col("fisc_per") < rules.INCIDENCE_ON_NET_REVENUE_FROM
-    has_own_terms = is_flat_regime & F.col("is_key_account")
     deferred = [F.col(f"dfr_{name}") for name in rules.MEMO_DISCOUNTS]
     key_account_terms = F.col("total_disc_oninv") - sum(deferred)
     actual_discounts = F.abs("total_disc_oninv") + sum(F.abs(discount) for discount in deferred)
@@ -89,8 +85,8 @@ def with_standard_cogs(lines: DataFrame, costs: DataFrame, material_costs: DataF
         commodities_std_cost="financial_vol_pc * commodities_cogs_pc",
         conversion_std_cost="financial_vol_pc * conversion_cost_pc",
         cogs_under_over="financial_vol_pc * total_cogs_over_under_rate",
-        nka_discount=F.zeroifnull(F.when(has_own_terms, key_account_terms)),
-        nsr_base_incidence=F.when(is_flat_regime, flat_base).otherwise(base - actual_discounts),
+        nka_discount=F.zeroifnull(F.when(F.col("has_own_terms"), key_account_terms)),
+        nsr_base_incidence=F.when(_is_flat_regime(), flat_base).otherwise(base - actual_discounts),
         cogs_concentrate="""if(incidence_rate_pc = 0,
                                financial_vol_pc * (concentrate_pc + management_fee_pc),
                                nsr_base_incidence * incidence_rate_pc)""",

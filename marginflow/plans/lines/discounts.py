@@ -49,11 +49,11 @@ def with_rebates(lines: DataFrame, rebates: DataFrame) -> DataFrame:
     return derive(lookup(lines, side, ["ref_docnum", "material"]), **doubles(*REBATES))
 
 
-def with_customer_amounts(lines: DataFrame, amounts: DataFrame) -> DataFrame:
-    """Give every line the amounts of its customer and period, in full; null if there are none."""
+def repeat_per_cell(amounts: DataFrame, cells: DataFrame) -> DataFrame:
+    """Amounts per customer and period, in full on each of the customer's cells of that period."""
     key = ["customer", "fisc_per"]
     side = derive(amounts, **doubles(*(name for name in amounts.columns if name not in key)))
-    return lookup(lines, side, key)
+    return cells.join(side, key)
 
 
 def with_off_invoice_measures(lines: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from typing import TYPE_CHECKING
 
 from pyspark.sql import DataFrame
 
-from marginflow.operators.columns import derive, doubles, pick, stack_rows
+from marginflow.operators.columns import derive, doubles
 from marginflow.plans.lines import adjustments, cogs, discounts, logistics, overheads, volumes
 from marginflow.plans.lines.waterfall import (
     MARGIN,
@@ -18,7 +18,6 @@ from marginflow.plans.lines.waterfall import (
     REVENUE_INPUTS,
     with_margins,
     with_revenue,
-    with_zeros,
 )
 from marginflow.plans.pricing import uploads
 from marginflow.plans.pricing.conditions import MEMOS
@@ -60,19 +59,23 @@ def invoiced_lines(books: Books) -> DataFrame:
     return discounts.with_rebates(rows, books.rebates())
 
 
-def net_revenue_lines(books: Books, lines: DataFrame, *per_cell: DataFrame) -> DataFrame:
-    """Invoiced lines with their volumes, their part of the customer's memos, and revenue."""
-    rows = discounts.with_customer_amounts(lines, books.memos())
-    rows = books.with_volumes(rows, *per_cell)
+def net_revenue_lines(books: Books, *per_cell: DataFrame) -> DataFrame:
+    """Lines with their volumes, their part of the customer's memos, and revenue."""
+    memos = discounts.repeat_per_cell(books.memos(), books.billed_cells())
+    rows = books.with_volumes(invoiced_lines(books), memos, *per_cell)
     rows = derive(rows, **doubles(*volumes.VOLUMES), **volumes.line_shares(*MEMOS))
     return with_revenue(discounts.with_off_invoice_measures(rows))
 
 
-def costed_lines(books: Books, material_costs: DataFrame, *per_cell: DataFrame) -> DataFrame:
-    """Lines with volumes, revenue and standard cost of goods."""
-    rows = books.with_key_account_flag(invoiced_lines(books))
-    rows = net_revenue_lines(books, rows, *per_cell)
-    return cogs.with_standard_cogs(rows, books.costs(), material_costs)
+def lines_to_cost(books: Books, *per_cell: DataFrame) -> DataFrame:
+    """Lines with all that their cost of goods depends on: volume, revenue and customer terms."""
+    return net_revenue_lines(books, books.key_account_cells(), *per_cell)
+
+
+def with_costs(books: Books, lines: DataFrame, material_costs: DataFrame) -> DataFrame:
+    """Add logistics, and cost of goods both at standard and at actual component rates."""
+    rows = cogs.with_standard_cogs(books.with_logistics(lines), books.costs(), material_costs)
+    return cogs.with_portfolio_cogs(rows, material_costs)
 
 
 def adjustment_rows(books: Books) -> DataFrame:
@@ -90,23 +93,27 @@ def adjustment_rows(books: Books) -> DataFrame:
 
 def line_fact(books: Books) -> DataFrame:
     """All lines and adjustment rows with all attributes and measures. No measure is null."""
-    material_costs, commercial, extra_rows, *_ = books.gather(
+
+    def commercial_lines() -> DataFrame:
+        rows = lines_to_cost(books, books.cascade(books.marketing_charges, books.selling_charges))
+        return derive(rows, source="'line'", **volumes.line_shares(*COMMERCIAL_MEASURES))
+
+    lines, material_costs, extra_rows, *_ = books.gather(
+        commercial_lines,
         lambda: books.written("vol_mix_material", *cogs.PORTFOLIO_NEEDS),
-        lambda: books.cascade(books.marketing_charges, books.selling_charges),
-        lambda: adjustment_rows(books),
+        lambda: completed(adjustment_rows(books), FACT_MEASURES),
         books.logistics_factors,
         books.hot_cells,
     )
-    rows = books.with_logistics(costed_lines(books, material_costs, commercial))
-    rows = cogs.with_portfolio_cogs(rows, material_costs)
-    rows = derive(rows, source="'line'", **volumes.line_shares(*COMMERCIAL_MEASURES))
-    return complete(rows, extra_rows, FACT_MEASURES)
-
-
-def complete(lines: DataFrame, extra_rows: DataFrame, measures: tuple[str, ...]) -> DataFrame:
-    """Lines and adjustment rows as one table, each with its margins and 0 for what it lacks."""
-    parts = []
-    for part in (lines, extra_rows):
-        attributes = [name for name in FACT_ATTRIBUTES if name in part.columns]
-        parts.append(pick(with_zeros(with_margins(part), measures), *attributes, *measures))
-    return pick(stack_rows(*parts), *FACT_ATTRIBUTES, *measures)
+    lines = completed(with_costs(books, lines, material_costs), FACT_MEASURES)
+    return lines.union(extra_rows)
+
+
+def completed(rows: DataFrame, measures: tuple[str, ...]) -> DataFrame:
+    """Rows in the shape of a fact: with margins, null for codes and 0 for measures they lack."""
+    rows = with_margins(rows)
+    present = set(rows.columns)
+    fillers = dict.fromkeys(FACT_ATTRIBUTES, "NULL") | dict.fromkeys(measures, "0D")
+    return rows.selectExpr(
+        *(name if name in present else f"{filler} AS {name}" for name, filler in fillers.items())
+    )

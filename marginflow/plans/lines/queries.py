@@ -34,7 +34,7 @@ def line_net_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Off-invoice discounts, net sales revenue and surcharges of each line."""
     books = Books.open(spark, folder)
     return _per_line(
-        fact.net_revenue_lines(books, fact.invoiced_lines(books)),
+        fact.net_revenue_lines(books),
         "gross_revenue", "total_disc_oninv", "dfr_fixed_disc", "dfr_variable_disc",
         "dfr_pickup_disc", "dfr_promo_disc", "dfr_from_rms", "dfr_dmi", "total_disc_offinv",
         "total_discounts", "nsr_after_curve", "other_rev_cust",
@@ -48,7 +48,8 @@ def line_mix_discount_allocation(spark: SparkSession, folder: str) -> DataFrame:
     cells = cells.withColumnsRenamed({"typed_total": "off_invoice_disc", "total_memo": "memo_disc"})
     variable = "variable_disc_oninv"
     customers = summarise(books.invoice_totals(), ["fisc_per", "customer"], **sums(variable))
-    rows = books.with_volumes(discounts.with_customer_amounts(books.lines(), customers), cells)
+    invoiced = discounts.repeat_per_cell(customers, books.billed_cells())
+    rows = books.with_volumes(books.lines(), cells, invoiced)
     measures = ("ipp_discount", "off_invoice_disc", "memo_disc", "dfr_sales_curve", variable)
     return _per_line(derive(rows, **volumes.line_shares(*measures)), *measures)
 
@@ -56,21 +57,24 @@ def line_mix_discount_allocation(spark: SparkSession, folder: str) -> DataFrame:
 def line_standard_cogs(spark: SparkSession, folder: str) -> DataFrame:
     """Excise, concentrate and production cost of each line at standard rates."""
     books = Books.open(spark, folder)
-    material_costs = books.written("vol_mix_material", *cogs.STANDARD_NEEDS)
-    return _per_line(fact.costed_lines(books, material_costs), *cogs.STANDARD_MEASURES)
+    lines, material_costs = books.gather(
+        lambda: fact.lines_to_cost(books),
+        lambda: books.written("vol_mix_material", *cogs.STANDARD_NEEDS),
+    )
+    rows = cogs.with_standard_cogs(lines, books.costs(), material_costs)
+    return _per_line(rows, *cogs.STANDARD_MEASURES)
 
 
 def line_portfolio_cogs(spark: SparkSession, folder: str) -> DataFrame:
     """Cost of each line at actual component rates, in subtotals."""
     books = Books.open(spark, folder)
-    material_costs, *_ = books.gather(
+    lines, material_costs, _ = books.gather(
+        lambda: fact.lines_to_cost(books),
         lambda: books.written("vol_mix_material", *cogs.PORTFOLIO_NEEDS),
         books.logistics_factors,
-        books.hot_cells,
     )
-    rows = books.with_logistics(fact.costed_lines(books, material_costs))
     return _per_line(
-        cogs.with_portfolio_cogs(rows, material_costs),
+        fact.with_costs(books, lines, material_costs),
         "cogs_concentrate_total", "cogs_packaging_materials_total", "cogs_commodities_total",
         "cogs_excise_total", "cogs_imp_mother_sku_upl_total", "cogs_variable_total",
         "cogs_fixed_total", "cogs_conversion_cost_total", "total_cogs_portfolio",

@@ -12,6 +12,7 @@ from marginflow.operators.columns import derive, doubles, pick, summarise
 from marginflow.operators.joins import lookup_small
 from marginflow.operators.skew import HotGroups, with_group_totals
 from marginflow.plans.costing.standard import MATERIAL_PERIOD
+from marginflow.plans.volume.mix import CELL
 
 # Records that agree in all of these are one line.
 LINE_ATTRIBUTES = (
@@ -56,6 +57,15 @@ def billing_lines(records: DataFrame) -> DataFrame:
     )
 
 
+def billed_cells(records: DataFrame) -> DataFrame:
+    """The cells that have lines.
+
+    What is known per customer is joined to these narrow rows and reaches the lines with the other
+    amounts of their cell. The lines themselves are so never shuffled by customer.
+    """
+    return pick(line_records(records), *CELL).distinct()
+
+
 def hot_cells(records: DataFrame) -> HotGroups:
     """The combinations of customer, material and period whose lines need more than one task."""
     return HotGroups.find(line_records(records), ["customer", "material", "fisc_per"])

@@ -53,17 +53,17 @@ MARGIN = {
 }
 
 
-def with_zeros(rows: DataFrame, measures: Iterable[str]) -> DataFrame:
-    """Add those of the measures that the rows lack, as 0."""
+def zeros(rows: DataFrame, measures: Iterable[str]) -> dict[str, str]:
+    """Formulas that supply those of the measures that the rows lack, as 0."""
     present = set(rows.columns)
-    return derive(rows, **{name: "0D" for name in measures if name not in present})
+    return {name: "0D" for name in measures if name not in present}
 
 
 def with_revenue(rows: DataFrame) -> DataFrame:
     """Add the subtotals from base price to revenue."""
-    return derive(with_zeros(rows, REVENUE_INPUTS), **REVENUE)
+    return derive(rows, **zeros(rows, REVENUE_INPUTS), **REVENUE)
 
 
 def with_margins(rows: DataFrame) -> DataFrame:
     """Add cost of goods, fully delivered margin and operating profit to rows that have revenue."""
-    return derive(with_zeros(rows, MARGIN_INPUTS), **MARGIN)
+    return derive(rows, **zeros(rows, MARGIN_INPUTS), **MARGIN)

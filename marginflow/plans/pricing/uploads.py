@@ -4,6 +4,8 @@ The files carry the opposite sign of the statement, so every total here is negat
 must be spelt exactly; a misspelt one reaches no column.
 """
 
+from collections.abc import Iterable, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,7 +19,7 @@ from marginflow.sources.inputs import feed
 DISCOUNT_FEEDS = ("off_invoice", "memo")
 
 
-def is_discount(name: str) -> Column:
+def _is_discount(name: str) -> Column:
     """The row is of the named discount type, and its feed knows that type."""
     known_to = {
         "off_invoice": rules.DISCOUNT_TYPES,
@@ -28,16 +30,17 @@ def is_discount(name: str) -> Column:
     return (F.col("disc_type") == rules.DISCOUNT_TYPES[name]) & F.col("feed").isin(feeds)
 
 
-def _discount_columns(names) -> dict[str, Column]:
-    return {name: money_total(-F.col("amount"), where=is_discount(name)) for name in names}
+def discount_columns(names: Iterable[str]) -> dict[str, Column]:
+    """An aggregate for each of the named discount types."""
+    return {name: money_total(-F.col("amount"), where=_is_discount(name)) for name in names}
 
 
-def off_invoice_discounts(feeds: DataFrame, keys=CELL) -> DataFrame:
+def off_invoice_discounts(feeds: DataFrame, keys: Sequence[str] = CELL) -> DataFrame:
     """Uploaded discounts and historic memos per key, with one column per discount type.
 
     `typed_total` adds those columns; `all_total` also has the rows of unknown type.
     """
-    typed = _discount_columns(rules.DISCOUNT_TYPES)
+    typed = discount_columns(rules.DISCOUNT_TYPES)
     rows = feed(feeds, *DISCOUNT_FEEDS)
     totals = summarise(rows, keys, **typed, all_total=money_total(-F.col("amount")))
     totals = derive(totals, typed_total=" + ".join(typed))
@@ -56,5 +59,5 @@ def revenue_adjustments(feeds: DataFrame, sheets: DataFrame) -> DataFrame:
         with_mapping(rows, sheets, "profit_center", "trade_grp"),
         ["fisc_per", "trade_grp"],
         revenue_adj=money_total(-F.col("amnt_gross_rev")),
-        **_discount_columns(rules.ADJUSTMENT_DISCOUNTS),
+        **discount_columns(rules.ADJUSTMENT_DISCOUNTS),
     )

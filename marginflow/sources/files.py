@@ -25,12 +25,18 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Make a folder, and those above it, unless it is there."""
+    file_system, location = _locate(spark, path)
+    if not file_system.mkdirs(location):
+        raise OSError(f"cannot create {path}")
+
+
 def new_temporary_folder(spark: SparkSession, parent: str) -> str:
     """Make a folder with a fresh name under `parent`. That new folder goes when the JVM ends."""
     path = f"{parent.rstrip('/')}/marginflow-{uuid4().hex}"
+    make_folder(spark, path)
     file_system, location = _locate(spark, path)
-    if not file_system.mkdirs(location):
-        raise OSError(f"cannot create {path}")
     file_system.deleteOnExit(location)
     return path
 

@@ -121,6 +121,7 @@ class Warehouse:
     def _create(self, spec: TableSpec, name: str, location: str) -> None:
         """Declare the table, taking over what a session without a lasting catalog left there."""
         left_behind = files.exists(self.spark, location)
+        files.make_folder(self.spark, location)
         fields = spec.commented_fields()
         if left_behind and self.spark.read.schema(spec.schema).parquet(location).inputFiles():
             stored = self.spark.read.parquet(location, mergeSchema=True).schema

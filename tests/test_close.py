@@ -104,9 +104,10 @@ def test_hierarchy_table_holds_the_totals_behind_its_shares(closed):
     assert gaps.agg(F.max("gap")).first()[0] < 1e-6
 
 
-def test_long_statement_takes_any_measures(closed, inputs):
+def test_long_statement_takes_any_measures(closed, inputs, warehouse):
     books = Books(inputs.over(PeriodRange("2024001", "2024001")), closed)
-    items = books.pnl_long(FACT_MEASURES).groupBy("profit_loss_item", "profit_loss_component")
+    rows = jobs.long_statement_of(FACT_MEASURES).publish(books, warehouse)
+    items = rows.groupBy("profit_loss_item", "profit_loss_component")
     found = {item: (component, rows) for item, component, rows in values(items.count())}
     fact_rows = books.written("line_fact", "source").count()
     assert set(found) == set(FACT_MEASURES)

@@ -79,3 +79,10 @@ def test_line_fact_is_the_same_when_nothing_can_be_broadcast(spark, untidy, conf
     for unwanted in ("Broadcast", "CartesianProduct", "SinglePartition", "Python"):
         assert unwanted not in plan
     assert_matches_sql(fact, spec_sql("line_fact"), untidy)
+
+
+def test_tables_per_cell_are_joined_without_another_shuffle_of_the_rows(spark, half_hot):
+    sides = [spark.range(ROWS).selectExpr("id AS key", f"id AS {name}") for name in "ab"]
+    no_hot_groups = HotGroups(("key",), None)
+    rows = with_group_totals(half_hot, no_hot_groups, "id", {"n": F.count("*")}, sides)
+    assert final_plan(rows).count("Exchange hashpartitioning") == 1 + len(sides)
