@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from marginflow import settings
 from marginflow.operators.columns import derive, summarise
 from marginflow.operators.joins import lookup_small
+from marginflow.sources.files import reads_at_most
 from marginflow.sources.scratch import stage
 
 SALT = "_salt"
@@ -50,7 +51,7 @@ class HotGroups:
 
     def salt(self, rows: DataFrame, row_id: str) -> DataFrame:
         """Give each row one slice of its group. Ordinary groups have the single slice 0."""
-        slice_of_row = F.expr(f"pmod(xxhash64(`{row_id}`), coalesce(_slices, 1))")
+        slice_of_row = F.pmod(F.xxhash64(row_id), F.expr("coalesce(_slices, 1)"))
         return self._match(rows, "left").withColumn(SALT, slice_of_row).drop("_slices")
 
     def replicate(self, side: DataFrame) -> DataFrame:
@@ -62,6 +63,22 @@ class HotGroups:
         return lookup_small(rows, self.slices, self.keys, how, nulls_match=True)
 
 
+def join_parents(
+    details: DataFrame, parents: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join rows to their document or item, even if a single one has much of all the rows.
+
+    Hot parents are salted, which repeats just their own row. The details must come straight from
+    files: their place in the file tells copies apart, and a retried task finds it unchanged.
+    """
+    is_broadcast = reads_at_most(parents, settings.auto_broadcast_bytes(details.sparkSession))
+    hot = None if is_broadcast else HotGroups.find(details, keys)
+    if not hot:
+        return details.join(parents, list(keys), how)
+    salted = hot.salt(details.withColumn("_place", F.monotonically_increasing_id()), "_place")
+    return salted.join(hot.replicate(parents), [*keys, SALT], how).drop("_place", SALT)
+
+
 def with_group_totals(
     rows: DataFrame,
     hot: HotGroups,

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marginflow.functions.arithmetic import exact_product, quantity_total
-from marginflow.operators.columns import derive, pick, summarise
+from marginflow.operators.columns import derive, doubles, pick, summarise
 from marginflow.operators.joins import lookup_small
 from marginflow.operators.quality import assert_none
 from marginflow.sources.schemas import COST_RATE_COLUMNS
@@ -46,6 +46,12 @@ def unit_case_factors(costs: DataFrame) -> DataFrame:
     return costs.selectExpr(*MATERIAL_PERIOD, f"{UNIT_CASE_FACTOR} AS uc_factor")
 
 
+def with_material_rates(rows: DataFrame, table: DataFrame, *rates: str) -> DataFrame:
+    """Add rates from a table with a row per material and period, as doubles; 0 if it has none."""
+    side = derive(pick(table, *MATERIAL_PERIOD, *rates), **doubles(*rates))
+    return derive(lookup_small(rows, side, MATERIAL_PERIOD), **doubles(*rates))
+
+
 def sold_materials(records: DataFrame) -> DataFrame:
     """Rows and cases billed per period and material."""
     return summarise(

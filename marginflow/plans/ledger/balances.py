@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from marginflow import rules
 from marginflow.operators.columns import derive, pick, summarise
+from marginflow.operators.skew import join_parents
 from marginflow.plans.ledger.classification import classify, with_functional_area
 
 DOCUMENT = ("acc_docnum", "fisc_year", "comp_code")
@@ -40,7 +41,8 @@ def valid_postings(headers: DataFrame, postings: DataFrame) -> DataFrame:
         .dropna(subset="ledger")
     )
     in_statement = F.col("gl_account").between(*rules.PNL_ACCOUNT_RANGE)
-    return postings.where(in_statement).join(documents, ["acc_docnum", "fisc_year", "ledger"])
+    keys = ["acc_docnum", "fisc_year", "ledger"]
+    return join_parents(postings.where(in_statement), documents, keys)
 
 
 def ledgers_side_by_side(postings: DataFrame) -> DataFrame:

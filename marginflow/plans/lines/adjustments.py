@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from marginflow.functions.arithmetic import total
 from marginflow.operators.columns import derive, doubles, stack_rows, summarise
-from marginflow.plans.lines.waterfall import MEASURE_OF_DISCOUNT, with_revenue
+from marginflow.plans.lines.waterfall import MEASURE_OF_DISCOUNT, with_margins, with_revenue
 from marginflow.plans.pricing import uploads
 from marginflow.plans.volume.mix import CELL
 from marginflow.sources.inputs import feed
@@ -42,7 +42,7 @@ def ledger_rows(period_pools: DataFrame) -> DataFrame:
 
 
 def adjustment_rows(sources: Mapping[str, DataFrame]) -> DataFrame:
-    """The rows of all sources under their names, with the revenue subtotals worked out."""
+    """The rows of all sources under their names, with all subtotals worked out."""
     rows = stack_rows(*(frame.withColumn("source", F.lit(name)) for name, frame in sources.items()))
     measures = [name for name in rows.columns if name not in ADJUSTMENT_KEY]
-    return with_revenue(derive(rows, **doubles(*measures)))
+    return with_margins(with_revenue(derive(rows, **doubles(*measures))))

@@ -4,10 +4,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marginflow import rules
-from marginflow.functions.arithmetic import ratio
-from marginflow.operators.columns import derive, doubles, pick
+from marginflow.functions.arithmetic import ratio_or_zero
+from marginflow.operators.columns import derive
 from marginflow.operators.joins import lookup_small
-from marginflow.plans.costing.standard import MATERIAL_PERIOD
+from marginflow.plans.costing.standard import MATERIAL_PERIOD, with_material_rates
 
 STANDARD_RATES = (
     "excise_tax_pc", "commodities_cogs_pc", "conversion_cost_pc", "concentrate_pc",
@@ -37,10 +37,12 @@ SUBTOTALS = {
     "cogs_commodities_total": rules.INGREDIENT_COMPONENTS + rules.PACKAGING_COMPONENTS,
     "cogs_variable_total": rules.VARIABLE_CONVERSION_COMPONENTS,
     "cogs_fixed_total": rules.FIXED_CONVERSION_COMPONENTS,
+    "cogs_conversion_cost_total": (
+        rules.VARIABLE_CONVERSION_COMPONENTS + rules.FIXED_CONVERSION_COMPONENTS
+    ),
 }
 PORTFOLIO_MEASURES = (
-    "cogs_concentrate_total", *COMPONENT_TOTALS.values(), *SUBTOTALS,
-    "cogs_conversion_cost_total", "total_cogs_portfolio",
+    "cogs_concentrate_total", *COMPONENT_TOTALS.values(), *SUBTOTALS, "total_cogs_portfolio",
 )
 
 # What lines read from the material cost table.
@@ -70,9 +72,8 @@ def with_standard_cogs(lines: DataFrame, costs: DataFrame, material_costs: DataF
     revenue was once gross less a flat discount and key account terms; now it is net of the actual
     discounts.
     """
-    rows = lookup_small(lines, pick(costs, *MATERIAL_PERIOD, *STANDARD_RATES), MATERIAL_PERIOD)
-    rows = lookup_small(rows, pick(material_costs, *STANDARD_NEEDS), MATERIAL_PERIOD)
-    rows = derive(rows, **doubles(*STANDARD_RATES, "total_cogs_over_under_rate"))
+    rows = with_material_rates(lines, costs, *STANDARD_RATES)
+    rows = with_material_rates(rows, material_costs, "total_cogs_over_under_rate")
 
     deferred = [F.col(f"dfr_{name}") for name in rules.MEMO_DISCOUNTS]
     key_account_terms = F.col("total_disc_oninv") - sum(deferred)
@@ -96,27 +97,25 @@ def with_standard_cogs(lines: DataFrame, costs: DataFrame, material_costs: DataF
 def with_portfolio_cogs(lines: DataFrame, material_costs: DataFrame) -> DataFrame:
     """Add the cost of each component at its actual rate, with subtotals and the grand total.
 
-    The lines must have their standard cost and haulage. Subtotals are formed on the rates, once
-    per material and period, so a line needs one multiplication per measure.
+    The lines must have their standard cost and haulage. All subtotals are formed on the rates, once
+    per material and period. Lines get the rates as one array and are widened in a single step.
     """
     concentrate_variance = F.expr(" + ".join(CONCENTRATE_VARIANCES))
-    per_case = {
-        "concentrate_variance": ratio(concentrate_variance, "financial_vol_pc"),
+    per_case = derive(
+        material_costs,
+        cogs_concentrate_total=ratio_or_zero(concentrate_variance, "financial_vol_pc"),
         **{name: f"double(cogs_rate_{component})" for component, name in COMPONENT_TOTALS.items()},
         **{
             name: " + ".join(COMPONENT_TOTALS[component] for component in components)
             for name, components in SUBTOTALS.items()
         },
+        total_cogs_portfolio=" + ".join(["cogs_concentrate_total", *COMPONENT_TOTALS.values()]),
+    ).selectExpr(*MATERIAL_PERIOD, f"array({', '.join(PORTFOLIO_MEASURES)}) AS per_case")
+
+    costs = {
+        name: f"coalesce(financial_vol_pc * per_case[{position}], 0D)"
+        for position, name in enumerate(PORTFOLIO_MEASURES)
     }
-    rates = pick(derive(material_costs, **per_case), *MATERIAL_PERIOD, *per_case)
-    rows = derive(
-        lookup_small(lines, rates, MATERIAL_PERIOD),
-        **{name: f"coalesce(financial_vol_pc * {name}, 0D)" for name in per_case},
-    )
-    return derive(
-        rows,
-        cogs_concentrate_total="cogs_concentrate + concentrate_variance",
-        cogs_conversion_cost_total="cogs_variable_total + cogs_fixed_total",
-        total_cogs_portfolio="""cogs_concentrate_total + cogs_commodities_total + cogs_excise_total
-            + cogs_imp_mother_sku_upl_total + cogs_conversion_cost_total + haulage_total""",
-    )
+    costs["cogs_concentrate_total"] += " + cogs_concentrate"
+    costs["total_cogs_portfolio"] += " + cogs_concentrate + haulage_total"
+    return derive(lookup_small(lines, per_case, MATERIAL_PERIOD), **costs)

@@ -73,9 +73,9 @@ def lines_to_cost(books: Books, *per_cell: DataFrame) -> DataFrame:
 
 
 def with_costs(books: Books, lines: DataFrame, material_costs: DataFrame) -> DataFrame:
-    """Add logistics, and cost of goods both at standard and at actual component rates."""
+    """Add logistics, standard cost of goods, margins, and last the many component costs."""
     rows = cogs.with_standard_cogs(books.with_logistics(lines), books.costs(), material_costs)
-    return cogs.with_portfolio_cogs(rows, material_costs)
+    return cogs.with_portfolio_cogs(with_margins(rows), material_costs)
 
 
 def adjustment_rows(books: Books) -> DataFrame:
@@ -110,8 +110,7 @@ def line_fact(books: Books) -> DataFrame:
 
 
 def completed(rows: DataFrame, measures: tuple[str, ...]) -> DataFrame:
-    """Rows in the shape of a fact: with margins, null for codes and 0 for measures they lack."""
-    rows = with_margins(rows)
+    """Rows in the shape of a fact: null for the codes and 0 for the measures that they lack."""
     present = set(rows.columns)
     fillers = dict.fromkeys(FACT_ATTRIBUTES, "NULL") | dict.fromkeys(measures, "0D")
     return rows.selectExpr(

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marginflow.functions.arithmetic import QUANTITY_TOTAL
 from marginflow.operators.columns import derive, pick, summarise, sums
 from marginflow.plans import jobs
 from marginflow.plans.books import Books
@@ -15,7 +16,9 @@ def _per_line(rows: DataFrame, *measures: str) -> DataFrame:
 def line_volumes(spark: SparkSession, folder: str) -> DataFrame:
     """Billing lines with their volumes and their share of their customer and material."""
     books = Books.open(spark, folder)
+    cases = [f"{kind}_vol_pc" for kind in volumes.VOLUME_KINDS]
     rows = books.with_volumes(books.lines())
+    rows = derive(rows, **{name: f"CAST({name} AS {QUANTITY_TOTAL})" for name in cases})
     return pick(rows, "line_id", *volumes.LINE_ATTRIBUTES, *volumes.VOLUMES, "line_vol_mix")
 
 

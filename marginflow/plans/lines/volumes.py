@@ -6,13 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marginflow import rules
-from marginflow.functions.arithmetic import quantity_total, ratio
+from marginflow.functions.arithmetic import ratio, total
 from marginflow.functions.records import is_free_goods
-from marginflow.operators.columns import derive, doubles, pick, summarise
-from marginflow.operators.joins import lookup_small
+from marginflow.operators.columns import derive, pick, summarise
 from marginflow.operators.skew import HotGroups, with_group_totals
-from marginflow.plans.costing.standard import MATERIAL_PERIOD
+from marginflow.plans.costing.standard import with_material_rates
 from marginflow.plans.volume.mix import CELL
+from marginflow.sources.schemas import QUANTITY
 
 # Records that agree in all of these are one line.
 LINE_ATTRIBUTES = (
@@ -42,7 +42,7 @@ def line_records(records: DataFrame) -> DataFrame:
 
 def marketing_cases() -> Column:
     """Aggregate of physical cases over records. Gas is billed but has no volume."""
-    return quantity_total("physical_case_qty", where=~F.col("material").isin(*rules.GAS_MATERIALS))
+    return total("physical_case_qty", where=~F.col("material").isin(*rules.GAS_MATERIALS))
 
 
 def billing_lines(records: DataFrame) -> DataFrame:
@@ -52,7 +52,7 @@ def billing_lines(records: DataFrame) -> DataFrame:
         line_records(records),
         LINE_ATTRIBUTES,
         line_id="min(record_id)",
-        mktg_vol_pc=marketing_cases(),
+        mktg_vol_pc=marketing_cases().cast(QUANTITY),
         **amounts,
     )
 
@@ -87,12 +87,11 @@ def with_volumes(
     totals = {"cell_cases": F.sum("mktg_vol_pc"), "cell_lines": F.count("*")}
     rows = with_group_totals(lines, hot, "line_id", totals, per_cell, bare_lines)
     factors = ("conv_full_case", "conv_to_unit_case")
-    rows = lookup_small(rows, pick(costs, *MATERIAL_PERIOD, *factors), MATERIAL_PERIOD)
     # The factors are the same for all lines of a cell, so they cancel out unless one is zero.
     has_unit_cases = F.expr("conv_full_case * conv_to_unit_case <> 0")
     by_volume = F.when(has_unit_cases, ratio("mktg_vol_pc", "cell_cases"))
     return derive(
-        derive(rows, **doubles(*factors)),
+        with_material_rates(rows, costs, *factors),
         line_vol_mix=F.coalesce(by_volume, 1 / F.col("cell_lines")),
         free_goods_vol_pc=F.when(is_free_goods(), F.col("mktg_vol_pc")).otherwise(0),
         financial_vol_pc="mktg_vol_pc - free_goods_vol_pc",

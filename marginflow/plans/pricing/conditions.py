@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from marginflow import rules
 from marginflow.functions.arithmetic import money_total, total
 from marginflow.operators.columns import derive, summarise
+from marginflow.operators.skew import join_parents
 
 BILLING_ITEM = ("bill_docnum", "bill_itemnum")
 INVOICE_GROUP = (
@@ -30,11 +31,9 @@ def is_item_level_period() -> Column:
     return F.col("fisc_per") >= rules.ITEM_LEVEL_CONDITIONS_FROM
 
 
-def with_posted_item(conditions: DataFrame, items: DataFrame, *item_columns: str) -> DataFrame:
-    """The conditions of posted billing items, with the named columns taken from the item."""
-    posted = items.where(F.col("posting_status") == rules.POSTED)
-    posted = posted.select(*BILLING_ITEM, *item_columns)
-    return conditions.drop(*item_columns).join(posted, list(BILLING_ITEM))
+def posted_items(items: DataFrame, *columns: str) -> DataFrame:
+    """The key and the named columns of the billing items that have been posted."""
+    return items.where(F.col("posting_status") == rules.POSTED).select(*BILLING_ITEM, *columns)
 
 
 def invoice_totals(items: DataFrame, conditions: DataFrame) -> DataFrame:
@@ -46,11 +45,12 @@ def invoice_totals(items: DataFrame, conditions: DataFrame) -> DataFrame:
         "pickup_disc_oninv": (rules.PICKUP_DISCOUNT_CONDITION,),
     }
     untaxed = rules.UNTAXED_FIXED_DISCOUNT_CONDITION
-    rows = with_posted_item(
-        conditions.where(_is_type(untaxed, *(code for codes in taxed.values() for code in codes))),
+    on_invoice = _is_type(untaxed, *(code for codes in taxed.values() for code in codes))
+    live_items = posted_items(
         items.where("reversed IS NULL AND canceled IS NULL"),
         "fisc_per", "customer", "sales_docnum", "sales_itemnum", "plant",
     )
+    rows = join_parents(conditions.where(on_invoice), live_items, BILLING_ITEM)
     rows = rows.withColumn("sales_itemnum", F.when(is_item_level_period(), F.col("sales_itemnum")))
 
     def value_of(*codes: str) -> Column:
@@ -69,8 +69,8 @@ def _totals_by_item_columns(
     They are summed per item on the way into the join, which then has no repeated key.
     """
     values = {name: total("condition_val", where=is_kind) for name, is_kind in kinds.items()}
-    item_columns = (name for name in keys if name not in BILLING_ITEM)
-    rows = with_posted_item(summarise(conditions, BILLING_ITEM, **values), items, *item_columns)
+    posted = posted_items(items, *(name for name in keys if name not in BILLING_ITEM))
+    rows = summarise(conditions, BILLING_ITEM, **values).join(posted, list(BILLING_ITEM))
     return summarise(rows, keys, **{name: money_total(name) for name in kinds})
 
 

@@ -19,6 +19,11 @@ def max_broadcast_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_BROADCAST_BYTES, str(16 * 1024 * 1024)))
 
 
+def auto_broadcast_bytes(spark: SparkSession) -> int:
+    """Size up to which Spark broadcasts a join side unasked; negative if it never does."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def max_group_rows(spark: SparkSession) -> int:
     """Rows of one group that a single task takes; larger groups are split over tasks."""
     return int(spark.conf.get(MAX_GROUP_ROWS, "50000"))

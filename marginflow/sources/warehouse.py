@@ -7,6 +7,7 @@ import atexit
 from collections.abc import Collection, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field, replace
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -55,7 +56,7 @@ class Warehouse:
         self.database = database
         self.folder = files.qualified(spark, str(folder))
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {sql_literal(self.folder)}")
-        known_folder = spark.catalog.getDatabase(database).locationUri
+        known_folder = unquote(spark.catalog.getDatabase(database).locationUri)
         if files.qualified(spark, known_folder) != self.folder:
             raise ValueError(f"database {database} lies in {known_folder}, not in {self.folder}")
 

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from marginflow.functions.arithmetic import money_total
 from marginflow.functions.periods import utc_date
 from marginflow.operators.columns import summarise
-from marginflow.operators.joins import lookup
+from marginflow.operators.skew import join_parents
 from marginflow.plans.pricing.conditions import BILLING_ITEM
 from marginflow.sources.schemas import (
     BILLING_CONDITIONS,
@@ -78,7 +78,7 @@ def apply_batch(warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
         .when(F.lit(newest_item) > arrival + PATIENCE, "unmatched")
         .otherwise("waiting")
     )
-    decided = lookup(undecided, recent, BILLING_ITEM).select(
+    decided = join_parents(undecided, recent, BILLING_ITEM, "left").select(
         *BILLING_CONDITIONS.names,
         F.when(in_time, F.col("item")).alias("item"),
         outcome.alias("outcome"),

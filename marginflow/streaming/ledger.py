@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from marginflow import rules
 from marginflow.concurrency import together
 from marginflow.operators.columns import stack_rows, summarise, sums
-from marginflow.operators.joins import lookup
+from marginflow.operators.skew import join_parents
 from marginflow.plans.ledger.balances import AMOUNTS, DOCUMENT, is_for_leading_ledger
 from marginflow.sources.schemas import (
     BOOLEAN,
@@ -75,7 +75,8 @@ def apply_batch(warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
         batches.before(headers, batch_id), new_postings, "fisc_year", "acc_docnum"
     )
     candidates = earlier.union(headers.read(batch_id=batch_id))
-    postings = lookup(waiting.read(batch_id - 1).unionByName(new_postings), candidates, DOCUMENT)
+    unbooked = waiting.read(batch_id - 1).unionByName(new_postings)
+    postings = join_parents(unbooked, candidates, DOCUMENT, "left")
 
     booked = postings.where("counts").withColumn("postings", F.lit(1))
     with_earlier = stack_rows(balances.read(batch_id - 1), booked)

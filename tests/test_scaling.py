@@ -7,7 +7,7 @@ from marginflow import settings
 from marginflow.functions.periods import PeriodRange
 from marginflow.operators.joins import lookup, lookup_small
 from marginflow.operators.running import number_rows
-from marginflow.operators.skew import HotGroups, with_group_totals
+from marginflow.operators.skew import HotGroups, join_parents, with_group_totals
 from marginflow.plans.books import Books
 from marginflow.plans.lines.fact import FACT_KEY, STATEMENT_MEASURES
 from marginflow.sources.scratch import stage
@@ -52,6 +52,13 @@ def test_hot_group_totals_are_spread_over_tasks(half_hot):
     assert largest_task(with_group_totals(half_hot, hot, "id", {"n": F.count("*")})) < ROWS / 4
 
 
+def test_copies_under_one_parent_are_joined_by_several_tasks(spark, half_hot):
+    parents = spark.range(ROWS).selectExpr("id AS key", "id + 1 AS label")
+    joined = join_parents(half_hot.select("key"), parents, ["key"])
+    assert largest_task(joined) < ROWS / 4
+    assert joined.where("label = key + 1").count() == ROWS
+
+
 def test_a_pile_of_exact_copies_is_numbered_by_several_tasks(half_hot):
     copies = half_hot.selectExpr("key", "key AS value")
     assert largest_task(number_rows(copies, ["key"], ["value"])) < ROWS / 4

@@ -5,6 +5,7 @@ from functools import partial
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from marginflow import settings
 from marginflow.sources.inputs import Inputs
 from marginflow.sources.replay import arrival_windows
 from marginflow.sources.warehouse import Table
@@ -22,8 +23,9 @@ def deliver(tmp_path, *batch) -> list[str]:
 
 
 @pytest.fixture
-def run_with_a_stop(warehouse, tmp_path, monkeypatch):
+def run_with_a_stop(warehouse, tmp_path, monkeypatch, configure):
     """Runs two batches. The second stops right after it has written a table, and is run again."""
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", settings.MAX_GROUP_ROWS: "500"})
 
     def run(start, last_written: str, first: list, second: list) -> None:
         start(warehouse, *deliver(tmp_path, *first)).awaitTermination()

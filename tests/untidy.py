@@ -38,6 +38,12 @@ SELECT * FROM billing_conditions WHERE condition_type = 'YIC2' ORDER BY ALL LIMI
 INSERT INTO billing_conditions
 SELECT hot.* REPLACE (if(n % 2 = 0, hot.condition_val, n / 100) AS condition_val)
 FROM hot, range(17000) AS numbers (n);
+-- One accounting document holds a third of the postings.
+CREATE TABLE long_document AS
+SELECT * FROM gl_items WHERE ledger = '0L' AND gl_account LIKE '8%' ORDER BY ALL LIMIT 1;
+INSERT INTO gl_items
+SELECT long_document.* REPLACE (100000 + n AS item_num)
+FROM long_document, range(5500) AS numbers (n);
 -- Periods that the calendar lacks, an empty customer code, and a period whose budget is zero.
 UPDATE copa_items SET fisc_per = '2023013' WHERE fisc_per = '2023012' AND hash(record_id) % 5 = 1;
 UPDATE copa_items SET customer = '' WHERE hash(record_id) % 300 = 1;
