@@ -14,7 +14,7 @@ from marginflow.plans.jobs import JOBS, LONG_STATEMENT, long_statement_of
 from marginflow.plans.lines.fact import FACT_MEASURES
 from marginflow.session import build_session
 from marginflow.sources.inputs import Inputs
-from marginflow.sources.warehouse import ENVIRONMENTS, Warehouse
+from marginflow.sources.warehouse import ENVIRONMENTS, MissingTableError, Warehouse
 from marginflow.streaming import alerts, conditions, flash_report, layers, ledger
 
 # Each stream with the input tables whose folders it watches.
@@ -35,7 +35,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("marginflow").setLevel(logging.INFO)
     try:
         options.run(options)
-    except (InvalidPeriodError, DataQualityError) as problem:
+    except (InvalidPeriodError, DataQualityError, MissingTableError) as problem:
         parser.exit(1, f"{parser.prog}: {problem}\n")
 
 

@@ -110,8 +110,7 @@ def with_group_totals(
 def _window_and_join(
     rows: DataFrame, keys: list[str], totals: dict[str, Column], sides: Sequence[DataFrame]
 ) -> DataFrame:
-    group = Window.partitionBy(*keys)
-    rows = rows.withColumns({name: aggregate.over(group) for name, aggregate in totals.items()})
     for side in sides:
         rows = rows.join(side, keys, "left")
-    return rows
+    group = Window.partitionBy(*keys)
+    return rows.withColumns({name: aggregate.over(group) for name, aggregate in totals.items()})

@@ -5,7 +5,7 @@ Their share of that cost falls on the others, which can push more of them into l
 
 from collections import defaultdict
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marginflow.operators.columns import summarise
@@ -28,41 +28,42 @@ def exit_cascade(fact: DataFrame) -> DataFrame:
     )
     totals = stage(totals, "customer-years")
 
-    # Who is still active follows from the rates so far, so they are all that a wave hands on.
-    rates: dict[int, list[float]] = defaultdict(list)
-    active: dict[int, int] = {}
-    while changed := [
-        year
-        for year in _survivors_per_year(totals, rates).collect()
-        if 0 < year.customers != active.get(year.fisc_year)
-    ]:
-        for year in changed:
-            active[year.fisc_year] = year.customers
-            rates[year.fisc_year].append(year.pool / year.volume)
-
-    return _with_exit(totals.where("takes_part"), rates).selectExpr(
-        "fisc_year", "customer", "margin", "volume_uc", "exit_round",
+    rates = _rates_of_waves(totals)
+    rows = totals.where("takes_part").withColumn("rates", _of_year(rates, "array<double>"))
+    fails = "transform(rates, rate -> margin < rate * volume_uc)"
+    return rows.selectExpr(
+        "fisc_year", "customer", "margin", "volume_uc",
+        f"int(nullif(array_position({fails}, true), 0)) AS exit_round",
         "element_at(rates, coalesce(exit_round, -1)) AS final_rate",
     )
 
 
-def _with_exit(totals: DataFrame, rates: dict[int, list[float]]) -> DataFrame:
-    """Add the year's rates and the number of the first one that the customer cannot carry."""
-    per_year = [F.when(F.col("fisc_year") == year, F.lit(own)) for year, own in rates.items()]
-    fails = "transform(rates, rate -> margin < rate * volume_uc)"
-    return totals.select(
-        "*",
-        F.coalesce(*per_year, F.array().cast("array<double>")).alias("rates"),
-        F.expr(f"int(nullif(array_position({fails}, true), 0)) AS exit_round"),
-    )
+def _rates_of_waves(totals: DataFrame) -> dict[int, list[float]]:
+    """Each year's cost per unit case in every wave, until nobody more leaves or nobody is left.
 
+    The active customers are those who can carry the highest rate so far. So a wave is one
+    aggregation to a row per year, and hands on nothing but its rate.
+    """
+    rates: dict[int, list[float]] = defaultdict(list)
+    headcount: dict[int, int] = {}
+    is_active = "takes_part AND (hurdle IS NULL OR margin >= hurdle * volume_uc)"
+    while True:
+        hurdle = _of_year({year: max(so_far) for year, so_far in rates.items()}, "double")
+        years = summarise(
+            totals.withColumn("hurdle", hurdle),
+            ["fisc_year"],
+            pool="sum(shared_cost)",
+            active=f"count_if({is_active})",
+            volume=f"sum(volume_uc) FILTER (WHERE {is_active})",
+        ).collect()
+        unsettled = [y for y in years if y.active not in (0, headcount.get(y.fisc_year))]
+        if not unsettled:
+            return rates
+        for year in unsettled:
+            headcount[year.fisc_year] = year.active
+            rates[year.fisc_year].append(year.pool / year.volume)
 
-def _survivors_per_year(totals: DataFrame, rates: dict[int, list[float]]) -> DataFrame:
-    is_active = "takes_part AND exit_round IS NULL"
-    return summarise(
-        _with_exit(totals, rates),
-        ["fisc_year"],
-        pool="sum(shared_cost)",
-        customers=f"count_if({is_active})",
-        volume=f"sum(volume_uc) FILTER (WHERE {is_active})",
-    )
+
+def _of_year(values: dict[int, object], kind: str) -> Column:
+    own = (F.when(F.col("fisc_year") == year, F.lit(value)) for year, value in values.items())
+    return F.coalesce(*own, F.lit(None).cast(kind))

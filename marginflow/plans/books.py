@@ -58,7 +58,7 @@ class Books:
         if self.warehouse is None:
             return pick(self._stand_in(table, columns), *columns)
         # A filter on the partition column makes Spark list the files and so learn their size.
-        rows = self.warehouse.table(PUBLISHED[table]).read().where("fisc_per IS NOT NULL")
+        rows = self.warehouse.existing_table(PUBLISHED[table]).read().where("fisc_per IS NOT NULL")
         return pick(self.inputs.periods.select(rows), *columns)
 
     def _stand_in(self, table: str, columns: Sequence[str]) -> DataFrame:

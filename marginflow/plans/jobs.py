@@ -133,8 +133,8 @@ def publish_loss_maker_view(inputs: Inputs, warehouse: Warehouse) -> DataFrame:
         return warehouse.link(name, INPUT_TABLES[name], inputs.path(name))
 
     query = LOSS_MAKER_DETAIL.format(
-        long_table=warehouse.table(tables.PNL_LONG).name,
-        flags=warehouse.table(tables.NEGATIVE_CUSTOMER_PERFORMANCE).name,
+        long_table=warehouse.existing_table(tables.PNL_LONG).name,
+        flags=warehouse.existing_table(tables.NEGATIVE_CUSTOMER_PERFORMANCE).name,
         outlets=master("current_outlets"),
         materials=master("current_materials"),
         calendar=master("fiscal_periods"),

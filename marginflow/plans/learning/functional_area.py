@@ -30,7 +30,7 @@ def propose_areas(postings: DataFrame) -> DataFrame:
 
     The model is a weighted mixture of the areas' frequencies in ever wider contexts, and
     `confidence` is the winner's share of it. It learns from all years but the latest, which is
-    held out so that the proposals can be judged on it.
+    held out so that the proposals can be scored on it.
     """
     in_statement = postings.where(F.col("gl_account").between(*rules.PNL_ACCOUNT_RANGE))
     counts = summarise(in_statement, [*CODES, "fisc_year", "func_area"], postings="count(*)")

@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marginflow.functions.arithmetic import beyond, total
-from marginflow.operators.columns import derive, doubles, stack_rows, summarise, sums
+from marginflow.operators.columns import derive, doubles, pick, stack_rows, summarise, sums
 from marginflow.plans.lines import adjustments, cogs, discounts, fact, overheads, volumes
-from marginflow.plans.lines.waterfall import MEASURE_OF_DISCOUNT, with_margins, with_revenue, zeros
+from marginflow.plans.lines.waterfall import MEASURE_OF_DISCOUNT, with_revenue, zeros
 from marginflow.plans.pricing import uploads
 from marginflow.plans.pricing.conditions import REBATES
 from marginflow.plans.volume.mix import CELL
@@ -59,8 +59,8 @@ def allocated_fact(books: Books) -> DataFrame:
         "component": books.component_totals(),
         "unallocated": _as_measures(_remainders(books, cells)),
     })
-    lines = fact.completed(with_margins(books.with_logistics(rows)), ALLOCATED_MEASURES)
-    return lines.union(fact.completed(extra_rows, ALLOCATED_MEASURES))
+    rows = fact.down_to_profit(books, rows, extra_rows, ALLOCATED_MEASURES)
+    return pick(rows, *fact.FACT_ATTRIBUTES, *ALLOCATED_MEASURES)
 
 
 def _cell_amounts(books: Books) -> DataFrame:

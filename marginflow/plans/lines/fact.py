@@ -10,7 +10,7 @@ from typing import TYPE_CHECKING
 
 from pyspark.sql import DataFrame
 
-from marginflow.operators.columns import derive, doubles
+from marginflow.operators.columns import derive, doubles, pick
 from marginflow.plans.lines import adjustments, cogs, discounts, logistics, overheads, volumes
 from marginflow.plans.lines.waterfall import (
     MARGIN,
@@ -72,12 +72,6 @@ def lines_to_cost(books: Books, *per_cell: DataFrame) -> DataFrame:
     return net_revenue_lines(books, books.key_account_cells(), *per_cell)
 
 
-def with_costs(books: Books, lines: DataFrame, material_costs: DataFrame) -> DataFrame:
-    """Add logistics, standard cost of goods, margins, and last the many component costs."""
-    rows = cogs.with_standard_cogs(books.with_logistics(lines), books.costs(), material_costs)
-    return cogs.with_portfolio_cogs(with_margins(rows), material_costs)
-
-
 def adjustment_rows(books: Books) -> DataFrame:
     """What uploads, the ledger and equipment add to the statement beside the billing lines."""
     feeds = books.inputs.feeds
@@ -101,18 +95,30 @@ def line_fact(books: Books) -> DataFrame:
     lines, material_costs, extra_rows, *_ = books.gather(
         commercial_lines,
         lambda: books.written("vol_mix_material", *cogs.PORTFOLIO_NEEDS),
-        lambda: completed(adjustment_rows(books), FACT_MEASURES),
+        lambda: adjustment_rows(books),
         books.logistics_factors,
         books.hot_cells,
     )
-    lines = completed(with_costs(books, lines, material_costs), FACT_MEASURES)
-    return lines.union(extra_rows)
+    lines = cogs.with_standard_cogs(lines, books.costs(), material_costs)
+    rows = down_to_profit(books, lines, extra_rows, FACT_MEASURES)
+    return pick(cogs.with_portfolio_cogs(rows, material_costs), *FACT_ATTRIBUTES, *FACT_MEASURES)
 
 
-def completed(rows: DataFrame, measures: tuple[str, ...]) -> DataFrame:
-    """Rows in the shape of a fact: null for the codes and 0 for the measures that they lack."""
-    present = set(rows.columns)
-    fillers = dict.fromkeys(FACT_ATTRIBUTES, "NULL") | dict.fromkeys(measures, "0D")
-    return rows.selectExpr(
-        *(name if name in present else f"{filler} AS {name}" for name, filler in fillers.items())
-    )
+def down_to_profit(
+    books: Books, lines: DataFrame, extra_rows: DataFrame, measures: tuple[str, ...]
+) -> DataFrame:
+    """Costed lines and adjustment rows as one table, with logistics, margins and profit added.
+
+    Each kind of row gets null for the codes and 0 for the measures that only the other has. The
+    union stands half way through the formulas on purpose: it cuts Spark's generated code in two,
+    and in one piece that code would be too long for the JVM to compile.
+    """
+    so_far = {*lines.columns, *extra_rows.columns}
+    fillers = dict.fromkeys(FACT_ATTRIBUTES, "NULL") | {m: "0D" for m in measures if m in so_far}
+
+    def aligned(rows: DataFrame) -> DataFrame:
+        own = set(rows.columns)
+        columns = (name if name in own else f"{fillers[name]} AS {name}" for name in fillers)
+        return rows.selectExpr(*columns)
+
+    return with_margins(books.with_logistics(aligned(lines).union(aligned(extra_rows))))

@@ -52,13 +52,13 @@ def read_csv(
     )
     problems = [_problem(column, column.name in required) for column in schema]
     malformed = F.when(F.col("malformed_row").isNotNull(), "wrong number of fields")
-    judged = texts.withColumns(
+    vetted = texts.withColumns(
         {"source_file": F.col("_metadata.file_name"), "reason": F.coalesce(malformed, *problems)}
     )
-    judged = stage(judged, "csv-rows")
+    vetted = stage(vetted, "csv-rows")
     typed = (F.col(column.name).try_cast(column.dataType).alias(column.name) for column in schema)
-    readable = judged.where("reason IS NULL").select(*typed, "source_file")
-    return readable, judged.where("reason IS NOT NULL")
+    readable = vetted.where("reason IS NULL").select(*typed, "source_file")
+    return readable, vetted.where("reason IS NOT NULL")
 
 
 def _problem(column: StructField, required: bool) -> Column:

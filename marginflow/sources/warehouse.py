@@ -7,6 +7,7 @@ import atexit
 from collections.abc import Collection, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field, replace
+from threading import Lock
 from urllib.parse import unquote
 from uuid import uuid4
 
@@ -25,6 +26,10 @@ from marginflow.sources.scratch import scratch_path
 ENVIRONMENTS = ("dev", "test", "prod")
 
 
+class MissingTableError(LookupError):
+    """A job needs a table that has not been published."""
+
+
 @dataclass(frozen=True)
 class TableSpec:
     """The declaration of a table. Rows that repeat its `key`, if it has one, are refused."""
@@ -54,6 +59,7 @@ class Warehouse:
             raise ValueError(f"{database!r} is not a valid database name")
         self.spark = spark
         self.database = database
+        self._creating = Lock()
         self.folder = files.qualified(spark, str(folder))
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {sql_literal(self.folder)}")
         known_folder = unquote(spark.catalog.getDatabase(database).locationUri)
@@ -82,10 +88,18 @@ class Warehouse:
     def table(self, spec: TableSpec) -> "Table":
         """The declared table, created if it is missing."""
         name, location = f"{self.database}.{spec.name}", f"{self.folder}/{spec.name}"
-        if not self.spark.catalog.tableExists(name):
-            self._create(spec, name, location)
+        # No other thread may see the table before its stored partitions have been found.
+        with self._creating:
+            if not self.spark.catalog.tableExists(name):
+                self._create(spec, name, location)
         return Table(self.spark, name, spec)
 
+    def existing_table(self, spec: TableSpec) -> "Table":
+        """The declared table, which an earlier job must have written."""
+        if not files.exists(self.spark, f"{self.folder}/{spec.name}"):
+            raise MissingTableError(f"{self.database} has no {spec.name} yet; run its job first")
+        return self.table(spec)
+
     def versioned_table(self, spec: TableSpec) -> "VersionedTable":
         """The declared table for state that is computed from its own previous content."""
         versions = replace(

@@ -75,9 +75,9 @@ def turns_negative(records: DataFrame, openings: DataFrame) -> DataFrame:
     """The records that take a running sum from 0 or more to below 0, numbered per account."""
     hot = HotGroups.find(records, ACCOUNT)
     rows = running_totals(records, hot, ORDER, {"in_batch": net_revenue()})
-    rows = derive(
-        lookup(rows, openings, ACCOUNT), running_revenue="coalesce(opening_revenue, 0) + in_batch"
-    )
+    # Without hot accounts, a plain join can use the partitioning that the window has left.
+    rows = lookup(rows, openings, ACCOUNT) if hot else rows.join(openings, list(ACCOUNT), "left")
+    rows = derive(rows, running_revenue="coalesce(opening_revenue, 0) + in_batch")
     after = F.col("running_revenue")
     crossings = rows.where((after < 0) & (after - net_revenue() >= 0))
     return running_totals(crossings, hot, ORDER, {"number": F.lit(1)}).selectExpr(

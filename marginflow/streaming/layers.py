@@ -61,15 +61,15 @@ def apply_batch(warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
         F.when(F.col("customer").isNull(), "customer is missing")
         .when(F.col("material").isNull(), "material is missing")
     )
-    judged, known = arrived.withColumn("reason", reason), batches.known_ids(raw, arrived, batch_id)
+    vetted, known = arrived.withColumn("reason", reason), batches.known_ids(raw, arrived, batch_id)
 
     def store(table: Table, records: DataFrame) -> None:
         table.overwrite(batches.first_arrivals(records, known), batch_id=batch_id)
 
     together(
         warehouse.spark,
-        partial(store, cleaned, judged.where("reason IS NULL").drop("reason")),
-        partial(store, quarantine, judged.where("reason IS NOT NULL")),
+        partial(store, cleaned, vetted.where("reason IS NULL").drop("reason")),
+        partial(store, quarantine, vetted.where("reason IS NOT NULL")),
     )
 
     summary = warehouse.versioned_table(SUMMARY)

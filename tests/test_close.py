@@ -12,9 +12,9 @@ from marginflow.plans import jobs, tables
 from marginflow.plans.books import Books
 from marginflow.plans.close import CONTROL_COLUMNS, run_close
 from marginflow.plans.lines import cogs
-from marginflow.plans.lines.fact import FACT_MEASURES
+from marginflow.plans.lines.fact import FACT_KEY, FACT_MEASURES, STATEMENT_MEASURES
 from marginflow.sources.inputs import Inputs
-from marginflow.sources.warehouse import Table, Warehouse
+from marginflow.sources.warehouse import MissingTableError, Table, Warehouse
 from marginflow.specs import spec_sql
 from tests.compare import assert_matches_sql
 from tests.rows import values
@@ -86,6 +86,16 @@ def test_material_table_has_each_component_as_decimal_columns(closed, small):
     assert_matches_sql(resin, f"{expected} AND component = 'resin'", small)
 
 
+def test_fact_has_each_component_as_a_column(closed, small):
+    lines = closed.read("line_fact").where("source = 'line'")
+    expected = f"""
+        SELECT line_id, coalesce(v.financial_vol_pc * cogs_rate, 0) AS cogs_cans_total
+        FROM ({closed_part("line_volumes")}) v
+        LEFT JOIN ({closed_part("material_component_costs")} AND component = 'cans')
+          USING (fisc_per, material)"""
+    assert_matches_sql(lines.select("line_id", "cogs_cans_total"), expected, small)
+
+
 def test_fact_has_no_null_measures_and_its_details_add_up(closed):
     packaging = cogs.SUBTOTALS["cogs_packaging_materials_total"]
     identities = {
@@ -134,6 +144,19 @@ def test_jobs_default_to_the_period_of_a_date_and_equipment_lags(inputs, warehou
     assert "cost_diff" in caplog.text
 
 
+def test_a_job_refuses_to_run_before_those_it_needs(inputs, warehouse):
+    with pytest.raises(MissingTableError, match="gl_balances"):
+        jobs.EQUIPMENT_COSTS.run(inputs, warehouse, "2024001", "2024001")
+
+
+def test_one_period_of_the_fact_from_tables_that_another_session_left(spark, closed, inputs, small):
+    reopened = Warehouse(spark, f"{closed.database}_reopened", closed.folder)
+    books = Books(inputs.over(PeriodRange("2024005", "2024005")), reopened)
+    fact = jobs.LINE_FACT.publish(books, Warehouse.scratch(spark))
+    expected = closed_part("line_fact", since="2024005")
+    assert_matches_sql(fact.select(*FACT_KEY, *STATEMENT_MEASURES), expected, small)
+
+
 @pytest.mark.parametrize(
     ("arguments", "refusal"),
     [

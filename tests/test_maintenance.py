@@ -57,6 +57,12 @@ def test_unreadable_rows_are_set_aside_with_a_reason(warehouse, tmp_path, line_e
     assert values(feeds.load_report(warehouse)) == [("ipp", "2024001", 1, 4, 1.5, 4)]
 
 
+def test_a_file_with_other_columns_is_refused(warehouse, tmp_path):
+    (tmp_path / "upload.csv").write_text("feed,fisc_per,material,customer,amount,remark\n,,,,1,\n")
+    with pytest.raises(Exception, match="header does not conform"):
+        feeds.load_files(warehouse, str(tmp_path), batch_id=1)
+
+
 def test_reloading_a_mended_batch_clears_its_rejects(warehouse, tmp_path):
     for amount in ("n/a", "2"):
         header = ",".join(feeds.FEED_FILE.names)

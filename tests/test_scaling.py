@@ -1,5 +1,7 @@
 """Properties of the physical plans that decide whether the jobs hold up on a cluster."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -88,6 +90,14 @@ def test_line_fact_is_the_same_when_nothing_can_be_broadcast(spark, untidy, conf
     assert_matches_sql(fact, spec_sql("line_fact"), untidy)
 
 
+def test_generated_code_of_the_fact_is_short_enough_to_be_compiled(spark, tiny, configure, capsys):
+    fact = Books.open(spark, tiny).line_fact()
+    configure({"spark.sql.adaptive.enabled": "false"})
+    fact.explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert max(map(int, sizes)) < 8000
+
+
 def test_tables_per_cell_are_joined_without_another_shuffle_of_the_rows(spark, half_hot):
     sides = [spark.range(ROWS).selectExpr("id AS key", f"id AS {name}") for name in "ab"]
     no_hot_groups = HotGroups(("key",), None)
