@@ -167,6 +167,11 @@ class Books:
         """Actual cost with columns per component."""
         return derive(self.material_costs(), **variances.component_columns()).drop("components")
 
+    def material_rates(self, *columns: str) -> DataFrame:
+        """Columns of the material cost table, stored apart to be small enough for a broadcast."""
+        rows = self.written("vol_mix_material", *columns)
+        return rows if self.warehouse is None else stage(rows, "material-rates")
+
     # Equipment
 
     @once

@@ -2,8 +2,8 @@
 
 The standard fact keeps uploaded discounts and the sales curve on adjustment rows and stops before
 support cost. This one pushes all of them down to billing lines, so that a line's operating profit
-is what it earns after every discount and overhead. What finds no line stays on one 'unallocated'
-row per period, so the period's totals are whole. Equipment cost is not part of this view.
+is what it earns after every discount and overhead. Whatever of these finds no line stays on one
+'unallocated' row per period, so their totals are whole. Equipment cost is not part of this view.
 """
 
 from __future__ import annotations
@@ -41,7 +41,7 @@ def allocated_fact(books: Books) -> DataFrame:
     """Lines that bear all discounts and support cost, and rows for what cannot be spread."""
     cells, material_costs, *_ = books.gather(
         lambda: stage(_cell_amounts(books), "cell-amounts"),
-        lambda: books.written("vol_mix_material", *cogs.STANDARD_NEEDS),
+        lambda: books.material_rates(*cogs.STANDARD_NEEDS),
         books.logistics_factors,
         books.hot_cells,
     )

@@ -94,7 +94,7 @@ def line_fact(books: Books) -> DataFrame:
 
     lines, material_costs, extra_rows, *_ = books.gather(
         commercial_lines,
-        lambda: books.written("vol_mix_material", *cogs.PORTFOLIO_NEEDS),
+        lambda: books.material_rates(*cogs.PORTFOLIO_NEEDS),
         lambda: adjustment_rows(books),
         books.logistics_factors,
         books.hot_cells,

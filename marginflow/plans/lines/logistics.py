@@ -64,7 +64,7 @@ def cost_factors(records: DataFrame, cards: DataFrame, pools: DataFrame) -> Data
 
 
 def with_logistics(lines: DataFrame, cards: DataFrame, factors: DataFrame) -> DataFrame:
-    """Add each activity's rate-card cost, actual cost and their difference."""
+    """Add each activity's rate-card cost, actual cost and their difference; 0 without a rate."""
     formulas = {}
     for name, sign in ACTIVITY_SIGNS.items():
         formulas[f"{name}_std"] = f"coalesce({sign} * double(mktg_vol_pc) * {name}_rate, 0D)"

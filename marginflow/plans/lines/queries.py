@@ -62,7 +62,7 @@ def line_standard_cogs(spark: SparkSession, folder: str) -> DataFrame:
     books = Books.open(spark, folder)
     lines, material_costs = books.gather(
         lambda: fact.lines_to_cost(books),
-        lambda: books.written("vol_mix_material", *cogs.STANDARD_NEEDS),
+        lambda: books.material_rates(*cogs.STANDARD_NEEDS),
     )
     rows = cogs.with_standard_cogs(lines, books.costs(), material_costs)
     return _per_line(rows, *cogs.STANDARD_MEASURES)
@@ -73,7 +73,7 @@ def line_portfolio_cogs(spark: SparkSession, folder: str) -> DataFrame:
     books = Books.open(spark, folder)
     lines, material_costs, _ = books.gather(
         lambda: fact.lines_to_cost(books),
-        lambda: books.written("vol_mix_material", *cogs.PORTFOLIO_NEEDS),
+        lambda: books.material_rates(*cogs.PORTFOLIO_NEEDS),
         books.logistics_factors,
     )
     rows = cogs.with_standard_cogs(books.with_logistics(lines), books.costs(), material_costs)
