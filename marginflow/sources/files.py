@@ -3,6 +3,8 @@
 They go through Hadoop's file system layer, so they hold for any storage that Spark can read.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,6 +43,18 @@ def new_temporary_folder(spark: SparkSession, parent: str) -> str:
     return path
 
 
+@contextmanager
+def short_lived_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a folder with a fresh name under `parent`. That new folder goes when the block ends."""
+    path = f"{parent.rstrip('/')}/work-{uuid4().hex}"
+    make_folder(spark, path)
+    try:
+        yield path
+    finally:
+        file_system, location = _locate(spark, path)
+        file_system.delete(location, True)
+
+
 def reads_at_most(rows: DataFrame, limit_bytes: int) -> bool:
     """Whether all the files behind a frame fit within a size. No job is run to find out."""
 

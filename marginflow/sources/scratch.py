@@ -1,13 +1,21 @@
 """Intermediate tables in the cluster's shared scratch folder, `spark.checkpoint.dir`."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marginflow.settings import default_setting
 from marginflow.sources import files
 
+_FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+_work_folder: ContextVar[str | None] = ContextVar("work_folder", default=None)
+
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -28,13 +36,34 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{_session_folder(spark, _shared_folder(spark))}/{label}-{uuid4().hex[:12]}"
 
 
-def stage(rows: DataFrame, label: str) -> DataFrame:
+@contextmanager
+def working_tables(spark: SparkSession) -> Iterator[None]:
+    """Free the space of a many-step job as it goes.
+
+    Shuffle files go as soon as the step that needed them has written its table. The tables that
+    this thread stages inside the block go when the block ends, but for those staged with `keep`.
+    """
+    parent = _session_folder(spark, _shared_folder(spark))
+    with (
+        files.short_lived_folder(spark, parent) as folder,
+        default_setting(spark, _FREE_SHUFFLE_FILES, "true"),
+    ):
+        outer = _work_folder.set(folder)
+        try:
+            yield
+        finally:
+            _work_folder.reset(outer)
+
+
+def stage(rows: DataFrame, label: str, keep: bool = False) -> DataFrame:
     """Write rows to a scratch table and return them as read from there.
 
     The rows are computed once however often they are used, survive the loss of any executor,
-    and have a known size from which joins can choose their method.
+    and have a known size from which joins can choose their method. The table lasts as long as
+    the session or, without `keep`, as the enclosing `working_tables` block.
     """
     spark = rows.sparkSession
-    path = scratch_path(spark, label)
+    folder = None if keep else _work_folder.get()
+    path = f"{folder}/{label}-{uuid4().hex[:12]}" if folder else scratch_path(spark, label)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
