@@ -54,3 +54,13 @@ def attach(
     packed = side.select(F.struct(*keys).alias(key), F.struct(*values).alias(found))
     joined = keyed.join(broadcast_if_small(packed) if likely_small else packed, key, "left")
     return with_fields(joined, result(F.col(found))).drop(key, found)
+
+
+def bounded_sample(rows: DataFrame, limit: int) -> DataFrame:
+    """At most `limit` different rows, drawn by their content and so the same in every run.
+
+    The draw thins the rows out where they lie, so no task is sent many more than the sample.
+    """
+    draw = F.shiftrightunsigned(F.xxhash64(*rows.columns), 1)
+    drawn = rows.where(draw / float(1 << 63) <= limit / max(rows.count(), 1))
+    return drawn.distinct().orderBy(draw).limit(limit)

@@ -13,7 +13,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marginflow.llm.frames import unused_name, with_fields
+from marginflow.llm.frames import bounded_sample, unused_name, with_fields
 
 MASK = "[SECRET]"
 
@@ -71,20 +71,17 @@ def train_secret_forest(
 ) -> SecretForest:
     """Learn from reviewed findings: `before`, `value`, `after`, `path` and the label `is_secret`.
 
-    A repeatable sample of at most `max_findings` is used. Rows without a value or label are left
-    out, and other nulls are empty. Without any rows, the forest lets every candidate stand.
+    A repeatable sample of at most `max_findings` is used. Repeated rows count once, rows without
+    a value or label are left out, and other nulls are empty. Without any rows, the forest lets
+    every candidate stand.
     """
-    texts = [F.coalesce(name, F.lit("")) for name in ("before", "value", "after", "path")]
-    examples = (
-        findings.where("value <> '' AND is_secret IS NOT NULL")
-        .orderBy(F.xxhash64(*texts), "is_secret")
-        .limit(max_findings)
-        .select(
-            array_to_vector(_features(*texts, dictionary)).alias("features"),
-            F.col("is_secret").cast("double").alias("label"),
-        )
-        .persist()
+    texts = ["before", "value", "after", "path"]
+    labelled = findings.where("value <> '' AND is_secret IS NOT NULL").select(*texts, "is_secret")
+    examples = bounded_sample(labelled.fillna(""), max_findings).select(
+        array_to_vector(_features(*map(F.col, texts), dictionary)).alias("features"),
+        F.col("is_secret").cast("double").alias("label"),
     )
+    examples.persist()
     try:
         if examples.isEmpty():
             return SecretForest("1D", dictionary)

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marginflow.llm.arrays import by_slices, lists_of, owners_of, small_batches, structs_of
-from marginflow.llm.frames import with_fields
+from marginflow.llm.frames import bounded_sample, with_fields
 from marginflow.llm.words import NOT_ALPHANUMERIC, Words, distinct_per_text
 from marginflow.operators.joins import lookup
 from marginflow.sources.scratch import stage, working_tables
@@ -84,7 +84,7 @@ def train_toxicity(
     commoner in toxic text, by a log-likelihood ratio of `min_evidence` at least. The weights are
     then fitted in memory on a repeatable sample of at most `max_examples` rows of each kind.
 
-    Null is an empty text, and copies of a toxic text are one example. Without toxic examples,
+    Null is an empty text, and copies of a text are one example. Without toxic examples,
     unlabelled text or a positive prior, the model scores every text near 0.
     """
     if not 0 <= prior <= 1 or min_evidence <= 0:
@@ -186,7 +186,7 @@ def _evidence(hits: Column, trials: int, usual: Column) -> Column:
 
 
 def _sample(texts: DataFrame, limit: int, vocabulary: np.ndarray) -> Examples:
-    """The features of the `limit` texts with the lowest hashes."""
+    """The features of at most `limit` different texts."""
 
     def list_features(some: pa.Array) -> pa.Array:
         examples = Examples.of(some, vocabulary)
@@ -197,8 +197,8 @@ def _sample(texts: DataFrame, limit: int, vocabulary: np.ndarray) -> Examples:
     def features_of(some: pa.Array) -> pa.Array:
         return by_slices(list_features, some)
 
-    drawn = texts.select(F.xxhash64("text").alias("draw"), features_of("text").alias("features"))
-    drawn = stage(drawn, "features")
-    lists = drawn.orderBy("draw").limit(limit).toArrow()["features"].combine_chunks()
+    described = texts.select(F.xxhash64("text").alias("id"), features_of("text").alias("features"))
+    drawn = bounded_sample(stage(described, "features"), limit)
+    lists = drawn.toArrow()["features"].combine_chunks()
     sizes = lists.value_lengths().to_numpy()
     return Examples(len(lists), owners_of(sizes), lists.flatten().to_numpy())
