@@ -34,7 +34,7 @@ from marginflow.llm.arrays import (
 from marginflow.llm.components import component_roots, with_roots
 from marginflow.llm.frames import attach, unused_name, with_fields
 from marginflow.llm.parity_sketch import Sketcher
-from marginflow.operators.joins import lookup
+from marginflow.operators.joins import lookup, lookup_small
 from marginflow.sources.scratch import stage, working_tables
 
 Batches = Iterator[pa.RecordBatch]
@@ -171,18 +171,18 @@ def _suspects(texts: DataFrame, sketcher: Sketcher) -> DataFrame:
     buckets = max(_MIN_BUCKETS, shingles // _BUCKET_SHINGLES)
     packed = texts.select("text_id", "text").mapInArrow(
         partial(_pack_keys, sketcher, buckets),
-        "bucket long, keys array<long>, sketches array<long>",
+        "bucket int, keys array<long>, sketches array<long>",
     )
-    shared = (
-        packed.groupBy("bucket")
-        .applyInArrow(_count_shared, "sketch long, shared long")
-        .groupBy("sketch")
-        .agg(F.sum("shared").alias("shared"))
+    counts = packed.repartitionById(buckets, "bucket").mapInArrow(
+        _count_shared, "sketch long, shared long"
     )
-    sketches = texts.select("text_id", "text", "n_shingles", F.inline("bands")).withColumn(
+    shared = counts.groupBy("sketch").agg(F.sum("shared").alias("shared"))
+    sketches = texts.select("text_id", "n_shingles", F.inline("bands")).withColumn(
         "sketch", F.col("text_id") * _BANDS + F.col("band")
     )
-    return lookup(sketches, shared, ["sketch"], "inner").where("shared >= needed").drop("shared")
+    enough = lookup(sketches, shared, ["sketch"], "inner").where("shared >= needed").drop("shared")
+    enough = stage(enough, "sketches")
+    return lookup_small(texts.select("text_id", "text"), enough, ["text_id"], "inner")
 
 
 def _keys_of(sketcher: Sketcher, batches: Batches) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -215,7 +215,7 @@ def _pack_keys(sketcher: Sketcher, buckets: int, batches: Batches) -> Batches:
         firsts, sizes = runs_of(bucket[order])
         yield pa.record_batch(
             {
-                "bucket": bucket[order[firsts]].astype(np.int64),
+                "bucket": bucket[order[firsts]].astype(np.int32),
                 "keys": lists_of(keys[order].view(np.int64), sizes),
                 "sketches": lists_of(sketches[order], sizes),
             }
@@ -230,12 +230,13 @@ def _is_repeated(keys: np.ndarray) -> np.ndarray:
     return repeated
 
 
-def _count_shared(bucket: pa.Table) -> pa.Table:
-    keys, sketches = (
-        bucket[name].combine_chunks().flatten().to_numpy() for name in ("keys", "sketches")
-    )
-    holders = sketches[_is_repeated(keys) & (sketches != _NO_SKETCH)]
-    return pa.table(list(np.unique(holders, return_counts=True)), ["sketch", "shared"])
+def _count_shared(bucket: Batches) -> Batches:
+    """Per sketch, its keys in this bucket that some other sketch has too."""
+    parts = [(batch["keys"].flatten(), batch["sketches"].flatten()) for batch in bucket]
+    if parts:
+        keys, sketches = map(np.concatenate, zip(*parts))
+        holders = sketches[_is_repeated(keys) & (sketches != _NO_SKETCH)]
+        yield pa.record_batch(list(np.unique(holders, return_counts=True)), ["sketch", "shared"])
 
 
 def _neighbourhoods(suspects: DataFrame, sketcher: Sketcher) -> DataFrame:
