@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from functools import wraps
 from threading import Lock
 from typing import Any
@@ -16,7 +17,8 @@ def together(spark: SparkSession, *calls: Callable[[], Any]) -> list[Any]:
     All calls end before the first failure is raised, so none is still writing when a retry begins.
     """
     with ThreadPoolExecutor(max(len(calls), 1)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(call)) for call in calls]
+        targets = (inheritable_thread_target(spark)(call) for call in calls)
+        futures = [pool.submit(copy_context().run, target) for target in targets]
     return [future.result() for future in futures]
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 
 MAX_BROADCAST_BYTES = "spark.marginflow.maxBroadcastBytes"
 MAX_GROUP_ROWS = "spark.marginflow.maxGroupRows"
+MAX_BATCH_BYTES = "spark.marginflow.maxBatchBytes"
 
 _users: Counter[tuple[SparkSession, str]] = Counter()
 _users_lock = Lock()
@@ -29,6 +30,11 @@ def max_group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_GROUP_ROWS, "50000"))
 
 
+def max_batch_bytes(spark: SparkSession) -> int:
+    """Size of the files that a stream takes from one inbox in one batch; at least one file."""
+    return int(spark.conf.get(MAX_BATCH_BYTES, str(64 * 1024**3)))
+
+
 @contextmanager
 def default_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
     """Give a setting a value while any thread is inside the block, unless the user has set it."""

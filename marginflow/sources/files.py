@@ -21,6 +21,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file, and not a folder, at the path."""
+    file_system, location = _locate(spark, path)
+    return file_system.isFile(location)
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The path made absolute, with the scheme of its file system."""
     file_system, location = _locate(spark, path)

@@ -37,17 +37,9 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
 
 @contextmanager
-def working_tables(spark: SparkSession) -> Iterator[None]:
-    """Free the space of a many-step job as it goes.
-
-    Shuffle files go as soon as the step that needed them has written its table. The tables that
-    this thread stages inside the block go when the block ends, but for those staged with `keep`.
-    """
-    parent = _session_folder(spark, _shared_folder(spark))
-    with (
-        files.short_lived_folder(spark, parent) as folder,
-        default_setting(spark, _FREE_SHUFFLE_FILES, "true"),
-    ):
+def passing_tables(spark: SparkSession) -> Iterator[None]:
+    """The tables that are staged inside the block go when it ends, but for those with `keep`."""
+    with files.short_lived_folder(spark, _session_folder(spark, _shared_folder(spark))) as folder:
         outer = _work_folder.set(folder)
         try:
             yield
@@ -55,12 +47,19 @@ def working_tables(spark: SparkSession) -> Iterator[None]:
             _work_folder.reset(outer)
 
 
+@contextmanager
+def working_tables(spark: SparkSession) -> Iterator[None]:
+    """`passing_tables` for a job of many large steps, whose shuffle files go after each step."""
+    with passing_tables(spark), default_setting(spark, _FREE_SHUFFLE_FILES, "true"):
+        yield
+
+
 def stage(rows: DataFrame, label: str, keep: bool = False) -> DataFrame:
     """Write rows to a scratch table and return them as read from there.
 
     The rows are computed once however often they are used, survive the loss of any executor,
     and have a known size from which joins can choose their method. The table lasts as long as
-    the session or, without `keep`, as the enclosing `working_tables` block.
+    the session or, without `keep`, as the enclosing `passing_tables` block.
     """
     spark = rows.sparkSession
     folder = None if keep else _work_folder.get()

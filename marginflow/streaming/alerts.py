@@ -1,24 +1,23 @@
 """Alerts for the moment at which a customer's running revenue in a period turns negative."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from marginflow.concurrency import together
 from marginflow.functions.records import net_revenue
 from marginflow.operators.columns import derive, stack_rows, summarise
-from marginflow.operators.joins import lookup
+from marginflow.operators.joins import lookup, lookup_small
 from marginflow.operators.running import running_totals
 from marginflow.operators.skew import HotGroups
 from marginflow.sources.schemas import COPA_ITEMS, LONG, MONEY_SUM, struct, types_of
-from marginflow.sources.warehouse import TableSpec, Warehouse
+from marginflow.sources.scratch import stage
+from marginflow.sources.warehouse import Table, TableSpec, Warehouse
 from marginflow.streaming import batches
 
 ACCOUNT = ("customer", "fisc_per")
 ORDER = ("loaded_at", "record_id")
 _RECORD = types_of(COPA_ITEMS, *ACCOUNT, *ORDER, "net_share", "trade_promo")
+_PLACE = struct(**types_of(COPA_ITEMS, *ORDER))
 
 COUNTED = batches.by_batch(
     TableSpec("watched_records", "Records that running revenue includes", struct(**_RECORD)),
@@ -27,8 +26,8 @@ COUNTED = batches.by_batch(
 INCREMENTS = batches.by_batch(
     TableSpec(
         "revenue_increments",
-        "What each batch added to a customer's revenue in a period",
-        struct(**types_of(COPA_ITEMS, *ACCOUNT), revenue=MONEY_SUM),
+        "What each batch added to a customer's revenue in a period, and its first and last record",
+        struct(**types_of(COPA_ITEMS, *ACCOUNT), revenue=MONEY_SUM, earliest=_PLACE, latest=_PLACE),
     )
 )
 ALERTS = batches.by_batch(
@@ -43,32 +42,55 @@ ALERTS = batches.by_batch(
 
 
 def start(warehouse: Warehouse, inbox: str, every: str | None = None) -> StreamingQuery:
-    """Start watching the files of billed records in a folder, which come in order of arrival."""
+    """Start watching the files of billed records in a folder. They may come in any order."""
     records = batches.read_inbox(warehouse.spark, inbox, COPA_ITEMS)
     stream = records.where("customer IS NOT NULL").select(*_RECORD)
     return batches.start(stream, apply_batch, warehouse, "revenue_alerts", every)
 
 
 def apply_batch(warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
-    """Continue every running sum through the batch's new records and store the alerts."""
+    """Continue every running sum through the batch's new records and store the alerts.
+
+    An account that gets a record from before its last one starts over: its earlier alerts are
+    withdrawn, and raised anew from all its records.
+    """
     counted, increments, alerts = (warehouse.table(s) for s in (COUNTED, INCREMENTS, ALERTS))
     known = batches.known_ids(counted, batch, batch_id)
     counted.overwrite(batches.first_arrivals(batch, known), batch_id=batch_id)
     records = counted.read(batch_id=batch_id)
 
-    history = stack_rows(batches.before(increments, batch_id), batches.before(alerts, batch_id))
+    place, revenue = F.struct(*ORDER), F.sum(net_revenue())
+    added = summarise(records, ACCOUNT, revenue=revenue, earliest=F.min(place), latest=F.max(place))
+    increments.overwrite(added, batch_id=batch_id)
+    added = increments.read(batch_id=batch_id).select(*ACCOUNT, "earliest")
+    touched = F.col("fisc_per").isin(added.agg(F.collect_set("fisc_per")).first()[0])
+
+    def earlier(table: Table) -> DataFrame:
+        return batches.before(table, batch_id).where(touched)
+
     openings = summarise(
-        batches.in_range_of(history, records, "fisc_per"),
+        stack_rows(earlier(increments), earlier(alerts)),
         ACCOUNT,
         opening_revenue="sum(revenue)",
         earlier_alerts="count(alert_no)",
+        latest="max(latest)",
     )
-    added = summarise(records, ACCOUNT, revenue=F.sum(net_revenue()))
-    together(
-        warehouse.spark,
-        lambda: alerts.overwrite(turns_negative(records, openings), batch_id=batch_id),
-        partial(increments.overwrite, added, batch_id=batch_id),
-    )
+    openings = stage(lookup(added, openings, ACCOUNT, "inner"), "openings")
+    rewound = openings.where("earliest < latest").select(*ACCOUNT)
+    if not rewound.isEmpty():
+        records = records.unionByName(lookup_small(earlier(counted), rewound, ACCOUNT, "left_semi"))
+        _withdraw(alerts, earlier(alerts), rewound)
+    continued = openings.where("earliest >= latest")
+    alerts.overwrite(turns_negative(records, continued), batch_id=batch_id)
+
+
+def _withdraw(alerts: Table, earlier: DataFrame, accounts: DataFrame) -> None:
+    """Rewrite, without the accounts' alerts, just those earlier batches that hold any."""
+    holders = lookup_small(earlier, accounts, ACCOUNT, "left_semi")
+    outdated = holders.agg(F.collect_set("batch_id")).first()[0]
+    theirs = alerts.read().where(F.col("batch_id").isin(outdated))
+    kept = lookup_small(theirs, accounts, ACCOUNT, "left_anti")
+    alerts.replace_partitions(kept, "batch_id", outdated)
 
 
 def turns_negative(records: DataFrame, openings: DataFrame) -> DataFrame:

@@ -2,16 +2,20 @@
 
 from collections.abc import Callable, Mapping
 from dataclasses import replace
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from marginflow import settings
 from marginflow.operators.columns import stack_rows
+from marginflow.sources import files
 from marginflow.sources.replay import DEFAULT_BATCHES, deliveries
 from marginflow.sources.schemas import LONG, struct, types_of
-from marginflow.sources.scratch import scratch_path
+from marginflow.sources.scratch import passing_tables, scratch_path
 from marginflow.sources.warehouse import Table, TableSpec, Warehouse
 
 
@@ -22,8 +26,15 @@ def by_batch(spec: TableSpec, *more_partitions: str) -> TableSpec:
 
 
 def read_inbox(spark: SparkSession, inbox: str, schema: StructType) -> DataFrame:
-    """The stream of rows of the Parquet files that arrive in a folder."""
-    return spark.readStream.schema(schema).parquet(inbox)
+    """The stream of rows of the Parquet files that arrive in a folder, or of a single file.
+
+    A backlog is taken in batches of bounded size.
+    """
+    if files.is_file(spark, inbox):
+        # Spark streams from a folder or a pattern, so the file's name is written as a pattern.
+        inbox = f"{inbox[:-1]}[{inbox[-1]}]"
+    reader = spark.readStream.option("maxBytesPerTrigger", settings.max_batch_bytes(spark))
+    return reader.schema(schema).parquet(inbox)
 
 
 def side_by_side(streams: Mapping[str, DataFrame]) -> DataFrame:
@@ -44,9 +55,14 @@ def start(
     every: str | None = None,
 ) -> StreamingQuery:
     """Apply new rows at an interval such as "5 minutes", or else just those that wait now."""
+
+    def apply(rows: DataFrame, batch_id: int) -> None:
+        with passing_tables(warehouse.spark):
+            apply_batch(warehouse, rows, batch_id)
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
-        stream.writeStream.foreachBatch(lambda rows, number: apply_batch(warehouse, rows, number))
+        stream.writeStream.foreachBatch(apply)
         .option("checkpointLocation", warehouse.progress_folder(name))
         .trigger(**trigger)
         .start()
@@ -70,15 +86,19 @@ def before(table: Table, batch_id: int) -> DataFrame:
     return table.read().where(F.col("batch_id") < batch_id)
 
 
-def in_range_of(stored: DataFrame, rows: DataFrame, *columns: str) -> DataFrame:
-    """The stored rows whose values lie between the least and the greatest in `rows`.
+def in_range_of(stored: DataFrame, rows: DataFrame, period: str, number: str) -> DataFrame:
+    """The stored rows of the periods or years that `rows` has, within its numbers of each.
 
-    The bounds prune partitions and row groups, so a batch reads only the history that concerns it.
+    This prunes partitions and row groups, so a batch reads only the history that concerns it, and
+    one old row adds only its own period.
     """
-    bounds = rows.agg(*(F.array(F.min(name), F.max(name)) for name in columns)).first()
-    for name, (least, greatest) in zip(columns, bounds):
-        stored = stored.where(F.col(name).between(F.lit(least), F.lit(greatest)))
-    return stored
+    touched = rows.groupBy(period).agg(F.min(number), F.max(number)).collect()
+    ranges = (
+        (F.col(period) == F.lit(value)) & F.col(number).between(F.lit(least), F.lit(greatest))
+        for value, least, greatest in touched
+    )
+    in_periods = stored.where(F.col(period).isin([row[0] for row in touched]))
+    return in_periods.where(reduce(or_, ranges, F.lit(False)))
 
 
 def known_ids(seen: Table, batch: DataFrame, batch_id: int) -> DataFrame:

@@ -36,7 +36,7 @@ ITEMS = batches.by_batch(
 OUTCOMES = batches.by_batch(
     TableSpec(
         "condition_outcomes",
-        "Conditions as each batch left them: matched with their item, unmatched, or waiting",
+        "Conditions as each batch left them: matched, unmatched, waiting, or matched after all",
         struct(**types_of(BILLING_CONDITIONS), item=_ITEM, outcome=TEXT),
     ),
     "outcome",
@@ -46,10 +46,7 @@ OUTCOMES = batches.by_batch(
 def start(
     warehouse: Warehouse, condition_inbox: str, item_inbox: str, every: str | None = None
 ) -> StreamingQuery:
-    """Start matching the files of conditions and of items in two folders.
-
-    Item files must come in the order of `loaded_at`; conditions may come in any order.
-    """
+    """Start matching the files of conditions and of items in two folders, in any order."""
     streams = {
         "condition": batches.read_inbox(warehouse.spark, condition_inbox, BILLING_CONDITIONS),
         "item": batches.read_inbox(warehouse.spark, item_inbox, BILLING_ITEMS),
@@ -58,7 +55,11 @@ def start(
 
 
 def apply_batch(warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
-    """Decide new and waiting conditions. One waits while its item could still be in time."""
+    """Decide new and waiting conditions. One waits while its item could still be in time.
+
+    If an item's file comes after those of newer items, its conditions may have been given up. They
+    are then `recovered`, and the views show them as matched.
+    """
     items, outcomes = warehouse.table(ITEMS), warehouse.table(OUTCOMES)
     arrival = F.unix_micros("loaded_at")
     new_items = batches.side(batch, "item").select(
@@ -83,14 +84,25 @@ def apply_batch(warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
         F.when(in_time, F.col("item")).alias("item"),
         outcome.alias("outcome"),
     )
+    just_come = items.read(batch_id=batch_id).drop("batch_id")
+    earliest = F.lit(just_come.agg(F.min("item_arrival")).first()[0])
+    if not batches.before(items, batch_id).where(F.col("item_arrival") > earliest).isEmpty():
+        given_up = batches.before(outcomes, batch_id).where("outcome = 'unmatched'")
+        in_reach = given_up.where(arrival + PATIENCE >= earliest)
+        found = join_parents(in_reach, just_come, BILLING_ITEM)
+        recovered = found.where(in_time).withColumn("outcome", F.lit("recovered"))
+        decided = decided.union(recovered.select(*decided.columns))
     outcomes.overwrite(decided, batch_id=batch_id)
 
     warehouse.publish_view(
-        "matched_conditions", f"SELECT * FROM {outcomes.name} WHERE outcome = 'matched'"
+        "matched_conditions",
+        f"SELECT * FROM {outcomes.name} WHERE outcome IN ('matched', 'recovered')",
     )
     warehouse.publish_view(
         "unmatched_conditions",
         f"SELECT * EXCEPT (item) FROM {outcomes.name} "
+        f"ANTI JOIN (SELECT * FROM {outcomes.name} WHERE outcome = 'recovered') "
+        f"USING ({', '.join(BILLING_ITEM)}, loaded_at) "
         f"WHERE outcome = 'unmatched' OR (outcome = 'waiting' AND batch_id = {batch_id})",
     )
 
@@ -99,7 +111,7 @@ def daily_report(warehouse: Warehouse) -> DataFrame:
     """Matched and unmatched conditions per UTC load day and type. Waiting ones are unmatched."""
     rows = warehouse.read("matched_conditions").drop("item")
     rows = rows.unionByName(warehouse.read("unmatched_conditions"))
-    matched = F.col("outcome") == "matched"
+    matched = F.col("outcome").isin("matched", "recovered")
     return summarise(
         rows,
         [utc_date("loaded_at").alias("load_date"), "condition_type"],

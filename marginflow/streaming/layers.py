@@ -17,7 +17,8 @@ from marginflow.sources.schemas import (
     struct,
     types_of,
 )
-from marginflow.sources.warehouse import Table, TableSpec, Warehouse
+from marginflow.sources.scratch import stage
+from marginflow.sources.warehouse import TableSpec, Warehouse
 from marginflow.streaming import batches
 
 _RECORD = types_of(COPA_ITEMS) | {"source_file": TEXT}
@@ -61,15 +62,13 @@ def apply_batch(warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
         F.when(F.col("customer").isNull(), "customer is missing")
         .when(F.col("material").isNull(), "material is missing")
     )
-    vetted, known = arrived.withColumn("reason", reason), batches.known_ids(raw, arrived, batch_id)
-
-    def store(table: Table, records: DataFrame) -> None:
-        table.overwrite(batches.first_arrivals(records, known), batch_id=batch_id)
-
+    new = batches.first_arrivals(arrived, batches.known_ids(raw, arrived, batch_id))
+    vetted = stage(new, "first-arrivals").withColumn("reason", reason)
+    usable, unusable = vetted.where("reason IS NULL"), vetted.where("reason IS NOT NULL")
     together(
         warehouse.spark,
-        partial(store, cleaned, vetted.where("reason IS NULL").drop("reason")),
-        partial(store, quarantine, vetted.where("reason IS NOT NULL")),
+        partial(cleaned.overwrite, usable.drop("reason"), batch_id=batch_id),
+        partial(quarantine.overwrite, unusable, batch_id=batch_id),
     )
 
     summary = warehouse.versioned_table(SUMMARY)

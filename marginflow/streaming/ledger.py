@@ -22,6 +22,7 @@ from marginflow.sources.schemas import (
     struct,
     types_of,
 )
+from marginflow.sources.scratch import stage
 from marginflow.sources.warehouse import TableSpec, Warehouse
 from marginflow.streaming import batches
 
@@ -76,7 +77,7 @@ def apply_batch(warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
     )
     candidates = earlier.union(headers.read(batch_id=batch_id))
     unbooked = waiting.read(batch_id - 1).unionByName(new_postings)
-    postings = join_parents(unbooked, candidates, DOCUMENT, "left")
+    postings = stage(join_parents(unbooked, candidates, DOCUMENT, "left"), "postings")
 
     booked = postings.where("counts").withColumn("postings", F.lit(1))
     with_earlier = stack_rows(balances.read(batch_id - 1), booked)

@@ -10,9 +10,9 @@ from marginflow.sources.inputs import Inputs
 from marginflow.sources.replay import arrival_windows
 from marginflow.sources.warehouse import Table
 from marginflow.specs import spec_sql
-from marginflow.streaming import alerts, conditions, flash_report, layers, ledger
+from marginflow.streaming import alerts, batches, conditions, flash_report, layers, ledger
 from tests.compare import assert_matches_sql
-from tests.rows import table, values
+from tests.rows import final_plan, table, values
 
 
 def deliver(tmp_path, *batch) -> list[str]:
@@ -61,8 +61,8 @@ def test_layers(spark, untidy, warehouse, run_with_a_stop):
 
 def test_ledger_balances(spark, untidy, warehouse, run_with_a_stop):
     inputs = Inputs(spark, untidy)
-    batches = zip(scattered(inputs.headers), scattered(inputs.postings))
-    run_with_a_stop(ledger.start, "account_balances_versions", *batches)
+    deliveries = zip(scattered(inputs.headers), scattered(inputs.postings))
+    run_with_a_stop(ledger.start, "account_balances_versions", *deliveries)
     assert_matches_sql(warehouse.read("account_balances"), spec_sql("account_balances"), untidy)
 
 
@@ -77,8 +77,8 @@ def test_flash_report(spark, untidy, warehouse, run_with_a_stop):
 def test_condition_matching(spark, untidy, warehouse, run_with_a_stop):
     inputs = Inputs(spark, untidy)
     items = [inputs.billing_items.where(w) for w in arrival_windows(inputs.billing_items, 2)]
-    batches = zip(scattered(inputs.conditions), items)
-    run_with_a_stop(conditions.start, "condition_outcomes", *batches)
+    deliveries = zip(scattered(inputs.conditions), items)
+    run_with_a_stop(conditions.start, "condition_outcomes", *deliveries)
     report = conditions.daily_report(warehouse)
     assert_matches_sql(report, spec_sql("daily_condition_matches"), untidy)
 
@@ -96,11 +96,11 @@ def test_a_condition_waits_exactly_one_day_for_its_item(spark, warehouse, tmp_pa
         return table(spark, name, "bill_docnum loaded_at", *rows, bill_itemnum=1)
 
     noon, day_later = "2024-01-01 12:00:00Z", "2024-01-02 12:00:00Z"
-    batches = [
+    deliveries = [
         ([(1, noon), (2, noon), (3, noon)], [(9, day_later)]),
         ([], [(1, day_later), (2, "2024-01-02 12:00:00.000001Z")]),
     ]
-    for prices, items in batches:
+    for prices, items in deliveries:
         batch = arrivals("billing_conditions", *prices), arrivals("billing_items", *items)
         conditions.start(warehouse, *deliver(tmp_path, *batch)).awaitTermination()
     matched = warehouse.read("matched_conditions").where("item.loaded_at IS NOT NULL")
@@ -117,3 +117,40 @@ def test_running_revenue_and_alert_numbers_carry_over_a_restart(spark, warehouse
         alerts.start(warehouse, *deliver(tmp_path, records)).awaitTermination()
     raised = values(warehouse.read("negative_revenue_alerts"), "record_id alert_no running_revenue")
     assert raised == [(1, 1, -5), (4, 2, -1), (7, 3, -0.01)]
+
+
+def test_items_that_come_out_of_order_still_meet_their_conditions(
+    spark, small, warehouse, run_with_a_stop
+):
+    inputs = Inputs(spark, small)
+    deliveries = zip(scattered(inputs.conditions), scattered(inputs.billing_items))
+    run_with_a_stop(conditions.start, "condition_outcomes", *deliveries)
+    report = conditions.daily_report(warehouse)
+    assert_matches_sql(report, spec_sql("daily_condition_matches"), small)
+
+
+def test_records_that_come_out_of_order_leave_the_right_alerts(
+    spark, untidy, warehouse, run_with_a_stop
+):
+    records = Inputs(spark, untidy).records
+    run_with_a_stop(alerts.start, "negative_revenue_alerts", *zip(scattered(records)))
+    raised = warehouse.read("negative_revenue_alerts").drop("batch_id")
+    assert_matches_sql(raised, spec_sql("negative_revenue_alerts"), untidy)
+
+
+def test_a_backlog_is_split_into_batches(spark, tiny, warehouse, tmp_path, configure):
+    configure({settings.MAX_BATCH_BYTES: "1"})
+    backlog = deliver(tmp_path, Inputs(spark, tiny).records.repartition(2))
+    layers.start(warehouse, *backlog).awaitTermination()
+    assert warehouse.table(layers.RAW).partitions("batch_id") == {"0", "1"}
+    assert_matches_sql(warehouse.read("records_summary"), spec_sql("record_layer_summary"), tiny)
+
+
+def test_a_single_file_is_an_inbox_and_an_old_copy_reads_only_its_period(spark, tiny, warehouse):
+    inputs = Inputs(spark, tiny)
+    layers.start(warehouse, inputs.path("copa_items")).awaitTermination()
+    oldest, *_, newest = values(inputs.records, "fisc_per record_id")
+    batch = table(spark, "copa_items", "fisc_per record_id", oldest, newest)
+    known = batches.known_ids(warehouse.table(layers.RAW), batch, batch_id=1)
+    assert values(known) == sorted([oldest[1:], newest[1:]])
+    assert "fisc_per" in final_plan(known).partition("PartitionFilters")[2].partition("]")[0]
