@@ -2,16 +2,17 @@
 
 import logging
 from argparse import ArgumentParser, Namespace
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 from functools import partial
 
 from marginflow.catalogue import QUERIES
-from marginflow.functions.periods import InvalidPeriodError
+from marginflow.functions.periods import FIRST_PERIOD, LAST_PERIOD, InvalidPeriodError, PeriodRange
 from marginflow.operators.quality import DataQualityError
 from marginflow.plans.close import run_close
 from marginflow.plans.jobs import JOBS, LONG_STATEMENT, long_statement_of
-from marginflow.plans.lines.fact import FACT_MEASURES
+from marginflow.plans.maintenance import cost_history, feeds, tasks
+from marginflow.plans.reporting.long_form import ALL_ITEMS, FACT_ITEMS
 from marginflow.session import build_session
 from marginflow.sources.inputs import Inputs
 from marginflow.sources.warehouse import ENVIRONMENTS, MissingTableError, Warehouse
@@ -59,7 +60,7 @@ def _job(options: Namespace) -> None:
     periods = (options.start, options.end, options.as_of)
     job = JOBS[options.name]
     if job is LONG_STATEMENT and options.items:
-        job = long_statement_of(FACT_MEASURES if "all" in options.items else options.items)
+        job = long_statement_of(ALL_ITEMS if "all" in options.items else options.items)
     job.run(_inputs(options), _warehouse(options), *periods)
 
 
@@ -71,6 +72,26 @@ def _stream(options: Namespace) -> None:
     start(_warehouse(options), *map(inputs.path, tables), every=options.every).awaitTermination()
 
 
+def _upkeep(task: Callable[[Inputs, Warehouse], None], options: Namespace) -> None:
+    task(_inputs(options).over(PeriodRange(options.start, options.end)), _warehouse(options))
+
+
+def _number_conditions(options: Namespace) -> None:
+    tasks.number_conditions(_inputs(options), _warehouse(options))
+
+
+def _merge_uploads(options: Namespace) -> None:
+    tasks.merge_uploads(_inputs(options), _warehouse(options), options.batch_id)
+
+
+def _load_feeds(options: Namespace) -> None:
+    feeds.load_files(_warehouse(options), options.files, options.batch_id)
+
+
+def _merge_costs(options: Namespace) -> None:
+    cost_history.apply_delivery(_warehouse(options), options.files)
+
+
 def _query(options: Namespace) -> None:
     rows = QUERIES[options.name](build_session(), options.source)
     if options.output:
@@ -102,6 +123,16 @@ def _parser() -> ArgumentParser:
         help="without a range, run for the period of this day (default: today)",
     )
 
+    bounds = ArgumentParser(add_help=False)
+    bounds.add_argument("--start", default=FIRST_PERIOD, help="first period (default: all)")
+    bounds.add_argument("--end", default=LAST_PERIOD, help="last period (default: all)")
+
+    files = ArgumentParser(add_help=False)
+    files.add_argument("--files", required=True, help="comma-separated file, or a folder of them")
+
+    batch = ArgumentParser(add_help=False)
+    batch.add_argument("--batch-id", type=int, required=True, help="the same id replaces a batch")
+
     parser = ArgumentParser(prog="marginflow", description="Margin analytics on Spark.")
     commands = parser.add_subparsers(required=True)
 
@@ -122,7 +153,7 @@ def _parser() -> ArgumentParser:
     job.add_argument(
         "--items",
         nargs="+",
-        choices=["all", *FACT_MEASURES],
+        choices=["all", *FACT_ITEMS],
         metavar="MEASURE",
         help="for pnl_long: the measures of the fact to publish, or 'all'",
     )
@@ -131,6 +162,17 @@ def _parser() -> ArgumentParser:
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
 
+    command("number-conditions", _number_conditions, [source, target], "key the price conditions")
+    command("load-feeds", _load_feeds, [files, target, batch], "load uploaded finance files")
+    command("merge-uploads", _merge_uploads, [source, target, batch], "keep the latest uploads")
+    command("merge-costs", _merge_costs, [files, target], "add cost sheets to the cost history")
+    for name, task, purpose in (
+        ("update-register", tasks.update_register, "merge equipment lists into the register"),
+        ("store-totals", tasks.store_totals, "store each customer's billed totals"),
+        ("restate-totals", tasks.restate_totals, "rebuild the stored totals that got late rows"),
+    ):
+        command(name, partial(_upkeep, task), [source, target, bounds], purpose)
+
     query = command("query", _query, [source], "work out one result from the input tables")
     query.add_argument("name", choices=QUERIES, metavar="name", help="see the list command")
     query.add_argument("--output", help="new folder for the result; else its first rows are shown")

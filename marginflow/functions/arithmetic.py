@@ -46,13 +46,19 @@ def ratio_or_zero(part: ColumnOrName, whole: ColumnOrName) -> Column:
     return F.zeroifnull(ratio(part, whole))
 
 
-def exact_product(cases: ColumnOrName, rate: ColumnOrName) -> Column:
+def narrowed(value: str, decimal_type: str) -> str:
+    """SQL for a value in a narrower type. One that does not fit is an error, in any ANSI mode."""
+    overflow = f"raise_error(concat({value}, ' is too large for {decimal_type}'))"
+    return f"if({value} IS NULL, NULL, coalesce(try_cast({value} AS {decimal_type}), {overflow}))"
+
+
+def exact_product(cases: str, rate: ColumnOrName) -> Column:
     """Summed cases times a rate of up to 18 digits, without losing a decimal place.
 
     Spark rounds a product whose declared precision exceeds 38 digits, so the sum is first
-    narrowed to 19. That still holds 10^16 cases.
+    narrowed to 19. That still holds 10^16 cases; more are an error.
     """
-    return as_column(cases).cast("decimal(19,3)") * as_column(rate)
+    return F.expr(narrowed(cases, "decimal(19,3)")) * as_column(rate)
 
 
 def beyond(difference: Column, tolerance: float) -> Column:

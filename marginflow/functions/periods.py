@@ -38,6 +38,11 @@ class PeriodRange:
             self.end == LAST_PERIOD or period <= self.end
         )
 
+    @property
+    def is_single(self) -> bool:
+        """Whether the range is one period."""
+        return self.start == self.end
+
     def condition(self) -> Column:
         """True for rows of these periods; plain comparisons, so that scans can prune by it."""
         condition = F.lit(True)

@@ -31,12 +31,17 @@ class HotGroups:
     @classmethod
     def find(cls, rows: DataFrame, keys: Sequence[str]) -> "HotGroups":
         """Estimate group sizes with a light probe, as Spark does before it sorts a table."""
-        limit = settings.max_group_rows(rows.sparkSession)
-        fraction = min(1.0, _PROBE_ROWS / limit)
+        fraction = min(1.0, _PROBE_ROWS / settings.max_group_rows(rows.sparkSession))
         probe = rows.select(*keys).sample(fraction, seed=0)
-        hot = summarise(probe, keys, _slices=F.ceil(F.count("*") / (fraction * limit)))
-        hot = hot.where("_slices > 1")
-        return cls(tuple(keys), None if hot.isEmpty() else stage(hot, "hot-groups"))
+        return cls.of_sizes(probe, keys, F.count("*") / fraction)
+
+    @classmethod
+    def of_sizes(cls, summary: DataFrame, keys: Sequence[str], size: Column) -> "HotGroups":
+        """Take group sizes from an aggregate over a summary of the table."""
+        limit = settings.max_group_rows(summary.sparkSession)
+        slices = summarise(summary, keys, _slices=F.ceil(size / limit))
+        hot = stage(slices.where("_slices > 1"), "hot-groups")
+        return cls(tuple(keys), None if hot.isEmpty() else hot)
 
     def __bool__(self) -> bool:
         return self.slices is not None

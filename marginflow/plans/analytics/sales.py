@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from marginflow.functions.arithmetic import MONEY_TOTAL, ratio, total
+from marginflow.functions.arithmetic import MONEY_TOTAL, narrowed, ratio, total
 from marginflow.functions.periods import fiscal_year, year_to_date
 from marginflow.functions.records import is_finished_good, is_priced_sale, net_revenue
 from marginflow.operators.columns import derive, summarise
@@ -18,13 +18,16 @@ def revenue_bridge(records: DataFrame) -> DataFrame:
     Volume is the growth of all comparable materials together, mix the material's growth beyond
     that, and price the rest. The three add up to the change.
     """
-    # Narrow enough for their cross products to stay exact, since those nearly cancel.
     sold = summarise(
         records.where(is_finished_good()).dropna(subset="material"),
         ["fisc_per", "material"],
-        cases=total("physical_case_qty").cast("decimal(18,3)"),
-        revenue=total(net_revenue()).cast("decimal(19,2)"),
+        cases=total("physical_case_qty"),
+        revenue=total(net_revenue()),
     ).where("cases > 0")
+    # Narrow enough for their cross products to stay exact, since those nearly cancel.
+    sold = derive(
+        sold, cases=narrowed("cases", "decimal(18,3)"), revenue=narrowed("revenue", "decimal(19,2)")
+    )
     same_season = Window.partitionBy("material", F.substring("fisc_per", 5, 3)).orderBy("fisc_per")
     comparable = derive(
         sold,
@@ -34,11 +37,10 @@ def revenue_bridge(records: DataFrame) -> DataFrame:
     ).where("years_since = 1")
 
     # By now a period is down to one row per material.
-    period = Window.partitionBy("fisc_per")
     rows = derive(
         comparable,
-        all_cases=F.sum("cases").over(period).cast("decimal(19,3)"),
-        all_prior=F.sum("prior_cases").over(period).cast("decimal(19,3)"),
+        all_cases=narrowed("sum(cases) OVER (PARTITION BY fisc_per)", "decimal(19,3)"),
+        all_prior=narrowed("sum(prior_cases) OVER (PARTITION BY fisc_per)", "decimal(19,3)"),
     )
     growth = ratio(F.expr("all_cases - all_prior"), "all_prior")
     extra_growth = ratio(

@@ -22,7 +22,6 @@ FROM (
          CAST(coalesce(sum(physical_case_qty), 0) AS decimal(38,3)) AS physical_case_qty,
          CAST(coalesce(sum(net_share), 0) AS decimal(38,2)) AS net_share
   FROM {copa_items}
-  WHERE fisc_per BETWEEN :start_period AND :end_period
   GROUP BY fisc_per
 ) AS billed
 LEFT JOIN {fiscal_periods} AS calendar ON calendar.fisc_per = billed.fisc_per

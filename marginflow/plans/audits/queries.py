@@ -4,12 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marginflow.functions.periods import ALL_PERIODS, PeriodRange
 from marginflow.operators.columns import derive, prefixed_sums, stack_rows, transpose
+from marginflow.operators.comparison import compare_versions
 from marginflow.plans.audits import inputs as input_audits
 from marginflow.plans.audits import reconciliation, sampling
 from marginflow.plans.books import Books
 from marginflow.plans.costing.variances import variance_totals
 from marginflow.plans.ledger.balances import DOCUMENT
+from marginflow.plans.ledger.pools import marketing_balances
+from marginflow.plans.lines.allocated import ALLOCATED_MEASURES
 from marginflow.plans.lines.discounts import match_outcomes
+from marginflow.plans.lines.fact import FACT_KEY, STATEMENT_MEASURES
 from marginflow.plans.lines.overheads import SUPPORT_TOTALS
 from marginflow.sources.inputs import Inputs, feed
 
@@ -99,6 +103,37 @@ def variance_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     return reconciliation.variances_against_materials(feed_totals, books.component_costs())
 
 
+def trade_marketing_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of the ledger's marketing expense and its curve reached the billing lines."""
+    books = Books.open(spark, folder)
+    balances, hierarchy_mix = books.gather(
+        lambda: books.written("gl_balances"), lambda: books.written("vol_mix_sales_hierarchy")
+    )
+    return reconciliation.marketing_against_lines(
+        marketing_balances(balances, books.inputs.sheets),
+        books.marketing_pools(),
+        hierarchy_mix,
+        books.billed_cells(),
+    )
+
+
+def fact_ledger_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """The line fact's operating profit against the ledger's result, line by line."""
+    books = Books.open(spark, folder)
+    fact = books.written("line_fact", "fisc_per", *reconciliation.TIED_MEASURES)
+    return reconciliation.fact_against_ledger(fact, books.written("gl_balances"))
+
+
+def fact_version_compare(spark: SparkSession, folder: str) -> DataFrame:
+    """What the fully allocated fact changes against the standard one, per period and column."""
+    books = Books.open(spark, folder)
+    old, new = books.gather(
+        lambda: books.written("line_fact", *FACT_KEY, *STATEMENT_MEASURES),
+        lambda: books.written("line_fact_allocated", *FACT_KEY, *ALLOCATED_MEASURES),
+    )
+    return compare_versions(old, new, FACT_KEY, per="fisc_per")
+
+
 def ledger_audit_sample(spark: SparkSession, folder: str) -> DataFrame:
     """A repeatable sample of a hundred marks on each company's debits of each year."""
     return sampling.audit_sample(Inputs(spark, folder).postings)

@@ -3,9 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marginflow import rules
 from marginflow.functions.arithmetic import beyond, money_total
+from marginflow.functions.text import sql_literal
 from marginflow.operators.columns import derive, stack_rows, summarise, sums, transpose
+from marginflow.operators.joins import lookup_small
 from marginflow.plans.costing.variances import VARIANCE_TOTALS
+from marginflow.plans.volume.mix import CELL
 
 # Each pool with the line measure that receives it, in the pool's own sign.
 RECEIVED_AS = {
@@ -15,11 +19,24 @@ RECEIVED_AS = {
     "selling": "selling_expenses",
     "support": "support_services",
 }
+# The fact measures behind each line of the ledger's statement, with the sign that they take there.
+FACT_MEASURES_OF_LINE = {
+    "Gross Revenues": {"gross_revenue": -1, "other_rev": -1},
+    "Revenue Deductions": {"total_discounts": 1},
+    rules.COGS_LINE: {"total_cogs": 1},
+    rules.TRANSPORT_LINE: {"delivery_total": -1},
+    rules.WAREHOUSE_LINE: {"warehouse_total": -1},
+    rules.MARKETING_LINE: {"tme": 1},
+    rules.COMMERCIAL_LINE: {"selling_expenses": 1, "cold_drink_operations": 1},
+}
+TIED_MEASURES = tuple(name for signs in FACT_MEASURES_OF_LINE.values() for name in signs)
 
 
-def with_difference(rows: DataFrame, expected: str, tolerance: float) -> DataFrame:
-    """Compare `allocated` with what was expected; differences under the tolerance count as none."""
-    difference = beyond(F.col(expected) - F.col("allocated"), tolerance)
+def with_difference(
+    rows: DataFrame, expected: str, tolerance: float, found: str = "allocated"
+) -> DataFrame:
+    """Compare what was found with what was expected; differences under the tolerance are none."""
+    difference = beyond(F.col(expected) - F.col(found), tolerance)
     return derive(rows, difference=difference, balanced="difference = 0")
 
 
@@ -52,3 +69,55 @@ def variances_against_materials(feed_totals: DataFrame, component_costs: DataFra
         transpose(carried, key, kinds, "variance", "allocated"), [*key, "variance"], "left"
     )
     return with_difference(rows.fillna(0.0, "allocated"), "feed_total", 0.5)
+
+
+def marketing_against_lines(
+    balances: DataFrame, pools: DataFrame, hierarchy_mix: DataFrame, billed_cells: DataFrame
+) -> DataFrame:
+    """Per period, kind and business type, the ledger's marketing expense and what reached lines.
+
+    The lines of a cell bear all that the cell gets, so it is enough to add up the shares of those
+    cells that have lines.
+    """
+    shares = summarise(
+        hierarchy_mix.join(billed_cells, list(CELL), "left_semi"),
+        ["fisc_per", "bus_type_ext"],
+        of_type="sum(mix_gtmt_mktg_uc)",
+        of_period="sum(mix_total_mktg_uc)",
+    )
+    reach = stack_rows(
+        derive(shares.where(F.col("bus_type_ext") != rules.NOT_ASSIGNED), share="of_type"),
+        derive(shares, bus_type_ext=F.lit(rules.NOT_ASSIGNED), share="of_period"),
+    )
+    received = lookup_small(pools, reach, ["fisc_per", "bus_type_ext"], "inner").selectExpr(
+        "fisc_per",
+        "bus_type_ext",
+        "stack(2, 'pool', expense * share, 'curve', curve * share) AS (kind, allocated)",
+    )
+    own_type = F.when(F.col("kind") == "pool", F.col("bus_type_ext")).alias("bus_type_ext")
+    rows = summarise(
+        stack_rows(derive(balances, is_booked="true"), received),
+        ["fisc_per", "kind", own_type],
+        is_booked="any(is_booked)",
+        ledger_amount=money_total("balance"),
+        **sums("allocated"),
+    )
+    return with_difference(rows.where("is_booked").drop("is_booked"), "ledger_amount", 1)
+
+
+def fact_against_ledger(fact: DataFrame, balances: DataFrame) -> DataFrame:
+    """Per period and statement line, the ledger's balance and the fact's amount in that sign."""
+    amounts = ", ".join(
+        f"{sql_literal(line)}, {' + '.join(f'{sign} * {name}' for name, sign in signs.items())}"
+        for line, signs in FACT_MEASURES_OF_LINE.items()
+    )
+    by_line = summarise(fact, ["fisc_per"], **sums(*TIED_MEASURES)).selectExpr(
+        "fisc_per", f"stack({len(FACT_MEASURES_OF_LINE)}, {amounts}) AS (fs_items, fact_amount)"
+    )
+    rows = summarise(
+        stack_rows(balances, by_line),
+        ["fisc_per", "fs_items"],
+        ledger_amount=money_total("balance"),
+        **sums("fact_amount"),
+    )
+    return with_difference(rows, "ledger_amount", 1, found="fact_amount")

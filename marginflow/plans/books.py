@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from marginflow.concurrency import once, together
 from marginflow.functions.periods import ALL_PERIODS, PeriodRange
 from marginflow.operators.columns import derive, pick, summarise, sums
+from marginflow.operators.pruning import DocumentScope
 from marginflow.operators.skew import HotGroups
 from marginflow.plans.costing import standard, variances
 from marginflow.plans.equipment import allocation as equipment
@@ -76,9 +77,17 @@ class Books:
 
     # Ledger
 
+    @once
+    def postings(self) -> DataFrame:
+        """The postings that may belong to a header of the run."""
+        inputs = self.inputs
+        if inputs.periods == ALL_PERIODS:
+            return inputs.postings
+        return DocumentScope.of(inputs.headers, "acc_docnum").select(inputs.postings, "acc_docnum")
+
     def valid_postings(self) -> DataFrame:
         """Postings that count for the company's statement."""
-        return balances.valid_postings(self.inputs.headers, self.inputs.postings)
+        return balances.valid_postings(self.inputs.headers, self.postings())
 
     def gl_balances(self) -> DataFrame:
         """Classified balances of both ledgers."""
@@ -92,12 +101,12 @@ class Books:
 
     def component_totals(self) -> DataFrame:
         """Miscellaneous revenue and unused discounts per period."""
-        return pools.component_totals(self.inputs.headers, self.inputs.postings, self.inputs.sheets)
+        return pools.component_totals(self.inputs.headers, self.postings(), self.inputs.sheets)
 
     @once
     def haulage_pool(self) -> DataFrame:
         """Haulage and primary transport cost per period."""
-        return pools.haulage_pool(self.inputs.headers, self.inputs.postings)
+        return pools.haulage_pool(self.inputs.headers, self.postings())
 
     def marketing_pools(self) -> DataFrame:
         """Trade marketing and its curve per business type."""
@@ -124,13 +133,19 @@ class Books:
         inputs = self.inputs
         return standard.coverage_problems(inputs.records, inputs.cost_versions, inputs.calendar)
 
+    @once
+    def cell_totals(self) -> DataFrame:
+        """The records summed per cell, from which both mixes and the lists of cells are made."""
+        return stage(mix.cell_totals(self.inputs.records), "cell-totals")
+
     def vol_mix_customer_material(self) -> DataFrame:
         """Volume shares within period, customer and material."""
-        return mix.customer_material_mix(self.inputs.records, self.costs())
+        return mix.customer_material_mix(*self.gather(self.cell_totals, self.costs))
 
     def vol_mix_sales_hierarchy(self) -> DataFrame:
         """Volume shares within each level of the sales hierarchy."""
-        return mix.sales_hierarchy_mix(self.inputs.records, self.inputs.outlets, self.costs())
+        cells, costs = self.gather(self.cell_totals, self.costs)
+        return mix.sales_hierarchy_mix(cells, self.inputs.outlets, costs)
 
     @once
     def case_totals(self) -> DataFrame:
@@ -203,17 +218,36 @@ class Books:
 
     # Price conditions
 
+    def billing_documents(self) -> tuple[DataFrame, DataFrame]:
+        """Items and conditions of the documents that the run bills or refers to.
+
+        Documents are chosen by number alone, so a condition counts however late it came, and a
+        line gets its rebates even if the document's items lie in another period.
+        """
+        inputs = self.inputs
+        if inputs.periods == ALL_PERIODS:
+            return inputs.billing_items, inputs.conditions
+        number, all_items = "bill_docnum", inputs.over(ALL_PERIODS).billing_items
+        referred_to = inputs.records.select("ref_docnum")
+        scope = DocumentScope.of(inputs.billing_items.select(number).union(referred_to), number)
+        return scope.select(all_items, number), scope.select(inputs.conditions, number)
+
+    @once
+    def item_amounts(self) -> DataFrame:
+        """Every kind of condition per billing item, from the run's single pass over conditions."""
+        return stage(conditions.item_amounts(*self.billing_documents()), "item-amounts")
+
     def invoice_totals(self) -> DataFrame:
         """On-invoice amounts per document or item."""
-        return conditions.invoice_totals(self.inputs.billing_items, self.inputs.conditions)
+        return conditions.invoice_totals(self.inputs.periods.select(self.item_amounts()))
 
     def rebates(self) -> DataFrame:
         """Rebates per document and material."""
-        return conditions.rebates(self.inputs.billing_items, self.inputs.conditions)
+        return conditions.rebates(self.item_amounts())
 
     def memos(self) -> DataFrame:
         """Billed memos per customer."""
-        return conditions.billed_memos(self.inputs.billing_items, self.inputs.conditions)
+        return conditions.billed_memos(self.inputs.periods.select(self.item_amounts()))
 
     # Billing lines
 
@@ -225,16 +259,18 @@ class Books:
     @once
     def hot_cells(self) -> HotGroups:
         """Cells with too many lines for one task."""
-        return volumes.hot_cells(self.inputs.records)
+        return volumes.hot_cells(self.cell_totals())
 
-    def with_volumes(self, lines: DataFrame, *per_cell: DataFrame) -> DataFrame:
+    def with_volumes(
+        self, lines: DataFrame, *per_cell: DataFrame, by_period: bool = False
+    ) -> DataFrame:
         """Lines with their volumes, their share of their cell, and that cell's amounts."""
         costs, hot = self.gather(self.costs, self.hot_cells)
-        return volumes.with_volumes(lines, costs, hot, per_cell, bare_lines=self.lines())
+        return volumes.with_volumes(lines, costs, hot, per_cell, self.lines(), by_period)
 
     def billed_cells(self) -> DataFrame:
         """Cells that have lines."""
-        return volumes.billed_cells(self.inputs.records)
+        return volumes.billed_cells(self.cell_totals())
 
     def key_account_cells(self) -> DataFrame:
         """Cells whose concentrate is charged under key account terms."""
@@ -291,19 +327,20 @@ class Books:
     def cell_discounts(self) -> DataFrame:
         """Discounts without a billing document, per cell."""
         shares = (*mix.CELL, "mix_total_uc", "mix_cust_total_uc")
-        period_pools, customer_mix = self.gather(
+        period_pools, customer_mix, memos = self.gather(
             lambda: stage(self.period_pools(), "period-pools"),
             lambda: self.written("vol_mix_customer_material", *shares),
+            self.memos,
         )
-        return discounts.cell_discounts(self.inputs.feeds, self.memos(), period_pools, customer_mix)
+        return discounts.cell_discounts(self.inputs.feeds, memos, period_pools, customer_mix)
 
-    def line_fact(self) -> DataFrame:
+    def line_fact(self, by_period: bool = False) -> DataFrame:
         """Every measure per billing line, plus adjustment rows."""
-        return fact.line_fact(self)
+        return fact.line_fact(self, by_period and not self.inputs.periods.is_single)
 
-    def line_fact_allocated(self) -> DataFrame:
+    def line_fact_allocated(self, by_period: bool = False) -> DataFrame:
         """The fact in which lines also bear uploaded discounts and support cost."""
-        return allocated.allocated_fact(self)
+        return allocated.allocated_fact(self, by_period and not self.inputs.periods.is_single)
 
     def customer_fact(self, *columns: str) -> DataFrame:
         """Period, customer and the given columns of the written line fact."""
@@ -327,10 +364,10 @@ class Books:
     def customer_year_to_date(self) -> DataFrame:
         """Each customer's figures from the year's start through each of the run's periods."""
         whole_years = self.over(self.inputs.periods.from_year_start())
-        all_records = self.inputs.over(ALL_PERIODS).records
+        calendar, all_records = self.inputs.calendar, self.inputs.over(ALL_PERIODS).records
         rows, periods = self.gather(
             lambda: whole_years.customer_fact(*performance.WATCHED.values()),
-            lambda: performance.billed_periods(self.inputs.calendar, all_records),
+            lambda: performance.billed_periods(calendar, all_records, self.inputs.periods),
         )
         return performance.customer_year_to_date(rows, periods)
 

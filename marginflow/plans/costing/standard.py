@@ -5,14 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marginflow.functions.arithmetic import exact_product, quantity_total
+from marginflow.functions.arithmetic import exact_product, narrowed, quantity_total
 from marginflow.operators.columns import derive, doubles, pick, summarise
 from marginflow.operators.joins import lookup_small
 from marginflow.operators.quality import assert_none
 from marginflow.sources.schemas import COST_RATE_COLUMNS
 
 MATERIAL_PERIOD = ("material", "fisc_per")
-UNIT_CASE_FACTOR = "CAST(conv_full_case * conv_to_unit_case AS decimal(18,8))"
+UNIT_CASE_FACTOR = narrowed("conv_full_case * conv_to_unit_case", "decimal(18,8)")
 
 
 def _started_versions(versions: DataFrame, calendar: DataFrame) -> DataFrame:

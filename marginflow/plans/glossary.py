@@ -2,6 +2,7 @@
 
 from marginflow import rules
 from marginflow.plans.lines.cogs import COMPONENT_TOTALS
+from marginflow.plans.lines.waterfall import MEASURE_OF_DISCOUNT
 
 _VOLUME_KINDS = {
     "mktg": "Marketing volume, free goods included",
@@ -120,7 +121,7 @@ GLOSSARY = {
     "ipp_discount": "Uploaded adjustment of the base price",
     "base_price_excl_excise": "Revenue at base price, without excise",
     "base_price": "Revenue at base price, with excise and manual adjustments",
-    "base_price_adj_with_ipp": "Billed and uploaded adjustments of the base price",
+    "base_price_adj_w_ipp": "Billed and uploaded adjustments of the base price",
     "gross_revenue": "Revenue before discounts",
     "gross_wholesale_price": "Gross revenue with value-added tax",
     "fixed_disc_oninv": "Fixed discount on the invoice",
@@ -128,7 +129,10 @@ GLOSSARY = {
     "pickup_disc_oninv": "Pick-up discount on the invoice",
     "promo_disc_oninv": "Promotion on the invoice",
     "total_disc_oninv": "All discounts on the invoice",
-    **{f"dfr_{name}": f"Off the invoice: {label}" for name, label in rules.DISCOUNT_TYPES.items()},
+    **{
+        MEASURE_OF_DISCOUNT[name]: f"Off the invoice: {label}"
+        for name, label in rules.DISCOUNT_TYPES.items()
+    },
     "dfr_ctm": "Off the invoice: discounts booked only in the ledger",
     "dfr_sales_curve": "Off the invoice: phasing of discounts over the year",
     "dfr_from_rms": "Rebates of the billing document, in their own sign",
@@ -137,8 +141,8 @@ GLOSSARY = {
     "total_discounts": "All discounts",
     "nsr_after_curve": "Net sales revenue after the sales curve",
     "nsr_before_curve": "Net sales revenue before the sales curve",
-    "equipment_rental": "Surcharge billed for equipment",
-    "freight_charge": "Surcharge billed for fuel",
+    "ipp_equip_rental": "Surcharge billed for equipment",
+    "ipp_freight_charge": "Surcharge billed for fuel",
     "other_rev": "Other revenue in the ledger",
     "other_rev_cust": "Surcharges billed to customers",
     "other_rev_non_cust": "Other revenue less surcharges; meaningful when summed per period",
@@ -147,8 +151,8 @@ GLOSSARY = {
     "misc_revenue": "Miscellaneous revenue in the ledger, for information",
     "discounts_not_used": "Unused discounts in the ledger, for information",
     # Cost and margin
-    "billed_concentrate_licensed": "Concentrate cost on the record, licensed brands",
-    "billed_concentrate_other": "Concentrate cost on the record, other brands",
+    "cogs_conctr_licensed": "Concentrate cost on the record, licensed brands",
+    "cogs_conctr_other": "Concentrate cost on the record, other brands",
     "excise_tax_std": "Excise at the standard rate",
     "commodities_std_cost": "Ingredients and packaging at the standard rate",
     "conversion_std_cost": "Conversion cost at the standard rate",

@@ -13,6 +13,7 @@ from marginflow.functions.periods import choose_periods
 from marginflow.operators.columns import summarise, sums
 from marginflow.plans import tables
 from marginflow.plans.books import Books
+from marginflow.plans.reporting.long_form import EQUIPMENT_ITEM
 from marginflow.plans.reporting.performance import LOSS_MAKER_DETAIL
 from marginflow.sources.inputs import Inputs
 from marginflow.sources.schemas import INPUT_TABLES
@@ -57,13 +58,14 @@ class Job:
 
     def publish(self, books: Books, warehouse: Warehouse) -> DataFrame:
         """Store the job's rows for the periods of the books, and return them as read back."""
-        rows, table = self.compute(books), warehouse.table(self.table)
-        periods = books.inputs.periods
+        rows, periods = self.compute(books), books.inputs.periods
         if self.table.partition_by:
+            table = warehouse.table(self.table)
             table.replace_periods(rows, periods, self.regroup, **self.owns)
             stored = periods.select(table.read(**self.owns))
         else:
-            table.overwrite(rows)
+            table = warehouse.versioned_table(self.table)
+            table.write(rows)
             stored = table.read()
         log.info("wrote %s for %s to %s", table.name, periods.start, periods.end)
         if self.report:
@@ -87,8 +89,16 @@ EQUIPMENT_COSTS = Job(
     report=Books.equipment_reconciliation,
     lag_days=rules.EQUIPMENT_LAG_DAYS,
 )
-LINE_FACT = Job(tables.LINE_FACT, Books.line_fact, report=_volume_per_period)
-ALLOCATED_FACT = Job(tables.LINE_FACT_ALLOCATED, Books.line_fact_allocated)
+# The facts gather their rows by period themselves, before they widen them.
+LINE_FACT = Job(
+    tables.LINE_FACT,
+    partial(Books.line_fact, by_period=True),
+    report=_volume_per_period,
+    regroup=False,
+)
+ALLOCATED_FACT = Job(
+    tables.LINE_FACT_ALLOCATED, partial(Books.line_fact_allocated, by_period=True), regroup=False
+)
 # The long rows come from a table that is split by period already, and are too many to shuffle.
 LONG_STATEMENT = Job(
     tables.PNL_LONG, Books.pnl_long, owns={"written_by": "line_fact"}, regroup=False
@@ -103,27 +113,31 @@ LOSS_MAKERS = Job(tables.NEGATIVE_CUSTOMER_PERFORMANCE, Books.negative_customer_
 MANAGEMENT_STATEMENT = Job(tables.MANAGEMENT_STATEMENT, Books.management_statement)
 
 JOBS = {
-    job.compute.__name__: job
-    for job in (
-        GL_BALANCES,
-        CUSTOMER_MIX,
-        HIERARCHY_MIX,
-        BRAND_MIX,
-        MATERIAL_COSTS,
-        EQUIPMENT_COSTS,
-        LINE_FACT,
-        ALLOCATED_FACT,
-        LONG_STATEMENT,
-        EQUIPMENT_STATEMENT,
-        LOSS_MAKERS,
-        MANAGEMENT_STATEMENT,
-    )
+    **{
+        job.table.name: job
+        for job in (
+            GL_BALANCES,
+            CUSTOMER_MIX,
+            HIERARCHY_MIX,
+            BRAND_MIX,
+            MATERIAL_COSTS,
+            EQUIPMENT_COSTS,
+            LINE_FACT,
+            ALLOCATED_FACT,
+            LONG_STATEMENT,
+            LOSS_MAKERS,
+            MANAGEMENT_STATEMENT,
+        )
+    },
+    "equipment_pnl_rows": EQUIPMENT_STATEMENT,
 }
 
 
 def long_statement_of(items: Sequence[str]) -> Job:
     """The job of the long statement for another choice of the fact's measures."""
-    return replace(LONG_STATEMENT, compute=partial(Books.pnl_long, items=items))
+    if EQUIPMENT_ITEM in items:
+        raise ValueError(f"{EQUIPMENT_ITEM} is written by the job equipment_pnl_rows alone")
+    return replace(LONG_STATEMENT, compute=partial(Books.pnl_long, items=[*dict.fromkeys(items)]))
 
 
 def publish_loss_maker_view(inputs: Inputs, warehouse: Warehouse) -> DataFrame:

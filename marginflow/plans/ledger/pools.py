@@ -103,11 +103,10 @@ def support_pools(balances: DataFrame, sheets: DataFrame) -> DataFrame:
     return summarise(rows, ["fisc_per", "support_function"], amount=money_total("balance"))
 
 
-def marketing_pools(balances: DataFrame, sheets: DataFrame) -> DataFrame:
-    """Trade marketing expense per period and business type, with its part of the phasing curve.
+def marketing_balances(balances: DataFrame, sheets: DataFrame) -> DataFrame:
+    """Marketing balances with their business type and `kind`: pool, curve or excluded.
 
-    The curve is booked centrally and follows the expense of the assigned business types.
-    Balances that lack a center, or share only some of the curve's codes, are in neither.
+    Balances that lack a center, or share only some of the curve's codes, are excluded.
     """
     curve_codes = {
         "gl_account": rules.MARKETING_CURVE_ACCOUNT,
@@ -115,12 +114,22 @@ def marketing_pools(balances: DataFrame, sheets: DataFrame) -> DataFrame:
         "cost_center": rules.MARKETING_CURVE_COST_CENTER,
     }
     shared_codes = sum((F.col(name) == code).cast("int") for name, code in curve_codes.items())
+    kind = F.when(shared_codes == 0, "pool").when(shared_codes == len(curve_codes), "curve")
     marketing = balances.where(F.col("fs_items") == rules.MARKETING_LINE)
+    typed = with_mapping(marketing, sheets, "profit_center", "bus_type_ext")
+    return typed.withColumn("kind", kind.otherwise("excluded"))
+
+
+def marketing_pools(balances: DataFrame, sheets: DataFrame) -> DataFrame:
+    """Trade marketing expense per period and business type, with its part of the phasing curve.
+
+    The curve is booked centrally and follows the expense of the assigned business types.
+    """
     by_type = summarise(
-        with_mapping(marketing, sheets, "profit_center", "bus_type_ext"),
+        marketing_balances(balances, sheets),
         ["fisc_per", "bus_type_ext"],
-        expense=money_total("balance", where=shared_codes == 0),
-        booked_curve=money_total("balance", where=shared_codes == len(curve_codes)),
+        expense=money_total("balance", where=F.col("kind") == "pool"),
+        booked_curve=money_total("balance", where=F.col("kind") == "curve"),
     )
     # By now a period is down to one row per business type.
     period = Window.partitionBy("fisc_per")

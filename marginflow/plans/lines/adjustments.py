@@ -41,8 +41,9 @@ def ledger_rows(period_pools: DataFrame) -> DataFrame:
     )
 
 
-def adjustment_rows(sources: Mapping[str, DataFrame]) -> DataFrame:
+def adjustment_rows(sources: Mapping[str, DataFrame], by_period: bool = False) -> DataFrame:
     """The rows of all sources under their names, with the revenue subtotals worked out."""
     rows = stack_rows(*(frame.withColumn("source", F.lit(name)) for name, frame in sources.items()))
     measures = [name for name in rows.columns if name not in ADJUSTMENT_KEY]
-    return with_revenue(derive(rows, **doubles(*measures)))
+    rows = derive(rows, **doubles(*measures))
+    return with_revenue(rows.hint("rebalance", "fisc_per") if by_period else rows)

@@ -37,32 +37,42 @@ ALLOCATED_MEASURES = (
 )
 
 
-def allocated_fact(books: Books) -> DataFrame:
+def allocated_fact(books: Books, by_period: bool = False) -> DataFrame:
     """Lines that bear all discounts and support cost, and rows for what cannot be spread."""
-    cells, material_costs, *_ = books.gather(
+    lines, cells, material_costs, *_ = books.gather(
+        lambda: fact.invoiced_lines(books),
         lambda: stage(_cell_amounts(books), "cell-amounts"),
         lambda: books.material_rates(*cogs.STANDARD_NEEDS),
         books.logistics_factors,
         books.hot_cells,
     )
     rows = derive(
-        books.with_volumes(fact.invoiced_lines(books), cells, books.key_account_cells()),
+        books.with_volumes(lines, cells, books.key_account_cells(), by_period=by_period),
         source="'line'",
         **doubles(*volumes.VOLUMES),
         **volumes.line_shares(*SPREAD_AMOUNTS, *fact.COMMERCIAL_MEASURES),
     )
-    rows = cogs.with_standard_cogs(with_revenue(_as_measures(rows)), books.costs(), material_costs)
+    rows = cogs.with_standard_cogs(with_allocated_revenue(rows), books.costs(), material_costs)
 
-    extra_rows = adjustments.adjustment_rows({
+    sources = {
         "revenue_adj": adjustments.revenue_rows(books.inputs.feeds, books.inputs.sheets),
         "ledger": adjustments.ledger_rows(books.period_pools()).drop("dfr_sales_curve"),
         "component": books.component_totals(),
         "unallocated": _as_measures(_remainders(books, cells)),
-    })
+    }
+    extra_rows = adjustments.adjustment_rows(sources, by_period)
     rows = fact.down_to_profit(books, rows, extra_rows, ALLOCATED_MEASURES)
     return pick(rows, *fact.FACT_ATTRIBUTES, *ALLOCATED_MEASURES)
 
 
+def with_allocated_revenue(lines: DataFrame) -> DataFrame:
+    """Add revenue after all discounts, in which each rebate counts once, under its own type.
+
+    `dfr_from_rms` and `dfr_memos` repeat rebates and memos for information only.
+    """
+    return derive(with_revenue(_as_measures(lines)), dfr_from_rms="rms_total")
+
+
 def _cell_amounts(books: Books) -> DataFrame:
     charges = (books.marketing_charges, books.selling_charges, books.support_charges)
     parts = books.gather(books.cell_discounts, lambda: books.cascade(*charges))
@@ -72,7 +82,12 @@ def _cell_amounts(books: Books) -> DataFrame:
 def _as_measures(rows: DataFrame) -> DataFrame:
     """Merge memos, rebates and uploaded discounts by type, and total the support services."""
     rows = derive(rows, **zeros(rows, [*REBATES, *MEASURE_OF_DISCOUNT.values()]))
-    rows = discounts.with_off_invoice_measures(rows)
+    rows = derive(
+        discounts.with_off_invoice_measures(rows),
+        dfr_variable_disc="variable_memo - var_disc_rms",
+        dfr_from_rms="0D",
+        dfr_memos="total_memo + uploaded_memo",
+    )
     merged = {measure: f"{measure} + {name}" for name, measure in MEASURE_OF_DISCOUNT.items()}
     return derive(rows, **merged, **overheads.SUPPORT_TOTALS)
 
@@ -83,6 +98,7 @@ def _remainders(books: Books, cells: DataFrame) -> DataFrame:
     owed = stack_rows(
         uploads.price_adjustments(feeds),
         uploads.off_invoice_discounts(feeds, ["fisc_per"]),
+        uploads.uploaded_memos(feeds),
         books.memos(),
         adjustments.ledger_rows(books.period_pools()),
         overheads.support_per_period(books.support_pools()),

@@ -20,7 +20,10 @@ INVOICE_MATCH = (
     "ref_docnum", "sales_docnum", "match_item", "material", "customer", "plant", "profit_center",
     "fisc_per",
 )
-CELL_DISCOUNTS = ("ipp_discount", *rules.DISCOUNT_TYPES, "typed_total", *MEMOS, "dfr_sales_curve")
+CELL_DISCOUNTS = (
+    "ipp_discount", *rules.DISCOUNT_TYPES, "typed_total", "uploaded_memo", *MEMOS,
+    "dfr_sales_curve",
+)
 
 
 def _with_match_item(rows: DataFrame) -> DataFrame:
@@ -86,7 +89,10 @@ def cell_discounts(
         "-sales_curve * mix_total_uc AS dfr_sales_curve",
     )
     every_kind = stack_rows(
-        spread, uploads.price_adjustments(feeds), uploads.off_invoice_discounts(feeds)
+        spread,
+        uploads.price_adjustments(feeds),
+        uploads.off_invoice_discounts(feeds),
+        uploads.uploaded_memos(feeds),
     )
     return summarise(derive(every_kind, **doubles(*CELL_DISCOUNTS)), CELL, **sums(*CELL_DISCOUNTS))
 

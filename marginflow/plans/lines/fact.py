@@ -34,7 +34,7 @@ FACT_MEASURES = (
     *REVENUE_INPUTS,
     *REVENUE,
     "dfr_memos", "misc_revenue", "discounts_not_used",
-    "billed_concentrate_licensed", "billed_concentrate_other",
+    "cogs_conctr_licensed", "cogs_conctr_other",
     *cogs.STANDARD_MEASURES,
     *cogs.PORTFOLIO_MEASURES,
     *logistics.LOGISTICS_MEASURES,
@@ -59,45 +59,52 @@ def invoiced_lines(books: Books) -> DataFrame:
     return discounts.with_rebates(rows, books.rebates())
 
 
-def net_revenue_lines(books: Books, *per_cell: DataFrame) -> DataFrame:
+def net_revenue_lines(books: Books, *per_cell: DataFrame, by_period: bool = False) -> DataFrame:
     """Lines with their volumes, their part of the customer's memos, and revenue."""
+    lines, *_ = books.gather(lambda: invoiced_lines(books), books.hot_cells, books.costs)
     memos = discounts.repeat_per_cell(books.memos(), books.billed_cells())
-    rows = books.with_volumes(invoiced_lines(books), memos, *per_cell)
+    rows = books.with_volumes(lines, memos, *per_cell, by_period=by_period)
     rows = derive(rows, **doubles(*volumes.VOLUMES), **volumes.line_shares(*MEMOS))
     return with_revenue(discounts.with_off_invoice_measures(rows))
 
 
-def lines_to_cost(books: Books, *per_cell: DataFrame) -> DataFrame:
+def lines_to_cost(books: Books, *per_cell: DataFrame, by_period: bool = False) -> DataFrame:
     """Lines with all that their cost of goods depends on: volume, revenue and customer terms."""
-    return net_revenue_lines(books, books.key_account_cells(), *per_cell)
+    return net_revenue_lines(books, books.key_account_cells(), *per_cell, by_period=by_period)
 
 
-def adjustment_rows(books: Books) -> DataFrame:
+def adjustment_rows(books: Books, by_period: bool = False) -> DataFrame:
     """What uploads, the ledger and equipment add to the statement beside the billing lines."""
     feeds = books.inputs.feeds
-    return adjustments.adjustment_rows({
+    sources = {
         "ipp": uploads.price_adjustments(feeds),
         "revenue_adj": adjustments.revenue_rows(feeds, books.inputs.sheets),
         "discount": adjustments.discount_rows(feeds),
         "ledger": adjustments.ledger_rows(books.period_pools()),
         "component": books.component_totals(),
         "cdo": books.equipment_cost_per_customer(),
-    })
+    }
+    return adjustments.adjustment_rows(sources, by_period)
 
 
-def line_fact(books: Books) -> DataFrame:
-    """All lines and adjustment rows with all attributes and measures. No measure is null."""
+def line_fact(books: Books, by_period: bool = False) -> DataFrame:
+    """All lines and adjustment rows with all attributes and measures. No measure is null.
+
+    With `by_period`, the rows come gathered by period and can be written without another shuffle.
+    """
 
     def commercial_lines() -> DataFrame:
-        rows = lines_to_cost(books, books.cascade(books.marketing_charges, books.selling_charges))
+        charges = books.cascade(books.marketing_charges, books.selling_charges)
+        rows = lines_to_cost(books, charges, by_period=by_period)
         return derive(rows, source="'line'", **volumes.line_shares(*COMMERCIAL_MEASURES))
 
     lines, material_costs, extra_rows, *_ = books.gather(
         commercial_lines,
         lambda: books.material_rates(*cogs.PORTFOLIO_NEEDS),
-        lambda: adjustment_rows(books),
+        lambda: adjustment_rows(books, by_period),
         books.logistics_factors,
         books.hot_cells,
+        books.item_amounts,
     )
     lines = cogs.with_standard_cogs(lines, books.costs(), material_costs)
     rows = down_to_profit(books, lines, extra_rows, FACT_MEASURES)

@@ -7,6 +7,8 @@ from marginflow.operators.columns import derive, pick, summarise, sums
 from marginflow.plans import jobs
 from marginflow.plans.books import Books
 from marginflow.plans.lines import cogs, discounts, fact, logistics, overheads, volumes, waterfall
+from marginflow.plans.lines.allocated import ALLOCATED_MEASURES
+from marginflow.plans.volume.mix import CELL
 
 
 def _per_line(rows: DataFrame, *measures: str) -> DataFrame:
@@ -134,4 +136,11 @@ def line_fact(spark: SparkSession, folder: str) -> DataFrame:
 
 def line_fact_allocated_variant(spark: SparkSession, folder: str) -> DataFrame:
     """The alternative fact in which lines also bear uploaded discounts and support cost."""
-    return Books.open(spark, folder).line_fact_allocated()
+    rows = Books.open(spark, folder).line_fact_allocated()
+    return pick(rows, *fact.FACT_KEY, *ALLOCATED_MEASURES)
+
+
+def gross_to_net_waterfall(spark: SparkSession, folder: str) -> DataFrame:
+    """Each adjustment and discount from base price to net revenue, per customer and material."""
+    rows = Books.open(spark, folder).line_fact()
+    return summarise(rows, CELL, **sums(*waterfall.GROSS_TO_NET))

@@ -1,5 +1,6 @@
 WITH lines AS (
-  SELECT l.* EXCLUDE (cases, net, excise, promotion, surcharges),
+  SELECT l.* EXCLUDE (cases, net, excise, promotion, surcharges, ipp_equip_rental, ipp_freight_charge,
+                      licensed_concentrate, other_concentrate),
          l.cases AS mktg_vol_pc,
          if(l.sales_doc_type IN ('YDME', 'ZMKT'), l.cases, 0) AS free_goods_vol_pc,
          mktg_vol_pc - free_goods_vol_pc AS financial_vol_pc,

@@ -12,7 +12,6 @@ from marginflow.operators.columns import derive, pick, summarise
 from marginflow.operators.skew import HotGroups, with_group_totals
 from marginflow.plans.costing.standard import with_material_rates
 from marginflow.plans.volume.mix import CELL
-from marginflow.sources.schemas import QUANTITY
 
 # Records that agree in all of these are one line.
 LINE_ATTRIBUTES = (
@@ -27,10 +26,10 @@ BILLED_AMOUNTS = {
     "net_share": "net_share",
     "excise_from_copa": "reserve_92",
     "promo_disc_oninv": "trade_promo",
-    "equipment_rental": "other_surcharge",
-    "freight_charge": "fuel_surcharge",
-    "billed_concentrate_licensed": "cogs_conctr_licensed",
-    "billed_concentrate_other": "cogs_conctr_other",
+    "ipp_equip_rental": "other_surcharge",
+    "ipp_freight_charge": "fuel_surcharge",
+    "cogs_conctr_licensed": "cogs_conctr_licensed",
+    "cogs_conctr_other": "cogs_conctr_other",
 }
 
 
@@ -52,7 +51,7 @@ def billing_lines(records: DataFrame) -> DataFrame:
         line_records(records),
         LINE_ATTRIBUTES,
         line_id="min(record_id)",
-        mktg_vol_pc=marketing_cases().cast(QUANTITY),
+        mktg_vol_pc=marketing_cases(),
         **amounts,
     )
 
@@ -66,9 +65,10 @@ def billed_cells(records: DataFrame) -> DataFrame:
     return pick(line_records(records), *CELL).distinct()
 
 
-def hot_cells(records: DataFrame) -> HotGroups:
+def hot_cells(cell_totals: DataFrame) -> HotGroups:
     """The combinations of customer, material and period whose lines need more than one task."""
-    return HotGroups.find(line_records(records), ["customer", "material", "fisc_per"])
+    keys = ["customer", "material", "fisc_per"]
+    return HotGroups.of_sizes(line_records(cell_totals), keys, F.sum("records"))
 
 
 def with_volumes(
@@ -77,15 +77,19 @@ def with_volumes(
     hot: HotGroups,
     per_cell: Sequence[DataFrame] = (),
     bare_lines: DataFrame | None = None,
+    by_period: bool = False,
 ) -> DataFrame:
     """Add the nine volumes and `line_vol_mix`, the line's share of its cell.
 
     Where a cell's volume nets to zero its lines share evenly, so that nothing allocated to the
     cell is lost. Tables in `per_cell` are joined during the shuffle that the shares need anyway.
     If the lines have been through joins, `bare_lines` spares hot cells a repeat of them.
+    `by_period` gathers the lines of each period for writing, now that they are still narrow.
     """
     totals = {"cell_cases": F.sum("mktg_vol_pc"), "cell_lines": F.count("*")}
     rows = with_group_totals(lines, hot, "line_id", totals, per_cell, bare_lines)
+    if by_period:
+        rows = rows.hint("rebalance", "fisc_per")
     factors = ("conv_full_case", "conv_to_unit_case")
     # The factors are the same for all lines of a cell, so they cancel out unless one is zero.
     has_unit_cases = F.expr("conv_full_case * conv_to_unit_case <> 0")

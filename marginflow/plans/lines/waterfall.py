@@ -13,18 +13,22 @@ from marginflow.operators.columns import derive
 from marginflow.plans.pricing.conditions import INVOICE_DISCOUNTS
 
 # The measure that each uploaded discount type goes to.
-MEASURE_OF_DISCOUNT = {name: f"dfr_{name}" for name in rules.DISCOUNT_TYPES}
+MEASURE_OF_DISCOUNT = {
+    **{name: f"dfr_{name}" for name in rules.DISCOUNT_TYPES},
+    "delivery_penalty": "dfr_del_pen_disc",
+}
 
 ON_INVOICE = (*INVOICE_DISCOUNTS, "promo_disc_oninv")
 OFF_INVOICE = (*MEASURE_OF_DISCOUNT.values(), "dfr_ctm", "dfr_sales_curve")
 REVENUE_INPUTS = (
     "net_share", "excise_from_copa", "base_price_adj", "revenue_adj", "ipp_discount",
-    *ON_INVOICE, *OFF_INVOICE, "dfr_from_rms", "equipment_rental", "freight_charge", "other_rev",
+    *ON_INVOICE, *OFF_INVOICE, "dfr_from_rms", "ipp_equip_rental", "ipp_freight_charge",
+    "other_rev",
 )
 REVENUE = {
     "base_price_excl_excise": "net_share - base_price_adj",
     "base_price": "base_price_excl_excise + excise_from_copa + revenue_adj",
-    "base_price_adj_with_ipp": "base_price_adj + ipp_discount",
+    "base_price_adj_w_ipp": "base_price_adj + ipp_discount",
     "gross_revenue": "net_share + excise_from_copa + revenue_adj + ipp_discount",
     "gross_wholesale_price": f"gross_revenue * {rules.VAT_FACTOR}",
     "total_disc_oninv": " + ".join(ON_INVOICE),
@@ -32,11 +36,19 @@ REVENUE = {
     "total_discounts": "total_disc_oninv + total_disc_offinv",
     "nsr_after_curve": "gross_revenue - total_discounts",
     "nsr_before_curve": "nsr_after_curve + dfr_sales_curve",
-    "other_rev_cust": "equipment_rental + freight_charge",
+    "other_rev_cust": "ipp_equip_rental + ipp_freight_charge",
     "other_rev_non_cust": "other_rev - other_rev_cust",
     "revenue_after_curve": "nsr_after_curve + other_rev",
     "revenue_before_curve": "revenue_after_curve - dfr_sales_curve",
 }
+# Every step from base price to net sales revenue in order, and then the two surcharges.
+GROSS_TO_NET = (
+    "base_price_excl_excise", "excise_from_copa", "revenue_adj", "base_price", "base_price_adj",
+    "ipp_discount", "base_price_adj_w_ipp", "gross_revenue", "gross_wholesale_price", *ON_INVOICE,
+    "total_disc_oninv", *MEASURE_OF_DISCOUNT.values(), "dfr_from_rms", "dfr_ctm", "dfr_sales_curve",
+    "dfr_memos", "total_disc_offinv", "total_discounts", "nsr_after_curve", "ipp_equip_rental",
+    "ipp_freight_charge",
+)
 
 COST_OF_GOODS = (
     "cogs_concentrate", "commodities_std_cost", "excise_tax_std", "conversion_std_cost",

@@ -1,15 +1,17 @@
 """Totals of billed price conditions: on-invoice discounts, rebates and memos.
 
-Each kind is picked by condition type at the scan, so no condition row is shuffled twice.
+All kinds are summed per billing item in one pass, and meet their items once, in `item_amounts`.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marginflow import rules
 from marginflow.functions.arithmetic import money_total, total
 from marginflow.operators.columns import derive, summarise
-from marginflow.operators.skew import join_parents
+from marginflow.operators.joins import lookup
 
 BILLING_ITEM = ("bill_docnum", "bill_itemnum")
 INVOICE_GROUP = (
@@ -21,6 +23,21 @@ INVOICE_AMOUNTS = ("base_price_adj", *INVOICE_DISCOUNTS)
 REBATES = ("var_disc_rms", "dmi_rms", "rms_total")
 MEMOS = (*rules.MEMO_MATERIALS, "total_memo")
 
+# The condition types behind each amount, by kind. On the invoice, all but one include tax.
+TAXED_TYPES = {
+    "base_price_adj": (rules.BASE_PRICE_CONDITION,),
+    "fixed_disc_oninv": rules.FIXED_DISCOUNT_CONDITIONS,
+    "variable_disc_oninv": (rules.VARIABLE_DISCOUNT_CONDITION,),
+    "pickup_disc_oninv": (rules.PICKUP_DISCOUNT_CONDITION,),
+}
+INVOICE_TYPES = TAXED_TYPES | {"untaxed_disc": (rules.UNTAXED_FIXED_DISCOUNT_CONDITION,)}
+REBATE_TYPES = {
+    "var_disc_rms": rules.VARIABLE_REBATE_CONDITIONS,
+    "dmi_rms": rules.INCENTIVE_REBATE_CONDITIONS,
+}
+MEMO_TYPES = {"memo": (rules.MEMO_CONDITION,)}
+ALL_TYPES = INVOICE_TYPES | REBATE_TYPES | MEMO_TYPES
+
 
 def _is_type(*condition_types: str) -> Column:
     return F.col("condition_type").isin(*condition_types)
@@ -31,67 +48,53 @@ def is_item_level_period() -> Column:
     return F.col("fisc_per") >= rules.ITEM_LEVEL_CONDITIONS_FROM
 
 
-def posted_items(items: DataFrame, *columns: str) -> DataFrame:
-    """The key and the named columns of the billing items that have been posted."""
-    return items.where(F.col("posting_status") == rules.POSTED).select(*BILLING_ITEM, *columns)
-
+def item_amounts(
+    items: DataFrame, conditions: DataFrame, types: Mapping[str, tuple[str, ...]] = ALL_TYPES
+) -> DataFrame:
+    """Condition values per posted item and the conditions' own material and profit center.
 
-def invoice_totals(items: DataFrame, conditions: DataFrame) -> DataFrame:
-    """Base price adjustment and on-invoice discounts of live documents, net of tax."""
-    taxed = {
-        "base_price_adj": (rules.BASE_PRICE_CONDITION,),
-        "fixed_disc_oninv": rules.FIXED_DISCOUNT_CONDITIONS,
-        "variable_disc_oninv": (rules.VARIABLE_DISCOUNT_CONDITION,),
-        "pickup_disc_oninv": (rules.PICKUP_DISCOUNT_CONDITION,),
-    }
-    untaxed = rules.UNTAXED_FIXED_DISCOUNT_CONDITION
-    on_invoice = _is_type(untaxed, *(code for codes in taxed.values() for code in codes))
-    live_items = posted_items(
-        items.where("reversed IS NULL AND canceled IS NULL"),
-        "fisc_per", "customer", "sales_docnum", "sales_itemnum", "plant",
+    An amount is null where the item has no such condition. Summing comes before the join, so
+    however many conditions an item has, only a few rows meet it.
+    """
+    wanted = conditions.where(_is_type(*(code for codes in types.values() for code in codes)))
+    value = F.zeroifnull("condition_val")
+    amounts = {name: F.sum(F.when(_is_type(*codes), value)) for name, codes in types.items()}
+    posted = items.where(F.col("posting_status") == rules.POSTED).selectExpr(
+        *BILLING_ITEM, "fisc_per", "customer", "sales_docnum", "sales_itemnum", "plant",
+        "material AS item_material", "reversed IS NULL AND canceled IS NULL AS is_live",
     )
-    rows = join_parents(conditions.where(on_invoice), live_items, BILLING_ITEM)
-    rows = rows.withColumn("sales_itemnum", F.when(is_item_level_period(), F.col("sales_itemnum")))
+    summed = summarise(wanted, [*BILLING_ITEM, "material", "profit_center"], **amounts)
+    return lookup(summed, posted, BILLING_ITEM, "inner")
 
-    def value_of(*codes: str) -> Column:
-        return total("condition_val", where=_is_type(*codes)).cast("double")
 
-    amounts = {name: value_of(*codes) / rules.VAT_FACTOR for name, codes in taxed.items()}
-    amounts["fixed_disc_oninv"] += value_of(untaxed)
-    return summarise(rows, INVOICE_GROUP, **amounts)
+def _having(amounts: DataFrame, types: Mapping[str, tuple[str, ...]]) -> DataFrame:
+    return amounts.where(" OR ".join(f"{name} IS NOT NULL" for name in types))
 
 
-def _totals_by_item_columns(
-    conditions: DataFrame, items: DataFrame, keys: list[str], kinds: dict[str, Column]
-) -> DataFrame:
-    """Condition values of each kind, summed by columns of their posted item.
-
-    They are summed per item on the way into the join, which then has no repeated key.
-    """
-    values = {name: total("condition_val", where=is_kind) for name, is_kind in kinds.items()}
-    posted = posted_items(items, *(name for name in keys if name not in BILLING_ITEM))
-    rows = summarise(conditions, BILLING_ITEM, **values).join(posted, list(BILLING_ITEM))
-    return summarise(rows, keys, **{name: money_total(name) for name in kinds})
+def invoice_totals(amounts: DataFrame) -> DataFrame:
+    """Base price adjustment and on-invoice discounts of live documents, net of tax."""
+    rows = _having(amounts, INVOICE_TYPES).where("is_live")
+    rows = rows.withColumn("sales_itemnum", F.when(is_item_level_period(), F.col("sales_itemnum")))
+    net = {name: total(name).cast("double") / rules.VAT_FACTOR for name in TAXED_TYPES}
+    net["fixed_disc_oninv"] += total("untaxed_disc").cast("double")
+    return summarise(rows, INVOICE_GROUP, **net)
 
 
-def rebates(items: DataFrame, conditions: DataFrame) -> DataFrame:
+def rebates(amounts: DataFrame) -> DataFrame:
     """Rebates per billing document and material: variable discounts and marketing incentives."""
-    variable, incentive = rules.VARIABLE_REBATE_CONDITIONS, rules.INCENTIVE_REBATE_CONDITIONS
-    totals = _totals_by_item_columns(
-        conditions.where(_is_type(*variable, *incentive)),
-        items,
-        ["bill_docnum", "material"],
-        {"var_disc_rms": _is_type(*variable), "dmi_rms": _is_type(*incentive)},
+    totals = summarise(
+        _having(amounts, REBATE_TYPES),
+        ["bill_docnum", F.col("item_material").alias("material")],
+        **{name: money_total(name) for name in REBATE_TYPES},
     )
     return derive(totals, rms_total="var_disc_rms + dmi_rms")
 
 
-def billed_memos(items: DataFrame, conditions: DataFrame) -> DataFrame:
+def billed_memos(amounts: DataFrame) -> DataFrame:
     """Credit and debit memos per period and customer. Those of earlier periods come by upload."""
-    totals = _totals_by_item_columns(
-        conditions.where(_is_type(rules.MEMO_CONDITION)),
-        items.where(F.col("fisc_per") >= rules.BILLED_MEMOS_FROM),
-        ["fisc_per", "customer"],
-        {name: F.col("material") == material for name, material in rules.MEMO_MATERIALS.items()},
-    )
-    return derive(totals, total_memo=" + ".join(rules.MEMO_MATERIALS))
+    kinds = {
+        name: money_total("memo", where=F.col("material") == material)
+        for name, material in rules.MEMO_MATERIALS.items()
+    }
+    rows = _having(amounts, MEMO_TYPES).where(F.col("fisc_per") >= rules.BILLED_MEMOS_FROM)
+    return derive(summarise(rows, ["fisc_per", "customer"], **kinds), total_memo=" + ".join(kinds))

@@ -26,6 +26,6 @@ def publish_numbered_conditions(conditions: DataFrame, warehouse: Warehouse) ->
 
     Numbers follow the time of arrival first, so rows that come later never renumber earlier ones.
     """
-    table = warehouse.table(NUMBERED_CONDITIONS)
-    table.overwrite(number_rows(conditions, GROUP, ["loaded_at", *VALUES]))
+    table = warehouse.versioned_table(NUMBERED_CONDITIONS)
+    table.write(number_rows(conditions, GROUP, ["loaded_at", *VALUES]))
     return table.read()

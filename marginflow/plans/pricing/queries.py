@@ -2,27 +2,31 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marginflow.plans.books import Books
-from marginflow.plans.pricing import uploads
+from marginflow.plans.pricing import conditions, uploads
 from marginflow.plans.pricing.numbering import publish_numbered_conditions
 from marginflow.plans.volume.mix import CELL
 from marginflow.sources.inputs import Inputs
 from marginflow.sources.warehouse import Warehouse
 
 
+def _item_amounts(spark: SparkSession, folder: str, types: dict[str, tuple]) -> DataFrame:
+    inputs = Inputs(spark, folder)
+    return conditions.item_amounts(inputs.billing_items, inputs.conditions, types)
+
+
 def invoice_condition_totals(spark: SparkSession, folder: str) -> DataFrame:
     """On-invoice amounts net of tax, per document before the cutover and per item after it."""
-    return Books.open(spark, folder).invoice_totals()
+    return conditions.invoice_totals(_item_amounts(spark, folder, conditions.INVOICE_TYPES))
 
 
 def rebate_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Rebates per billing document and material."""
-    return Books.open(spark, folder).rebates()
+    return conditions.rebates(_item_amounts(spark, folder, conditions.REBATE_TYPES))
 
 
 def memo_condition_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Billed credit and debit memos per period and customer."""
-    return Books.open(spark, folder).memos()
+    return conditions.billed_memos(_item_amounts(spark, folder, conditions.MEMO_TYPES))
 
 
 def off_invoice_discount_totals(spark: SparkSession, folder: str) -> DataFrame:

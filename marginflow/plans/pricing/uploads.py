@@ -47,6 +47,11 @@ def off_invoice_discounts(feeds: DataFrame, keys: Sequence[str] = CELL) -> DataF
     return pick(totals, *keys, *typed, "typed_total", "all_total")
 
 
+def uploaded_memos(feeds: DataFrame) -> DataFrame:
+    """All historic memos, `uploaded_memo`, of known type or not, per cell."""
+    return summarise(feed(feeds, "memo"), CELL, uploaded_memo=money_total(-F.col("amount")))
+
+
 def price_adjustments(feeds: DataFrame) -> DataFrame:
     """Uploaded corrections of the base price, `ipp_discount`, per period, customer and material."""
     return summarise(feed(feeds, "ipp"), CELL, ipp_discount=money_total(-F.col("amount")))

@@ -6,28 +6,28 @@ from pyspark.sql import DataFrame
 
 from marginflow import rules
 from marginflow.functions.text import sql_literal
-from marginflow.operators.columns import derive, pick
+from marginflow.operators.columns import derive, pick, summarise
 from marginflow.operators.joins import lookup_small
-from marginflow.plans.lines.fact import FACT_KEY, STATEMENT_MEASURES
+from marginflow.plans.lines.fact import FACT_KEY, FACT_MEASURES, STATEMENT_MEASURES
 from marginflow.plans.lines.volumes import VOLUMES
 
 SCENARIO = "Actuals"
 EQUIPMENT_ITEM = "cold_drink_operations"
 GROSS_REVENUE_ITEMS = (
     "base_price_excl_excise", "excise_from_copa", "base_price", "ipp_discount",
-    "base_price_adj_with_ipp", "gross_revenue", "gross_wholesale_price",
+    "base_price_adj_w_ipp", "gross_revenue", "gross_wholesale_price",
 )
 COMPONENT_OF_ITEM = {
     **dict.fromkeys(VOLUMES, "Volume"),
     **dict.fromkeys(GROSS_REVENUE_ITEMS, "Gross Revenue"),
     EQUIPMENT_ITEM: rules.EQUIPMENT_TAG,
 }
-# Margins can be derived from the other items, and equipment cost comes from a job of its own.
-DEFAULT_ITEMS = tuple(
-    name
-    for name in STATEMENT_MEASURES
-    if name not in ("fdm_after_curve", "fdm_before_curve", EQUIPMENT_ITEM)
-)
+# Equipment cost is left out of every list, because it comes from a job of its own.
+FACT_ITEMS = tuple(name for name in FACT_MEASURES if name != EQUIPMENT_ITEM)
+# These can be derived from other items, or are no amounts at all.
+_UNLISTED = ("fdm_after_curve", "fdm_before_curve", "net_share", "line_vol_mix")
+ALL_ITEMS = tuple(name for name in FACT_ITEMS if name not in _UNLISTED)
+DEFAULT_ITEMS = tuple(name for name in STATEMENT_MEASURES if name in ALL_ITEMS)
 VALUE_COLUMNS = (
     "profit_loss_item", "scenario", "profit_loss_component", "volume", "amount_lc", "currency_lc",
     "amount_gc", "currency_gc",
@@ -62,3 +62,10 @@ def equipment_rows(cost_per_customer: DataFrame, rates: DataFrame) -> DataFrame:
     rows = lookup_small(cost_per_customer, rates, ["fisc_per"])
     rows = derive(rows, source="'cdo'", volume="0D", **_item_values(EQUIPMENT_ITEM))
     return pick(rows, "source", "fisc_per", "customer", *VALUE_COLUMNS)
+
+
+def item_totals(long_table: DataFrame) -> DataFrame:
+    """Rows and sums per period and item. A sum is null for an item that has no such figure."""
+    keys = ["fisc_per", "profit_loss_item", "profit_loss_component"]
+    figures = {name: f"sum({name})" for name in ("volume", "amount_lc", "amount_gc")}
+    return summarise(long_table, keys, row_count="count(*)", **figures)

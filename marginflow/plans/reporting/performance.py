@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marginflow.functions.arithmetic import LOSS_THRESHOLD
-from marginflow.functions.periods import year_start
+from marginflow.functions.periods import FIRST_PERIOD, LAST_PERIOD, PeriodRange, year_start
 from marginflow.operators.columns import derive, summarise, sums
 from marginflow.operators.joins import lookup_small
 
@@ -33,11 +33,21 @@ JOIN {calendar} AS period ON period.fisc_per = pnl.fisc_per
 """
 
 
-def billed_periods(calendar: DataFrame, records: DataFrame) -> DataFrame:
-    """The calendar's periods from the first through the last one that has billed records."""
-    billed = records.select("fisc_per").distinct()
-    first, last = billed.agg(F.min("fisc_per"), F.max("fisc_per")).first()
-    return calendar.where(F.col("fisc_per").between(F.lit(first), F.lit(last))).select("fisc_per")
+def billed_periods(calendar: DataFrame, records: DataFrame, periods: PeriodRange) -> DataFrame:
+    """The run's calendar periods from the first through the last one that was ever billed.
+
+    Only the run's records are read. Other periods are asked for a single record, and only if an end
+    of the range has none of its own.
+    """
+    period, in_run = F.col("fisc_per"), periods.select(calendar)
+    records = records.select("fisc_per")
+    billed = periods.select(records).distinct()
+    first, last = billed.agg(F.min(period), F.max(period)).first()
+    if periods.start not in (FIRST_PERIOD, first) and records.where(period < periods.start).take(1):
+        first = periods.start
+    if periods.end not in (LAST_PERIOD, last) and records.where(period > periods.end).take(1):
+        last = periods.end
+    return in_run.where(period.between(F.lit(first), F.lit(last))).select("fisc_per")
 
 
 def customer_year_to_date(fact: DataFrame, periods: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from marginflow.plans import jobs
 from marginflow.plans.books import Books
 from marginflow.plans.lines.fact import FACT_KEY, STATEMENT_MEASURES
-from marginflow.plans.reporting import currency
+from marginflow.plans.reporting import currency, long_form
 from marginflow.sources.warehouse import Warehouse
 
 
@@ -24,6 +24,14 @@ def equipment_pnl_rows(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def full_statement_publish(spark: SparkSession, folder: str) -> DataFrame:
+    """Control totals of the long statement with all its items, and equipment cost added once."""
+    books, warehouse = Books.open(spark, folder), Warehouse.scratch(spark)
+    for job in (jobs.long_statement_of(long_form.ALL_ITEMS), jobs.EQUIPMENT_STATEMENT):
+        job.publish(books, warehouse)
+    return long_form.item_totals(warehouse.read(jobs.LONG_STATEMENT.table.name))
+
+
 def customer_ytd_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Year-to-date revenue, margin and profit of every customer at the end of every period."""
     return Books.open(spark, folder).customer_year_to_date()

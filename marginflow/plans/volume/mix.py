@@ -19,7 +19,7 @@ from marginflow.functions.records import (
     is_finished_good,
     is_free_goods,
 )
-from marginflow.operators.columns import derive, summarise
+from marginflow.operators.columns import derive, summarise, sums
 from marginflow.operators.joins import lookup, lookup_small
 from marginflow.plans.costing.standard import MATERIAL_PERIOD, unit_case_factors
 from marginflow.sources.scratch import stage
@@ -45,6 +45,12 @@ HIERARCHY_TOTALS = {
 }
 
 
+def cell_totals(records: DataFrame) -> DataFrame:
+    """Records summed per cell and kind of sale. These rows can stand in for them in every mix."""
+    keys = [*CELL, "material_type", "sales_doc_type"]
+    return summarise(records, keys, records="count(*)", **sums("physical_case_qty"))
+
+
 def _unit_cases(records: DataFrame, keys: Sequence[str], costs: DataFrame) -> DataFrame:
     """Exact `financial` and `marketing` unit cases per key; null without a cost version."""
     cases = summarise(

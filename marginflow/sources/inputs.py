@@ -1,6 +1,7 @@
 """The input tables of a run, read from one folder and narrowed to the run's periods."""
 
 from collections.abc import Mapping
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,16 +11,27 @@ from marginflow.sources.schemas import INPUT_TABLES
 
 
 class Inputs:
-    """Reads `<folder>/<table>.parquet`, which may be one file or a folder of files."""
-
-    def __init__(self, spark: SparkSession, folder: str, periods: PeriodRange = ALL_PERIODS):
+    """Reads `<folder>/<table>.parquet`, which may be one file or a folder of files.
+
+    With `loaded_before`, the tables are read as they stood at that moment, which repeats an earlier
+    run. Tables that do not record when their rows arrived are read whole.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        periods: PeriodRange = ALL_PERIODS,
+        loaded_before: datetime | None = None,
+    ):
         self.spark = spark
         self.folder = str(folder).rstrip("/")
         self.periods = periods
+        self.loaded_before = loaded_before
 
     def over(self, periods: PeriodRange) -> "Inputs":
         """The same tables for other periods."""
-        return Inputs(self.spark, self.folder, periods)
+        return Inputs(self.spark, self.folder, periods, self.loaded_before)
 
     def path(self, name: str) -> str:
         """Where a table lies."""
@@ -29,12 +41,15 @@ class Inputs:
         """A table under its declared schema; only the run's periods if it has a period."""
         schema = INPUT_TABLES[name]
         rows = self.spark.read.schema(schema).parquet(self.path(name))
+        if self.loaded_before and "loaded_at" in schema.names:
+            rows = rows.where(F.col("loaded_at") < self.loaded_before)
         return self.periods.select(rows) if "fisc_per" in schema.names else rows
 
     def sql(self, text: str, parameters: Mapping[str, object] | None = None) -> DataFrame:
         """Run SQL that names input tables in braces, such as `{copa_items}`.
 
-        `:start_period`, `:end_period` and further parameters are bound, never pasted in.
+        The tables hold only the run's periods. `:start_period`, `:end_period` and further
+        parameters are bound, never pasted in.
         """
         bound = {"start_period": self.periods.start, "end_period": self.periods.end}
         tables = {name: self.table(name) for name in INPUT_TABLES if f"{{{name}}}" in text}

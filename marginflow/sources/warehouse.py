@@ -94,21 +94,16 @@ class Warehouse:
                 self._create(spec, name, location)
         return Table(self.spark, name, spec)
 
-    def existing_table(self, spec: TableSpec) -> "Table":
-        """The declared table, which an earlier job must have written."""
-        if not files.exists(self.spark, f"{self.folder}/{spec.name}"):
+    def existing_table(self, spec: TableSpec) -> "Table | VersionedTable":
+        """A table that an earlier job must have written: by partition, or else replaced whole."""
+        stored = spec if spec.partition_by else _with_versions(spec)
+        if not files.exists(self.spark, f"{self.folder}/{stored.name}"):
             raise MissingTableError(f"{self.database} has no {spec.name} yet; run its job first")
-        return self.table(spec)
+        return self.table(spec) if spec.partition_by else self.versioned_table(spec).with_view()
 
     def versioned_table(self, spec: TableSpec) -> "VersionedTable":
-        """The declared table for state that is computed from its own previous content."""
-        versions = replace(
-            spec,
-            name=f"{spec.name}_versions",
-            schema=StructType([*spec.schema, StructField("version", LONG)]),
-            partition_by=("version",),
-        )
-        return VersionedTable(self, spec, self.table(versions))
+        """The declared table for content that is replaced whole."""
+        return VersionedTable(self, spec, self.table(_with_versions(spec)))
 
     def link(self, name: str, schema: StructType, path: str) -> str:
         """Name Parquet data that lies elsewhere, so that views can read it; returns the name."""
@@ -177,11 +172,13 @@ class Table:
         self._conform(rows).write.insertInto(self.name)
 
     def overwrite(self, rows: DataFrame, **partition: str | int) -> None:
-        """Replace stored rows: all of an unpartitioned table, else the partitions written to.
+        """Replace the partitions written to.
 
         Partition values may be given here instead of in the rows. Spark builds new partitions
         aside and moves them in at the end, so the rows may come from the table itself.
         """
+        if not self.spec.partition_by:
+            raise ValueError(f"a failed overwrite would empty {self.name}; use a versioned table")
         with self._unique(rows):
             self._replace(rows, partition)
 
@@ -204,7 +201,7 @@ class Table:
         outdated = [p for p in self.partitions("fisc_per", **partition) if p in periods]
         with self._unique(rows):
             checked = rows.withColumn("fisc_per", _checked_period(periods))
-            if regroup and periods.start != periods.end:
+            if regroup and not periods.is_single:
                 checked = checked.hint("rebalance", "fisc_per")
             self._replace_and_clear(checked, partition, "fisc_per", outdated)
 
@@ -214,6 +211,10 @@ class Table:
         listing = self.spark.sql(f"SHOW PARTITIONS {self.name} {clause}").collect()
         return {dict(part.split("=") for part in row[0].split("/"))[column] for row in listing}
 
+    def add_partition(self, **partition: str | int) -> None:
+        """Put a partition on the table's list, even if it has no rows."""
+        self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {_partition_clause(partition)}")
+
     def clear(self, **partition: str | int) -> None:
         """Empty one partition and take it off the table's list."""
         clause, columns = _partition_clause(partition), self.spark.table(self.name).columns
@@ -271,7 +272,7 @@ class Table:
 
 
 class VersionedTable:
-    """A table whose next content is computed from its current one.
+    """A table that is replaced whole, perhaps by rows computed from its current ones.
 
     Overwriting it in place would lose the only copy if the job stopped half way. So each
     content goes to a partition of its own, and a view under the table's name moves on to it once
@@ -279,6 +280,7 @@ class VersionedTable:
     """
 
     def __init__(self, warehouse: Warehouse, spec: TableSpec, versions: Table):
+        self.name = f"{warehouse.database}.{spec.name}"
         self._warehouse = warehouse
         self._spec = spec
         self._versions = versions
@@ -293,17 +295,32 @@ class VersionedTable:
         stored = self._stored()
         version = max(stored, default=-1) + 1 if version is None else version
         self._versions.overwrite(rows, version=version)
+        self._versions.add_partition(version=version)
+        self._show(version)
+        for outdated in (number for number in stored if number < version - 1):
+            self._versions.clear(version=outdated)
+
+    def with_view(self) -> "VersionedTable":
+        """This table, with its view restored if that ended with the session that wrote it."""
+        if not self._warehouse.spark.catalog.tableExists(self.name):
+            self._show(max(self._stored(), default=-1))
+        return self
+
+    def _show(self, version: int) -> None:
         self._warehouse.publish_view(
             self._spec.name,
             f"SELECT * EXCEPT (version) FROM {self._versions.name} WHERE version = {version}",
         )
-        for outdated in (number for number in stored if number < version - 1):
-            self._versions.clear(version=outdated)
 
     def _stored(self) -> list[int]:
         return [int(number) for number in self._versions.partitions("version")]
 
 
+def _with_versions(spec: TableSpec) -> TableSpec:
+    schema = StructType([*spec.schema, StructField("version", LONG)])
+    return replace(spec, name=f"{spec.name}_versions", schema=schema, partition_by=("version",))
+
+
 def _partition_clause(values: Mapping[str, str | int]) -> str:
     parts = ", ".join(f"{column} = {sql_literal(value)}" for column, value in values.items())
     return f"PARTITION ({parts})" if parts else ""

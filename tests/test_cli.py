@@ -1,9 +1,14 @@
 """The command line."""
 
+from collections import Counter
+
 import pytest
 
 from marginflow.catalogue import QUERIES
 from marginflow.cli import main
+from marginflow.plans.maintenance.cost_history import COST_SHEET
+from marginflow.plans.maintenance.feeds import FEED_FILE
+from marginflow.sources.csv import write_csv
 from marginflow.sources.inputs import Inputs
 from tests.rows import values
 
@@ -20,14 +25,41 @@ def test_query_writes_its_result(spark, tiny, tmp_path):
     assert "total_ppv" in spark.read.parquet(str(tmp_path / "out")).columns
 
 
-def test_job_publishes_to_the_chosen_environment(spark, tiny, tmp_path):
-    places = ["--source", tiny, "--target", str(tmp_path), "--environment", "test"]
+@pytest.fixture(scope="module")
+def target(tmp_path_factory):
+    return tmp_path_factory.mktemp("environments")
+
+
+def test_job_publishes_to_the_chosen_environment(spark, tiny, target):
+    places = ["--source", tiny, "--target", str(target), "--environment", "test"]
     main(["job", "gl_balances", *places, "--as-of", "2024-01-15"])
-    assert (tmp_path / "test" / "gl_balances" / "fisc_per=2024001").is_dir()
+    assert (target / "test" / "gl_balances" / "fisc_per=2024001").is_dir()
     periods = spark.table("marginflow_test.gl_balances").select("fisc_per").distinct()
     assert values(periods) == [("2024001",)]
 
 
+@pytest.mark.parametrize(
+    ("stored", "commands"),
+    [
+        ("numbered_conditions", ["number-conditions --source {tiny}"]),
+        ("equipment_register", ["update-register --source {tiny} --start 2024001"]),
+        ("current_uploads", ["merge-uploads --source {tiny} --batch-id 1"]),
+        ("customer_totals", ["store-totals --source {tiny}", "restate-totals --source {tiny}"]),
+        ("feed_rows", ["load-feeds --files {files}/feeds --batch-id 1"]),
+        ("standard_cost_history", ["merge-costs --files {files}/costs"]),
+    ],
+)
+def test_an_upkeep_command_can_be_run_again(spark, tiny, target, tmp_path, stored, commands):
+    inputs, results = Inputs(spark, tiny), []
+    write_csv(inputs.feeds.select(*FEED_FILE.names), f"{tmp_path}/feeds")
+    write_csv(inputs.cost_versions.select(*COST_SHEET.names), f"{tmp_path}/costs")
+    for command in (*commands, commands[-1]):
+        arguments = [word.format(tiny=tiny, files=tmp_path) for word in command.split()]
+        main([*arguments, "--target", str(target), "--environment", "test"])
+        results.append(Counter(spark.table(f"marginflow_test.{stored}").collect()))
+    assert results[-1] and results[-1] == results[-2]
+
+
 def test_stream_takes_each_file_once(spark, tiny, tmp_path):
     records = Inputs(spark, tiny).records
     records.write.parquet(str(tmp_path / "copa_items.parquet"))

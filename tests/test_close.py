@@ -1,9 +1,11 @@
 """The close as it is operated: by range or date, rerun, stopped and restarted."""
 
 import logging
+from dataclasses import replace
 from datetime import date
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from marginflow.functions.periods import InvalidPeriodError, PeriodRange
@@ -13,6 +15,7 @@ from marginflow.plans.books import Books
 from marginflow.plans.close import CONTROL_COLUMNS, run_close
 from marginflow.plans.lines import cogs
 from marginflow.plans.lines.fact import FACT_KEY, FACT_MEASURES, STATEMENT_MEASURES
+from marginflow.plans.reporting.long_form import ALL_ITEMS, EQUIPMENT_ITEM, FACT_ITEMS
 from marginflow.sources.inputs import Inputs
 from marginflow.sources.warehouse import MissingTableError, Table, Warehouse
 from marginflow.specs import spec_sql
@@ -100,7 +103,7 @@ def test_fact_has_no_null_measures_and_its_details_add_up(closed):
     packaging = cogs.SUBTOTALS["cogs_packaging_materials_total"]
     identities = {
         "cogs_packaging_materials_total": " + ".join(cogs.COMPONENT_TOTALS[c] for c in packaging),
-        "gross_revenue": "base_price + base_price_adj_with_ipp",
+        "gross_revenue": "base_price + base_price_adj_w_ipp",
         "mktg_vol_fpc": "financial_vol_fpc + free_goods_vol_fpc",
     }
     broken = [f"abs({total} - ({parts})) > 1e-6" for total, parts in identities.items()]
@@ -116,11 +119,11 @@ def test_hierarchy_table_holds_the_totals_behind_its_shares(closed):
 
 def test_long_statement_takes_any_measures(closed, inputs, warehouse):
     books = Books(inputs.over(PeriodRange("2024001", "2024001")), closed)
-    rows = jobs.long_statement_of(FACT_MEASURES).publish(books, warehouse)
+    rows = jobs.long_statement_of(FACT_ITEMS).publish(books, warehouse)
     items = rows.groupBy("profit_loss_item", "profit_loss_component")
     found = {item: (component, rows) for item, component, rows in values(items.count())}
     fact_rows = books.written("line_fact", "source").count()
-    assert set(found) == set(FACT_MEASURES)
+    assert set(found) == set(FACT_MEASURES) - {EQUIPMENT_ITEM}
     assert found["free_goods_vol_fpc"] == ("Volume", fact_rows)
     assert found["base_price"] == ("Gross Revenue", fact_rows)
 
@@ -135,6 +138,29 @@ def test_equipment_rows_join_the_long_table_once_and_spare_other_items(closed, i
     assert warehouse.read("pnl_long").count() == other_rows + len(first)
 
 
+def test_all_items_and_equipment_rows_hold_equipment_cost_once(closed, inputs, warehouse):
+    books = Books(inputs.over(PeriodRange("2024001", "2024001")), closed)
+    allocated = books.written("equipment_cost_allocation").agg(F.sum("cdo_cost")).first()[0]
+    all_items = jobs.long_statement_of(ALL_ITEMS)
+    for order in ((all_items, jobs.EQUIPMENT_STATEMENT), (jobs.EQUIPMENT_STATEMENT, all_items)):
+        for job in order:
+            job.publish(books, warehouse)
+        rows = warehouse.read("pnl_long").where(F.col("profit_loss_item") == EQUIPMENT_ITEM)
+        assert rows.agg(F.sum("amount_lc")).first()[0] == pytest.approx(allocated)
+    assert len(ALL_ITEMS) == 121
+    with pytest.raises(ValueError, match="equipment_pnl_rows alone"):
+        jobs.long_statement_of(["tme", EQUIPMENT_ITEM])
+
+
+def test_a_failed_run_leaves_the_loss_makers_and_their_view(closed, inputs):
+    names = ("negative_customer_performance", jobs.LOSS_MAKER_VIEW)
+    before = [closed.read(name).count() for name in names]
+    broken = closed.read(names[0]).withColumn("customer", F.expr("string(raise_error('stop'))"))
+    with pytest.raises(PySparkException):
+        replace(jobs.LOSS_MAKERS, compute=lambda _: broken).publish(Books(inputs, closed), closed)
+    assert [closed.read(name).count() for name in names] == before
+
+
 def test_jobs_default_to_the_period_of_a_date_and_equipment_lags(inputs, warehouse, caplog):
     balances = jobs.GL_BALANCES.run(inputs, warehouse, as_of=date(2024, 1, 20))
     with caplog.at_level(logging.INFO, "marginflow"):

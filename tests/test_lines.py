@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from marginflow import rules
 from marginflow.plans import jobs
+from marginflow.plans.audits.queries import fact_version_compare
 from marginflow.plans.costing import standard
 from marginflow.plans.equipment import allocation
 from marginflow.plans.lines import discounts, overheads, volumes
@@ -35,7 +36,8 @@ def test_lines_share_by_volume_or_evenly_if_there_is_none(spark, costs):
         (7, 6, "plain", "uncosted", 9), (8, 7, "plain", "uncosted", 1),
         fisc_per="2024001", material_type="ZFER",
     )
-    lines = volumes.with_volumes(volumes.billing_lines(records), costs, volumes.hot_cells(records))
+    hot = volumes.hot_cells(mix.cell_totals(records))
+    lines = volumes.with_volumes(volumes.billing_lines(records), costs, hot)
     assert dict(values(lines, "line_id line_vol_mix")) == pytest.approx(
         {1: 0.25, 2: 0.75, 4: 1 / 3, 5: 1 / 3, 6: 1 / 3, 7: 0.5, 8: 0.5}
     )
@@ -58,7 +60,7 @@ def test_conditions_match_by_document_before_the_cutover_and_by_item_after(spark
         (1, "2024003", 1, None), (2, "2024004", 2, 10), (3, "2024004", 2, None),
         material_type="ZFER", profit_center="pc", **codes,
     )
-    totals = conditions.invoice_totals(items, prices)
+    totals = conditions.invoice_totals(conditions.item_amounts(items, prices))
     lines = discounts.with_invoice_conditions(volumes.billing_lines(records), totals)
     assert values(lines, "line_id variable_disc_oninv") == [(1, 200), (2, 100), (3, 0)]
 
@@ -121,7 +123,7 @@ class TestAllocatedFact:
     def test_lines_carry_what_the_single_allocations_give_them(self, fact, untidy):
         expected = f"""
             SELECT line_id, s.ipp_discount, s.dfr_sales_curve,
-                   off_invoice_disc + memo_disc + s.dfr_sales_curve + 2 * dfr_dmi
+                   off_invoice_disc + memo_disc + s.dfr_sales_curve - dfr_from_rms
                      AS total_disc_offinv,
                    support_services, tme, selling_expenses
             FROM ({spec_sql("line_mix_discount_allocation")}) s
@@ -141,7 +143,6 @@ class TestAllocatedFact:
             ("support_services", "support_service_pools", "amount"),
             ("ipp_discount", "price_adjustment_totals", "ipp_discount"),
             ("dfr_fallout", "off_invoice_discount_totals", "fallout"),
-            ("dfr_memos", "memo_condition_totals", "total_memo"),
             ("dfr_sales_curve", "ledger_period_pools", "-sales_curve"),
             ("gross_revenue", "line_fact", "gross_revenue"),
         ],
@@ -153,6 +154,24 @@ class TestAllocatedFact:
             GROUP BY ALL HAVING abs(total) > 0.001"""
         assert_matches_sql(totals.where("abs(total) > 0.001"), expected, untidy)
 
+    def test_memos_are_those_uploaded_and_those_billed(self, fact, untidy):
+        totals = fact.groupBy("fisc_per").agg(F.sum("dfr_memos").alias("total"))
+        expected = f"""
+            SELECT fisc_per, sum(amount)::DOUBLE AS total
+            FROM (SELECT fisc_per, -amount AS amount FROM finance_feeds WHERE feed = 'memo'
+                  UNION ALL SELECT fisc_per, total_memo FROM ({spec_sql("memo_condition_totals")}))
+            GROUP BY ALL HAVING abs(total) > 0.001"""
+        assert_matches_sql(totals.where("abs(total) > 0.001"), expected, untidy)
+
     def test_profit_is_after_support_cost(self, fact):
         gap = "fdm_after_curve - tme - selling_expenses - support_services - operating_profit"
         assert fact.where(f"operating_profit IS NULL OR abs({gap}) > 1e-6").isEmpty()
+
+    def test_comparison_with_the_standard_fact(self, spark, small):
+        report = fact_version_compare(spark, small).where("column_name = 'gross_revenue'")
+        expected = f"""
+            SELECT fisc_per, count_if(source NOT IN ('ipp', 'discount', 'cdo'))::BIGINT AS paired_rows,
+                   fsum(gross_revenue) AS old_total, old_total AS new_total
+            FROM ({spec_sql("line_fact")}) GROUP BY fisc_per"""
+        shown = report.select("fisc_per", "paired_rows", "old_total", "new_total")
+        assert_matches_sql(shown, expected, small)

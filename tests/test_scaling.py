@@ -1,6 +1,7 @@
 """Properties of the physical plans that decide whether the jobs hold up on a cluster."""
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,14 +9,17 @@ from pyspark.sql import functions as F
 from marginflow import settings
 from marginflow.functions.periods import PeriodRange
 from marginflow.operators.joins import lookup, lookup_small
+from marginflow.operators.pruning import DocumentScope
 from marginflow.operators.running import number_rows
 from marginflow.operators.skew import HotGroups, join_parents, with_group_totals
+from marginflow.plans import jobs, tables
 from marginflow.plans.books import Books
 from marginflow.plans.lines.fact import FACT_KEY, STATEMENT_MEASURES
+from marginflow.sources.inputs import Inputs
 from marginflow.sources.scratch import stage
 from marginflow.specs import spec_sql
 from tests.compare import assert_matches_sql
-from tests.rows import final_plan
+from tests.rows import final_plan, table, values
 
 ROWS = 60_000
 
@@ -91,7 +95,8 @@ def test_line_fact_is_the_same_when_nothing_can_be_broadcast(spark, untidy, conf
 
 
 def test_generated_code_of_the_fact_is_short_enough_to_be_compiled(spark, tiny, configure, capsys):
-    fact = Books.open(spark, tiny).line_fact()
+    books = Books.open(spark, tiny)
+    fact = books.line_fact().union(books.line_fact(by_period=True))
     configure({"spark.sql.adaptive.enabled": "false"})
     fact.explain("codegen")
     sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
@@ -103,3 +108,58 @@ def test_tables_per_cell_are_joined_without_another_shuffle_of_the_rows(spark, h
     no_hot_groups = HotGroups(("key",), None)
     rows = with_group_totals(half_hot, no_hot_groups, "id", {"n": F.count("*")}, sides)
     assert final_plan(rows).count("Exchange hashpartitioning") == 1 + len(sides)
+
+
+def test_older_documents_add_no_shuffled_conditions_and_late_ones_count(spark, tmp_path):
+    old = [(number, "2024001") for number in range(100, 200)]
+    items = [*old, (7, "2024006"), (500, "2024006")]
+    common = {"bill_itemnum": 1, "material": "m"}
+    inputs = {
+        "copa_items": table(spark, "copa_items", "ref_docnum fisc_per", (150, "2024006"), *old),
+        "billing_items": table(
+            spark, "billing_items", "bill_docnum fisc_per", *items, posting_status="C", **common
+        ),
+        "billing_conditions": table(
+            spark, "billing_conditions", "bill_docnum", *(item[:1] for item in items),
+            condition_type="YRB0", condition_val=-3, loaded_at="2024-09-30", **common,
+        ),
+    }
+    for name, rows in inputs.items():
+        rows.write.parquet(str(tmp_path / f"{name}.parquet"))
+    books = Books.open(spark, str(tmp_path), PeriodRange("2024006", "2024006"))
+    _, conditions = books.billing_documents()
+    plan = final_plan(conditions)
+    assert "LessThanOrEqual(bill_docnum,500)" in plan and "hashpartitioning" not in plan
+    assert values(conditions, "bill_docnum") == [(7,), (150,), (500,)]
+    assert values(books.rebates(), "bill_docnum rms_total") == [(7, -3), (150, -3), (500, -3)]
+
+
+def test_a_scope_of_many_documents_lists_buckets_and_loses_none(spark):
+    wanted = spark.range(2560, 5120, 3).union(spark.range(1))
+    scope = DocumentScope.of(wanted, "id", max_buckets=50)
+    kept = scope.select(spark.range(ROWS), "id")
+    assert wanted.subtract(kept).isEmpty() and kept.count() == 256 + 2560
+    assert DocumentScope.of(wanted.limit(0), "id").select(wanted, "id").isEmpty()
+
+
+def test_the_fact_reads_conditions_once_and_is_widened_after_its_last_shuffle(
+    spark, tiny, monkeypatch, capsys
+):
+    reads, read = Counter(), Inputs.table
+    monkeypatch.setattr(Inputs, "table", lambda own, name: reads.update([name]) or read(own, name))
+    jobs.LINE_FACT.compute(Books.open(spark, tiny)).explain("formatted")
+    plan = capsys.readouterr().out
+    assert reads["billing_conditions"] == 1 and "billing_conditions" not in plan
+    shuffled = re.findall(r"\) Exchange\nInput \[(\d+)\]: (.*)", plan)
+    assert "REBALANCE" in plan and not jobs.LINE_FACT.regroup
+    assert all(int(width) < 50 and "resin" not in columns for width, columns in shuffled)
+
+
+def test_the_loss_maker_view_splits_a_hot_customer(spark, tiny, warehouse, half_hot):
+    rows = half_hot.selectExpr("id AS line_id", "string(key) AS customer", "'2024001' AS fisc_per")
+    warehouse.table(tables.PNL_LONG).overwrite(rows, written_by="line_fact")
+    flags = rows.drop("line_id").distinct()
+    warehouse.versioned_table(tables.NEGATIVE_CUSTOMER_PERFORMANCE).write(flags)
+    view = jobs.publish_loss_maker_view(Inputs(spark, tiny), warehouse)
+    plan = final_plan(view.select("line_id", "customer_name"))
+    assert re.search(r"Join\(skew=true\) \[customer", plan)

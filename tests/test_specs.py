@@ -12,6 +12,7 @@ from tests.compare import assert_matches_sql
 # Statements are named for their result; these queries are named for the job that produces it.
 RENAMED = {
     "monthly_close": "close_control_totals",
+    "full_statement_publish": "statement_item_totals",
     "reporting_view_refresh": "management_statement",
     "layered_incremental_refresh": "record_layer_summary",
     "stream_ledger_balances": "account_balances",

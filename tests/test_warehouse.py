@@ -8,10 +8,12 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from marginflow import settings
+from marginflow.concurrency import together
 from marginflow.functions.periods import ALL_PERIODS, PeriodRange
 from marginflow.operators.quality import DataQualityError
+from marginflow.sources import files
 from marginflow.sources.schemas import INT, TEXT, struct
-from marginflow.sources.scratch import scratch_path, stage
+from marginflow.sources.scratch import passing_tables, scratch_path, stage
 from marginflow.sources.warehouse import TableSpec, Warehouse
 from tests.rows import frame, values
 
@@ -107,6 +109,23 @@ def test_versioned_table_survives_a_failed_write_and_a_repeated_one(spark, wareh
     assert values(warehouse.read("counter_versions"), "version") == [(2,), (3,)]
 
 
+def test_an_empty_version_reads_back_empty_also_in_a_new_catalog(spark, warehouse):
+    spec = TableSpec("counter", "A count", struct(n=INT))
+    counter = warehouse.versioned_table(spec)
+    counter.write(frame(spark, "n int", (1,)))
+    counter.write(frame(spark, "n int"))
+    reopened = Warehouse(spark, f"{warehouse.database}_reopened", warehouse.folder)
+    assert values(counter.read()) == values(warehouse.read("counter")) == []
+    assert values(reopened.existing_table(spec).read()) == values(reopened.read("counter")) == []
+
+
+def test_passing_tables_go_with_their_block_unless_they_are_kept(spark):
+    with passing_tables(spark):
+        (passing,) = together(spark, lambda: stage(spark.range(3), "passing").inputFiles()[0])
+        kept = stage(spark.range(3), "kept", keep=True)
+    assert not files.exists(spark, passing) and kept.count() == 3
+
+
 def test_a_database_cannot_be_pointed_at_another_folder(spark, warehouse, tmp_path):
     with pytest.raises(ValueError, match="lies in"):
         Warehouse(spark, warehouse.database, str(tmp_path))
