@@ -88,7 +88,7 @@ def apply_batch(warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
     earliest = F.lit(just_come.agg(F.min("item_arrival")).first()[0])
     if not batches.before(items, batch_id).where(F.col("item_arrival") > earliest).isEmpty():
         given_up = batches.before(outcomes, batch_id).where("outcome = 'unmatched'")
-        in_reach = given_up.where(arrival + PATIENCE >= earliest)
+        in_reach = given_up.where(arrival + PATIENCE >= earliest).drop("item")
         found = join_parents(in_reach, just_come, BILLING_ITEM)
         recovered = found.where(in_time).withColumn("outcome", F.lit("recovered"))
         decided = decided.union(recovered.select(*decided.columns))
