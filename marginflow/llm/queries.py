@@ -11,7 +11,7 @@ from marginflow.llm.neighbours import nearest_neighbours
 from marginflow.llm.repeats import remove_repeats
 from marginflow.llm.secret_examples import starter_findings
 from marginflow.llm.secret_scan import scan_secrets, train_secret_forest
-from marginflow.llm.toxicity import score_toxicity, train_toxicity
+from marginflow.llm.toxicity import score_toxicity, toxic_share, train_toxicity
 from marginflow.llm.urls import judge_urls
 from marginflow.operators.joins import lookup_small
 from marginflow.sources.scratch import stage
@@ -94,10 +94,10 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """
     documents, held_out = read_table(spark, folder, "documents"), _in_fold(0, of=5)
     labels = read_table(spark, folder, "labels").where(~held_out)
-    prior = labels.agg(F.avg((F.col("toxic") == 1).cast("int"))).first()[0] or 0.0
-    confirmed = stage(labels.where("toxic = 1").select("doc_id").distinct(), "confirmed")
-    toxic = lookup_small(documents, confirmed, ["doc_id"], "left_semi")
-    scored = score_toxicity(documents, train_toxicity(toxic, documents, prior))
+    labels = stage(labels.select("doc_id", "toxic"), "labels")
+    labelled = lookup_small(documents.select("doc_id", "text"), labels, ["doc_id"], "inner")
+    model = train_toxicity(labelled.where("toxic = 1"), documents, toxic_share(labelled))
+    scored = score_toxicity(documents, model)
     return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
 

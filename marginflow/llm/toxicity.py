@@ -7,6 +7,10 @@ negative; when its estimate is, the model is learning examples by heart, and tra
 
 The model is linear in which *terms* a text has: its words, and their stems, which carry over to
 inflected forms. So one insult counts as much in a book as in a line.
+
+An example is a *family* of texts: those with the same least shingle hash, which copies always and
+near copies mostly share. Otherwise the harmless words of one much-copied rant would look like the
+surest signs of toxicity, and push the real ones out of the vocabulary.
 """
 
 from collections.abc import Iterator
@@ -18,7 +22,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marginflow.llm.arrays import by_slices, lists_of, owners_of, small_batches, structs_of
+from marginflow.llm.arrays import (
+    bounds_of,
+    by_slices,
+    lists_of,
+    owners_of,
+    small_batches,
+    structs_of,
+)
 from marginflow.llm.frames import bounded_sample, with_fields
 from marginflow.llm.words import NOT_ALPHANUMERIC, Words, distinct_per_text
 from marginflow.operators.joins import lookup
@@ -26,7 +37,10 @@ from marginflow.sources.scratch import stage, working_tables
 
 Batches = Iterator[pa.RecordBatch]
 
-_STEM_BYTES = (4, 6)
+_STEM_BYTES = (4, 5, 6, 7)
+_FAMILY_WORDS = 5
+# Unlabelled texts with this score or more serve as toxic examples in the next round.
+_TRUSTED_SCORE = 0.9
 # A term's ridge penalty is this divided by its evidence, so doubtful terms stay light.
 _DECAY = 0.1
 
@@ -76,36 +90,60 @@ def train_toxicity(
     max_examples: int = 50_000,
     max_terms: int = 500,
     min_evidence: float = 4.0,
+    rounds: int = 2,
     text_col: str = "text",
 ) -> ToxicityModel:
     """Fit a model to confirmed toxic texts, and a corpus of which a share of `prior` is toxic.
 
     Terms are counted over all texts. The vocabulary is the `max_terms` that are most surely
-    commoner in toxic text, by a log-likelihood ratio of `min_evidence` at least. The weights are
-    then fitted in memory on a repeatable sample of at most `max_examples` rows of each kind.
+    commoner in toxic examples, by a log-likelihood ratio of `min_evidence` at least. The weights
+    are then fitted in memory on a repeatable sample of at most `max_examples` of each kind.
+
+    Insults keep company. So each of the `rounds` after the first also learns from the unlabelled
+    texts that the one before was sure of, and picks up terms that few confirmed texts have.
 
     Null is an empty text, and copies of a text are one example. Without toxic examples,
     unlabelled text or a positive prior, the model scores every text near 0.
     """
-    if not 0 <= prior <= 1 or min_evidence <= 0:
-        raise ValueError("prior must lie between 0 and 1, and min_evidence must be positive")
+    if not 0 <= prior <= 1 or min_evidence <= 0 or rounds < 1:
+        raise ValueError("prior must lie between 0 and 1; min_evidence and rounds must be positive")
     text = F.coalesce(F.col(text_col), F.lit("")).alias("text")
     with working_tables(toxic.sparkSession):
-        toxic, unlabelled = stage(toxic.select(text).distinct(), "toxic"), unlabelled.select(text)
-        n_toxic, n_unlabelled = toxic.count(), unlabelled.count()
-        if not (n_toxic and n_unlabelled and prior):
+        confirmed, unlabelled = stage(toxic.select(text), "confirmed"), unlabelled.select(text)
+        n_unlabelled = unlabelled.count()
+        if confirmed.isEmpty() or not (n_unlabelled and prior):
             return ToxicityModel(np.empty(0, np.int64), np.array([-10.0]))
-
-        counts = lookup(_term_counts(toxic, "toxic"), _term_counts(unlabelled, "all"), ["term"])
+        in_corpus = stage(_term_counts(unlabelled, "all"), "terms")
         usual = (F.zeroifnull("all") + 0.5) / (n_unlabelled + 1)
-        telling = counts.withColumn("evidence", _evidence(F.col("toxic"), n_toxic, usual))
-        best = telling.where(F.col("evidence") >= min_evidence).orderBy(F.desc("evidence"), "term")
-        chosen = best.limit(max_terms).toArrow()
-        vocabulary, evidence = chosen["term"].to_numpy(), chosen["evidence"].to_numpy()
-        positives = _sample(toxic, max_examples, vocabulary)
-        mixture = _sample(unlabelled, max_examples, vocabulary)
-    weights = fit_non_negative(positives, mixture, prior, _DECAY / evidence)
-    return ToxicityModel(vocabulary, weights)
+
+        def fit(texts: DataFrame) -> ToxicityModel:
+            by_family = texts.withColumn("family", _family("text")).groupBy("family")
+            examples = stage(by_family.agg(F.min("text").alias("text")).drop("family"), "toxic")
+            counts = lookup(_term_counts(examples, "toxic"), in_corpus, ["term"])
+            telling = counts.select("term", _evidence(F.col("toxic"), examples.count(), usual))
+            best = telling.where(F.col("evidence") >= min_evidence)
+            chosen = best.orderBy(F.desc("evidence"), "term").limit(max_terms).toArrow()
+            vocabulary, decay = chosen["term"].to_numpy(), _DECAY / chosen["evidence"].to_numpy()
+            positives = _sample(examples, max_examples, vocabulary)
+            mixture = _sample(unlabelled, max_examples, vocabulary)
+            return ToxicityModel(vocabulary, fit_non_negative(positives, mixture, prior, decay))
+
+        model = fit(confirmed)
+        for _ in range(rounds - 1):
+            trusted = score_toxicity(unlabelled, model, _TRUSTED_SCORE).where("predicted = 1")
+            model = fit(confirmed.union(stage(trusted.select("text"), "trusted")))
+    return model
+
+
+def toxic_share(labelled: DataFrame, label_col: str = "toxic", text_col: str = "text") -> float:
+    """A prior for `train_toxicity`: the share of label 1 in a random selection of the corpus.
+
+    Like training, it counts a family of copies once. Null labels are left out; without any, 0.
+    """
+    is_toxic = (F.col(label_col) == 1).cast("int").alias("toxic")
+    families = labelled.select(_family(text_col), is_toxic).groupBy("family")
+    shares = families.agg(F.avg("toxic").cast("decimal(10,9)").alias("share"))
+    return float(shares.agg(F.avg("share")).first()[0] or 0)
 
 
 def score_toxicity(
@@ -165,14 +203,32 @@ def _terms(texts: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
     return [(words.hashes(), words.counts), *map(words.stem_hashes, _STEM_BYTES)]
 
 
+def _family(text_col: str) -> Column:
+    """The least hash of a text's shingles; 0 without words."""
+
+    def least_hashes(texts: pa.Array) -> pa.Array:
+        hashes, sizes = Words.split(texts, NOT_ALPHANUMERIC).shingles(_FAMILY_WORDS)
+        least, worded = np.zeros(len(sizes), np.int64), np.flatnonzero(sizes)
+        least[worded] = np.minimum.reduceat(hashes.view(np.int64), bounds_of(sizes)[worded])
+        return pa.array(least)
+
+    @F.arrow_udf("long")
+    def family_of(texts: pa.Array) -> pa.Array:
+        return by_slices(least_hashes, texts)
+
+    return family_of(text_col).alias("family")
+
+
 def _term_counts(texts: DataFrame, name: str) -> DataFrame:
     """For each term hash, the number of texts that have it."""
 
     def count_texts(batches: Batches) -> Batches:
-        for batch in filter(len, batches):
-            terms = (kind for some in small_batches([batch]) for kind in _terms(some["text"]))
-            hashes = np.concatenate([distinct_per_text(*kind)[0] for kind in terms]).view(np.int64)
-            yield pa.record_batch(list(np.unique(hashes, return_counts=True)), ["term", "texts"])
+        for batch in batches:
+            slices = (_terms(some["text"]) for some in small_batches([batch]))
+            distinct = ([distinct_per_text(*kind)[0] for kind in kinds] for kinds in slices)
+            for of_one_kind in zip(*distinct):
+                hashes, counts = np.unique(np.concatenate(of_one_kind), return_counts=True)
+                yield pa.record_batch({"term": hashes.view(np.int64), "texts": counts})
 
     counts = texts.mapInArrow(count_texts, "term long, texts long")
     return counts.groupBy("term").agg(F.sum("texts").alias(name))
@@ -182,11 +238,11 @@ def _evidence(hits: Column, trials: int, usual: Column) -> Column:
     """The binomial log-likelihood ratio that a share is above the usual one."""
     share, misses = hits / trials, trials - hits
     of_misses = F.when(misses > 0, misses * F.log((1 - share) / (1 - usual))).otherwise(0)
-    return F.when(share > usual, hits * F.log(share / usual) + of_misses)
+    return F.when(share > usual, hits * F.log(share / usual) + of_misses).alias("evidence")
 
 
 def _sample(texts: DataFrame, limit: int, vocabulary: np.ndarray) -> Examples:
-    """The features of at most `limit` different texts."""
+    """The features of at most `limit` texts, each of another family."""
 
     def list_features(some: pa.Array) -> pa.Array:
         examples = Examples.of(some, vocabulary)
@@ -197,8 +253,9 @@ def _sample(texts: DataFrame, limit: int, vocabulary: np.ndarray) -> Examples:
     def features_of(some: pa.Array) -> pa.Array:
         return by_slices(list_features, some)
 
-    described = texts.select(F.xxhash64("text").alias("id"), features_of("text").alias("features"))
-    drawn = bounded_sample(stage(described, "features"), limit)
+    described = texts.select(_family("text"), features_of("text").alias("features"))
+    families = described.groupBy("family").agg(F.max("features").alias("features"))
+    drawn = bounded_sample(stage(families, "features"), limit)
     lists = drawn.toArrow()["features"].combine_chunks()
     sizes = lists.value_lengths().to_numpy()
     return Examples(len(lists), owners_of(sizes), lists.flatten().to_numpy())

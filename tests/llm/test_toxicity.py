@@ -4,8 +4,14 @@ import numpy as np
 import pytest
 
 from marginflow.llm.queries import toxicity_scores
-from marginflow.llm.toxicity import Examples, fit_non_negative, score_toxicity, train_toxicity
-from tests.llm.corpora import assert_passes_through, frame, odd_documents, prose, table_rows
+from marginflow.llm.toxicity import (
+    Examples,
+    fit_non_negative,
+    score_toxicity,
+    toxic_share,
+    train_toxicity,
+)
+from tests.llm.corpora import assert_passes_through, edited, frame, odd_documents, prose, table_rows
 
 # Made-up insults: every tenth document has one, in one of three inflections.
 CORPUS = [
@@ -33,6 +39,28 @@ def test_unconfirmed_toxic_documents_are_found(spark, model):
     assert sorted(row.doc_id for row in flagged.collect()) == list(range(0, 1000, 10))
 
 
+def test_a_pile_of_toxic_near_copies_does_not_crowd_out_other_insults(spark):
+    rant = f"{prose(1, 700, 10**6)} snarlface"
+    pile = [(2000 + copy, edited(rant, copy, 1)) for copy in range(500)]
+    model = train_toxicity(frame(spark, CORPUS[:400:10] + pile), frame(spark, CORPUS + pile), 0.1)
+    flagged = score_toxicity(frame(spark, CORPUS), model).where("predicted = 1")
+    assert sorted(row.doc_id for row in flagged.collect()) == list(range(0, 1000, 10))
+
+
+def test_an_insult_that_no_confirmed_text_has_is_learned_from_its_company(spark):
+    corpus = [(at, text if at < 400 or at % 10 else f"{text} snarlface") for at, text in CORPUS]
+    model = train_toxicity(frame(spark, corpus[:400:10]), frame(spark, corpus), prior=0.1)
+    texts = frame(spark, [(1, "what a snarlface"), (2, "what a day")])
+    scores = dict(score_toxicity(texts, model).select("doc_id", "score").collect())
+    assert scores[1] > scores[2]
+
+
+def test_the_prior_counts_copies_once_and_skips_null_labels(spark):
+    rows = [("rude", 1), ("kind", 0), (None, 0), ("unread", None), *[("much copied", 0)] * 50]
+    labelled = spark.createDataFrame(rows, "text string, toxic int")
+    assert (toxic_share(labelled), toxic_share(labelled.limit(0))) == (0.25, 0)
+
+
 def test_odd_rows_and_a_new_inflection_at_the_end_of_a_long_text(spark, model):
     documents = frame(spark, [*odd_documents(), (1, f"{'calm ' * 100_000}GRUMBLESOME!")])
     result = score_toxicity(documents, model)
