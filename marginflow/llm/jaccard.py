@@ -1,51 +1,34 @@
 """Groups of near-duplicate documents, by an exact n-gram Jaccard join on parity sketches.
 
-1. Identical texts become one.
-2. Every sketch block is looked up in the whole corpus. A text that shares too few of its blocks
-   with anyone has no partner, which settles most of a corpus.
-3. The others join on their rarest shared blocks; the pigeonhole principle says how many it takes.
-   Texts whose blocks have the same first holder form a neighbourhood.
-4. Tasks compare the members of a neighbourhood by Hamming distance, verify those that pass on
+1. `SketchJoin` puts texts into neighbourhoods, so that any two similar ones share one.
+2. Tasks compare the members of a neighbourhood by Hamming distance, verify those that pass on
    their real shingles, and report a spanning forest instead of pairs.
-5. A neighbourhood too large for one task is cut into overlapping tiles, which connect a pile of
+3. A neighbourhood too large for one task is cut into overlapping tiles, which connect a pile of
    near copies in linear time. Members still outside its main group then meet all tiles.
 """
 
 from collections.abc import Iterator
 from fractions import Fraction
-from functools import cache, partial
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marginflow.llm.arrays import (
-    as_binary,
-    bounds_of,
-    by_slices,
-    lists_of,
-    runs_of,
-    scramble,
-    small_batches,
-    structs_of,
-    whole_groups,
-)
+from marginflow.llm.arrays import as_binary, bounds_of, runs_of, small_batches, whole_groups
 from marginflow.llm.components import component_roots, with_roots
-from marginflow.llm.frames import attach, unused_name, with_fields
+from marginflow.llm.frames import attach, unused_name
+from marginflow.llm.link_counts import partner_counts
 from marginflow.llm.parity_sketch import Sketcher
-from marginflow.operators.joins import lookup, lookup_small
+from marginflow.llm.sketch_join import SketchJoin, count_tiles, every_tile, own_tile, text_digest
+from marginflow.operators.joins import lookup
 from marginflow.sources.scratch import stage, working_tables
 
 Batches = Iterator[pa.RecordBatch]
 
-# A sketch is numbered `text_id * _BANDS + band`.
-_BANDS = 32
-_NO_SKETCH = -1
-_MIN_BUCKETS = 64
-_BUCKET_SHINGLES = 4_000_000
-# What a text weighs in a tile beyond its shingles; it bounds the texts of a tile as well.
-_TEXT_WEIGHT = 500
+# What documents look up about their text.
+_CLASS = ("digest", "n_shingles", "root", "smallest_id")
 
 
 def near_duplicates(
@@ -67,12 +50,31 @@ def near_duplicates(
     """
     sketcher = _sketcher(threshold, shingle_words)
     classes = _text_classes(documents, sketcher, id_col, text_col, tile_shingles)
+    return _with_components(documents, classes, id_col, text_col)
 
-    def result(found: Column) -> Column:
-        component = F.when(found.n_shingles > 0, found.smallest_id).otherwise(F.col(id_col))
-        return F.struct(found.n_shingles.alias("n_shingles"), component.alias("component_id"))
 
-    return attach(documents, classes, {"digest": _digest(F.col(text_col))}, result)
+def jaccard_join(
+    documents: DataFrame,
+    threshold: float = 0.8,
+    shingle_words: int = 5,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    tile_shingles: int = 100_000,
+) -> DataFrame:
+    """The columns of `near_duplicates`, and `n_links`: how many other rows each links with.
+
+    Every copy and every repeated row counts as a link, and a wordless text has none. Copies cost
+    nothing, but the count is exact and so compares all different texts in a pile of near copies.
+    Where the groups are enough, `near_duplicates` spares that work.
+    """
+    sketcher = _sketcher(threshold, shingle_words)
+    with working_tables(documents.sparkSession):
+        join = SketchJoin.of(documents, sketcher, id_col, text_col, tile_shingles)
+        counted = lookup(_components(join), partner_counts(join), ["text_id"])
+        others = F.col("copies") - 1 + F.zeroifnull("partners")
+        n_links = F.when(F.col("n_shingles") > 0, others).otherwise(0).alias("n_links")
+        classes = stage(counted.select(*_CLASS, n_links), "classes", keep=True)
+    return _with_components(documents, classes, id_col, text_col, "n_links")
 
 
 def drop_near_duplicates(
@@ -91,7 +93,7 @@ def drop_near_duplicates(
     sketcher = _sketcher(threshold, shingle_words)
     classes = _text_classes(documents, sketcher, id_col, text_col, tile_shingles)
     name = unused_name(documents, "class")
-    key, own = {"digest": _digest(F.col(text_col))}, F.col(name)
+    key, own = {"digest": text_digest(F.col(text_col))}, F.col(name)
     classed = attach(documents, classes, key, lambda found: F.struct(found.alias(name)))
     kept = classed.where((own.n_shingles == 0) | own.smallest_id.eqNullSafe(F.col(id_col)))
     ids = documents.groupBy(F.col(id_col).alias("id")).count()
@@ -107,190 +109,49 @@ def _sketcher(threshold: float, shingle_words: int) -> Sketcher:
     return Sketcher(shingle_words, Fraction(threshold).limit_denominator(1_000_000))
 
 
-def _digest(text: Column) -> Column:
-    return F.unhex(F.sha2(F.coalesce(text, F.lit("")), 256))
-
-
 def _text_classes(
     documents: DataFrame, sketcher: Sketcher, id_col: str, text_col: str, tile_shingles: int
 ) -> DataFrame:
-    """Per distinct text: `digest`, `n_shingles`, and its component's `root` and `smallest_id`."""
     with working_tables(documents.sparkSession):
-        texts = stage(_distinct_texts(documents, sketcher, id_col, text_col), "texts")
-        suspects = stage(_suspects(texts, sketcher), "suspects")
-        members = stage(_neighbourhoods(suspects, sketcher), "members")
-        tiling = stage(_tiling(members, "tiles", tile_shingles).where("size > 1"), "tiling")
-
-        first_round = _overlapping_tiles(lookup(members, tiling, ["leader"], "inner"))
-        roots = component_roots(_links(first_round, suspects, sketcher))
-        split = tiling.where("tiles > 2")
-        if not split.isEmpty():
-            crowd = lookup(members, split, ["leader"], "inner")
-            crowd = stage(with_roots(crowd, roots, "text_id", "node"), "crowd")
-            second_round = _outsiders_against_all(crowd, tile_shingles)
-            roots = component_roots(_links(second_round, suspects, sketcher), roots)
-
-        rooted = with_roots(texts.drop("text", "bands"), roots, "text_id", "root")
-        smallest = rooted.groupBy("root").agg(F.min("first_id").alias("smallest_id"))
-        classes = lookup(rooted, smallest, ["root"])
-        return stage(classes.drop("text_id", "first_id"), "classes", keep=True)
-
-
-def _distinct_texts(
-    documents: DataFrame, sketcher: Sketcher, id_col: str, text_col: str
-) -> DataFrame:
-    """Each text once, numbered, with its size and the blocks that it must share in each band."""
-
-    def describe(texts: pa.Array) -> pa.Array:
-        hashes, sizes = sketcher.shingle_sets(texts)
-        parts = [(part.rows, part.bands, part.needed) for part in sketcher.band_keys(hashes, sizes)]
-        rows, bands, needed = np.hstack([np.empty((3, 0), np.int64), *parts])
-        order = np.argsort(rows, kind="stable")
-        entries = structs_of(band=bands[order], needed=needed[order])
-        per_text = lists_of(entries, np.bincount(rows, minlength=len(sizes)))
-        return structs_of(n_shingles=sizes, bands=per_text)
-
-    @F.arrow_udf("n_shingles long, bands array<struct<band: long, needed: long>>")
-    def describe_sets(texts: pa.Array) -> pa.Array:
-        return by_slices(describe, texts)
-
-    text = F.coalesce(F.col(text_col), F.lit("")).alias("text")
-    distinct = documents.groupBy(text).agg(F.min(id_col).alias("first_id"))
-    return with_fields(distinct, describe_sets("text")).withColumns(
-        {"digest": _digest(F.col("text")), "text_id": F.monotonically_increasing_id()}
-    )
-
-
-def _suspects(texts: DataFrame, sketcher: Sketcher) -> DataFrame:
-    """The sketches that share enough blocks with the rest of the corpus to have a partner.
-
-    There is a block for every second shingle of the corpus, so keys travel as arrays, in as many
-    buckets as it takes to keep each of them small.
-    """
-    shingles = texts.agg(F.sum("n_shingles")).first()[0] or 0
-    buckets = max(_MIN_BUCKETS, shingles // _BUCKET_SHINGLES)
-    packed = texts.select("text_id", "text").mapInArrow(
-        partial(_pack_keys, sketcher, buckets),
-        "bucket int, keys array<long>, sketches array<long>",
-    )
-    counts = packed.repartitionById(buckets, "bucket").mapInArrow(
-        _count_shared, "sketch long, shared long"
-    )
-    shared = counts.groupBy("sketch").agg(F.sum("shared").alias("shared"))
-    sketches = texts.select("text_id", "n_shingles", F.inline("bands")).withColumn(
-        "sketch", F.col("text_id") * _BANDS + F.col("band")
-    )
-    enough = lookup(sketches, shared, ["sketch"], "inner").where("shared >= needed").drop("shared")
-    enough = stage(enough, "sketches")
-    return lookup_small(texts.select("text_id", "text"), enough, ["text_id"], "inner")
-
+        join = SketchJoin.of(documents, sketcher, id_col, text_col, tile_shingles)
+        return stage(_components(join).select(*_CLASS), "classes", keep=True)
 
-def _keys_of(sketcher: Sketcher, batches: Batches) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Every block key of the texts, each with the number of its sketch."""
-    for batch in small_batches(batches):
-        text_ids = batch["text_id"].to_numpy()
-        for part in sketcher.band_keys(*sketcher.shingle_sets(batch["text"])):
-            yield part.keys, np.repeat(text_ids[part.rows] * _BANDS + part.bands, part.counts)
 
+def _with_components(
+    documents: DataFrame, classes: DataFrame, id_col: str, text_col: str, *more: str
+) -> DataFrame:
+    """Give each document its size and component, and `more` columns of its text's class."""
 
-def _pack_keys(sketcher: Sketcher, buckets: int, batches: Batches) -> Batches:
-    """Deal block keys out to buckets.
-
-    Holders of a key that repeats within a batch already vouch for each other. They get a salted
-    key and leave one ownerless entry behind, so boilerplate cannot flood a bucket.
-    """
-    for batch in batches:
-        parts = list(_keys_of(sketcher, [batch]))
-        if not parts:
-            continue
-        keys, sketches = map(np.concatenate, zip(*parts))
-        repeated = _is_repeated(keys)
-        markers = np.unique(keys[repeated])
-        keys[repeated] ^= scramble(sketches[:1].view(np.uint64))
-        keys = np.concatenate((keys, markers))
-        sketches = np.concatenate((sketches, np.full(len(markers), _NO_SKETCH)))
-
-        bucket = (keys % buckets).astype(np.min_scalar_type(buckets))
-        order = np.argsort(bucket, kind="stable")
-        firsts, sizes = runs_of(bucket[order])
-        yield pa.record_batch(
-            {
-                "bucket": bucket[order[firsts]].astype(np.int32),
-                "keys": lists_of(keys[order].view(np.int64), sizes),
-                "sketches": lists_of(sketches[order], sizes),
-            }
+    def result(found: Column) -> Column:
+        component = F.when(found.n_shingles > 0, found.smallest_id).otherwise(F.col(id_col))
+        return F.struct(
+            found.n_shingles.alias("n_shingles"),
+            component.alias("component_id"),
+            *(found[name].alias(name) for name in more),
         )
 
-
-def _is_repeated(keys: np.ndarray) -> np.ndarray:
-    order = np.argsort(keys)
-    _, sizes = runs_of(keys[order])
-    repeated = np.zeros(len(keys), bool)
-    repeated[order[np.repeat(sizes > 1, sizes)]] = True
-    return repeated
-
-
-def _count_shared(bucket: Batches) -> Batches:
-    """Per sketch, its keys in this bucket that some other sketch has too."""
-    parts = [(batch["keys"].flatten(), batch["sketches"].flatten()) for batch in bucket]
-    if parts:
-        keys, sketches = map(np.concatenate, zip(*parts))
-        holders = sketches[_is_repeated(keys) & (sketches != _NO_SKETCH)]
-        yield pa.record_batch(list(np.unique(holders, return_counts=True)), ["sketch", "shared"])
+    return attach(documents, classes, {"digest": text_digest(F.col(text_col))}, result)
 
 
-def _neighbourhoods(suspects: DataFrame, sketcher: Sketcher) -> DataFrame:
-    """Each suspect under the `leader` of each of its rarest shared blocks.
+def _components(join: SketchJoin) -> DataFrame:
+    """Each distinct text with its component's `root` and `smallest_id`."""
+    first_round = _overlapping_tiles(lookup(join.members, join.tiling, ["leader"], "inner"))
+    roots = component_roots(_links(first_round, join.suspects, join.sketcher))
+    split = join.tiling.where("tiles > 2")
+    if not split.isEmpty():
+        crowd = lookup(join.members, split, ["leader"], "inner")
+        crowd = stage(with_roots(crowd, roots, "text_id", "node"), "crowd")
+        second_round = _outsiders_against_all(crowd, join.tile_shingles)
+        roots = component_roots(_links(second_round, join.suspects, join.sketcher), roots)
 
-    Two similar texts have `needed` blocks in common, so the rarest of those is not among the
-    `needed - 1` commonest blocks of either. Blocks with the same first holder are taken together,
-    so a text is sent to a few neighbourhoods however many blocks it shares.
-    """
-
-    def list_keys(batches: Batches) -> Batches:
-        for batch in batches:
-            _, once = np.unique(batch["text_id"].to_numpy(), return_index=True)
-            for keys, sketches in _keys_of(sketcher, [batch.take(once)]):
-                firsts, sizes = runs_of(sketches)
-                wanted = np.repeat(np.isin(sketches[firsts], batch["sketch"].to_numpy()), sizes)
-                listed = pa.record_batch({"key": keys.view(np.int64), "sketch": sketches})
-                yield listed.filter(wanted)
-
-    sketched = suspects.select("sketch", "text_id", "text")
-    blocks = sketched.mapInArrow(list_keys, "key long, sketch long")
-    shared = blocks.groupBy("key").agg(
-        F.count("*").alias("holders"), F.min("sketch").alias("leader")
-    )
-    by_rarity = (
-        lookup(blocks, shared.where("holders > 1"), ["key"], "inner")
-        .groupBy("sketch", "holders", "leader")
-        .agg(F.count("*").alias("blocks"))
-    )
-    commonest_first = Window.partitionBy("sketch").orderBy(F.desc("holders"), F.desc("leader"))
-    reach = (
-        by_rarity.withColumn("reach", F.sum("blocks").over(commonest_first))
-        .groupBy("sketch", "leader")
-        .agg(F.max("reach").alias("reach"))
-    )
-    members = lookup(reach, suspects.drop("text"), ["sketch"], "inner").where("reach >= needed")
-    return members.select("leader", "sketch", "text_id", "n_shingles")
-
-
-def _tiling(members: DataFrame, name: str, tile_shingles: int) -> DataFrame:
-    """Per neighbourhood, its `size` and the number of tiles that its members fill."""
-    weight = F.least(F.col("n_shingles") + _TEXT_WEIGHT, F.lit(tile_shingles))
-    return members.groupBy("leader").agg(
-        F.count("*").alias("size"), F.ceil(F.sum(weight) / tile_shingles).alias(name)
-    )
-
-
-def _tile(count: str, draw: int) -> Column:
-    return F.pmod(F.xxhash64("sketch", F.lit(draw)), F.col(count))
+    rooted = with_roots(join.texts.drop("text", "bands"), roots, "text_id", "root")
+    smallest = rooted.groupBy("root").agg(F.min("first_id").alias("smallest_id"))
+    return lookup(rooted, smallest, ["root"])
 
 
 def _overlapping_tiles(members: DataFrame) -> DataFrame:
     """Put a small neighbourhood in one cell, and each member of a large one in two cells."""
-    two_cells = F.array_distinct(F.array(_tile("tiles", 0), _tile("tiles", 1)))
+    two_cells = F.array_distinct(F.array(own_tile("tiles", 0), own_tile("tiles", 1)))
     cells = F.when(F.col("tiles") > 2, two_cells).otherwise(F.array(F.lit(0)))
     return members.withColumn("tile", F.explode(cells)).select(
         F.xxhash64("leader", "tile").alias("cell"),
@@ -309,10 +170,7 @@ def _outsiders_against_all(members: DataFrame, tile_shingles: int) -> DataFrame:
         .agg(F.max_by("node", F.struct("count", "node")).alias("largest"))
     )
     outsiders = stage(lookup(members, largest, ["leader"]).where("node <> largest"), "outsiders")
-    rows = _tiling(outsiders, "rows", tile_shingles).drop("size")
-
-    def every(count: str) -> Column:
-        return F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))
+    rows = count_tiles(outsiders, "rows", tile_shingles).drop("size")
 
     def placed(side: DataFrame, row: Column, column: Column, probes: bool) -> DataFrame:
         grid = lookup(side, rows, ["leader"], "inner")
@@ -323,8 +181,8 @@ def _outsiders_against_all(members: DataFrame, tile_shingles: int) -> DataFrame:
             F.lit(probes).alias("probes"),
         )
 
-    probing = placed(outsiders, _tile("rows", 2), every("tiles"), True)
-    return probing.unionByName(placed(members, every("rows"), _tile("tiles", 3), False))
+    probing = placed(outsiders, own_tile("rows", 2), every_tile("tiles"), True)
+    return probing.unionByName(placed(members, every_tile("rows"), own_tile("tiles", 3), False))
 
 
 def _links(cells: DataFrame, suspects: DataFrame, sketcher: Sketcher) -> DataFrame:
@@ -359,9 +217,7 @@ def _connect(
     shingles = cache(lambda row: sketcher.exact_set(texts[row].as_py()))
     for row in range(cell["probes"].true_count):
         others = row + 1 + np.flatnonzero(roots[row + 1 :] != roots[row])
-        distances = np.bitwise_count(sketches[others] ^ sketches[row]).sum(axis=1)
-        close = distances <= sketcher.max_difference(sizes[others] + sizes[row])
-        for other in others[close].tolist():
+        for other in sketcher.within_reach(sketches, sizes, row, others):
             if roots[other] != roots[row] and sketcher.are_similar(shingles(row), shingles(other)):
                 low, high = sorted((roots[row], roots[other]))
                 roots[roots == high] = low

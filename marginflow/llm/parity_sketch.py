@@ -70,19 +70,26 @@ class Sketcher:
         np.bitwise_xor.at(sketches, slots, np.uint32(1) << (hashes & 31).astype(np.uint32))
         return sketches.reshape(len(sizes), blocks)
 
+    def within_reach(
+        self, sketches: np.ndarray, sizes: np.ndarray, row: int, others: np.ndarray
+    ) -> list[int]:
+        """Those other rows whose Hamming distance from a row does not rule out a link."""
+        distances = np.bitwise_count(sketches[others] ^ sketches[row]).sum(axis=1)
+        return others[distances <= self.max_difference(sizes[others] + sizes[row])].tolist()
+
     def band_keys(self, hashes: np.ndarray, sizes: np.ndarray) -> Iterator[BandKeys]:
         """The keys of every set in its own band, then in each higher one that it can reach."""
         above, below = self.threshold.as_integer_ratio()
         largest_partner = sizes * below // above
         rows = np.flatnonzero(sizes)
-        bands, firsts = _band_of(sizes[rows]), bounds_of(sizes)
+        bands, firsts = band_of(sizes[rows]), bounds_of(sizes)
         while len(rows):
             partner = np.minimum(largest_partner[rows], (1 << bands) - 1)
             may_differ = self.max_difference(sizes[rows] + partner)
             own = hashes[ranges(firsts[rows], sizes[rows])]
             keys, counts = self._keys(own, sizes[rows], bands, may_differ)
             yield BandKeys(rows, bands, keys, counts, np.maximum(counts - may_differ, 1))
-            goes_on = bands < _band_of(largest_partner[rows])
+            goes_on = bands < band_of(largest_partner[rows])
             rows, bands = rows[goes_on], bands[goes_on] + 1
 
     def _keys(
@@ -106,7 +113,8 @@ class Sketcher:
         return self.max_difference(2 << bands) * 3 // 2 + 16
 
 
-def _band_of(sizes: np.ndarray) -> np.ndarray:
+def band_of(sizes: np.ndarray) -> np.ndarray:
+    """The band that holds each size."""
     return np.frexp(sizes)[1].astype(np.int64)
 
 

@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 
 from marginflow.llm.components import component_roots
-from marginflow.llm.jaccard import drop_near_duplicates, near_duplicates
+from marginflow.llm.jaccard import drop_near_duplicates, jaccard_join, near_duplicates
 from marginflow.llm.parity_sketch import Sketcher
 from marginflow.llm.queries import jaccard_components
 from tests.llm.corpora import assert_passes_through, edited, frame, odd_documents, prose, table_rows
@@ -67,6 +67,24 @@ def test_components_equal_all_pairs(spark, percent, width, tile_shingles):
     assert_passes_through(result, documents, "n_shingles", "component_id")
 
 
+@pytest.mark.parametrize(("percent", "width", "tile_shingles"), [(80, 5, 20_000), (40, 2, 50_000)])
+def test_link_counts_equal_all_pairs(spark, percent, width, tile_shingles):
+    corpus = hard_corpus()
+    sets = [shingles(text, width) for _, text in corpus]
+    links = Counter()
+    for one, other in combinations(range(len(sets)), 2):
+        common = len(sets[one] & sets[other])
+        if common and 100 * common >= percent * (len(sets[one]) + len(sets[other]) - common):
+            links.update((one, other))
+
+    documents = frame(spark, corpus)
+    result = jaccard_join(documents, percent / 100, width, tile_shingles=tile_shingles)
+    expected = Counter((doc_id, links[row]) for row, (doc_id, _) in enumerate(corpus))
+    assert Counter(map(tuple, result.select("doc_id", "n_links").collect())) == expected
+    assert found(result) == all_pairs(corpus, percent, width)
+    assert_passes_through(result, documents, "n_shingles", "component_id", "n_links")
+
+
 def test_report_on_the_documents_table(spark, tiny):
     documents = table_rows(tiny, "documents", "doc_id", "text")
     assert found(jaccard_components(spark, tiny)) == all_pairs(documents)
@@ -83,6 +101,7 @@ def test_one_row_of_each_group_stays(spark):
 
 def test_empty_table(spark):
     assert near_duplicates(frame(spark, [])).isEmpty()
+    assert jaccard_join(frame(spark, [])).isEmpty()
 
 
 def test_hamming_distance_never_exceeds_the_symmetric_difference():
