@@ -2,12 +2,16 @@
 
 Each stage takes the session, the documents that the stage before kept, and the folder of the input
 tables. All but the last return the columns that they were given.
+
+Every stage reads whole texts, carries extra columns along, and turns an empty table into an empty
+one. Repeated rows are copies, so the second stage keeps one of them.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marginflow.llm.decontamination import drop_contaminated
+from marginflow.llm.frames import unused_name
 from marginflow.llm.jaccard import drop_near_duplicates
 from marginflow.llm.language import keep_known_languages, learn_profiles
 from marginflow.llm.mixing import cyclic_weights, plan_mix, repeat_copies
@@ -18,31 +22,49 @@ from marginflow.sources.scratch import stage, working_tables
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that have no letter, or resemble none of the labelled languages."""
+    """Drop documents that have no letter, or resemble none of the labelled languages.
+
+    A null text has no letter. A document with a null `lang` teaches nothing, but is judged.
+    """
     return keep_known_languages(docs, learn_profiles(docs))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of exact and near copies."""
+    """Keep the first document of each group of exact and near copies.
+
+    That is the one with the smallest id, then text; a null id comes last. Wordless documents stay.
+    """
     return drop_near_duplicates(docs, threshold=0.8, shingle_words=5)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold ten consecutive words of a benchmark item."""
+    """Drop documents that hold ten consecutive words of a benchmark item.
+
+    A shorter item must occur whole. Null and empty texts stay, as all do if the benchmark is empty.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace credentials in the texts, and count the characters anew."""
-    forest = train_secret_forest(starter_findings(spark))
-    redacted = redact_secrets(docs, forest, path_col="source")
-    return redacted.withColumn("n_chars", F.length("text").cast("long"))
+    """Replace credentials in the texts, and count the characters of the changed ones anew.
+
+    Every row stays, and one without a credential, or without text, is left exactly as it was.
+    """
+    forest, original = train_secret_forest(starter_findings(spark)), unused_name(docs, "original")
+    redacted = redact_secrets(docs.withColumn(original, F.col("text")), forest, path_col="source")
+    recounted = F.when(F.col("text") != F.col(original), F.length("text"))
+    return redacted.withColumn("n_chars", recounted.otherwise(F.col("n_chars"))).drop(original)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each document up to three times, numbered by `copy`, to meet the source weights."""
-    mix = repeat_copies(plan_mix(docs, cyclic_weights(docs)))
-    return mix.drop("size", "source_size", "target", "copies")
+    """Take each document up to three times, numbered by `copy`, to meet the source weights.
+
+    Null is a source of its own, and a null text has no words. An earlier `copy` is replaced.
+    """
+    planned = ("size", "source_size", "target", "copies")
+    aside = {name: unused_name(docs, f"own_{name}") for name in planned}
+    mix = repeat_copies(plan_mix(docs.withColumnsRenamed(aside), cyclic_weights(docs)))
+    return mix.drop(*planned).withColumnsRenamed({own: name for name, own in aside.items()})
 
 
 STAGES = [
