@@ -95,9 +95,10 @@ def train_toxicity(
 ) -> ToxicityModel:
     """Fit a model to confirmed toxic texts, and a corpus of which a share of `prior` is toxic.
 
-    Terms are counted over all texts. The vocabulary is the `max_terms` that are most surely
-    commoner in toxic examples, by a log-likelihood ratio of `min_evidence` at least. The weights
-    are then fitted in memory on a repeatable sample of at most `max_examples` of each kind.
+    Terms are counted over all texts. One that only toxic texts have is `1 / prior` times as common
+    among them as in the corpus, and a term must reach the square root of that. The vocabulary is
+    the `max_terms` surest of these, by a log-likelihood ratio of `min_evidence` at least. The
+    weights are then fitted in memory on a repeatable sample of at most `max_examples` of each kind.
 
     Insults keep company. So each of the `rounds` after the first also learns from the unlabelled
     texts that the one before was sure of, and picks up terms that few confirmed texts have.
@@ -120,7 +121,9 @@ def train_toxicity(
             by_family = texts.withColumn("family", _family("text")).groupBy("family")
             examples = stage(by_family.agg(F.min("text").alias("text")).drop("family"), "toxic")
             counts = lookup(_term_counts(examples, "toxic"), in_corpus, ["term"])
-            telling = counts.select("term", _evidence(F.col("toxic"), examples.count(), usual))
+            hits, n_toxic = F.col("toxic"), examples.count()
+            marked = counts.where(hits / n_toxic >= usual / prior**0.5)
+            telling = marked.select("term", _evidence(hits, n_toxic, usual))
             best = telling.where(F.col("evidence") >= min_evidence)
             chosen = best.orderBy(F.desc("evidence"), "term").limit(max_terms).toArrow()
             vocabulary, decay = chosen["term"].to_numpy(), _DECAY / chosen["evidence"].to_numpy()
