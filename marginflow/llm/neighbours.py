@@ -6,9 +6,12 @@ often enough are verified exactly. If that does not settle the answer, the windo
 *virtual rehashing* searches a larger radius in the same arrays.
 
 Vectors are dealt to shards of bounded size, and queries to blocks. A task indexes one shard and
-answers one block from it, and the best of all shards are merged.
+answers one block from it, and the best of all shards are merged. Blocks are answered a few at a
+time, in *waves*, so that shuffle files take a fixed multiple of the vectors' size however many
+queries there are.
 """
 
+from collections.abc import Callable
 from math import ceil, erf, floor, sqrt
 from statistics import NormalDist
 
@@ -18,12 +21,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marginflow.llm.arrays import owners_of, ranges
-from marginflow.sources.scratch import stage
+from marginflow.sources.scratch import scratch_path, stage, working_tables
 
 # Half a window in search radii. It best separates neighbours from what is a third further away.
 _HALF_WINDOW = 1.15
 _RADIUS_GROWTH = 1.25
 _PAGES = 256
+_ANSWER = "query_id long, rank int, vec_id long, score double"
 
 
 def nearest_neighbours(
@@ -36,6 +40,7 @@ def nearest_neighbours(
     miss_rate: float = 0.05,
     shard_rows: int = 8192,
     seed: int = 0,
+    wave_blocks: int = 2,
 ) -> DataFrame:
     """`query_id`, `rank`, `vec_id` and `score` of each query's `k` largest inner products found.
 
@@ -45,36 +50,31 @@ def nearest_neighbours(
 
     Rows take no part if the id or vector is null, or the vector is zero or has a null or
     non-finite component. Of rows with one id, the greatest vector counts. A shorter vector is
-    read as if it ended in zeros.
+    read as if it ended in zeros. Without vectors or queries, the result is empty.
+
+    `wave_blocks` blocks of about `shard_rows` queries are answered at once. It trades disk space
+    for tasks that can run side by side, and does not change the result.
     """
     if k < 1 or not 0 < projections < 256 or not 0 < miss_rate < 1:
         raise ValueError("k must be positive, projections 1 to 255, and miss_rate a probability")
-    indexed = stage(_usable(vectors, id_col, vector_col), "vectors")
-    asking = stage(_usable(queries, id_col, vector_col), "queries")
-    shards, blocks = (max(ceil(side.count() / shard_rows), 1) for side in (indexed, asking))
-
-    def own(count: int) -> Column:
-        return F.pmod(F.xxhash64("id"), F.lit(count))
-
-    def every(count: int) -> Column:
-        return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(count - 1)))
-
-    def cells(side: DataFrame, shard: Column, block: Column):
-        placed = side.select("*", shard.alias("shard"), block.alias("block"))
-        tasks = min(2 * shards * blocks, 1 << 16)
-        return placed.repartition(tasks, "shard", "block").groupBy("shard", "block")
+    if shard_rows < 1 or wave_blocks < 1:
+        raise ValueError("shard_rows and wave_blocks must be positive")
 
     def search_shard(shard: pa.Table, block: pa.Table) -> pa.Table:
         return _search(shard, block, k, projections, miss_rate, seed)
 
-    found = (
-        cells(indexed, own(shards), every(blocks))
-        .cogroup(cells(asking, every(shards), own(blocks)))
-        .applyInArrow(search_shard, "query_id long, vec_id long, score double")
-    )
-    best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    ranked = found.withColumn("rank", F.row_number().over(best_first))
-    return ranked.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    spark = vectors.sparkSession
+    answers = scratch_path(spark, "neighbours")
+    with working_tables(spark):
+        indexed = stage(_usable(vectors, id_col, vector_col), "vectors")
+        asking = stage(_usable(queries, id_col, vector_col), "queries")
+        shards, blocks = (max(ceil(side.count() / shard_rows), 1) for side in (indexed, asking))
+        indexed, asking = _dealt(indexed, "shard", shards), _dealt(asking, "block", blocks)
+        for first in range(0, blocks, wave_blocks):
+            wave = range(first, min(first + wave_blocks, blocks))
+            found = _search_wave(indexed, asking, range(shards), wave, search_shard)
+            _best(found, k).write.parquet(answers, mode="append")
+    return spark.read.schema(_ANSWER).parquet(answers)
 
 
 class CollisionIndex:
@@ -156,6 +156,40 @@ def _usable(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     return usable.groupBy("id").agg(F.max("vector").alias("vector"))
 
 
+def _dealt(rows: DataFrame, name: str, count: int) -> DataFrame:
+    return rows.withColumn(name, F.pmod(F.xxhash64("id"), F.lit(count)))
+
+
+def _search_wave(
+    indexed: DataFrame,
+    asking: DataFrame,
+    shards: range,
+    blocks: range,
+    search_shard: Callable[[pa.Table, pa.Table], pa.Table],
+) -> DataFrame:
+    """What each shard finds for the queries of these blocks."""
+
+    def every(numbers: range) -> Column:
+        return F.explode(F.sequence(F.lit(numbers[0]).cast("long"), F.lit(numbers[-1])))
+
+    def cells(side: DataFrame):
+        tasks = min(2 * len(shards) * len(blocks), 1 << 16)
+        return side.repartition(tasks, "shard", "block").groupBy("shard", "block")
+
+    in_wave = asking.where(F.col("block").between(blocks[0], blocks[-1]))
+    return (
+        cells(indexed.withColumn("block", every(blocks)))
+        .cogroup(cells(in_wave.withColumn("shard", every(shards))))
+        .applyInArrow(search_shard, "query_id long, vec_id long, score double")
+    )
+
+
+def _best(found: DataFrame, k: int) -> DataFrame:
+    best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    ranked = found.withColumn("rank", F.row_number().over(best_first))
+    return ranked.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+
+
 def _search(
     shard: pa.Table, block: pa.Table, k: int, projections: int, miss_rate: float, seed: int
 ) -> pa.Table:

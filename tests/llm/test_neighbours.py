@@ -38,6 +38,16 @@ def test_recall_over_shards_with_unequal_lengths(spark):
     assert recall(result.toPandas(), rows, every=3) >= 0.95
 
 
+def test_the_number_of_waves_does_not_change_the_result(spark):
+    rows = list(enumerate(np.random.default_rng(3).normal(size=(120, 8)).tolist()))
+    vectors = spark.createDataFrame(rows, SCHEMA)
+    in_three, in_one = (
+        sorted(nearest_neighbours(vectors, vectors, 5, shard_rows=40, wave_blocks=size).collect())
+        for size in (1, 3)
+    )
+    assert in_three == in_one and len(in_one) == 120 * 5
+
+
 def test_ties_go_to_smaller_ids_and_unusable_vectors_take_no_part(spark):
     copies = [(vec_id, [1.0, 1.0]) for vec_id in range(10, 60)]
     unusable = [None, [], [0.0, 0.0], [9.0, None], [9.0, float("nan")], [float("inf"), 1.0]]
