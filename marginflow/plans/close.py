@@ -13,16 +13,9 @@ from marginflow.plans import jobs
 from marginflow.plans.books import Books
 from marginflow.plans.costing.standard import assert_no_overlap
 from marginflow.sources.inputs import Inputs
+from marginflow.sources.scratch import passing_tables
 from marginflow.sources.warehouse import Warehouse
 
-# The jobs of a stage run side by side and read only tables that earlier stages have written.
-STAGES = (
-    (jobs.GL_BALANCES, jobs.CUSTOMER_MIX, jobs.HIERARCHY_MIX, jobs.BRAND_MIX),
-    (jobs.MATERIAL_COSTS, jobs.EQUIPMENT_COSTS),
-    (jobs.LINE_FACT,),
-    (jobs.LONG_STATEMENT, jobs.LOSS_MAKERS),
-)
-
 # The column whose sum vouches for each table.
 CONTROL_COLUMNS = {
     "gl_balances": "balance",
@@ -53,13 +46,37 @@ def run_close(
     books = Books(inputs.over(choose_periods(inputs.calendar, start, end, as_of)), target)
     if refuse_cost_overlaps:
         assert_no_overlap(books.cost_coverage_problems())
-    for stage in STAGES:
-        books.gather(*(partial(job.publish, books, target) for job in stage))
+    with passing_tables(inputs.spark):
+        _publish_all(books, target)
+    return control_totals(books)
+
+
+def _publish_all(books: Books, target: Warehouse) -> None:
+    """Run each job as soon as the tables that it reads are written, and the others beside it."""
+
+    def publish(*in_order: jobs.Job) -> None:
+        for job in in_order:
+            job.publish(books, target)
+
+    def ledger_and_its_pools() -> None:
+        publish(jobs.GL_BALANCES)
+        books.gather(partial(publish, jobs.EQUIPMENT_COSTS), books.logistics_factors)
+
     books.gather(
-        partial(jobs.publish_loss_maker_view, inputs, target),
-        partial(jobs.MANAGEMENT_STATEMENT.publish, books, target),
+        ledger_and_its_pools,
+        partial(publish, jobs.BRAND_MIX, jobs.MATERIAL_COSTS),
+        partial(publish, jobs.CUSTOMER_MIX),
+        partial(publish, jobs.HIERARCHY_MIX),
+        books.piece_counts,
+        books.item_amounts,
+        books.hot_cells,
+    )
+    publish(jobs.LINE_FACT)
+    books.gather(partial(publish, jobs.LONG_STATEMENT), partial(publish, jobs.LOSS_MAKERS))
+    books.gather(
+        partial(jobs.publish_loss_maker_view, books.inputs, target),
+        partial(publish, jobs.MANAGEMENT_STATEMENT),
     )
-    return control_totals(books)
 
 
 def control_totals(books: Books) -> DataFrame:

@@ -36,6 +36,9 @@ MATERIAL_MEASURES = (
     "cogs_rate_total_cogs",
 )
 
+# A material is few bytes but hundreds of formulas. Going by bytes, Spark would use a single task.
+_COSTING_TASKS = 8
+
 
 def variance_totals(feeds: DataFrame) -> DataFrame:
     """Purchase price, usage, revaluation and absorption variance per period and cost component."""
@@ -77,7 +80,7 @@ def material_costs(
     """
     rows = _at_standard(volumes, costs, components)
     pools = _component_pools(rows, feeds, components)
-    rows = _with_volume_shares(rows)
+    rows = _with_volume_shares(rows.repartition(_COSTING_TASKS, "fisc_per"))
     rows = lookup_small(rows, pools, ["fisc_per"], bounded_by=volumes)
     brand_shares = _brand_shares(feeds, brand_mix)
     rows = lookup_small(rows, brand_shares, MATERIAL_PERIOD, bounded_by=brand_mix)
