@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from marginflow.concurrency import together
 from marginflow.operators.columns import stack_rows, summarise, sums
+from marginflow.operators.joins import lookup_small
 from marginflow.sources.schemas import (
     COPA_ITEMS,
     LONG,
@@ -62,8 +63,8 @@ def apply_batch(warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
         F.when(F.col("customer").isNull(), "customer is missing")
         .when(F.col("material").isNull(), "material is missing")
     )
-    new = batches.first_arrivals(arrived, batches.known_ids(raw, arrived, batch_id))
-    vetted = stage(new, "first-arrivals").withColumn("reason", reason)
+    new = without_copies(arrived, batches.known_ids(raw, arrived, batch_id))
+    vetted = new.withColumn("reason", reason)
     usable, unusable = vetted.where("reason IS NULL"), vetted.where("reason IS NOT NULL")
     together(
         warehouse.spark,
@@ -79,3 +80,19 @@ def apply_batch(warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
         quarantine.read(batch_id=batch_id).selectExpr("fisc_per", "1 AS quarantined_rows"),
     )
     summary.write(summarise(contributions, ["fisc_per"], **sums(*_FIGURES)), batch_id)
+
+
+def without_copies(records: DataFrame, known: DataFrame) -> DataFrame:
+    """One row for each `record_id` that is not among the known ones, the same at every reading.
+
+    Copies are rare and records are wide, so it is the ids that are shuffled. Of the records, only
+    those with a repeated id move, as long as the list of such ids is small enough to broadcast.
+    """
+    key = ["record_id"]
+    ids = records.selectExpr(*key, "false AS is_known").union(known.selectExpr(*key, "true"))
+    counted = summarise(ids, key, times="count(*)", is_known="bool_or(is_known)")
+    repeated = stage(counted.where("times > 1").drop("times"), "repeated-ids")
+    singles = lookup_small(records, repeated, key, "left_anti", nulls_match=True)
+    unknown = repeated.where("NOT is_known")
+    copies = lookup_small(records, unknown, key, "left_semi", nulls_match=True)
+    return singles.unionByName(stage(copies.dropDuplicates(key), "first-copies"))

@@ -8,11 +8,12 @@ from pyspark.errors import StreamingQueryException
 from marginflow import settings
 from marginflow.sources.inputs import Inputs
 from marginflow.sources.replay import arrival_windows
+from marginflow.sources.scratch import stage
 from marginflow.sources.warehouse import Table
 from marginflow.specs import spec_sql
 from marginflow.streaming import alerts, batches, conditions, flash_report, layers, ledger
 from tests.compare import assert_matches_sql
-from tests.rows import final_plan, table, values
+from tests.rows import final_plan, frame, table, values
 
 
 def deliver(tmp_path, *batch) -> list[str]:
@@ -59,6 +60,18 @@ def test_layers(spark, untidy, warehouse, run_with_a_stop):
     assert reasons == [("customer is missing",), ("material is missing",)]
 
 
+@pytest.mark.parametrize("can_broadcast", [True, False])
+def test_copies_go_and_other_records_are_not_shuffled(spark, configure, can_broadcast):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    if not can_broadcast:
+        configure({settings.MAX_BROADCAST_BYTES: "0"})
+    ids = [(1,), (2,), (2,), (3,), (4,), (4,), (None,), (None,)]
+    records = stage(table(spark, "copa_items", "record_id", *ids), "records")
+    new = layers.without_copies(records, frame(spark, "record_id long", (3,), (4,), (5,)))
+    assert sorted((row.record_id for row in new.collect()), key=str) == [1, 2, None]
+    assert ("Exchange hashpartitioning" not in final_plan(new)) == can_broadcast
+
+
 def test_ledger_balances(spark, untidy, warehouse, run_with_a_stop):
     inputs = Inputs(spark, untidy)
     deliveries = zip(scattered(inputs.headers), scattered(inputs.postings))
