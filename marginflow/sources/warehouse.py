@@ -13,7 +13,7 @@ from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from marginflow.functions.periods import PeriodRange
 from marginflow.functions.text import sql_literal
@@ -139,7 +139,7 @@ class Warehouse:
         layout = f"PARTITIONED BY ({', '.join(spec.partition_by)})" if spec.partition_by else ""
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {name} ({StructType(fields).toDDL()}) USING parquet "
-            f"OPTIONS (partitionOverwriteMode 'dynamic') {layout} "
+            f"OPTIONS ({_storage_options(spec.schema)}) {layout} "
             f"COMMENT {sql_literal(spec.comment)} LOCATION {sql_literal(location)}"
         )
         if left_behind and spec.partition_by:
@@ -321,6 +321,16 @@ def _with_versions(spec: TableSpec) -> TableSpec:
     return replace(spec, name=f"{spec.name}_versions", schema=schema, partition_by=("version",))
 
 
+def _storage_options(schema: StructType) -> str:
+    """Spread amounts hardly repeat: a dictionary would slow their writing and save no space."""
+    repeating = [f.name for f in schema if not isinstance(f.dataType, DoubleType)]
+    options = {"partitionOverwriteMode": "dynamic"}
+    if len(repeating) < len(schema):
+        options["parquet.enable.dictionary"] = "false"
+        options |= {f"parquet.enable.dictionary#{name}": "true" for name in repeating}
+    return ", ".join(f"{sql_literal(key)} {sql_literal(value)}" for key, value in options.items())
+
+
 def _partition_clause(values: Mapping[str, str | int]) -> str:
     parts = ", ".join(f"{column} = {sql_literal(value)}" for column, value in values.items())
     return f"PARTITION ({parts})" if parts else ""

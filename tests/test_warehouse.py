@@ -2,7 +2,9 @@
 
 from dataclasses import replace
 from unittest.mock import Mock
+from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -12,7 +14,7 @@ from marginflow.concurrency import together
 from marginflow.functions.periods import ALL_PERIODS, PeriodRange
 from marginflow.operators.quality import DataQualityError
 from marginflow.sources import files
-from marginflow.sources.schemas import INT, TEXT, struct
+from marginflow.sources.schemas import DOUBLE, INT, TEXT, struct
 from marginflow.sources.scratch import passing_tables, scratch_path, stage
 from marginflow.sources.warehouse import TableSpec, Warehouse
 from tests.rows import frame, values
@@ -47,6 +49,13 @@ def test_table_is_created_with_types_and_comments(spark, warehouse):
     assert comments["cases"] == "The item's cases"
 
 
+def test_codes_are_stored_by_dictionary_and_amounts_plainly(spark, warehouse):
+    table = warehouse.table(TableSpec("costs", "Costs", struct(item=TEXT, amount=DOUBLE)))
+    table.append(spark.range(99, numPartitions=1).selectExpr("'a' AS item", "1.5D AS amount"))
+    group = pq.read_metadata(urlparse(table.read().inputFiles()[0]).path).row_group(0)
+    assert [group.column(number).has_dictionary_page for number in (0, 1)] == [True, False]
+
+
 def test_replacing_clears_emptied_periods_and_spares_the_others(spark, stored):
     for _ in range(2):
         stored.replace_periods(sales(spark, ("2024003", "b", 9)), PeriodRange("2024002"))
