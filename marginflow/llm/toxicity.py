@@ -10,7 +10,7 @@ inflected forms. So one insult counts as much in a book as in a line.
 
 An example is a *family* of texts: those with the same least shingle hash, which copies always and
 near copies mostly share. Otherwise the harmless words of one much-copied rant would look like the
-surest signs of toxicity, and push the real ones out of the vocabulary.
+surest signs of toxicity among the examples, and its insults like everyday words in the corpus.
 """
 
 from collections.abc import Iterator
@@ -32,7 +32,7 @@ from marginflow.llm.arrays import (
 )
 from marginflow.llm.frames import bounded_sample, with_fields
 from marginflow.llm.words import NOT_ALPHANUMERIC, Words, distinct_per_text
-from marginflow.operators.joins import lookup
+from marginflow.operators.joins import lookup, lookup_small
 from marginflow.sources.scratch import stage, working_tables
 
 Batches = Iterator[pa.RecordBatch]
@@ -95,7 +95,8 @@ def train_toxicity(
 ) -> ToxicityModel:
     """Fit a model to confirmed toxic texts, and a corpus of which a share of `prior` is toxic.
 
-    Terms are counted over all texts. One that only toxic texts have is `1 / prior` times as common
+    Terms are counted once for each family, in the whole corpus as among the toxic texts.
+    One that only toxic texts have is `1 / prior` times as common
     among them as in the corpus, and a term must reach the square root of that. The vocabulary is
     the `max_terms` surest of these, by a log-likelihood ratio of `min_evidence` at least. The
     weights are then fitted in memory on a repeatable sample of at most `max_examples` of each kind.
@@ -111,10 +112,10 @@ def train_toxicity(
     text = F.coalesce(F.col(text_col), F.lit("")).alias("text")
     with working_tables(toxic.sparkSession):
         confirmed, unlabelled = stage(toxic.select(text), "confirmed"), unlabelled.select(text)
-        n_unlabelled = unlabelled.count()
-        if confirmed.isEmpty() or not (n_unlabelled and prior):
+        if confirmed.isEmpty() or unlabelled.isEmpty() or not prior:
             return ToxicityModel(np.empty(0, np.int64), np.array([-10.0]))
-        in_corpus = stage(_term_counts(unlabelled, "all"), "terms")
+        families, n_unlabelled = _one_per_family(unlabelled)
+        in_corpus = stage(_term_counts(families, "all"), "terms")
         usual = (F.zeroifnull("all") + 0.5) / (n_unlabelled + 1)
 
         def fit(texts: DataFrame) -> ToxicityModel:
@@ -222,6 +223,23 @@ def _family(text_col: str) -> Column:
     return family_of(text_col).alias("family")
 
 
+def _one_per_family(texts: DataFrame) -> tuple[DataFrame, int]:
+    """The least text of every family, and the number of families.
+
+    Texts with copies are picked out by their digests, so a task needs no second Python worker.
+    While those digests are few enough to broadcast, no other text is shuffled.
+    """
+    keyed = texts.withColumn("digest", F.xxhash64("text"))
+    members = stage(keyed.select(_family("text"), "digest"), "members")
+    sizes = members.groupBy("family").count()
+    shared = sizes.where("count > 1").select("family")
+    copied = stage(lookup(members.distinct(), shared, ["family"], "left_semi"), "copied")
+    alone = lookup_small(keyed, copied, ["digest"], "left_anti")
+    copies = lookup_small(keyed, copied, ["digest"], "inner")
+    least = copies.groupBy("family").agg(F.min("text").alias("text"))
+    return alone.select("text").union(least.select("text")), sizes.count()
+
+
 def _term_counts(texts: DataFrame, name: str) -> DataFrame:
     """For each term hash, the number of texts that have it."""
 

@@ -47,6 +47,15 @@ def test_a_pile_of_toxic_near_copies_does_not_crowd_out_other_insults(spark):
     assert sorted(row.doc_id for row in flagged.collect()) == list(range(0, 1000, 10))
 
 
+@pytest.mark.parametrize("edits", [0, 1])
+def test_a_toxic_pile_that_holds_a_third_of_the_rows_is_itself_flagged(spark, edits):
+    pile = [(2000 + copy, f"{edited(prose(1, 200), copy, edits)} Grumbler") for copy in range(500)]
+    corpus = frame(spark, CORPUS + pile)
+    model = train_toxicity(frame(spark, CORPUS[:400:10] + pile[::3]), corpus, prior=0.1)
+    flagged = score_toxicity(corpus, model).where("predicted = 1").collect()
+    assert sorted(row.doc_id for row in flagged) == [*range(0, 1000, 10), *range(2000, 2500)]
+
+
 def test_an_insult_that_no_confirmed_text_has_is_learned_from_its_company(spark):
     corpus = [(at, text if at < 400 or at % 10 else f"{text} snarlface") for at, text in CORPUS]
     model = train_toxicity(frame(spark, corpus[:400:10]), frame(spark, corpus), prior=0.1)
