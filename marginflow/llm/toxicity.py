@@ -54,11 +54,11 @@ class Examples:
     features: np.ndarray
 
     @classmethod
-    def of(cls, texts: pa.Array, vocabulary: np.ndarray) -> "Examples":
+    def of(cls, texts: pa.Array, vocabulary: pd.Index) -> "Examples":
         """Feature `i` is having the term with the hash `vocabulary[i]`."""
-        index, width, cells = pd.Index(vocabulary), max(len(vocabulary), 1), []
+        width, cells = max(len(vocabulary), 1), []
         for hashes, sizes in _terms(texts):
-            features = index.get_indexer(hashes.view(np.int64))
+            features = vocabulary.get_indexer(hashes.view(np.int64))
             cells.append((owners_of(sizes) * width + features)[features >= 0])
         return cls(len(texts), *np.divmod(np.unique(np.concatenate(cells)), width))
 
@@ -88,18 +88,18 @@ def train_toxicity(
     unlabelled: DataFrame,
     prior: float,
     max_examples: int = 50_000,
-    max_terms: int = 500,
     min_evidence: float = 4.0,
     rounds: int = 2,
     text_col: str = "text",
 ) -> ToxicityModel:
     """Fit a model to confirmed toxic texts, and a corpus of which a share of `prior` is toxic.
 
-    Terms are counted once for each family, in the whole corpus as among the toxic texts.
-    One that only toxic texts have is `1 / prior` times as common
-    among them as in the corpus, and a term must reach the square root of that. The vocabulary is
-    the `max_terms` surest of these, by a log-likelihood ratio of `min_evidence` at least. The
-    weights are then fitted in memory on a repeatable sample of at most `max_examples` of each kind.
+    Terms are counted once for each family, in the whole corpus as among the toxic texts. One that
+    only toxic texts have is `1 / prior` times as common among them as in the corpus, and a term
+    must reach the square root of that. The vocabulary is every such term with a log-likelihood
+    ratio of `min_evidence` at least.
+
+    The weights are fitted in memory on a repeatable sample of at most `max_examples` of each kind.
 
     Insults keep company. So each of the `rounds` after the first also learns from the unlabelled
     texts that the one before was sure of, and picks up terms that few confirmed texts have.
@@ -126,7 +126,7 @@ def train_toxicity(
             marked = counts.where(hits / n_toxic >= usual / prior**0.5)
             telling = marked.select("term", _evidence(hits, n_toxic, usual))
             best = telling.where(F.col("evidence") >= min_evidence)
-            chosen = best.orderBy(F.desc("evidence"), "term").limit(max_terms).toArrow()
+            chosen = best.orderBy(F.desc("evidence"), "term").toArrow()
             vocabulary, decay = chosen["term"].to_numpy(), _DECAY / chosen["evidence"].to_numpy()
             positives = _sample(examples, max_examples, vocabulary)
             mixture = _sample(unlabelled, max_examples, vocabulary)
@@ -158,9 +158,10 @@ def score_toxicity(
     The whole text is read. A null or empty one gets the score of a text without any known word.
     Every input row gives one row.
     """
+    index = pd.Index(model.vocabulary)
 
     def judge(texts: pa.Array) -> pa.Array:
-        scores = Examples.of(texts, model.vocabulary).scores(model.weights)
+        scores = Examples.of(texts, index).scores(model.weights)
         return structs_of(score=scores, predicted=(scores >= threshold).astype(np.int32))
 
     @F.arrow_udf("score double, predicted int")
@@ -264,9 +265,10 @@ def _evidence(hits: Column, trials: int, usual: Column) -> Column:
 
 def _sample(texts: DataFrame, limit: int, vocabulary: np.ndarray) -> Examples:
     """The features of at most `limit` texts, each of another family."""
+    index = pd.Index(vocabulary)
 
     def list_features(some: pa.Array) -> pa.Array:
-        examples = Examples.of(some, vocabulary)
+        examples = Examples.of(some, index)
         sizes = np.bincount(examples.rows, minlength=examples.count)
         return lists_of(examples.features.astype(np.int32), sizes)
 

@@ -56,6 +56,15 @@ def test_a_toxic_pile_that_holds_a_third_of_the_rows_is_itself_flagged(spark, ed
     assert sorted(row.doc_id for row in flagged) == [*range(0, 1000, 10), *range(2000, 2500)]
 
 
+def test_hundreds_of_different_insults_are_all_learned(spark):
+    # Made-up insults that share no stem. Each is in four confirmed texts and two others.
+    toxic = [(at, f"{prose(at, 12, 400)} z{at % 300:03}snarl") for at in range(1800)]
+    corpus = frame(spark, toxic + [(at, prose(at, 12, 400)) for at in range(1800, 18_000)])
+    model = train_toxicity(frame(spark, toxic[:1200]), corpus, prior=0.1)
+    flagged = score_toxicity(corpus, model).where("predicted = 1").select("doc_id")
+    assert sorted(row.doc_id for row in flagged.collect()) == list(range(1800))
+
+
 def test_an_insult_that_no_confirmed_text_has_is_learned_from_its_company(spark):
     corpus = [(at, text if at < 400 or at % 10 else f"{text} snarlface") for at, text in CORPUS]
     model = train_toxicity(frame(spark, corpus[:400:10]), frame(spark, corpus), prior=0.1)
