@@ -50,6 +50,8 @@ DICTIONARY = tuple(
 
 _ANNOUNCEMENT = rf"""(?:(?:{SECRET_WORDS})["']? ?[=:] ?["']?|bearer |://[^\s/]+:)$"""
 _CONTEXT_CHARS = 48
+# A candidate has six characters at least, so this many neighbouring ones always fill the context.
+_NEIGHBOURS = _CONTEXT_CHARS // 6 + 1
 _SUM_BLOCK = 256
 
 
@@ -137,9 +139,19 @@ def _scan(
     names = [unused_name(documents, stem) for stem in ("values", "gaps", "features", "scores")]
     values, gaps, _, scores = map(F.col, names)
 
+    def stretch(first: Column, last: Column) -> Column:
+        """The text from gap `first` through gap `last`. A substring would reread all before it."""
+
+        def with_gap(at: Column) -> Column:
+            return F.concat(F.when(at > first, values[at - 1]).otherwise(""), gaps[at])
+
+        return F.array_join(F.transform(F.sequence(first, last), with_gap), "")
+
     def describe(value: Column, at: Column) -> Column:
-        before = F.right(gaps[at], F.lit(_CONTEXT_CHARS))
-        after = F.left(gaps[at + 1], F.lit(_CONTEXT_CHARS))
+        first = F.greatest(at - _NEIGHBOURS, F.lit(0))
+        last = F.least(at + 1 + _NEIGHBOURS, F.size(values))
+        before = F.right(stretch(first, at), F.lit(_CONTEXT_CHARS))
+        after = F.left(stretch(at + 1, last), F.lit(_CONTEXT_CHARS))
         return _features(before, value, after, path, forest.dictionary)
 
     steps = (
