@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marginflow import settings
 from marginflow.llm.arrays import (
     bounds_of,
     by_slices,
@@ -30,9 +31,10 @@ from marginflow.llm.arrays import (
     small_batches,
     structs_of,
 )
-from marginflow.llm.frames import bounded_sample, with_fields
+from marginflow.llm.frames import with_fields
 from marginflow.llm.words import NOT_ALPHANUMERIC, Words, distinct_per_text
 from marginflow.operators.joins import lookup, lookup_small
+from marginflow.sources.files import reads_at_most
 from marginflow.sources.scratch import stage, working_tables
 
 Batches = Iterator[pa.RecordBatch]
@@ -47,11 +49,15 @@ _DECAY = 0.1
 
 @dataclass(frozen=True)
 class Examples:
-    """Which of `count` texts has which feature, as parallel arrays."""
+    """Which of `count` texts has which feature, as parallel arrays.
+
+    With `repeats`, each text stands for that many examples with the same features.
+    """
 
     count: int
     rows: np.ndarray
     features: np.ndarray
+    repeats: np.ndarray | None = None
 
     @classmethod
     def of(cls, texts: pa.Array, vocabulary: pd.Index) -> "Examples":
@@ -62,6 +68,18 @@ class Examples:
             cells.append((owners_of(sizes) * width + features)[features >= 0])
         return cls(len(texts), *np.divmod(np.unique(np.concatenate(cells)), width))
 
+    @classmethod
+    def listed(cls, groups: pa.Table) -> "Examples":
+        """From rows that have a list of `features` and its number of `repeats`."""
+        lists = groups["features"].combine_chunks()
+        rows = owners_of(lists.value_lengths().to_numpy())
+        return cls(len(lists), rows, lists.flatten().to_numpy(), groups["repeats"].to_numpy())
+
+    @property
+    def total(self) -> int:
+        """The number of examples that the texts stand for."""
+        return self.count if self.repeats is None else int(self.repeats.sum())
+
     def scores(self, weights: np.ndarray) -> np.ndarray:
         """The logistic output for each text. The last weight is the bias."""
         margins = np.bincount(self.rows, weights[self.features], self.count) + weights[-1]
@@ -70,9 +88,34 @@ class Examples:
     def mean_score(self, weights: np.ndarray) -> tuple[float, np.ndarray]:
         """The sigmoid loss of calling all these texts clean, and its gradient."""
         scores = self.scores(weights)
-        slopes = scores * (1 - scores) / self.count
+        shares = (1 if self.repeats is None else self.repeats) / self.total
+        slopes = scores * (1 - scores) * shares
         per_feature = np.bincount(self.features, slopes[self.rows], len(weights) - 1)
-        return scores.mean(), np.append(per_feature, slopes.sum())
+        return (scores * shares).sum(), np.append(per_feature, slopes.sum())
+
+
+@dataclass(frozen=True)
+class StoredExamples:
+    """A `total` of examples that stay in a table of `features` and `repeats`."""
+
+    total: int
+    groups: DataFrame
+
+    def mean_score(self, weights: np.ndarray) -> tuple[float, np.ndarray]:
+        """`Examples.mean_score` over the whole table, of which each task returns only its sums."""
+        total = self.total
+
+        def add_up(batches: Batches) -> Batches:
+            sums = np.zeros(len(weights) + 1)
+            for batch in batches:
+                some = Examples.listed(pa.Table.from_batches([batch]))
+                sums += np.append(*some.mean_score(weights)) * (some.total / total)
+            yield pa.record_batch({"sums": [sums.tobytes()]})
+
+        tasks = self.groups.sparkSession.sparkContext.defaultParallelism
+        parts = self.groups.coalesce(tasks).mapInArrow(add_up, "sums binary").collect()
+        sums = sum(np.frombuffer(part.sums) for part in parts)
+        return sums[0], sums[1:]
 
 
 @dataclass(frozen=True)
@@ -99,7 +142,8 @@ def train_toxicity(
     must reach the square root of that. The vocabulary is every such term with a log-likelihood
     ratio of `min_evidence` at least.
 
-    The weights are fitted in memory on a repeatable sample of at most `max_examples` of each kind.
+    The weights are fitted on all families of both kinds, grouped by the terms they have. Up to
+    `max_examples` groups of a kind are summed in memory, and more by a Spark job for each step.
 
     Insults keep company. So each of the `rounds` after the first also learns from the unlabelled
     texts that the one before was sure of, and picks up terms that few confirmed texts have.
@@ -128,8 +172,8 @@ def train_toxicity(
             best = telling.where(F.col("evidence") >= min_evidence)
             chosen = best.orderBy(F.desc("evidence"), "term").toArrow()
             vocabulary, decay = chosen["term"].to_numpy(), _DECAY / chosen["evidence"].to_numpy()
-            positives = _sample(examples, max_examples, vocabulary)
-            mixture = _sample(unlabelled, max_examples, vocabulary)
+            positives = _examples(examples, vocabulary, max_examples)
+            mixture = _examples(unlabelled, vocabulary, max_examples)
             return ToxicityModel(vocabulary, fit_non_negative(positives, mixture, prior, decay))
 
         model = fit(confirmed)
@@ -172,8 +216,8 @@ def score_toxicity(
 
 
 def fit_non_negative(
-    positives: Examples,
-    unlabelled: Examples,
+    positives: Examples | StoredExamples,
+    unlabelled: Examples | StoredExamples,
     prior: float,
     decay: np.ndarray,
     steps: int = 300,
@@ -185,7 +229,7 @@ def fit_non_negative(
     ridge penalty of each feature, in units of one misjudged positive example.
     """
     weights = np.append(np.zeros(len(decay)), -2.0)
-    ridge = np.append(decay * prior / positives.count, 0)
+    ridge = np.append(decay * prior / positives.total, 0)
     momentum, energy = np.zeros_like(weights), np.zeros_like(weights)
     for step in range(1, steps + 1):
         on_toxic, toxic_slope = positives.mean_score(weights)
@@ -263,8 +307,8 @@ def _evidence(hits: Column, trials: int, usual: Column) -> Column:
     return F.when(share > usual, hits * F.log(share / usual) + of_misses).alias("evidence")
 
 
-def _sample(texts: DataFrame, limit: int, vocabulary: np.ndarray) -> Examples:
-    """The features of at most `limit` texts, each of another family."""
+def _examples(texts: DataFrame, vocabulary: np.ndarray, max_held: int) -> Examples | StoredExamples:
+    """Every family, grouped by its features; in memory if the groups are few and small enough."""
     index = pd.Index(vocabulary)
 
     def list_features(some: pa.Array) -> pa.Array:
@@ -278,7 +322,9 @@ def _sample(texts: DataFrame, limit: int, vocabulary: np.ndarray) -> Examples:
 
     described = texts.select(_family("text"), features_of("text").alias("features"))
     families = described.groupBy("family").agg(F.max("features").alias("features"))
-    drawn = bounded_sample(stage(families, "features"), limit)
-    lists = drawn.toArrow()["features"].combine_chunks()
-    sizes = lists.value_lengths().to_numpy()
-    return Examples(len(lists), owners_of(sizes), lists.flatten().to_numpy())
+    groups = stage(families.groupBy("features").agg(F.count("*").alias("repeats")), "features")
+    n_groups, total = groups.agg(F.count("*"), F.sum("repeats")).first()
+    is_small = reads_at_most(groups, settings.max_broadcast_bytes(texts.sparkSession))
+    if is_small and n_groups <= max_held:
+        return Examples.listed(groups.orderBy("features").toArrow())
+    return StoredExamples(total, groups)

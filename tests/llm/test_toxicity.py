@@ -1,11 +1,15 @@
 """A classifier that never sees a clean label still tells toxic text from clean."""
 
 import numpy as np
+import pandas as pd
+import pyarrow as pa
 import pytest
 
 from marginflow.llm.queries import toxicity_scores
 from marginflow.llm.toxicity import (
     Examples,
+    StoredExamples,
+    _examples,
     fit_non_negative,
     score_toxicity,
     toxic_share,
@@ -65,6 +69,25 @@ def test_hundreds_of_different_insults_are_all_learned(spark):
     assert sorted(row.doc_id for row in flagged.collect()) == list(range(1800))
 
 
+def test_every_family_enters_the_risk_however_few_are_held_in_memory(spark):
+    confirmed, corpus = frame(spark, CORPUS[:400:10]), frame(spark, CORPUS)
+    tight, roomy = (
+        train_toxicity(confirmed, corpus, 0.1, max_examples=held, rounds=1) for held in (30, 5000)
+    )
+    assert tight.weights == pytest.approx(roomy.weights)
+
+
+def test_stored_examples_give_the_risk_and_gradient_of_all_texts(spark, model):
+    corpus = frame(spark, CORPUS)
+    stored, held = (_examples(corpus, model.vocabulary, limit) for limit in (1, 1000))
+    assert (type(stored), type(held)) == (StoredExamples, Examples)
+    each = Examples.of(pa.array([text for _, text in CORPUS]), pd.Index(model.vocabulary))
+    expected = np.append(*each.mean_score(model.weights))
+    for grouped in (stored, held):
+        assert grouped.total == len(CORPUS)
+        assert np.append(*grouped.mean_score(model.weights)) == pytest.approx(expected)
+
+
 def test_an_insult_that_no_confirmed_text_has_is_learned_from_its_company(spark):
     corpus = [(at, text if at < 400 or at % 10 else f"{text} snarlface") for at, text in CORPUS]
     model = train_toxicity(frame(spark, corpus[:400:10]), frame(spark, corpus), prior=0.1)
