@@ -2,6 +2,8 @@
 
 import re
 from collections import Counter
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -163,3 +165,23 @@ def test_the_loss_maker_view_splits_a_hot_customer(spark, tiny, warehouse, half_
     view = jobs.publish_loss_maker_view(Inputs(spark, tiny), warehouse)
     plan = final_plan(view.select("line_id", "customer_name"))
     assert re.search(r"Join\(skew=true\) \[customer", plan)
+
+
+def test_the_fact_behind_the_long_statement_has_one_period_in_each_file_of_lines(spark, tiny):
+    lines = Books.open(spark, tiny).written("line_fact", *FACT_KEY).where("source = 'line'")
+    files = lines.select(F.input_file_name().alias("file"), "fisc_per").distinct()
+    assert files.count() == files.select("file").distinct().count() > 8
+
+
+def test_a_task_writes_many_periods_without_sorting_its_rows(spark, warehouse, configure):
+    # Unsorted, all files of a task fill up together. A sort would finish them period by period.
+    configure({"spark.sql.files.maxRecordsPerFile": "2"})
+    rows = spark.range(0, 6 * 30, 1, 1).selectExpr("string(2024001 + id % 30) AS fisc_per")
+    stored = warehouse.table(tables.PNL_LONG)
+    stored.overwrite(rows, written_by="line_fact")
+    paths = [Path(urlparse(name).path) for name in stored.read(written_by="line_fact").inputFiles()]
+    first, last = (
+        [path.stat().st_mtime_ns for path in paths if number in path.name]
+        for number in (".c000.", ".c002.")
+    )
+    assert len(first) == len(last) == 30 and max(first) <= min(last)
