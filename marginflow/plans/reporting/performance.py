@@ -17,8 +17,22 @@ WATCHED = {
 }
 FLAGS = dict(zip(("negative_revenue", "negative_gp", "negative_fdm", "negative_op"), WATCHED))
 
-# Outlets join the short list of loss-makers, so that the long table is shuffled at most once.
+# Each loss-maker sets one bit in a sieve of at most 2^19 words, which is therefore always small
+# enough to broadcast. It drops nearly all other long rows at the scan, and the join drops the rest.
+# Outlets join the short list of loss-makers, so that the long rows are shuffled at most once.
 LOSS_MAKER_DETAIL = """
+WITH sieve AS (
+  SELECT shiftrightunsigned(xxhash64(customer, fisc_per), 45) AS word,
+         bit_or(shiftleft(1L, int(xxhash64(customer, fisc_per) & 63))) AS bits
+  FROM {flags}
+  GROUP BY ALL
+), candidates AS (
+  SELECT /*+ BROADCAST(sieve) */ pnl.*
+  FROM {long_table} AS pnl
+  LEFT SEMI JOIN sieve
+    ON word = shiftrightunsigned(xxhash64(customer, fisc_per), 45)
+    AND getbit(bits, int(xxhash64(customer, fisc_per) & 63)) = 1
+)
 SELECT pnl.* EXCEPT (written_by),
        flags.negative_revenue, flags.negative_gp, flags.negative_fdm, flags.negative_op,
        outlet.* EXCEPT (customer, trade_grp, plant),
@@ -27,7 +41,7 @@ SELECT pnl.* EXCEPT (written_by),
        period.* EXCEPT (fisc_per)
 FROM {flags} AS flags
 LEFT JOIN {outlets} AS outlet ON outlet.customer = flags.customer
-JOIN {long_table} AS pnl ON pnl.customer = flags.customer AND pnl.fisc_per = flags.fisc_per
+JOIN candidates AS pnl ON pnl.customer = flags.customer AND pnl.fisc_per = flags.fisc_per
 LEFT JOIN {materials} AS product ON product.material = pnl.material
 JOIN {calendar} AS period ON period.fisc_per = pnl.fisc_per
 """

@@ -185,3 +185,13 @@ def test_a_task_writes_many_periods_without_sorting_its_rows(spark, warehouse, c
         for number in (".c000.", ".c002.")
     )
     assert len(first) == len(last) == 30 and max(first) <= min(last)
+
+
+def test_the_loss_maker_view_drops_other_customers_before_the_shuffle(spark, tiny, warehouse):
+    rows = spark.range(ROWS).selectExpr("string(id) AS customer", "'2024001' AS fisc_per")
+    warehouse.table(tables.PNL_LONG).overwrite(rows, written_by="line_fact")
+    flags = rows.where("customer LIKE '%00'")
+    warehouse.versioned_table(tables.NEGATIVE_CUSTOMER_PERFORMANCE).write(flags)
+    view = jobs.publish_loss_maker_view(Inputs(spark, tiny), warehouse).select("customer")
+    assert re.search(r"BroadcastHashJoin .*xxhash64.*LeftSemi", final_plan(view))
+    assert values(view) == values(flags, "customer")
