@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marginflow import settings
+from marginflow.operators.placement import TASK, within_tasks
 from marginflow.sources.files import reads_at_most
 
 
@@ -33,8 +34,11 @@ def lookup(
     Adaptive execution splits a hot key's partition only if both sides of the join come straight
     from a shuffle, which a side that was just grouped by the same keys does not. Null-safe
     comparison gives the join a shuffle of its own, so it is used even where nulls must not match;
-    the side's null keys are then dropped beforehand.
+    the side's null keys are then dropped beforehand. Rows and a side that have been placed in the
+    same tasks are joined where they lie.
     """
+    if TASK in side.columns and not nulls_match:
+        return rows.join(side, within_tasks(side, keys), how)
     if not nulls_match:
         side = side.where(" AND ".join(f"`{key}` IS NOT NULL" for key in keys))
     renamed = {key: f"_side_{key}" for key in keys}

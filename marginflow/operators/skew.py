@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from marginflow import settings
 from marginflow.operators.columns import derive, summarise
 from marginflow.operators.joins import lookup_small
+from marginflow.operators.placement import within_tasks
 from marginflow.sources.files import reads_at_most
 from marginflow.sources.scratch import stage
 
@@ -101,7 +102,7 @@ def with_group_totals(
     """
     keys = list(hot.keys)
     if not hot:
-        return _window_and_join(rows, keys, totals, sides)
+        return _window_and_join(rows, within_tasks(rows, keys), totals, sides)
     whole = {f"_whole_{name}": aggregate for name, aggregate in totals.items()}
     hot_totals = summarise(hot.inside(rows if bare_rows is None else bare_rows), keys, **whole)
     sliced = _window_and_join(

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from marginflow.concurrency import once, together
 from marginflow.functions.periods import ALL_PERIODS, PeriodRange
 from marginflow.operators.columns import derive, pick, summarise, sums
+from marginflow.operators.placement import Placement
 from marginflow.operators.pruning import DocumentScope
 from marginflow.operators.skew import HotGroups
 from marginflow.plans.costing import standard, variances
@@ -264,12 +265,15 @@ class Books:
         """Cells with too many lines for one task."""
         return volumes.hot_cells(self.cell_totals())
 
-    def with_volumes(
-        self, lines: DataFrame, *per_cell: DataFrame, by_period: bool = False
-    ) -> DataFrame:
+    @once
+    def cell_placement(self) -> Placement:
+        """The tasks in which the records of each cell become lines."""
+        return volumes.cell_placement(self.cell_totals())
+
+    def with_volumes(self, lines: DataFrame, *per_cell: DataFrame) -> DataFrame:
         """Lines with their volumes, their share of their cell, and that cell's amounts."""
         costs, hot = self.gather(self.costs, self.hot_cells)
-        return volumes.with_volumes(lines, costs, hot, per_cell, self.lines(), by_period)
+        return volumes.with_volumes(lines, costs, hot, per_cell, self.lines())
 
     def billed_cells(self) -> DataFrame:
         """Cells that have lines."""

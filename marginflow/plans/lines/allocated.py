@@ -39,15 +39,15 @@ ALLOCATED_MEASURES = (
 
 def allocated_fact(books: Books, by_period: bool = False) -> DataFrame:
     """Lines that bear all discounts and support cost, and rows for what cannot be spread."""
-    lines, cells, material_costs, *_ = books.gather(
-        lambda: fact.invoiced_lines(books),
+    cells, material_costs, *_ = books.gather(
         lambda: stage(_cell_amounts(books), "cell-amounts"),
         lambda: books.material_rates(*cogs.STANDARD_NEEDS),
         books.logistics_factors,
         books.hot_cells,
+        books.cell_placement,
     )
     rows = derive(
-        books.with_volumes(lines, cells, books.key_account_cells(), by_period=by_period),
+        fact.invoiced_lines(books, cells, books.key_account_cells(), by_period=by_period),
         source="'line'",
         **doubles(*volumes.VOLUMES),
         **volumes.line_shares(*SPREAD_AMOUNTS, *fact.COMMERCIAL_MEASURES),

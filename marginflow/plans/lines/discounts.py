@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from marginflow import rules
 from marginflow.operators.columns import derive, doubles, pick, stack_rows, summarise, sums
 from marginflow.operators.joins import lookup, lookup_small
+from marginflow.operators.placement import TASK, Placement, within_tasks
 from marginflow.plans.pricing import uploads
 from marginflow.plans.pricing.conditions import (
     INVOICE_AMOUNTS,
@@ -16,9 +17,9 @@ from marginflow.plans.pricing.conditions import (
 )
 from marginflow.plans.volume.mix import CELL
 
+REBATE_MATCH = ("ref_docnum", "material")
 INVOICE_MATCH = (
-    "ref_docnum", "sales_docnum", "match_item", "material", "customer", "plant", "profit_center",
-    "fisc_per",
+    *REBATE_MATCH, "sales_docnum", "match_item", "customer", "plant", "profit_center", "fisc_per",
 )
 CELL_DISCOUNTS = (
     "ipp_discount", *rules.DISCOUNT_TYPES, "typed_total", "uploaded_memo", *MEMOS,
@@ -37,7 +38,7 @@ def _with_match_item(rows: DataFrame) -> DataFrame:
 
 def _invoice_side(invoice_totals: DataFrame) -> DataFrame:
     side = _with_match_item(invoice_totals).withColumnRenamed("bill_docnum", "ref_docnum")
-    return pick(side, *INVOICE_MATCH, *INVOICE_AMOUNTS)
+    return pick(side, *within_tasks(side, INVOICE_MATCH), *INVOICE_AMOUNTS)
 
 
 def with_invoice_conditions(lines: DataFrame, invoice_totals: DataFrame) -> DataFrame:
@@ -46,10 +47,22 @@ def with_invoice_conditions(lines: DataFrame, invoice_totals: DataFrame) -> Data
     return derive(rows, **doubles(*INVOICE_AMOUNTS)).drop("match_item")
 
 
+def _rebate_side(rebates: DataFrame) -> DataFrame:
+    return derive(rebates.withColumnRenamed("bill_docnum", "ref_docnum"), **doubles(*REBATES))
+
+
 def with_rebates(lines: DataFrame, rebates: DataFrame) -> DataFrame:
     """Give every line the rebates of its document and material, in full."""
-    side = derive(rebates.withColumnRenamed("bill_docnum", "ref_docnum"), **doubles(*REBATES))
-    return derive(lookup(lines, side, ["ref_docnum", "material"]), **doubles(*REBATES))
+    return derive(lookup(lines, _rebate_side(rebates), REBATE_MATCH), **doubles(*REBATES))
+
+
+def placed_rebates(rebates: DataFrame, records: DataFrame, placement: Placement) -> DataFrame:
+    """Each rebate once in every task that has a record of its document and material.
+
+    A rebate names no customer or period, so the bare keys of the records show it the way.
+    """
+    wanted = pick(placement.label(records), *REBATE_MATCH, TASK).dropna()
+    return placement.place(lookup(wanted, _rebate_side(rebates), REBATE_MATCH, "inner")).distinct()
 
 
 def repeat_per_cell(amounts: DataFrame, cells: DataFrame) -> DataFrame:

@@ -6,11 +6,14 @@ period totals, which are small, widen them only after the last shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from typing import TYPE_CHECKING
 
 from pyspark.sql import DataFrame
 
 from marginflow.operators.columns import derive, doubles, pick
+from marginflow.operators.placement import TASK
+from marginflow.operators.skew import HotGroups
 from marginflow.plans.lines import adjustments, cogs, discounts, logistics, overheads, volumes
 from marginflow.plans.lines.waterfall import (
     MARGIN,
@@ -20,7 +23,7 @@ from marginflow.plans.lines.waterfall import (
     with_revenue,
 )
 from marginflow.plans.pricing import uploads
-from marginflow.plans.pricing.conditions import MEMOS
+from marginflow.plans.pricing.conditions import MEMOS, invoice_totals
 
 if TYPE_CHECKING:
     from marginflow.plans.books import Books
@@ -53,17 +56,40 @@ STATEMENT_MEASURES = (
 )
 
 
-def invoiced_lines(books: Books) -> DataFrame:
-    """Lines with the amounts of their billing documents: on-invoice conditions and rebates."""
-    rows = discounts.with_invoice_conditions(books.lines(), books.invoice_totals())
-    return discounts.with_rebates(rows, books.rebates())
+def invoiced_lines(books: Books, *per_cell: DataFrame, by_period: bool = False) -> DataFrame:
+    """Lines with their on-invoice conditions, rebates and volumes, and the amounts of their cell.
+
+    Records and all that they meet are shuffled once, to the task of their cell. Hot cells are too
+    large for that: they take a shuffle for each step, which can split them, and with `by_period`
+    one more, because only the other lines come gathered by period anyway.
+    """
+    placement, hot, costs, items = books.gather(
+        books.cell_placement, books.hot_cells, books.costs, books.item_amounts
+    )
+    records, rebates = volumes.line_records(books.inputs.records), books.rebates()
+    tables = (records, books.inputs.periods.select(items), *per_cell)
+
+    def assemble(parts: Iterable[DataFrame], rebates: DataFrame, split: HotGroups) -> DataFrame:
+        own_records, own_items, *sides = parts
+        lines = volumes.billing_lines(own_records)
+        rows = discounts.with_invoice_conditions(lines, invoice_totals(own_items))
+        rows = discounts.with_rebates(rows, rebates)
+        return volumes.with_volumes(rows, costs, split, sides, lines, by_period and bool(split))
+
+    ordinary = [hot.outside(table) for table in tables] if hot else tables
+    rows = assemble(
+        map(placement.place, ordinary),
+        discounts.placed_rebates(rebates, ordinary[0], placement),
+        HotGroups(hot.keys, None),
+    ).drop(TASK)
+    return rows.unionByName(assemble(map(hot.inside, tables), rebates, hot)) if hot else rows
 
 
 def net_revenue_lines(books: Books, *per_cell: DataFrame, by_period: bool = False) -> DataFrame:
     """Lines with their volumes, their part of the customer's memos, and revenue."""
-    lines, *_ = books.gather(lambda: invoiced_lines(books), books.hot_cells, books.costs)
-    memos = discounts.repeat_per_cell(books.memos(), books.billed_cells())
-    rows = books.with_volumes(lines, memos, *per_cell, by_period=by_period)
+    memos, *_ = books.gather(books.memos, books.hot_cells, books.cell_placement, books.costs)
+    memos = discounts.repeat_per_cell(memos, books.billed_cells())
+    rows = invoiced_lines(books, memos, *per_cell, by_period=by_period)
     rows = derive(rows, **doubles(*volumes.VOLUMES), **volumes.line_shares(*MEMOS))
     return with_revenue(discounts.with_off_invoice_measures(rows))
 
@@ -104,6 +130,7 @@ def line_fact(books: Books, by_period: bool = False) -> DataFrame:
         lambda: adjustment_rows(books, by_period),
         books.logistics_factors,
         books.hot_cells,
+        books.cell_placement,
         books.item_amounts,
     )
     lines = cogs.with_standard_cogs(lines, books.costs(), material_costs)

@@ -9,6 +9,7 @@ from marginflow import rules
 from marginflow.functions.arithmetic import ratio, total
 from marginflow.functions.records import is_free_goods
 from marginflow.operators.columns import derive, pick, summarise
+from marginflow.operators.placement import Placement, within_tasks
 from marginflow.operators.skew import HotGroups, with_group_totals
 from marginflow.plans.costing.standard import with_material_rates
 from marginflow.plans.volume.mix import CELL
@@ -49,7 +50,7 @@ def billing_lines(records: DataFrame) -> DataFrame:
     amounts = {name: f"double(coalesce(sum({of}), 0))" for name, of in BILLED_AMOUNTS.items()}
     return summarise(
         line_records(records),
-        LINE_ATTRIBUTES,
+        within_tasks(records, LINE_ATTRIBUTES),
         line_id="min(record_id)",
         mktg_vol_pc=marketing_cases(),
         **amounts,
@@ -71,6 +72,11 @@ def hot_cells(cell_totals: DataFrame) -> HotGroups:
     return HotGroups.of_sizes(line_records(cell_totals), keys, F.sum("records"))
 
 
+def cell_placement(cell_totals: DataFrame) -> Placement:
+    """Tasks that each take whole cells of a single period."""
+    return Placement.of_sizes(line_records(cell_totals), ["customer", "material"], F.sum("records"))
+
+
 def with_volumes(
     lines: DataFrame,
     costs: DataFrame,

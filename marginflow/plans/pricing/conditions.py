@@ -12,6 +12,7 @@ from marginflow import rules
 from marginflow.functions.arithmetic import money_total, total
 from marginflow.operators.columns import derive, summarise
 from marginflow.operators.joins import lookup
+from marginflow.operators.placement import within_tasks
 
 BILLING_ITEM = ("bill_docnum", "bill_itemnum")
 INVOICE_GROUP = (
@@ -77,7 +78,7 @@ def invoice_totals(amounts: DataFrame) -> DataFrame:
     rows = rows.withColumn("sales_itemnum", F.when(is_item_level_period(), F.col("sales_itemnum")))
     net = {name: total(name).cast("double") / rules.VAT_FACTOR for name in TAXED_TYPES}
     net["fixed_disc_oninv"] += total("untaxed_disc").cast("double")
-    return summarise(rows, INVOICE_GROUP, **net)
+    return summarise(rows, within_tasks(rows, INVOICE_GROUP), **net)
 
 
 def rebates(amounts: DataFrame) -> DataFrame:

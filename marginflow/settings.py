@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 
 MAX_BROADCAST_BYTES = "spark.marginflow.maxBroadcastBytes"
 MAX_GROUP_ROWS = "spark.marginflow.maxGroupRows"
+MAX_TASK_ROWS = "spark.marginflow.maxTaskRows"
 MAX_BATCH_BYTES = "spark.marginflow.maxBatchBytes"
 
 _users: Counter[tuple[SparkSession, str]] = Counter()
@@ -30,6 +31,11 @@ def max_group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_GROUP_ROWS, "50000"))
 
 
+def max_task_rows(spark: SparkSession) -> int:
+    """Billed records that one task turns into lines; a larger period is split over tasks."""
+    return int(spark.conf.get(MAX_TASK_ROWS, "100000"))
+
+
 def max_batch_bytes(spark: SparkSession) -> int:
     """Size of the files that a stream takes from one inbox in one batch; at least one file."""
     return int(spark.conf.get(MAX_BATCH_BYTES, str(64 * 1024**3)))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from marginflow import settings
 from marginflow.functions.periods import PeriodRange
 from marginflow.operators.joins import lookup, lookup_small
+from marginflow.operators.placement import Placement
 from marginflow.operators.pruning import DocumentScope
 from marginflow.operators.running import number_rows
 from marginflow.operators.skew import HotGroups, join_parents, with_group_totals
@@ -195,3 +196,18 @@ def test_the_loss_maker_view_drops_other_customers_before_the_shuffle(spark, tin
     view = jobs.publish_loss_maker_view(Inputs(spark, tiny), warehouse).select("customer")
     assert re.search(r"BroadcastHashJoin .*xxhash64.*LeftSemi", final_plan(view))
     assert values(view) == values(flags, "customer")
+
+
+def test_records_are_shuffled_once_on_their_way_to_the_fact(spark, tiny, capsys):
+    jobs.LINE_FACT.compute(Books.open(spark, tiny)).explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", capsys.readouterr().out)
+    assert sum("posting_date" in columns for columns in shuffled) == 1
+
+
+def test_placed_rows_find_their_partners_whatever_the_period(spark):
+    rows = spark.range(900).selectExpr("id", "nullif(string(id % 3), '0') AS fisc_per")
+    placement = Placement.of_sizes(rows.where("id % 3 < 2"), ["id"], F.count("*"))
+    side = placement.place(rows.withColumn("partner", F.col("id"))).drop("fisc_per")
+    joined = lookup(placement.place(rows), side, ["id"])
+    assert final_plan(joined).count("Exchange") == 2
+    assert values(joined, "id partner") == [(number, number) for number in range(900)]
