@@ -61,7 +61,7 @@ def allocated_fact(books: Books, by_period: bool = False) -> DataFrame:
         "unallocated": _as_measures(_remainders(books, cells)),
     }
     extra_rows = adjustments.adjustment_rows(sources, by_period)
-    rows = fact.down_to_profit(books, rows, extra_rows, ALLOCATED_MEASURES)
+    rows = fact.down_to_profit(books, rows, extra_rows, ALLOCATED_MEASURES, by_period)
     return pick(rows, *fact.FACT_ATTRIBUTES, *ALLOCATED_MEASURES)
 
 

@@ -134,18 +134,25 @@ def line_fact(books: Books, by_period: bool = False) -> DataFrame:
         books.item_amounts,
     )
     lines = cogs.with_standard_cogs(lines, books.costs(), material_costs)
-    rows = down_to_profit(books, lines, extra_rows, FACT_MEASURES)
+    rows = down_to_profit(books, lines, extra_rows, FACT_MEASURES, by_period)
     return pick(cogs.with_portfolio_cogs(rows, material_costs), *FACT_ATTRIBUTES, *FACT_MEASURES)
 
 
 def down_to_profit(
-    books: Books, lines: DataFrame, extra_rows: DataFrame, measures: tuple[str, ...]
+    books: Books,
+    lines: DataFrame,
+    extra_rows: DataFrame,
+    measures: tuple[str, ...],
+    for_storage: bool = False,
 ) -> DataFrame:
     """Costed lines and adjustment rows as one table, with logistics, margins and profit added.
 
     Each kind of row gets null for the codes and 0 for the measures that only the other has. The
     union stands half way through the formulas on purpose: it cuts Spark's generated code in two,
     and in one piece that code would be too long for the JVM to compile.
+
+    `for_storage` orders each task's lines by material and quantity. Most costs follow from those
+    two, so equal amounts then lie side by side and compress well.
     """
     so_far = {*lines.columns, *extra_rows.columns}
     fillers = dict.fromkeys(FACT_ATTRIBUTES, "NULL") | {m: "0D" for m in measures if m in so_far}
@@ -155,4 +162,7 @@ def down_to_profit(
         columns = (name if name in own else f"{fillers[name]} AS {name}" for name in fillers)
         return rows.selectExpr(*columns)
 
-    return with_margins(books.with_logistics(aligned(lines).union(aligned(extra_rows))))
+    lines = aligned(lines)
+    if for_storage:
+        lines = lines.sortWithinPartitions("material", "financial_vol_pc", "mktg_vol_pc", "plant")
+    return with_margins(books.with_logistics(lines.union(aligned(extra_rows))))

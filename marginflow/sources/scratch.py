@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from marginflow.settings import default_setting
 from marginflow.sources import files
 
+COMPRESSION = "zstd"
+
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _work_folder: ContextVar[str | None] = ContextVar("work_folder", default=None)
@@ -64,5 +66,5 @@ def stage(rows: DataFrame, label: str, keep: bool = False) -> DataFrame:
     spark = rows.sparkSession
     folder = None if keep else _work_folder.get()
     path = f"{folder}/{label}-{uuid4().hex[:12]}" if folder else scratch_path(spark, label)
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=COMPRESSION)
     return spark.read.schema(rows.schema).parquet(path)

@@ -21,7 +21,7 @@ from marginflow.operators.quality import assert_unique
 from marginflow.settings import default_setting
 from marginflow.sources import files
 from marginflow.sources.schemas import LONG
-from marginflow.sources.scratch import scratch_path
+from marginflow.sources.scratch import COMPRESSION, scratch_path
 
 ENVIRONMENTS = ("dev", "test", "prod")
 
@@ -327,7 +327,7 @@ def _with_versions(spec: TableSpec) -> TableSpec:
 def _storage_options(schema: StructType) -> str:
     """Spread amounts hardly repeat: a dictionary would slow their writing and save no space."""
     repeating = [f.name for f in schema if not isinstance(f.dataType, DoubleType)]
-    options = {"partitionOverwriteMode": "dynamic"}
+    options = {"partitionOverwriteMode": "dynamic", "compression": COMPRESSION}
     if len(repeating) < len(schema):
         options["parquet.enable.dictionary"] = "false"
         options |= {f"parquet.enable.dictionary#{name}": "true" for name in repeating}

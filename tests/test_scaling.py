@@ -5,6 +5,7 @@ from collections import Counter
 from pathlib import Path
 from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -211,3 +212,16 @@ def test_placed_rows_find_their_partners_whatever_the_period(spark):
     joined = lookup(placement.place(rows), side, ["id"])
     assert final_plan(joined).count("Exchange") == 2
     assert values(joined, "id partner") == [(number, number) for number in range(900)]
+
+
+def test_stored_lines_lie_by_material_and_quantity_in_compact_files(spark, tiny, warehouse):
+    fact = Books.open(spark, tiny).written("line_fact", *FACT_KEY, "financial_vol_pc")
+    stored = warehouse.table(tables.LINE_FACT)
+    stored.overwrite(fact)
+    for rows in (fact, stored.read()):
+        path = urlparse(rows.where("source = 'line'").select(F.input_file_name()).first()[0]).path
+        file = pq.ParquetFile(path)
+        lines = [row for row in file.read().to_pylist() if row["source"] == "line"]
+        order = [(line["material"], line["financial_vol_pc"]) for line in lines]
+        assert order == sorted(order)
+        assert file.metadata.row_group(0).column(0).compression == "ZSTD"
