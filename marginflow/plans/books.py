@@ -144,12 +144,13 @@ class Books:
 
     def vol_mix_customer_material(self) -> DataFrame:
         """Volume shares within period, customer and material."""
-        return mix.customer_material_mix(*self.gather(self.cell_totals, self.costs))
+        cells, costs, placement = self.gather(self.cell_totals, self.costs, self.cell_placement)
+        return mix.customer_material_mix(cells, costs, placement)
 
     def vol_mix_sales_hierarchy(self) -> DataFrame:
         """Volume shares within each level of the sales hierarchy."""
-        cells, costs = self.gather(self.cell_totals, self.costs)
-        return mix.sales_hierarchy_mix(cells, self.inputs.outlets, costs)
+        cells, costs, placement = self.gather(self.cell_totals, self.costs, self.cell_placement)
+        return mix.sales_hierarchy_mix(cells, self.inputs.outlets, costs, placement)
 
     @once
     def case_totals(self) -> DataFrame:

@@ -79,8 +79,9 @@ def _volume_per_period(_: Books, fact: DataFrame) -> DataFrame:
 
 
 GL_BALANCES = Job(tables.GL_BALANCES, Books.gl_balances)
-CUSTOMER_MIX = Job(tables.VOL_MIX_CUSTOMER_MATERIAL, Books.vol_mix_customer_material)
-HIERARCHY_MIX = Job(tables.VOL_MIX_SALES_HIERARCHY, Books.vol_mix_sales_hierarchy)
+# The one shuffle that sums their cells also gathers the rows of both mixes by period.
+CUSTOMER_MIX = Job(tables.VOL_MIX_CUSTOMER_MATERIAL, Books.vol_mix_customer_material, regroup=False)
+HIERARCHY_MIX = Job(tables.VOL_MIX_SALES_HIERARCHY, Books.vol_mix_sales_hierarchy, regroup=False)
 BRAND_MIX = Job(tables.VOL_MIX_BRAND_YTD, Books.vol_mix_brand_ytd)
 MATERIAL_COSTS = Job(tables.VOL_MIX_MATERIAL, Books.vol_mix_material)
 EQUIPMENT_COSTS = Job(

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from marginflow import rules
 from marginflow.functions.arithmetic import money_total, total
 from marginflow.operators.columns import derive, summarise
-from marginflow.operators.joins import lookup
 from marginflow.operators.placement import within_tasks
+from marginflow.operators.skew import join_parents
 
 BILLING_ITEM = ("bill_docnum", "bill_itemnum")
 INVOICE_GROUP = (
@@ -54,8 +54,8 @@ def item_amounts(
 ) -> DataFrame:
     """Condition values per posted item and the conditions' own material and profit center.
 
-    An amount is null where the item has no such condition. Summing comes before the join, so
-    however many conditions an item has, only a few rows meet it.
+    An amount is null where the item has no such condition. The join and the sums share one
+    shuffle, unless an item has so many conditions that they must be split over tasks.
     """
     wanted = conditions.where(_is_type(*(code for codes in types.values() for code in codes)))
     value = F.zeroifnull("condition_val")
@@ -64,8 +64,8 @@ def item_amounts(
         *BILLING_ITEM, "fisc_per", "customer", "sales_docnum", "sales_itemnum", "plant",
         "material AS item_material", "reversed IS NULL AND canceled IS NULL AS is_live",
     )
-    summed = summarise(wanted, [*BILLING_ITEM, "material", "profit_center"], **amounts)
-    return lookup(summed, posted, BILLING_ITEM, "inner")
+    keys = [*posted.columns, "material", "profit_center"]
+    return summarise(join_parents(wanted, posted, BILLING_ITEM), keys, **amounts)
 
 
 def _having(amounts: DataFrame, types: Mapping[str, tuple[str, ...]]) -> DataFrame:

@@ -6,6 +6,7 @@ period or a sales group would put all of its cells into one task.
 """
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,6 +22,7 @@ from marginflow.functions.records import (
 )
 from marginflow.operators.columns import derive, summarise, sums
 from marginflow.operators.joins import lookup, lookup_small
+from marginflow.operators.placement import TASK, Placement, within_tasks
 from marginflow.plans.costing.standard import MATERIAL_PERIOD, unit_case_factors
 from marginflow.sources.scratch import stage
 
@@ -53,6 +55,7 @@ def cell_totals(records: DataFrame) -> DataFrame:
 
 def _unit_cases(records: DataFrame, keys: Sequence[str], costs: DataFrame) -> DataFrame:
     """Exact `financial` and `marketing` unit cases per key; null without a cost version."""
+    keys = within_tasks(records, keys)
     cases = summarise(
         records,
         keys,
@@ -66,8 +69,13 @@ def _unit_cases(records: DataFrame, keys: Sequence[str], costs: DataFrame) -> Da
     )
 
 
-def customer_material_mix(records: DataFrame, costs: DataFrame) -> DataFrame:
-    """Each cell's finished-goods volume as a share of its period, customer and material."""
+def customer_material_mix(
+    records: DataFrame, costs: DataFrame, placement: Placement | None = None
+) -> DataFrame:
+    """Each cell's finished-goods volume as a share of its period, customer and material.
+
+    With a `placement`, the cells are shuffled only once and come gathered by period.
+    """
     sales = records.where(is_finished_good() & is_domestic_drink() & is_external_customer())
     # Totals come from one row per costed material, so they cannot outgrow the cost table.
     period = Window.partitionBy("fisc_per")
@@ -83,7 +91,9 @@ def customer_material_mix(records: DataFrame, costs: DataFrame) -> DataFrame:
         )
     )
     # However much a customer buys, it has at most one cell per material.
-    customer = Window.partitionBy("customer", "fisc_per")
+    if placement:
+        sales = replace(placement, keys=("customer",)).place(sales)
+    customer = Window.partitionBy(*within_tasks(sales, ["customer", "fisc_per"]))
     cells = derive(
         _unit_cases(sales, CELL, costs),
         customer_financial=F.sum("financial").over(customer),
@@ -102,19 +112,27 @@ def customer_material_mix(records: DataFrame, costs: DataFrame) -> DataFrame:
     )
 
 
-def placed_cells(records: DataFrame, outlets: DataFrame, costs: DataFrame) -> DataFrame:
+def placed_cells(
+    records: DataFrame, outlets: DataFrame, costs: DataFrame, placement: Placement | None = None
+) -> DataFrame:
     """Unit cases of the cells that have a cost version, with the customer's sales hierarchy."""
     sales = records.where(is_domestic_drink() & is_external_customer())
-    cells = _unit_cases(sales, CELL, costs).dropna(subset="marketing")
-    return lookup(cells, outlets.select("customer", *rules.SALES_HIERARCHY), ["customer"])
+    sales = lookup(sales, outlets.select("customer", *rules.SALES_HIERARCHY), ["customer"])
+    if placement:
+        sales = placement.place(sales)
+    cells = _unit_cases(sales, [*CELL, *rules.SALES_HIERARCHY], costs)
+    return cells.dropna(subset="marketing").drop(TASK)
 
 
-def sales_hierarchy_mix(records: DataFrame, outlets: DataFrame, costs: DataFrame) -> DataFrame:
+def sales_hierarchy_mix(
+    records: DataFrame, outlets: DataFrame, costs: DataFrame, placement: Placement | None = None
+) -> DataFrame:
     """Each costed cell's share of its period, sales group, trade group and business type.
 
-    Every share `mix_<total>` comes with the total that it was divided by.
+    Every share `mix_<total>` comes with the total that it was divided by. With a `placement`,
+    the rows come gathered by period.
     """
-    cells = stage(placed_cells(records, outlets, costs), "cells")
+    cells = stage(placed_cells(records, outlets, costs, placement), "cells")
     group_key = ["fisc_per", *rules.SALES_HIERARCHY]
     groups = summarise(cells, group_key, financial="sum(financial)", marketing="sum(marketing)")
     totals = groups.select(

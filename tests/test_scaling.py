@@ -19,8 +19,10 @@ from marginflow.operators.skew import HotGroups, join_parents, with_group_totals
 from marginflow.plans import jobs, tables
 from marginflow.plans.books import Books
 from marginflow.plans.lines.fact import FACT_KEY, STATEMENT_MEASURES
+from marginflow.plans.pricing.conditions import item_amounts
 from marginflow.sources.inputs import Inputs
 from marginflow.sources.scratch import stage
+from marginflow.sources.warehouse import Warehouse
 from marginflow.specs import spec_sql
 from tests.compare import assert_matches_sql
 from tests.rows import final_plan, table, values
@@ -225,3 +227,18 @@ def test_stored_lines_lie_by_material_and_quantity_in_compact_files(spark, tiny,
         order = [(line["material"], line["financial_vol_pc"]) for line in lines]
         assert order == sorted(order)
         assert file.metadata.row_group(0).column(0).compression == "ZSTD"
+
+
+def test_the_mixes_are_written_by_period_without_a_shuffle_of_their_shares(spark, tiny):
+    books = Books.open(spark, tiny)
+    for job in (jobs.CUSTOMER_MIX, jobs.HIERARCHY_MIX):
+        stored = job.publish(books, Warehouse.scratch(spark))
+        assert not job.regroup
+        assert len(stored.inputFiles()) <= sum(books.cell_placement().tasks.values())
+
+
+def test_conditions_meet_their_items_and_are_summed_in_one_shuffle(spark, tiny):
+    inputs = Inputs(spark, tiny)
+    few = stage(inputs.conditions.limit(200), "conditions")
+    plan = final_plan(item_amounts(inputs.billing_items, few))
+    assert plan.count("Exchange hashpartitioning") == 2
