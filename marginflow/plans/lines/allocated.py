@@ -74,9 +74,16 @@ def with_allocated_revenue(lines: DataFrame) -> DataFrame:
 
 
 def _cell_amounts(books: Books) -> DataFrame:
+    """All that is spread per cell, and whether it reaches lines. Null codes reach none."""
     charges = (books.marketing_charges, books.selling_charges, books.support_charges)
     parts = books.gather(books.cell_discounts, lambda: books.cascade(*charges))
-    return summarise(stack_rows(*parts), CELL, **sums(*SPREAD_AMOUNTS, *fact.COMMERCIAL_MEASURES))
+    billed = pick(volumes.line_records(books.cell_totals()), *CELL).dropna()
+    return summarise(
+        stack_rows(*parts, derive(billed, has_lines="true")),
+        CELL,
+        has_lines="any(has_lines)",
+        **sums(*SPREAD_AMOUNTS, *fact.COMMERCIAL_MEASURES),
+    )
 
 
 def _as_measures(rows: DataFrame) -> DataFrame:
@@ -103,7 +110,7 @@ def _remainders(books: Books, cells: DataFrame) -> DataFrame:
         adjustments.ledger_rows(books.period_pools()),
         overheads.support_per_period(books.support_pools()),
     )
-    reached = cells.join(books.billed_cells(), list(CELL), "left_semi")
+    reached = cells.where("has_lines")
     signed = stack_rows(derive(owed, sign="1D"), derive(reached, sign="-1D"))
     left = {name: beyond(total(F.col("sign") * F.col(name)), 0.005) for name in SPREAD_AMOUNTS}
     return summarise(signed, ["fisc_per"], **left)

@@ -136,7 +136,7 @@ def line_fact(spark: SparkSession, folder: str) -> DataFrame:
 
 def line_fact_allocated_variant(spark: SparkSession, folder: str) -> DataFrame:
     """The alternative fact in which lines also bear uploaded discounts and support cost."""
-    rows = Books.open(spark, folder).line_fact_allocated()
+    rows = Books.open(spark, folder).line_fact_allocated(by_period=True)
     return pick(rows, *fact.FACT_KEY, *ALLOCATED_MEASURES)
 
 

@@ -242,3 +242,9 @@ def test_conditions_meet_their_items_and_are_summed_in_one_shuffle(spark, tiny):
     few = stage(inputs.conditions.limit(200), "conditions")
     plan = final_plan(item_amounts(inputs.billing_items, few))
     assert plan.count("Exchange hashpartitioning") == 2
+
+
+def test_the_allocated_fact_shuffles_its_cell_amounts_only_to_the_lines(spark, tiny, capsys):
+    Books.open(spark, tiny).line_fact_allocated().explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", capsys.readouterr().out)
+    assert sum("other_subs" in columns and "customer" in columns for columns in shuffled) == 1
