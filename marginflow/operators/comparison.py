@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from marginflow.functions.text import sql_literal
-from marginflow.operators.columns import stack_rows, summarise
+from marginflow.operators.columns import summarise
+from marginflow.operators.placement import TASK, within_tasks
 
+_IS_PAIR = "old IS NOT NULL AND new IS NOT NULL"
 _ROW_COUNTS = {
-    "paired_rows": "count_if(old IS NOT NULL AND new IS NOT NULL)",
+    "paired_rows": f"count_if({_IS_PAIR})",
     "old_only_rows": "count_if(new IS NULL)",
     "new_only_rows": "count_if(old IS NULL)",
 }
@@ -25,28 +27,26 @@ def compare_versions(
     changed in a column if its values differ by more than `threshold`, null counting as 0. Changes
     are null for a column that only one version has, and so is the other version's total.
 
-    Only the keys and the columns of both versions are shuffled; totals are summed where rows lie.
+    Each version is passed over once, so neither needs to be stored. If both have the same
+    `Placement`, their rows pair up where they lie, and only those without a task are shuffled.
     """
     versions = {"old": old, "new": new}
     measures = {side: _measures(rows, keys) for side, rows in versions.items()}
     shared = [name for name in measures["old"] if name in measures["new"]]
 
-    values = F.array(*(F.zeroifnull(F.col(f"`{name}`")) for name in shared)).cast("array<double>")
-    one, other = (
-        rows.select(F.struct(*keys).alias("key"), values.alias(side))
-        for side, rows in versions.items()
-    )
     changes = {}
-    for place in range(len(shared)):
-        gap = f"abs(new[{place}] - old[{place}])"
-        changes[f"changed_{place}"] = f"count_if({gap} > {threshold!r}D)"
-        changes[f"largest_{place}"] = f"coalesce(max(if({gap} > {threshold!r}D, {gap}, 0D)), 0D)"
-    pairs = one.join(other, "key", "full")
-    summaries = stack_rows(
-        summarise(pairs, [F.col("key")[per].alias(per)], **_ROW_COUNTS, **changes),
-        *(_totals(rows, per, side, measures[side]) for side, rows in versions.items()),
-    )
-    merged = summarise(summaries, [per], **{name: F.max(name) for name in summaries.columns[1:]})
+    for place, name in enumerate(shared):
+        gap = f"abs(coalesce(double(new.`{name}`), 0D) - coalesce(double(old.`{name}`), 0D))"
+        has_changed = f"{_IS_PAIR} AND {gap} > {threshold!r}D"
+        changes[f"changed_{place}"] = f"count_if({has_changed})"
+        changes[f"largest_{place}"] = f"coalesce(max(if({has_changed}, {gap}, 0D)), 0D)"
+    sums = {
+        f"{side}_{place}": f"double(sum({side}.`{name}`))"
+        for side in versions
+        for place, name in enumerate(measures[side])
+    }
+    pairs = _pairs(*(_packed(rows, keys, side, measures[side]) for side, rows in versions.items()))
+    merged = summarise(pairs, [F.col("key")[per].alias(per)], **_ROW_COUNTS, **changes, **sums)
 
     def findings(name: str) -> str:
         sides = [side for side in versions if name in measures[side]]
@@ -70,9 +70,19 @@ def compare_versions(
 
 def _measures(rows: DataFrame, keys: Sequence[str]) -> list[str]:
     numeric = (column.name for column in rows.schema if isinstance(column.dataType, NumericType))
-    return [name for name in numeric if name not in keys]
+    return [name for name in numeric if name not in (*keys, TASK)]
+
+
+def _packed(rows: DataFrame, keys: Sequence[str], side: str, measures: Sequence[str]) -> DataFrame:
+    values = F.struct(*(f"`{name}`" for name in measures))
+    rows = rows.withColumns({"key": F.struct(*keys), side: values})
+    return rows.select(*within_tasks(rows, ["key"]), side)
 
 
-def _totals(rows: DataFrame, per: str, side: str, measures: Sequence[str]) -> DataFrame:
-    totals = {f"{side}_{place}": f"double(sum(`{name}`))" for place, name in enumerate(measures)}
-    return summarise(rows, [per], **totals)
+def _pairs(old: DataFrame, new: DataFrame) -> DataFrame:
+    if TASK not in old.columns or TASK not in new.columns:
+        return old.join(new, "key", "full")
+    is_placed = F.col(TASK).isNotNull()
+    placed = old.where(is_placed).join(new.where(is_placed), ["key", TASK], "full")
+    others = _pairs(old.where(~is_placed).drop(TASK), new.where(~is_placed).drop(TASK))
+    return placed.drop(TASK).union(others)

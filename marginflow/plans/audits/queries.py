@@ -11,9 +11,8 @@ from marginflow.plans.books import Books
 from marginflow.plans.costing.variances import variance_totals
 from marginflow.plans.ledger.balances import DOCUMENT
 from marginflow.plans.ledger.pools import marketing_balances
-from marginflow.plans.lines.allocated import ALLOCATED_MEASURES
 from marginflow.plans.lines.discounts import match_outcomes
-from marginflow.plans.lines.fact import FACT_KEY, STATEMENT_MEASURES
+from marginflow.plans.lines.fact import FACT_KEY
 from marginflow.plans.lines.overheads import SUPPORT_TOTALS
 from marginflow.sources.inputs import Inputs, feed
 
@@ -126,11 +125,7 @@ def fact_ledger_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 
 def fact_version_compare(spark: SparkSession, folder: str) -> DataFrame:
     """What the fully allocated fact changes against the standard one, per period and column."""
-    books = Books.open(spark, folder)
-    old, new = books.gather(
-        lambda: books.written("line_fact", *FACT_KEY, *STATEMENT_MEASURES),
-        lambda: books.written("line_fact_allocated", *FACT_KEY, *ALLOCATED_MEASURES),
-    )
+    old, new = Books.open(spark, folder).fact_versions()
     return compare_versions(old, new, FACT_KEY, per="fisc_per")
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from marginflow.concurrency import once, together
 from marginflow.functions.periods import ALL_PERIODS, PeriodRange
 from marginflow.operators.columns import derive, pick, summarise, sums
-from marginflow.operators.placement import Placement
+from marginflow.operators.placement import TASK, Placement
 from marginflow.operators.pruning import DocumentScope
 from marginflow.operators.skew import HotGroups
 from marginflow.plans.costing import standard, variances
@@ -344,11 +344,20 @@ class Books:
 
     def line_fact(self, by_period: bool = False) -> DataFrame:
         """Every measure per billing line, plus adjustment rows."""
-        return fact.line_fact(self, by_period and not self.inputs.periods.is_single)
+        return fact.line_fact(self, by_period and not self.inputs.periods.is_single).drop(TASK)
 
     def line_fact_allocated(self, by_period: bool = False) -> DataFrame:
         """The fact in which lines also bear uploaded discounts and support cost."""
-        return allocated.allocated_fact(self, by_period and not self.inputs.periods.is_single)
+        by_period = by_period and not self.inputs.periods.is_single
+        return allocated.allocated_fact(self, by_period).drop(TASK)
+
+    def fact_versions(self) -> tuple[DataFrame, DataFrame]:
+        """Keys and measures of the standard and the allocated fact, placed in the same tasks."""
+        old, new = self.gather(lambda: fact.line_fact(self), lambda: allocated.allocated_fact(self))
+        return (
+            pick(old, *fact.FACT_KEY, *fact.STATEMENT_MEASURES, TASK),
+            pick(new, *fact.FACT_KEY, *allocated.ALLOCATED_MEASURES, TASK),
+        )
 
     def customer_fact(self, *columns: str) -> DataFrame:
         """Period, customer and the given columns of the written line fact."""

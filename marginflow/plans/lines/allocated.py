@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from marginflow.functions.arithmetic import beyond, total
 from marginflow.operators.columns import derive, doubles, pick, stack_rows, summarise, sums
+from marginflow.operators.placement import TASK
 from marginflow.plans.lines import adjustments, cogs, discounts, fact, overheads, volumes
 from marginflow.plans.lines.waterfall import MEASURE_OF_DISCOUNT, with_revenue, zeros
 from marginflow.plans.pricing import uploads
@@ -62,7 +63,7 @@ def allocated_fact(books: Books, by_period: bool = False) -> DataFrame:
     }
     extra_rows = adjustments.adjustment_rows(sources, by_period)
     rows = fact.down_to_profit(books, rows, extra_rows, ALLOCATED_MEASURES, by_period)
-    return pick(rows, *fact.FACT_ATTRIBUTES, *ALLOCATED_MEASURES)
+    return pick(rows, *fact.FACT_ATTRIBUTES, *ALLOCATED_MEASURES, TASK)
 
 
 def with_allocated_revenue(lines: DataFrame) -> DataFrame:

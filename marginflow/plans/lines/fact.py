@@ -11,7 +11,7 @@ from typing import TYPE_CHECKING
 
 from pyspark.sql import DataFrame
 
-from marginflow.operators.columns import derive, doubles, pick
+from marginflow.operators.columns import derive, doubles, pick, stack_rows
 from marginflow.operators.placement import TASK
 from marginflow.operators.skew import HotGroups
 from marginflow.plans.lines import adjustments, cogs, discounts, logistics, overheads, volumes
@@ -81,8 +81,8 @@ def invoiced_lines(books: Books, *per_cell: DataFrame, by_period: bool = False)
         map(placement.place, ordinary),
         discounts.placed_rebates(rebates, ordinary[0], placement),
         HotGroups(hot.keys, None),
-    ).drop(TASK)
-    return rows.unionByName(assemble(map(hot.inside, tables), rebates, hot)) if hot else rows
+    )
+    return stack_rows(rows, assemble(map(hot.inside, tables), rebates, hot)) if hot else rows
 
 
 def net_revenue_lines(books: Books, *per_cell: DataFrame, by_period: bool = False) -> DataFrame:
@@ -117,6 +117,7 @@ def line_fact(books: Books, by_period: bool = False) -> DataFrame:
     """All lines and adjustment rows with all attributes and measures. No measure is null.
 
     With `by_period`, the rows come gathered by period and can be written without another shuffle.
+    A last column holds the task of each placed line, and null for all other rows.
     """
 
     def commercial_lines() -> DataFrame:
@@ -135,7 +136,8 @@ def line_fact(books: Books, by_period: bool = False) -> DataFrame:
     )
     lines = cogs.with_standard_cogs(lines, books.costs(), material_costs)
     rows = down_to_profit(books, lines, extra_rows, FACT_MEASURES, by_period)
-    return pick(cogs.with_portfolio_cogs(rows, material_costs), *FACT_ATTRIBUTES, *FACT_MEASURES)
+    rows = cogs.with_portfolio_cogs(rows, material_costs)
+    return pick(rows, *FACT_ATTRIBUTES, *FACT_MEASURES, TASK)
 
 
 def down_to_profit(
@@ -155,7 +157,8 @@ def down_to_profit(
     two, so equal amounts then lie side by side and compress well.
     """
     so_far = {*lines.columns, *extra_rows.columns}
-    fillers = dict.fromkeys(FACT_ATTRIBUTES, "NULL") | {m: "0D" for m in measures if m in so_far}
+    fillers = dict.fromkeys([*FACT_ATTRIBUTES, TASK], "NULL")
+    fillers |= {name: "0D" for name in measures if name in so_far}
 
     def aligned(rows: DataFrame) -> DataFrame:
         own = set(rows.columns)

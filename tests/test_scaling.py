@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from marginflow import settings
 from marginflow.functions.periods import PeriodRange
+from marginflow.operators.columns import stack_rows
+from marginflow.operators.comparison import compare_versions
 from marginflow.operators.joins import lookup, lookup_small
 from marginflow.operators.placement import Placement
 from marginflow.operators.pruning import DocumentScope
@@ -248,3 +250,15 @@ def test_the_allocated_fact_shuffles_its_cell_amounts_only_to_the_lines(spark, t
     Books.open(spark, tiny).line_fact_allocated().explain("formatted")
     shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", capsys.readouterr().out)
     assert sum("other_subs" in columns and "customer" in columns for columns in shuffled) == 1
+
+
+def test_versions_in_the_same_tasks_are_compared_where_they_lie(spark):
+    rows = spark.range(900).selectExpr("string(id % 3) AS fisc_per", "id", "double(id) AS amount")
+    versions = (rows.where("id > 9"), rows.where("id < 880").withColumn("amount", F.lit(50.0)))
+    keys, placement = ["fisc_per", "id"], Placement.of_sizes(rows, ["id"], F.count("*"))
+    expected = values(compare_versions(*versions, keys, per="fisc_per"))
+
+    placed = compare_versions(*map(placement.place, versions), keys, per="fisc_per")
+    assert "hashpartitioning(key" not in final_plan(placed) and values(placed) == expected
+    mix = (stack_rows(placement.place(v.where("id < 500")), v.where("id > 499")) for v in versions)
+    assert values(compare_versions(*mix, keys, per="fisc_per")) == expected
