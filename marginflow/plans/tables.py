@@ -30,8 +30,8 @@ def _all(kind: DataType, *names: str) -> dict[str, DataType]:
     return dict.fromkeys(names, kind)
 
 
-def _declare(name, comment, columns, partition_by=BY_PERIOD, key=()) -> TableSpec:
-    return TableSpec(name, comment, struct(**columns), partition_by, key, GLOSSARY)
+def _declare(name, comment, columns, partition_by=BY_PERIOD, key=(), labels=()) -> TableSpec:
+    return TableSpec(name, comment, struct(**columns), partition_by, key, GLOSSARY, labels)
 
 
 _FACT_KEY = _all(TEXT, *FACT_KEY) | {"line_id": LONG}
@@ -103,6 +103,7 @@ PNL_LONG = _declare(
     | {"volume": DOUBLE, "amount_lc": DOUBLE, "currency_lc": TEXT}
     | {"amount_gc": DOUBLE, "currency_gc": TEXT, "written_by": TEXT},
     partition_by=("written_by", "fisc_per"),
+    labels=("profit_loss_item", "scenario", "profit_loss_component", "currency_lc", "currency_gc"),
 )
 NEGATIVE_CUSTOMER_PERFORMANCE = _declare(
     "negative_customer_performance",

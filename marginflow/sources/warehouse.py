@@ -36,7 +36,10 @@ class MissingTableError(LookupError):
 
 @dataclass(frozen=True)
 class TableSpec:
-    """The declaration of a table. Rows that repeat its `key`, if it has one, are refused."""
+    """The declaration of a table. Rows that repeat its `key`, if it has one, are refused.
+
+    `labels` are columns whose few values recur throughout every file.
+    """
 
     name: str
     comment: str
@@ -44,6 +47,7 @@ class TableSpec:
     partition_by: tuple[str, ...] = ()
     key: tuple[str, ...] = ()
     column_comments: Mapping[str, str] = field(default_factory=dict, repr=False)
+    labels: tuple[str, ...] = ()
 
     def commented_fields(self) -> list[StructField]:
         """The columns with their comments attached."""
@@ -143,7 +147,7 @@ class Warehouse:
         layout = f"PARTITIONED BY ({', '.join(spec.partition_by)})" if spec.partition_by else ""
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {name} ({StructType(fields).toDDL()}) USING parquet "
-            f"OPTIONS ({_storage_options(spec.schema)}) {layout} "
+            f"OPTIONS ({_storage_options(spec)}) {layout} "
             f"COMMENT {sql_literal(spec.comment)} LOCATION {sql_literal(location)}"
         )
         if left_behind and spec.partition_by:
@@ -324,11 +328,19 @@ def _with_versions(spec: TableSpec) -> TableSpec:
     return replace(spec, name=f"{spec.name}_versions", schema=schema, partition_by=("version",))
 
 
-def _storage_options(schema: StructType) -> str:
-    """Spread amounts hardly repeat: a dictionary would slow their writing and save no space."""
-    repeating = [f.name for f in schema if not isinstance(f.dataType, DoubleType)]
+def _storage_options(spec: TableSpec) -> str:
+    """Leave out what slows the writing of every value and helps no reader.
+
+    Spread amounts are too varied for a dictionary. Amounts and labels span much the same range in
+    every file, so their least and greatest values would let a filter skip next to nothing.
+    """
+    amounts = [f.name for f in spec.schema if isinstance(f.dataType, DoubleType)]
+    repeating = [name for name in spec.schema.names if name not in amounts]
     options = {"partitionOverwriteMode": "dynamic", "compression": COMPRESSION}
-    if len(repeating) < len(schema):
+    options["parquet.size.statistics.enabled"] = "false"
+    for name in (*amounts, *spec.labels):
+        options[f"parquet.column.statistics.enabled#{name}"] = "false"
+    if amounts:
         options["parquet.enable.dictionary"] = "false"
         options |= {f"parquet.enable.dictionary#{name}": "true" for name in repeating}
     return ", ".join(f"{sql_literal(key)} {sql_literal(value)}" for key, value in options.items())

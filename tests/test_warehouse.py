@@ -56,6 +56,17 @@ def test_codes_are_stored_by_dictionary_and_amounts_plainly(spark, warehouse):
     assert [group.column(number).has_dictionary_page for number in (0, 1)] == [True, False]
 
 
+def test_amounts_and_labels_are_stored_without_ranges_and_still_filter(spark, warehouse):
+    columns = struct(item=TEXT, unit=TEXT, amount=DOUBLE)
+    table = warehouse.table(TableSpec("costs", "Costs", columns, labels=("unit",)))
+    rows = frame(spark, "item string, unit string, amount double", ("a", "PHP", 1), ("b", None, 2))
+    table.append(rows.coalesce(1))
+    group = pq.read_metadata(urlparse(table.read().inputFiles()[0]).path).row_group(0)
+    assert [group.column(number).is_stats_set for number in range(3)] == [True, False, False]
+    assert values(table.read().where("unit = 'PHP' AND amount < 2"), "item") == [("a",)]
+    assert values(table.read().where("unit IS NULL"), "item") == [("b",)]
+
+
 def test_replacing_clears_emptied_periods_and_spares_the_others(spark, stored):
     for _ in range(2):
         stored.replace_periods(sales(spark, ("2024003", "b", 9)), PeriodRange("2024002"))
