@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from marginflow.functions.arithmetic import QUANTITY_TOTAL
-from marginflow.operators.columns import derive, pick, summarise, sums
+from marginflow.operators.columns import derive, pick, stack_rows, summarise, sums
+from marginflow.operators.placement import TASK, within_tasks
 from marginflow.plans import jobs
 from marginflow.plans.books import Books
 from marginflow.plans.lines import cogs, discounts, fact, logistics, overheads, volumes, waterfall
@@ -142,5 +143,11 @@ def line_fact_allocated_variant(spark: SparkSession, folder: str) -> DataFrame:
 
 def gross_to_net_waterfall(spark: SparkSession, folder: str) -> DataFrame:
     """Each adjustment and discount from base price to net revenue, per customer and material."""
-    rows = Books.open(spark, folder).line_fact()
-    return summarise(rows, CELL, **sums(*waterfall.GROSS_TO_NET))
+    books, totals = Books.open(spark, folder), sums(*waterfall.GROSS_TO_NET)
+    rows = pick(fact.line_fact(books), *CELL, *totals, TASK)
+    if books.hot_cells():
+        # The lines of a hot cell have no task, and must be summed before they go to a single one.
+        summed = summarise(rows.where(f"{TASK} IS NULL"), CELL, **totals)
+        rows = stack_rows(rows.where(f"{TASK} IS NOT NULL"), summed)
+    rows = books.cell_placement().place(rows.drop(TASK))
+    return summarise(rows, within_tasks(rows, CELL), **totals).drop(TASK)

@@ -21,6 +21,7 @@ from marginflow.operators.skew import HotGroups, join_parents, with_group_totals
 from marginflow.plans import jobs, tables
 from marginflow.plans.books import Books
 from marginflow.plans.lines.fact import FACT_KEY, STATEMENT_MEASURES
+from marginflow.plans.lines.queries import gross_to_net_waterfall
 from marginflow.plans.pricing.conditions import item_amounts
 from marginflow.sources.inputs import Inputs
 from marginflow.sources.scratch import stage
@@ -262,3 +263,8 @@ def test_versions_in_the_same_tasks_are_compared_where_they_lie(spark):
     assert "hashpartitioning(key" not in final_plan(placed) and values(placed) == expected
     mix = (stack_rows(placement.place(v.where("id < 500")), v.where("id > 499")) for v in versions)
     assert values(compare_versions(*mix, keys, per="fisc_per")) == expected
+
+
+def test_tasks_of_the_waterfall_stay_small_however_few_the_partitions(spark, small, configure):
+    configure({"spark.sql.shuffle.partitions": "1", settings.MAX_TASK_ROWS: "200"})
+    assert largest_task(gross_to_net_waterfall(spark, small)) < 400
